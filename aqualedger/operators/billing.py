@@ -88,21 +88,20 @@ def auto_apply_credit(rated: DataFrame) -> DataFrame:
     status 'Unpaid' when nothing is available, 'Paid' when it covers the bill,
     else 'Partially Paid'.
     """
-    acc = rated.filter(F.col("reason").isNull())
-    acc = keyed_running_sum(acc, ["customer_id"], ["seq"], "gross_amount", "_earlier", chunk_col="seq")
+    ok = F.col("reason").isNull()
+    charged = rated.withColumn("_charge", F.when(ok, F.col("gross_amount")).otherwise(F.lit(0).cast(MONEY)))
+    acc = keyed_running_sum(charged, ["customer_id"], ["seq"], "_charge", "_earlier", chunk_col="seq")
     opening = F.coalesce(F.col("_opening"), F.lit(0).cast(MONEY))
     available = F.greatest(F.lit(0).cast(MONEY), opening - F.col("_earlier"))
     acc = acc.withColumn("_available", available)
+    applied = F.least(F.col("gross_amount"), F.col("_available")).cast(MONEY)
     acc = acc.withColumns({
-        "credit_applied": F.least(F.col("gross_amount"), F.col("_available")).cast(MONEY),
-        "status": F.when(F.col("_available") == 0, "Unpaid").when(F.col("_available") >= F.col("gross_amount"), "Paid")
-                   .otherwise("Partially Paid"),
+        "credit_applied": F.when(ok, applied),
+        "status": F.when(ok, F.when(F.col("_available") == 0, "Unpaid")
+                         .when(F.col("_available") >= F.col("gross_amount"), "Paid").otherwise("Partially Paid")),
     })
-    acc = acc.withColumn("amount_due", (F.col("gross_amount") - F.col("credit_applied")).cast(MONEY))
-    rejected = rated.filter(F.col("reason").isNotNull()).withColumns({
-        "gross_amount": F.lit(None).cast(MONEY), "credit_applied": F.lit(None).cast(MONEY),
-        "amount_due": F.lit(None).cast(MONEY), "status": F.lit(None).cast("string")})
-    return acc.drop("_earlier", "_available").unionByName(rejected)
+    acc = acc.withColumn("amount_due", F.when(ok, (F.col("gross_amount") - F.col("credit_applied")).cast(MONEY)))
+    return acc.drop("_charge", "_earlier", "_available")
 
 
 @dataclass

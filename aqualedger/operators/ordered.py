@@ -15,11 +15,23 @@ from pyspark.sql.window import Window
 DEFAULT_CHUNK = 1 << 16
 
 
+def _join_back(rows: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
+    """Join per-(key, chunk) summary rows back onto the rows; NULL keys match NULL keys."""
+    renamed = summary.select(*[F.col(c).alias(f"_s_{c}") for c in summary.columns])
+    cond = None
+    for k in [*keys, "_chunk"]:
+        c = rows[k].eqNullSafe(renamed[f"_s_{k}"])
+        cond = c if cond is None else cond & c
+    out = rows.join(renamed, cond, "inner")
+    extra = [c for c in summary.columns if c not in (*keys, "_chunk")]
+    return out.select(*rows.columns, *[F.col(f"_s_{c}").alias(c) for c in extra])
+
+
 def keyed_row_number(df: DataFrame, keys: list[str], order_col: str, out: str = "rn",
                      chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Add ``out``: 1-based rank of each row among rows with equal ``keys``, by ``order_col``.
 
-    ``order_col`` must be a unique non-NULL integer (an id or seq). Rows are
+    ``order_col`` must be a unique non-NULL integer (an id or seq); NULL keys form one group. Rows are
     chunked by ``order_col div chunk``; the rank is the number of the key's rows
     in earlier chunks plus the row number inside the chunk.
     """
@@ -28,7 +40,7 @@ def keyed_row_number(df: DataFrame, keys: list[str], order_col: str, out: str =
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*keys, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     inner = Window.partitionBy(*keys, "_chunk").orderBy(order_col)
-    return (c.join(offsets, [*keys, "_chunk"], "inner")
+    return (_join_back(c, offsets, keys)
             .withColumn(out, (F.col("_offset") + F.row_number().over(inner)).cast("int"))
             .drop("_chunk", "_offset"))
 
@@ -47,7 +59,7 @@ def keyed_running_sum(df: DataFrame, keys: list[str], order_cols: list[str], val
     end = 0 if inclusive else -1
     inner = Window.partitionBy(*keys, "_chunk").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)
     zero = F.lit(0).cast(df.schema[value].dataType)
-    return (c.join(offsets, [*keys, "_chunk"], "inner")
+    return (_join_back(c, offsets, keys)
             .withColumn(out, F.coalesce(F.col("_offset"), zero) + F.coalesce(F.sum(value).over(inner), zero))
             .drop("_chunk", "_offset"))
 
@@ -68,6 +80,6 @@ def keyed_lag(df: DataFrame, keys: list[str], order_cols: list[str], value: str,
     carry = lasts.select(*keys, "_chunk", F.lag("_last").over(prev_w).alias("_carry"))
     inner = Window.partitionBy(*keys, "_chunk").orderBy(*order_cols)
     first_in_chunk = F.row_number().over(inner) == 1
-    return (c.join(carry, [*keys, "_chunk"], "inner")
+    return (_join_back(c, carry, keys)
             .withColumn(out, F.when(first_in_chunk, F.col("_carry")).otherwise(F.lag(value).over(inner)))
             .drop("_chunk", "_carry"))
