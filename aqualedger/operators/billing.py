@@ -128,7 +128,8 @@ def billing_run(readings: DataFrame, customers: DataFrame, rates: DataFrame, bil
     from prepaid credit first. New bill ids continue after the stored maximum
     (stored max + seq, so they are unique without a global ordering).
     """
-    r = readings.dropDuplicates(["seq"])
+    # Rows sharing a seq are identical copies, so a hash-based distinct removes them.
+    r = readings.distinct()
     checked = one_bill_per_month(validate_readings(r, customers), bills, as_of)
     bands = F.broadcast(band_array(rates))
     priced = checked.crossJoin(bands).withColumn(
