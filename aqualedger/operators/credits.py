@@ -24,7 +24,7 @@ MONEY = "decimal(18,2)"
 
 # Command kinds and the ledger movement type each one writes.
 KIND_ALIASES = {"credit": "credit", "add": "credit", "debit": "debit", "deduct": "debit",
-                "adjustment": "adjustment", "adjust": "adjustment"}
+                "adjustment": "adjustment", "adjust": "adjustment", "apply": "apply"}
 
 FOLD_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("customer_id", T.LongType()),
@@ -35,8 +35,8 @@ FOLD_SCHEMA = T.StructType([
 
 
 def _fold_partition(batches):
-    """Walk sorted (customer_id, order) rows, carrying one balance per customer."""
-    current, balance = None, Decimal(0)
+    """Walk sorted (customer_id, order) rows, carrying one balance (and the bills paid) per customer."""
+    current, balance, paid = None, Decimal(0), set()
     for pdf in batches:
         n = len(pdf)
         reasons, prevs, news, moved = [None] * n, [None] * n, [None] * n, [None] * n
@@ -45,9 +45,10 @@ def _fold_partition(batches):
         amounts = pdf["amount"].tolist()
         targets = pdf["target"].tolist()
         openings = pdf["opening"].tolist()
+        bills, owners, statuses = pdf["bill_id"].tolist(), pdf["bill_owner"].tolist(), pdf["bill_status"].tolist()
         for i in range(n):
             if cust[i] != current:
-                current = cust[i]
+                current, paid = cust[i], set()
                 balance = Decimal(openings[i]) if openings[i] is not None and not pd.isna(openings[i]) else Decimal(0)
             kind, amount = kinds[i], amounts[i]
             amount = None if amount is None or pd.isna(amount) else Decimal(amount)
@@ -69,6 +70,23 @@ def _fold_partition(batches):
                 new = balance + amount if kind == "credit" else balance - amount
                 prevs[i], news[i], moved[i] = balance, new, amount
                 balance = new
+            elif kind == "apply":
+                owner = owners[i]
+                owner = None if owner is None or pd.isna(owner) else int(owner)
+                if amount is None or amount <= 0:
+                    reasons[i] = "invalid_amount"
+                elif owner is None:
+                    reasons[i] = "unknown_bill"
+                elif owner != int(cust[i]):
+                    reasons[i] = "foreign_bill"
+                elif amount > balance:
+                    reasons[i] = "insufficient_credit"
+                elif statuses[i] == "Paid" or bills[i] in paid:
+                    reasons[i] = "already_paid"
+                else:
+                    prevs[i], news[i], moved[i] = balance, balance - amount, amount
+                    balance -= amount
+                    paid.add(bills[i])
             else:
                 reasons[i] = "invalid_kind"
         yield pd.DataFrame({"seq": pdf["seq"], "customer_id": pdf["customer_id"], "kind": pdf["kind"],
@@ -76,25 +94,37 @@ def _fold_partition(batches):
 
 
 def post_credit_commands(cmds: DataFrame, openings: DataFrame | None = None,
-                         order: tuple[str, ...] = ("seq",)) -> DataFrame:
+                         order: tuple[str, ...] = ("seq",), bills: DataFrame | None = None) -> DataFrame:
     """Replay credit commands per customer in ``order``, keeping balances non-negative.
 
     ``cmds`` has (seq, customer_id, kind, amount, target): 'credit' adds
     ``amount``, 'debit' deducts it, 'adjustment' sets the balance to ``target``.
     ``openings`` (customer_id, credit_balance) gives opening balances, 0 when
-    absent. Rejected commands ('invalid_amount', 'insufficient_credit') leave
-    the balance unchanged and have NULL balances.
+    absent. 'apply' pays the customer's own bill ``bill_id`` from credit (rules in
+    order: positive amount, known bill, the customer's bill, enough credit,
+    bill not already paid, also not earlier in the batch); ``bills`` gives the
+    bills' owners and statuses. Rejected commands leave the balance unchanged
+    and have NULL balances.
     """
     c = cmds.select("seq", "customer_id", F.coalesce(F.element_at(
         F.create_map(*[F.lit(x) for kv in KIND_ALIASES.items() for x in kv]), F.lower("kind")), F.col("kind")).alias("kind"),
-        F.col("amount").cast(MONEY), F.col("target").cast(MONEY), *[F.col(o) for o in order if o != "seq"])
+        F.col("amount").cast(MONEY), F.col("target").cast(MONEY),
+        (F.col("bill_id") if "bill_id" in cmds.columns else F.lit(None)).cast("bigint").alias("bill_id"),
+        *[F.col(o) for o in order if o != "seq"])
+    if bills is not None:
+        b = bills.select(F.col("bill_id").alias("_bb"), F.col("customer_id").alias("bill_owner"),
+                         F.col("status").alias("bill_status"))
+        c = c.join(b, c["bill_id"] == b["_bb"], "left").drop("_bb")
+    else:
+        c = c.withColumns({"bill_owner": F.lit(None).cast("bigint"), "bill_status": F.lit(None).cast("string")})
     if openings is not None:
         op = openings.select(F.col("customer_id").alias("_oc"), F.col("credit_balance").alias("opening"))
         c = c.join(op, c["customer_id"] == op["_oc"], "left").drop("_oc")
     else:
         c = c.withColumn("opening", F.lit(None).cast(MONEY))
     sorted_cmds = c.repartition("customer_id").sortWithinPartitions("customer_id", *order)
-    return sorted_cmds.select("seq", "customer_id", "kind", "amount", "target", "opening") \
+    return sorted_cmds.select("seq", "customer_id", "kind", "amount", "target", "opening", "bill_id", "bill_owner",
+                              "bill_status") \
         .mapInPandas(_fold_partition, FOLD_SCHEMA)
 
 
@@ -107,10 +137,11 @@ def closing_balances(outcomes: DataFrame) -> DataFrame:
 def movements_from(outcomes: DataFrame, created_by: DataFrame | None = None) -> DataFrame:
     """Ledger rows for accepted commands: type, signed amount, balances."""
     acc = outcomes.filter(F.col("reason").isNull())
-    return acc.select("seq", "customer_id", F.col("kind").alias("transaction_type"),
+    return acc.select("seq", "customer_id",
+                      F.when(F.col("kind") == "apply", "debit").otherwise(F.col("kind")).alias("transaction_type"),
                       F.col("moved").alias("amount"), "previous_balance", "new_balance",
                       F.when(F.col("kind") == "credit", "manual_credit").when(F.col("kind") == "adjustment", "manual_adjustment")
-                      .alias("reference_type"))
+                      .when(F.col("kind") == "apply", "bill_payment").alias("reference_type"))
 
 
 def credit_history(movements: DataFrame, customers: DataFrame, employees: DataFrame, n: int = 20) -> DataFrame:

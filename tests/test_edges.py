@@ -190,3 +190,22 @@ def test_dedupe_usernames_one_pass(spark):
     df = spark.createDataFrame([(1, "ana"), (2, "ana"), (3, "ana_2"), (4, None), (5, "Ana")], "id bigint, username string")
     got = {r.id: r.username for r in customers.dedupe_usernames(df).collect()}
     assert got == {1: "ana", 2: "ana_2", 3: "ana_2", 4: None, 5: "Ana"}
+
+
+def test_apply_credit_to_bills(spark):
+    bills = spark.createDataFrame([(10, 1, "Unpaid"), (11, 1, "Paid"), (12, 2, "Unpaid")],
+                                  "bill_id bigint, customer_id bigint, status string")
+    cmds = spark.createDataFrame([
+        (1, 1, "credit", D("100"), None, None),
+        (2, 1, "apply", D("60"), None, 10),     # pays bill 10
+        (3, 1, "apply", D("10"), None, 10),     # bill 10 already paid in this batch
+        (4, 1, "apply", D("10"), None, 11),     # stored as paid
+        (5, 1, "apply", D("10"), None, 12),     # another customer's bill
+        (6, 1, "apply", D("10"), None, 99),     # unknown bill
+        (7, 1, "apply", D("50"), None, 10),     # rule order: not enough credit comes before paid
+        (8, 1, "apply", D("0"), None, 10),
+    ], "seq bigint, customer_id bigint, kind string, amount decimal(18,2), target decimal(18,2), bill_id bigint")
+    got = {r.seq: (r.reason, r.new_balance) for r in credits.post_credit_commands(cmds, bills=bills).collect()}
+    assert got == {1: (None, D("100.00")), 2: (None, D("40.00")), 3: ("already_paid", None), 4: ("already_paid", None),
+                   5: ("foreign_bill", None), 6: ("unknown_bill", None), 7: ("insufficient_credit", None),
+                   8: ("invalid_amount", None)}
