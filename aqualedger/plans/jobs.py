@@ -292,3 +292,21 @@ def export_report(spark: SparkSession, root: str) -> DataFrame:
     folder = write(R.monthly_revenue(Tables(spark, root).billing), base, "revenue", cfg.as_of)
     return read_export(spark, folder, "month timestamp_ntz, revenue decimal(18,2), billed decimal(18,2), "
                                       "collected decimal(18,2), collection_rate double")
+
+
+# --- receivables ------------------------------------------------------------------------
+
+def receivables_aging(spark: SparkSession, root: str) -> DataFrame:
+    from aqualedger.operators.receivables import receivables_aging as aging
+    return aging(Tables(spark, root).billing, run_config(spark).as_of)
+
+
+def cashier_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    from aqualedger.operators.receivables import cashier_daily_summary as summary
+    t = Tables(spark, root)
+    return summary(t.cashier_billing, t.employees)
+
+
+def billing_gaps(spark: SparkSession, root: str) -> DataFrame:
+    from aqualedger.operators.receivables import billing_gaps as gaps
+    return gaps(Tables(spark, root).billing)
