@@ -48,3 +48,14 @@ def duck(root):
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="aqualedger-run-")
+
+
+@pytest.fixture(scope="session")
+def duck_large():
+    import duckdb
+    root = data_root("sf0.1")
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(root, name)}.parquet')")
+    return con
