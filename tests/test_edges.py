@@ -209,3 +209,9 @@ def test_apply_credit_to_bills(spark):
     assert got == {1: (None, D("100.00")), 2: (None, D("40.00")), 3: ("already_paid", None), 4: ("already_paid", None),
                    5: ("foreign_bill", None), 6: ("unknown_bill", None), 7: ("insufficient_credit", None),
                    8: ("invalid_amount", None)}
+
+
+def test_role_labels(spark):
+    df = spark.createDataFrame([("Admin",), ("finance_officer",), ("super user",), ("",), ("head_of_BILLING",), (" ",)], "role string")
+    got = [r[0] for r in df.select(customers.role_label(F.col("role"))).collect()]
+    assert got == ["Administrator", "Finance Officer", "Super user", "User", "Head Of Billing", " "]
