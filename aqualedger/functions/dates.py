@@ -40,15 +40,3 @@ def timestamp_text(ts: Column) -> Column:
     frac = F.regexp_replace(F.date_format(ts, "SSSSSS"), "0+$", "")
     return F.concat(F.date_format(ts, "yyyy-MM-dd HH:mm:ss"),
                     F.when(frac != F.lit(""), F.concat(F.lit("."), frac)).otherwise(F.lit("")))
-
-
-def days_between(later: Column, earlier: Column) -> Column:
-    """Calendar days from ``earlier`` to ``later`` (dates)."""
-    return F.datediff(later, earlier)
-
-
-def ceil_days(later_ts: Column, earlier_ts: Column) -> Column:
-    """Whole days from one instant to another, rounded up (a partial day counts)."""
-    micros = F.unix_micros(later_ts.cast("timestamp")) - F.unix_micros(earlier_ts.cast("timestamp"))
-    day = 86_400_000_000
-    return F.when(micros % day == 0, micros / day).otherwise(F.floor(micros / day) + 1).cast("int")

@@ -37,8 +37,3 @@ def spaced_name(first: Column, last: Column) -> Column:
 def strict_name(first: Column, last: Column) -> Column:
     """First name, a space, last name; NULL when either part is NULL."""
     return F.concat(first, F.lit(" "), last)
-
-
-def money_text(col: Column) -> Column:
-    """A money value printed with exactly two decimals and no grouping."""
-    return col.cast("decimal(18,2)").cast("string")

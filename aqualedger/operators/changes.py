@@ -30,10 +30,3 @@ def keyed_update(table: DataFrame, changes: DataFrame, key: str, columns: list[s
         updates[stamp] = F.when(hit, ts_lit(as_of)).otherwise(F.col(stamp))
     out = j.withColumns(updates)
     return out.select(*table.columns)
-
-
-def last_per_key(cmds: DataFrame, key: str, order: str = "seq") -> DataFrame:
-    """The last command per key by ``order``, as a partially aggregated ``max_by``."""
-    cols = [c for c in cmds.columns if c != key]
-    return (cmds.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(order)).alias("_last"))
-            .select(key, *[F.col(f"_last.{c}").alias(c) for c in cols]))
