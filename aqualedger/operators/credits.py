@@ -134,14 +134,38 @@ def closing_balances(outcomes: DataFrame) -> DataFrame:
             .agg(F.max_by("new_balance", "seq").alias("credit_balance")))
 
 
-def movements_from(outcomes: DataFrame, created_by: DataFrame | None = None) -> DataFrame:
-    """Ledger rows for accepted commands: type, signed amount, balances."""
+def movements_from(outcomes: DataFrame, cmds: DataFrame | None = None, employees: DataFrame | None = None) -> DataFrame:
+    """Ledger rows for accepted commands: type, signed amount, balances, reference and actor.
+
+    With ``cmds`` (seq, created_by, description, reference_type) the command's
+    description is kept and its reference type defaults to 'manual_credit',
+    'manual_adjustment' or 'bill_payment' by kind; with ``employees`` an actor
+    who is not on the staff is stored as NULL.
+    """
     acc = outcomes.filter(F.col("reason").isNull())
+    default_ref = (F.when(F.col("kind") == "credit", "manual_credit").when(F.col("kind") == "adjustment", "manual_adjustment")
+                   .when(F.col("kind") == "apply", "bill_payment"))
+    extra = {"created_by": F.lit(None).cast("bigint"), "description": F.lit(None).cast("string"),
+             "reference_type": default_ref}
+    if cmds is not None:
+        c = cmds.select(F.col("seq").alias("_cs"), *[F.col(x).alias(f"_c_{x}") for x in ("created_by", "description", "reference_type")
+                                                     if x in cmds.columns])
+        acc = acc.join(c, acc["seq"] == c["_cs"], "left")
+        if "_c_created_by" in acc.columns:
+            extra["created_by"] = F.col("_c_created_by")
+        if "_c_description" in acc.columns:
+            extra["description"] = F.col("_c_description")
+        if "_c_reference_type" in acc.columns:
+            extra["reference_type"] = F.coalesce(F.col("_c_reference_type"), default_ref)
+    if employees is not None:
+        staff = bounded_broadcast(employees.select(F.col("id").alias("_staff")).distinct())
+        acc = acc.withColumn("_actor", extra["created_by"]).join(staff, F.col("_actor") == F.col("_staff"), "left")
+        extra["created_by"] = F.when(F.col("_staff").isNotNull(), F.col("_actor"))
     return acc.select("seq", "customer_id",
                       F.when(F.col("kind") == "apply", "debit").otherwise(F.col("kind")).alias("transaction_type"),
                       F.col("moved").alias("amount"), "previous_balance", "new_balance",
-                      F.when(F.col("kind") == "credit", "manual_credit").when(F.col("kind") == "adjustment", "manual_adjustment")
-                      .when(F.col("kind") == "apply", "bill_payment").alias("reference_type"))
+                      extra["description"].alias("description"), extra["reference_type"].alias("reference_type"),
+                      extra["created_by"].cast("bigint").alias("created_by"))
 
 
 def credit_history(movements: DataFrame, customers: DataFrame, employees: DataFrame, n: int = 20) -> DataFrame:

@@ -116,31 +116,38 @@ def activity_feed(bills: DataFrame, payments: DataFrame, submissions: DataFrame,
                   span: Span = None, limit: int | None = None) -> DataFrame:
     """Bill creations, counter payments and online submissions as one feed of sentences.
 
-    A NULL in any part of a sentence makes the sentence NULL.
+    The three sources are unioned first and joined to the accounts once, so
+    the account table is shuffled (or broadcast) a single time. A NULL in any
+    part of a sentence makes the sentence NULL.
     """
-    def names(df: DataFrame) -> DataFrame:
-        return with_account(df, customers, "first_name", "last_name")
-
+    def rows(df: DataFrame, table: str, source_id: str, action: str, user: Column | None, amount: Column | None,
+             status: Column) -> DataFrame:
+        return (df.filter(F.col("created_at").isNotNull() & in_span(F.col("created_at"), span))
+                .select(F.lit(table).alias("table_name"), F.col(source_id).alias("source_id"), "customer_id",
+                        F.lit(action).alias("action"), (user if user is not None else F.lit(None).cast("string")).alias("_user"),
+                        (amount if amount is not None else F.lit(None).cast("string")).alias("_amount"),
+                        F.col("payment_method").alias("_method") if "payment_method" in df.columns
+                        else F.lit(None).cast("string").alias("_method"),
+                        F.col("created_at").alias("ts"), status.alias("status")))
+
+    union = (rows(bills, "bills", "bill_id", "Bill Created", F.lit("Admin"), None, F.lit("Success"))
+             .unionByName(rows(payments, "cashier_billing", "id", "Payment Processed", F.lit("Cashier"),
+                               F.col("amount_paid").cast("string"), F.col("status")))
+             .unionByName(rows(submissions, "payment_submissions", "id", "Payment Submission", None,
+                               F.col("amount").cast("string"), F.col("status"))))
     first, last = F.col("acct_first_name"), F.col("acct_last_name")
-    b = (names(bills.filter(F.col("created_at").isNotNull() & in_span(F.col("created_at"), span)))
-         .select(F.lit("bills").alias("table_name"), F.col("bill_id").alias("source_id"),
-                 F.lit("Bill Created").alias("action"), F.lit("Admin").alias("user_name"),
-                 F.concat(F.lit("Created bill ID: "), F.col("bill_id").cast("string"), F.lit(" for customer "),
-                          first, F.lit(" "), last).alias("description"),
-                 F.col("created_at").alias("ts"), F.lit("Success").alias("status")))
-    p = (names(payments.filter(F.col("created_at").isNotNull() & in_span(F.col("created_at"), span)))
-         .select(F.lit("cashier_billing").alias("table_name"), F.col("id").alias("source_id"),
-                 F.lit("Payment Processed").alias("action"), F.lit("Cashier").alias("user_name"),
-                 F.concat(F.lit("Processed payment of ₱"), F.col("amount_paid").cast("string"),
-                          F.lit(" for customer "), first, F.lit(" "), last).alias("description"),
-                 F.col("created_at").alias("ts"), F.col("status")))
-    s = (names(submissions.filter(F.col("created_at").isNotNull() & in_span(F.col("created_at"), span)))
-         .select(F.lit("payment_submissions").alias("table_name"), F.col("id").alias("source_id"),
-                 F.lit("Payment Submission").alias("action"), F.concat(first, F.lit(" "), last).alias("user_name"),
-                 F.concat(F.lit("Submitted online payment of ₱"), F.col("amount").cast("string"), F.lit(" via "),
-                          F.col("payment_method")).alias("description"),
-                 F.col("created_at").alias("ts"), F.col("status")))
-    out = b.unionByName(p).unionByName(s)
+    table = F.col("table_name")
+    person = F.concat(first, F.lit(" "), last)
+    description = (F.when(table == "bills", F.concat(F.lit("Created bill ID: "), F.col("source_id").cast("string"),
+                                                     F.lit(" for customer "), person))
+                   .when(table == "cashier_billing", F.concat(F.lit("Processed payment of ₱"), F.col("_amount"),
+                                                              F.lit(" for customer "), person))
+                   .otherwise(F.concat(F.lit("Submitted online payment of ₱"), F.col("_amount"), F.lit(" via "),
+                                       F.col("_method"))))
+    out = (with_account(union, customers, "first_name", "last_name")
+           .select("table_name", "source_id", "action",
+                   F.when(table == "payment_submissions", person).otherwise(F.col("_user")).alias("user_name"),
+                   description.alias("description"), "ts", "status"))
     return top(out, [F.col("ts").desc(), F.col("table_name"), F.col("source_id")], limit)
 
 

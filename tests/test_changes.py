@@ -109,4 +109,11 @@ def test_ledger_rows_and_closing_balances(spark):
     out = credits.post_credit_commands(cmds)
     moves = {r.seq: (r.transaction_type, r.amount) for r in credits.movements_from(out).collect()}
     assert moves == {1: ("credit", D("10.00")), 3: ("adjustment", D("-6.00")), 4: ("credit", D("1.00"))}
+    actors = spark.createDataFrame([(1, 2, "top up", None), (3, 777, None, None), (4, None, None, "promo")],
+                                   "seq bigint, created_by bigint, description string, reference_type string")
+    staff = spark.createDataFrame([(2, "Cara", "Santos")], "id bigint, first_name string, last_name string")
+    rows = {r.seq: r for r in credits.movements_from(out, actors, staff).collect()}
+    assert (rows[1].created_by, rows[1].description, rows[1].reference_type) == (2, "top up", "manual_credit")
+    assert rows[3].created_by is None and rows[3].reference_type == "manual_adjustment"
+    assert rows[4].reference_type == "promo"
     assert {r.customer_id: r.credit_balance for r in credits.closing_balances(out).collect()} == {5: D("4.00"), 6: D("1.00")}
