@@ -21,6 +21,7 @@ from aqualedger.functions.text import is_blank, js_trim
 from aqualedger.operators.audit import audit_events
 from aqualedger.operators.ordered import keyed_running_sum
 from aqualedger.operators.tariffs import band_array, tariff_price
+from aqualedger.session import cut_lineage
 
 MONEY = "decimal(18,2)"
 QTY = "decimal(12,2)"
@@ -136,7 +137,7 @@ def billing_run(readings: DataFrame, customers: DataFrame, rates: DataFrame, bil
         "gross_amount", F.when(F.col("reason").isNull(),
                                senior_discount(tariff_price(F.col("consumption"), F.col("_bands")),
                                                F.col("_birthdate"), as_of))).drop("_bands")
-    credited = auto_apply_credit(priced)
+    credited = auto_apply_credit(cut_lineage(priced))
     max_id = F.broadcast(bills.agg(F.coalesce(F.max("bill_id"), F.lit(0)).alias("_max_bill")))
     credited = credited.crossJoin(max_id).withColumn(
         "bill_id", F.when(F.col("reason").isNull(), F.col("_max_bill") + F.col("seq"))).drop("_max_bill")
