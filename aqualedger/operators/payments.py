@@ -9,6 +9,7 @@ from aqualedger.functions.dates import ts_lit
 from aqualedger.functions.text import is_blank, spaced_name
 from aqualedger.operators.changes import keyed_update
 from aqualedger.operators.common import with_account
+from aqualedger.sources.schemas import SCHEMAS
 
 MONEY = "decimal(18,2)"
 PROOF_FOLDER = "payment-proofs/"
@@ -286,3 +287,34 @@ def list_proof_files(spark, path: str) -> DataFrame:
         F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
         F.col("path").alias("file_path"), F.col("length").alias("file_size"),
         F.col("modificationTime").cast("timestamp_ntz").alias("created_at"))
+
+
+def accepted_payment_rows(outcomes: DataFrame) -> DataFrame:
+    """Counter payment rows to write for accepted payment commands, with defaults filled."""
+    acc = outcomes.filter(F.col("reason").isNull())
+    return acc.select(*[(F.col(f.name) if f.name in acc.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                        for f in SCHEMAS["cashier_billing"].fields])
+
+
+def submission_and_file_rows(outcomes: DataFrame, submissions: DataFrame, files: DataFrame,
+                             as_of: str) -> tuple[DataFrame, DataFrame]:
+    """A submission row and a catalogue row sharing the new proof path, per accepted claim.
+
+    New ids continue after each table's stored maximum (max + seq).
+    """
+    now = ts_lit(as_of)
+    acc = outcomes.filter(F.col("reason").isNull())
+    sub_max = F.broadcast(submissions.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_smax")))
+    file_max = F.broadcast(files.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_fmax")))
+    acc = acc.crossJoin(sub_max).crossJoin(file_max)
+    new_subs = acc.select(
+        (F.col("_smax") + F.col("seq")).alias("id"), F.col("bill_id").cast("bigint"), F.col("customer_id").cast("bigint"),
+        F.col("amount").cast(MONEY), F.col("file_path").alias("payment_proof"), "payment_method", "reference_number",
+        "notes", F.col("new_status").alias("status"), now.alias("submitted_at"), now.alias("created_at"),
+        now.alias("updated_at"))
+    name = F.regexp_extract(F.col("file_path"), r"^payment-proofs/[0-9]+-(.*)$", 1)
+    new_files = acc.select(
+        (F.col("_fmax") + F.col("seq")).alias("id"), F.col("customer_id").cast("bigint"), name.alias("file_name"),
+        "file_path", F.lit(None).cast("string").alias("file_type"), F.lit(None).cast("bigint").alias("file_size"),
+        now.alias("created_at"))
+    return new_subs, new_files

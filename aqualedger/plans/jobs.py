@@ -6,6 +6,9 @@ described by :func:`aqualedger.plans.config.run_config`.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +21,15 @@ from aqualedger.operators import credits as CR
 from aqualedger.operators import customers as C
 from aqualedger.operators import payments as P
 from aqualedger.operators import penalties as N
+from aqualedger.operators import receivables as RV
 from aqualedger.operators import reports as R
+from aqualedger.operators import sheets as S
 from aqualedger.operators import tariffs as T
 from aqualedger.plans.config import run_config
+from aqualedger.session import checkpoint_dir
 from aqualedger.sources import profile, tables
+from aqualedger.sources.exports import export_report as write_export
+from aqualedger.sources.exports import read_export
 from aqualedger.sources.tables import Tables
 
 # --- tables -------------------------------------------------------------------------
@@ -121,17 +129,15 @@ def pending_bills(spark: SparkSession, root: str) -> DataFrame:
 
 
 def collector_sheet(spark: SparkSession, root: str) -> DataFrame:
-    from aqualedger.operators.sheets import collector_sheet as sheet
     t = Tables(spark, root)
     cfg = run_config(spark)
-    return sheet(t.billing, t.customer_accounts, t.cashier_billing, cfg.sheet_month, cfg.sheet_year, cfg.zone, cfg.as_of)
+    return S.collector_sheet(t.billing, t.customer_accounts, t.cashier_billing, cfg.sheet_month, cfg.sheet_year, cfg.zone, cfg.as_of)
 
 
 def billing_zones(spark: SparkSession, root: str) -> DataFrame:
-    from aqualedger.operators.sheets import billing_zones as zones
     t = Tables(spark, root)
     cfg = run_config(spark)
-    return zones(t.billing, t.customer_accounts, cfg.sheet_month, cfg.sheet_year)
+    return S.billing_zones(t.billing, t.customer_accounts, cfg.sheet_month, cfg.sheet_year)
 
 
 # --- penalties --------------------------------------------------------------------------
@@ -283,13 +289,9 @@ def actor_daily_activity(spark: SparkSession, root: str) -> DataFrame:
 
 def export_report(spark: SparkSession, root: str) -> DataFrame:
     """Monthly revenue written as CSV under 'revenue-<as_of date>' in the checkpoint folder, read back."""
-    from aqualedger.session import checkpoint_dir
-    from aqualedger.sources.exports import export_report as write, read_export
-    import os
-    import uuid
     cfg = run_config(spark)
     base = os.path.join(checkpoint_dir(spark), "exports", uuid.uuid4().hex)
-    folder = write(R.monthly_revenue(Tables(spark, root).billing), base, "revenue", cfg.as_of)
+    folder = write_export(R.monthly_revenue(Tables(spark, root).billing), base, "revenue", cfg.as_of)
     return read_export(spark, folder, "month timestamp_ntz, revenue decimal(18,2), billed decimal(18,2), "
                                       "collected decimal(18,2), collection_rate double")
 
@@ -297,16 +299,13 @@ def export_report(spark: SparkSession, root: str) -> DataFrame:
 # --- receivables ------------------------------------------------------------------------
 
 def receivables_aging(spark: SparkSession, root: str) -> DataFrame:
-    from aqualedger.operators.receivables import receivables_aging as aging
-    return aging(Tables(spark, root).billing, run_config(spark).as_of)
+    return RV.receivables_aging(Tables(spark, root).billing, run_config(spark).as_of)
 
 
 def cashier_daily_summary(spark: SparkSession, root: str) -> DataFrame:
-    from aqualedger.operators.receivables import cashier_daily_summary as summary
     t = Tables(spark, root)
-    return summary(t.cashier_billing, t.employees)
+    return RV.cashier_daily_summary(t.cashier_billing, t.employees)
 
 
 def billing_gaps(spark: SparkSession, root: str) -> DataFrame:
-    from aqualedger.operators.receivables import billing_gaps as gaps
-    return gaps(Tables(spark, root).billing)
+    return RV.billing_gaps(Tables(spark, root).billing)

@@ -117,3 +117,25 @@ def test_ledger_rows_and_closing_balances(spark):
     assert rows[3].created_by is None and rows[3].reference_type == "manual_adjustment"
     assert rows[4].reference_type == "promo"
     assert {r.customer_id: r.credit_balance for r in credits.closing_balances(out).collect()} == {5: D("4.00"), 6: D("1.00")}
+
+
+def test_rows_to_append(spark):
+    schema = SCHEMAS["customer_accounts"]
+    base = dict.fromkeys(schema.fieldNames())
+    # Made-up people for the test.
+    stored = spark.createDataFrame([tuple(dict(base, id=7, created_at=T0)[f] for f in schema.fieldNames())], schema)
+    cmd = dict(base, id=None, first_name=" Ana\t", last_name="Cruz ", username="ana", email="  ", phone_number="0917",
+               street="1 Road", barangay="Zone 1", city="Town", province="Prov",
+               birthdate=datetime(1990, 1, 1).date(), meter_number="M-9", created_at=T0)
+    cmds = spark.createDataFrame([tuple(cmd[f] for f in schema.fieldNames())], schema).withColumn("seq", F.lit(3).cast("bigint"))
+    out = customers.register_customers(cmds, stored, AS_OF)
+    row = customers.new_accounts(out, stored, AS_OF, trim=True).first()
+    assert (row.id, row.first_name, row.last_name, row.email, row.status, row.role) == (10, "Ana", "Cruz", None, "Pending", "customer")
+    subs = spark.createDataFrame([(1, 1, 10, D("5"), "x/y/proof 1.png", "GCash", "REF", None, None, T0, T0, T0)],
+                                 SCHEMAS["payment_submissions"]).withColumn("seq", F.lit(4).cast("bigint"))
+    files = spark.createDataFrame([(30, 10, "a", "payment-proofs/a", None, 1, T0)], SCHEMAS["customer_files"])
+    claims = payments.submit_payments(subs, _bills(spark), AS_OF)
+    new_subs, new_files = payments.submission_and_file_rows(claims, subs.drop("seq"), files, AS_OF)
+    s, f = new_subs.first(), new_files.first()
+    assert s.payment_proof == f.file_path == "payment-proofs/1736906400000-proof 1.png"
+    assert (s.id, f.id, s.status, f.file_name) == (5, 34, "pending", "proof 1.png")
