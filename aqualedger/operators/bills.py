@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aqualedger.functions.dates import ts_lit
 from aqualedger.functions.text import is_blank, spaced_name
+from aqualedger.operators.audit import audit_events
 from aqualedger.operators.changes import keyed_update
 from aqualedger.operators.common import with_account
 
@@ -141,3 +142,11 @@ def apply_marked_paid(outcomes: DataFrame, bills: DataFrame, as_of: str) -> Data
                .select("bill_id", F.lit("Paid").alias("status"), F.col("final_method").alias("payment_method"),
                        ts_lit(as_of).alias("payment_date")).distinct())
     return keyed_update(bills, changes, "bill_id", ["status", "payment_method", "payment_date"], as_of)
+
+
+def status_audit(outcomes: DataFrame, as_of: str, actor: str | None = None) -> DataFrame:
+    """One audit row per accepted status change, under the command's audit action name."""
+    acc = outcomes.filter(F.col("reason").isNull())
+    return audit_events(acc, F.col("audit_action"), "billing", as_of,
+                        actor=F.col(actor) if actor else None, bill_id=F.col("bill_id"), entity_id=F.col("bill_id"),
+                        details=["seq", "status"])

@@ -139,3 +139,26 @@ def test_rows_to_append(spark):
     s, f = new_subs.first(), new_files.first()
     assert s.payment_proof == f.file_path == "payment-proofs/1736906400000-proof 1.png"
     assert (s.id, f.id, s.status, f.file_name) == (5, 34, "pending", "proof 1.png")
+
+
+def test_audit_rows_for_commands(spark):
+    import json
+    cmds = spark.createDataFrame([(1, 1, "Paid"), (2, 2, "Pending"), (3, 2, "Bogus")], "seq bigint, bill_id bigint, status string")
+    audit = BL.status_audit(BL.set_bill_status(cmds, _bills(spark)), AS_OF).collect()
+    assert sorted((r.action, r.bill_id) for r in audit) == [("bill_status_updated", 2), ("payment_approved", 1)]
+    assert all(json.loads(r.details)["status"] in ("Paid", "Pending") and r.timestamp == datetime(2025, 1, 15, 2) for r in audit)
+    assert set(audit[0].asDict()) == set(SCHEMAS["audit_logs"].fieldNames()) - {"id"}
+
+
+def test_payment_and_review_audit_rows(spark):
+    import json
+    pay = spark.createDataFrame([(1, 10, 1, None, None, D("50"), D("5"), None, "OR-9", None, 3, T0)],  # made-up receipt
+                                SCHEMAS["cashier_billing"]).withColumn("seq", F.col("id"))
+    rows = payments.payment_audit(payments.post_payments(pay, None, AS_OF), AS_OF).collect()
+    assert len(rows) == 1 and rows[0].action == "payment_processed" and rows[0].user_id == 3
+    assert json.loads(rows[0].details)["total"] == 55.0
+    reviews = spark.createDataFrame([(1, 1, 7, False, "approved", 4), (2, 2, None, True, "rejected", None)],
+                                    "seq bigint, file_id bigint, submission_id bigint, placeholder boolean, "
+                                    "new_status string, settled_bill_id bigint")
+    got = sorted((r.action, r.bill_id) for r in payments.review_audit(reviews, AS_OF).collect())
+    assert got == [("payment_approved", 4), ("payment_rejected", None)]
