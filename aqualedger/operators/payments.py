@@ -128,11 +128,23 @@ def _file_submissions(files: DataFrame, submissions: DataFrame, how: str = "left
 
 
 def first_submission_per_file(files: DataFrame, submissions: DataFrame) -> DataFrame:
-    """Per file id, the lowest-id matching submission (files without one are absent)."""
-    j = _file_submissions(files.select(F.col("id").alias("file_id"), "customer_id", "file_path"), submissions, "inner")
+    """Per file id, the lowest-id submission of the same customer and proof path (files without one are absent).
+
+    The lowest id depends only on (customer, path), so submissions are reduced
+    to one row per key before the join: files never meet every submission of
+    a busy key.
+    """
     cols = ["submission_id", "s_bill_id", "s_amount", "s_method", "s_notes", "s_status", "s_created_at"]
-    return (j.groupBy("file_id", "customer_id").agg(F.min_by(F.struct(*cols), F.col("submission_id")).alias("s"))
-            .select("file_id", "customer_id", *[F.col(f"s.{c}").alias(c) for c in cols]))
+    firsts = (submissions.filter(F.col("payment_proof").isNotNull())
+              .select(F.col("customer_id").alias("s_customer_id"), F.col("payment_proof").alias("s_proof"),
+                      F.struct(F.col("id").alias("submission_id"), F.col("bill_id").alias("s_bill_id"),
+                               F.col("amount").alias("s_amount"), F.col("payment_method").alias("s_method"),
+                               F.col("notes").alias("s_notes"), F.col("status").alias("s_status"),
+                               F.col("created_at").alias("s_created_at")).alias("s"))
+              .groupBy("s_customer_id", "s_proof").agg(F.min_by("s", F.col("s.submission_id")).alias("s")))
+    f = files.select(F.col("id").alias("file_id"), "customer_id", "file_path")
+    j = f.join(firsts, (f["customer_id"] == firsts["s_customer_id"]) & (f["file_path"] == firsts["s_proof"]), "inner")
+    return j.select("file_id", "customer_id", *[F.col(f"s.{c}").alias(c) for c in cols])
 
 
 def proof_review_queue(files: DataFrame, customers: DataFrame, submissions: DataFrame) -> DataFrame:
