@@ -2,10 +2,14 @@
 
 Posting is order-dependent: a rejected debit leaves the balance unchanged, so
 a later, smaller debit can still pass. That is a sequential fold per customer,
-which no prefix sum expresses. The commands are hash-partitioned by customer
-and sorted within partitions; one Arrow-batched pass per partition then walks
-each customer's commands in order, carrying only the current balance, so
-memory stays bounded however many commands one customer has.
+which no prefix sum expresses. But a valid adjustment sets the balance whatever
+came before, so each customer's commands are cut into segments that start at
+such adjustments and the segments are folded independently: hash-partitioned
+by (customer, segment), sorted within partitions and walked in one
+Arrow-batched pass per partition, carrying only the current balance. A customer
+with very many commands spreads over many tasks and memory stays bounded. The
+one value a segment cannot know, the balance its opening adjustment replaces,
+is the closing balance of the previous segment and is filled in afterwards.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from pyspark.sql.window import Window
 
 from aqualedger.functions.text import spaced_name
 from aqualedger.operators.common import bounded_broadcast
+from aqualedger.operators.ordered import day_number, keyed_lag, keyed_running_count
 
 MONEY = "decimal(18,2)"
 
@@ -33,44 +38,57 @@ FOLD_SCHEMA = T.StructType([
     T.StructField("previous_balance", T.DecimalType(18, 2)), T.StructField("new_balance", T.DecimalType(18, 2)),
     T.StructField("moved", T.DecimalType(18, 2)),
 ])
+SEGMENT_FOLD_SCHEMA = T.StructType(FOLD_SCHEMA.fields + [
+    T.StructField("_segment", T.LongType()), T.StructField("_pos", T.LongType()),
+    T.StructField("_after", T.DecimalType(18, 2)), T.StructField("opening", T.DecimalType(18, 2)),
+])
+
+
+def _num(v):
+    return None if v is None or pd.isna(v) else Decimal(v)
 
 
 def _fold_partition(batches):
-    """Walk sorted (customer_id, order) rows, carrying one balance (and the bills paid) per customer."""
-    current, balance, paid = None, Decimal(0), set()
+    """Walk rows sorted by (customer_id, segment, order), carrying one balance (and the bills paid) per segment.
+
+    A segment after the first starts at a valid adjustment; its previous
+    balance is unknown here (NULL) and is filled in from the previous segment.
+    """
+    current, balance, paid, pos = None, Decimal(0), set(), 0
     for pdf in batches:
         n = len(pdf)
         reasons, prevs, news, moved = [None] * n, [None] * n, [None] * n, [None] * n
-        cust = pdf["customer_id"].tolist()
-        kinds = pdf["kind"].tolist()
-        amounts = pdf["amount"].tolist()
-        targets = pdf["target"].tolist()
+        positions, afters = [0] * n, [None] * n
+        cust, segments = pdf["customer_id"].tolist(), pdf["_segment"].tolist()
+        kinds, amounts, targets = pdf["kind"].tolist(), pdf["amount"].tolist(), pdf["target"].tolist()
         openings = pdf["opening"].tolist()
         bills, owners, statuses = pdf["bill_id"].tolist(), pdf["bill_owner"].tolist(), pdf["bill_status"].tolist()
         for i in range(n):
-            if cust[i] != current:
-                current, paid = cust[i], set()
-                balance = Decimal(openings[i]) if openings[i] is not None and not pd.isna(openings[i]) else Decimal(0)
-            kind, amount = kinds[i], amounts[i]
-            amount = None if amount is None or pd.isna(amount) else Decimal(amount)
+            if (cust[i], segments[i]) != current:
+                current, paid, pos = (cust[i], segments[i]), set(), 0
+                balance = _num(openings[i]) if segments[i] == 0 and _num(openings[i]) is not None else Decimal(0)
+                known = segments[i] == 0
+            pos += 1
+            positions[i] = pos
+            kind, amount = kinds[i], _num(amounts[i])
             if kind == "adjustment":
-                target = targets[i]
-                target = None if target is None or pd.isna(target) else Decimal(target)
+                target = _num(targets[i])
                 if target is None or target < 0:
                     reasons[i] = "invalid_amount"
-                    continue
-                prevs[i], news[i], moved[i] = balance, target, target - balance
-                balance = target
+                else:
+                    prevs[i] = balance if known else None
+                    news[i] = target
+                    moved[i] = target - balance if known else None
+                    balance, known = target, True
             elif kind in ("credit", "debit"):
                 if amount is None or amount <= 0:
                     reasons[i] = "invalid_amount"
-                    continue
-                if kind == "debit" and amount > balance:
+                elif kind == "debit" and amount > balance:
                     reasons[i] = "insufficient_credit"
-                    continue
-                new = balance + amount if kind == "credit" else balance - amount
-                prevs[i], news[i], moved[i] = balance, new, amount
-                balance = new
+                else:
+                    new = balance + amount if kind == "credit" else balance - amount
+                    prevs[i], news[i], moved[i] = balance, new, amount
+                    balance = new
             elif kind == "apply":
                 owner = owners[i]
                 owner = None if owner is None or pd.isna(owner) else int(owner)
@@ -90,8 +108,11 @@ def _fold_partition(batches):
                     paid.add(bills[i])
             else:
                 reasons[i] = "invalid_kind"
+            afters[i] = balance
         yield pd.DataFrame({"seq": pdf["seq"], "customer_id": pdf["customer_id"], "kind": pdf["kind"],
-                            "reason": reasons, "previous_balance": prevs, "new_balance": news, "moved": moved})
+                            "reason": reasons, "previous_balance": prevs, "new_balance": news, "moved": moved,
+                            "_segment": pdf["_segment"], "_pos": positions, "_after": afters,
+                            "opening": pdf["opening"]})
 
 
 def post_credit_commands(cmds: DataFrame, openings: DataFrame | None = None,
@@ -123,10 +144,29 @@ def post_credit_commands(cmds: DataFrame, openings: DataFrame | None = None,
         c = c.join(op, c["customer_id"] == op["_oc"], "left").drop("_oc")
     else:
         c = c.withColumn("opening", F.lit(None).cast(MONEY))
-    sorted_cmds = c.repartition("customer_id").sortWithinPartitions("customer_id", *order)
-    return sorted_cmds.select("seq", "customer_id", "kind", "amount", "target", "opening", "bill_id", "bill_owner",
-                              "bill_status") \
-        .mapInPandas(_fold_partition, FOLD_SCHEMA)
+    first = order[0]
+    chunk = (day_number(F.col(first)) if dict(c.dtypes)[first].startswith("timestamp")
+             else F.floor(F.col(first) / F.lit(1 << 16)).cast("bigint"))
+    valid_adjust = (F.col("kind") == "adjustment") & F.col("target").isNotNull() & (F.col("target") >= 0)
+    segmented = keyed_running_count(c, ["customer_id"], list(order), valid_adjust, "_segment", chunk)
+    sorted_cmds = (segmented.repartition("customer_id", "_segment")
+                   .sortWithinPartitions("customer_id", "_segment", *order))
+    folded = sorted_cmds.select("seq", "customer_id", "_segment", "kind", "amount", "target", "opening", "bill_id",
+                                "bill_owner", "bill_status").mapInPandas(_fold_partition, SEGMENT_FOLD_SCHEMA)
+    # The balance an opening adjustment replaces: the previous segment's closing balance.
+    closing = folded.groupBy("customer_id", "_segment").agg(
+        F.max_by("_after", "_pos").alias("_close"), F.first("opening", ignorenulls=True).alias("_opening"))
+    carried = keyed_lag(closing, ["customer_id"], ["_segment"], "_close", "_prev_close",
+                        F.floor(F.col("_segment") / F.lit(1 << 16)).cast("bigint"))
+    carried = carried.select(F.col("customer_id").alias("_cc"), F.col("_segment").alias("_cs"),
+                             F.coalesce(F.col("_prev_close"), F.col("_opening"), F.lit(0).cast(MONEY)).alias("_before"))
+    out = folded.join(carried, (folded["customer_id"].eqNullSafe(carried["_cc"])) & (folded["_segment"] == carried["_cs"]),
+                      "left")
+    opens = (F.col("_segment") > 0) & (F.col("_pos") == 1) & F.col("reason").isNull()
+    return out.select("seq", "customer_id", "kind", "reason",
+                      F.when(opens, F.col("_before")).otherwise(F.col("previous_balance")).cast(MONEY).alias("previous_balance"),
+                      "new_balance",
+                      F.when(opens, F.col("new_balance") - F.col("_before")).otherwise(F.col("moved")).cast(MONEY).alias("moved"))
 
 
 def closing_balances(outcomes: DataFrame) -> DataFrame:

@@ -75,11 +75,34 @@ def keyed_lag(df: DataFrame, keys: list[str], order_cols: list[str], value: str,
     """
     c = df.withColumn("_chunk", chunk)
     order = F.struct(*[F.col(x) for x in order_cols])
-    lasts = c.groupBy(*keys, "_chunk").agg(F.max_by(F.col(value), order).alias("_last"))
+    lasts = c.groupBy(*keys, "_chunk").agg(F.max_by(F.col(value), order).alias("_lag_last"))
     prev_w = Window.partitionBy(*keys).orderBy("_chunk")
-    carry = lasts.select(*keys, "_chunk", F.lag("_last").over(prev_w).alias("_carry"))
+    carry = lasts.select(*keys, "_chunk", F.lag("_lag_last").over(prev_w).alias("_lag_carry"))
     inner = Window.partitionBy(*keys, "_chunk").orderBy(*order_cols)
     first_in_chunk = F.row_number().over(inner) == 1
     return (_join_back(c, carry, keys)
-            .withColumn(out, F.when(first_in_chunk, F.col("_carry")).otherwise(F.lag(value).over(inner)))
-            .drop("_chunk", "_carry"))
+            .withColumn(out, F.when(first_in_chunk, F.col("_lag_carry")).otherwise(F.lag(value).over(inner)))
+            .drop("_chunk", "_lag_carry"))
+
+
+def keyed_running_count(df: DataFrame, keys: list[str], order_cols: list[str], flag: Column, out: str,
+                        chunk: Column) -> DataFrame:
+    """Add ``out``: how many rows of the same key, up to and including this one, have ``flag`` true.
+
+    Used to number the segments of a per-key fold: a row that resets the
+    state starts a new segment, and segments can then be folded in parallel.
+    ``chunk`` is an integer expression that never decreases along ``order_cols``.
+    """
+    c = df.withColumn("_flag", F.when(flag, F.lit(1)).otherwise(F.lit(0))).withColumn("_chunk", chunk)
+    sums = c.groupBy(*keys, "_chunk").agg(F.sum("_flag").alias("_s"))
+    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(*keys, "_chunk", F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_offset"))
+    inner = Window.partitionBy(*keys, "_chunk").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    return (_join_back(c, offsets, keys)
+            .withColumn(out, (F.col("_offset") + F.sum("_flag").over(inner)).cast("bigint"))
+            .drop("_flag", "_chunk", "_offset"))
+
+
+def day_number(ts: Column) -> Column:
+    """Whole days since the epoch of a wall-clock timestamp: a chunk that grows with time."""
+    return F.floor(F.unix_seconds(ts.cast("timestamp")) / 86400).cast("bigint")

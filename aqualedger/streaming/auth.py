@@ -6,9 +6,12 @@ serves two execution forms:
 
 * streaming: ``groupBy(key).applyInPandasWithState`` keeps each key's state in
   the checkpointed state store, so a restarted query resumes where it stopped;
-* batch: the events are hash-partitioned by key, sorted within partitions and
-  folded in one Arrow-batched pass per partition, carrying one key's state at a
-  time (memory stays bounded however many events a key has).
+* batch: each key's events are cut into segments at the points where the state
+  is known to start afresh (a gap of over an hour between login attempts, a
+  new code issue). Segments are hash-partitioned, sorted within partitions and
+  folded in one Arrow-batched pass per partition, carrying one segment's state
+  at a time, so a username or phone with very many events still spreads over
+  many tasks and memory stays bounded.
 
 Events are never dropped as late. An event that arrives after a later event of
 its key was already applied is folded in on arrival and flagged ``late``.
@@ -24,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aqualedger.functions.phones import phone_key
+from aqualedger.operators.ordered import day_number, keyed_lag, keyed_running_count
 
 LOCK_MINUTES = 30
 IDLE_RESET_MINUTES = 60
@@ -62,6 +66,33 @@ def _ts(values: list) -> pd.Series:
     return pd.to_datetime(pd.Series([None if v is None else v for v in values], dtype="float64"), unit="us")
 
 
+# --- segmented batch folds ----------------------------------------------------------------
+
+def _segment_fold(sorted_events: DataFrame, key: str, fold_rows, fresh_state, schema) -> DataFrame:
+    """Fold rows sorted by (key, _segment, event_time, seq), starting each segment from ``fresh_state``."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, state = object(), fresh_state
+        for pdf in batches:
+            keys = list(zip(pdf[key].tolist(), pdf["_segment"].tolist()))
+            pieces, start = [], 0
+            for i in range(1, len(pdf) + 1):
+                if i == len(pdf) or keys[i] != keys[start]:
+                    if keys[start] != current:
+                        current, state = keys[start], fresh_state
+                    res, state = fold_rows(pdf.iloc[start:i], state)
+                    pieces.append(res)
+                    start = i
+            if pieces:
+                yield pd.concat(pieces, ignore_index=True)
+
+    return sorted_events.mapInPandas(run, schema)
+
+
+def _sorted_segments(events: DataFrame, key: str) -> DataFrame:
+    return (events.repartition(key, "_segment")
+            .sortWithinPartitions(F.col(key).asc_nulls_first(), "_segment", "event_time", "seq"))
+
+
 # --- login lockouts ----------------------------------------------------------------------
 
 def lockout_step(state: tuple[int, int, int], event_type: str, t: int, max_attempts: int):
@@ -111,27 +142,22 @@ def login_events(events: DataFrame) -> DataFrame:
 
 
 def login_lockouts(events: DataFrame, max_attempts: int = 3) -> DataFrame:
-    """Batch form: label every login attempt and the lockout state after it."""
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, state = object(), (0, NONE, NONE)
-        for pdf in batches:
-            pieces = []
-            keys = pdf["username"].tolist()
-            start = 0
-            for i in range(1, len(pdf) + 1):
-                if i == len(pdf) or keys[i] != keys[start]:
-                    key = keys[start]
-                    if key != current:
-                        current, state = key, (0, NONE, NONE)
-                    res, state = _fold_lockouts(pdf.iloc[start:i], state, max_attempts)
-                    pieces.append(res)
-                    start = i
-            if pieces:
-                yield pd.concat(pieces, ignore_index=True)
+    """Batch form: label every login attempt and the lockout state after it.
 
-    sorted_events = (login_events(events).repartition("username")
-                     .sortWithinPartitions(F.col("username").asc_nulls_first(), "event_time", "seq"))
-    return sorted_events.mapInPandas(fold, LOCKOUT_SCHEMA)
+    A gap of more than an hour since a username's previous attempt always
+    starts from a clean state (any lock has run out and the count is cleared),
+    so attempts are folded per (username, session between such gaps).
+    """
+    ev = login_events(events)
+    day = day_number(F.col("event_time"))
+    lagged = keyed_lag(ev, ["username"], ["event_time", "seq"], "event_time", "_prev", day)
+    idle = (F.unix_micros(F.col("event_time").cast("timestamp")) - F.unix_micros(F.col("_prev").cast("timestamp"))
+            > IDLE_RESET_MINUTES * MICROS_PER_MINUTE)
+    starts = F.col("_prev").isNull() | idle
+    sessions = keyed_running_count(lagged, ["username"], ["event_time", "seq"],
+                                   starts, "_segment", day).drop("_prev")
+    return _segment_fold(_sorted_segments(sessions, "username"), "username",
+                         lambda pdf, st: _fold_lockouts(pdf, st, max_attempts), (0, NONE, NONE), LOCKOUT_SCHEMA)
 
 
 def login_lockouts_stream(events: DataFrame, max_attempts: int = 3) -> DataFrame:
@@ -193,27 +219,16 @@ def code_events(events: DataFrame) -> DataFrame:
 
 
 def verification_outcomes(events: DataFrame) -> DataFrame:
-    """Batch form: the outcome of every code issue and check."""
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, state = object(), (None, None, NONE, NONE)
-        for pdf in batches:
-            pieces = []
-            keys = pdf["phone_key"].tolist()
-            start = 0
-            for i in range(1, len(pdf) + 1):
-                if i == len(pdf) or keys[i] != keys[start]:
-                    key = keys[start]
-                    if key != current:
-                        current, state = key, (None, None, NONE, NONE)
-                    res, state = _fold_codes(pdf.iloc[start:i], state)
-                    pieces.append(res)
-                    start = i
-            if pieces:
-                yield pd.concat(pieces, ignore_index=True)
+    """Batch form: the outcome of every code issue and check.
 
-    sorted_events = (code_events(events).repartition("phone_key")
-                     .sortWithinPartitions(F.col("phone_key").asc_nulls_first(), "event_time", "seq"))
-    return sorted_events.mapInPandas(fold, CODE_SCHEMA)
+    Each issue replaces whatever state the phone had, so events are folded per
+    (phone, run of events starting at an issue).
+    """
+    ev = code_events(events)
+    segments = keyed_running_count(ev, ["phone_key"], ["event_time", "seq"], F.col("event_type") == "code_issue",
+                                   "_segment", day_number(F.col("event_time")))
+    return _segment_fold(_sorted_segments(segments, "phone_key"), "phone_key", _fold_codes,
+                         (None, None, NONE, NONE), CODE_SCHEMA)
 
 
 def verification_outcomes_stream(events: DataFrame) -> DataFrame:

@@ -215,3 +215,22 @@ def test_role_labels(spark):
     df = spark.createDataFrame([("Admin",), ("finance_officer",), ("super user",), ("",), ("head_of_BILLING",), (" ",)], "role string")
     got = [r[0] for r in df.select(customers.role_label(F.col("role"))).collect()]
     assert got == ["Administrator", "Finance Officer", "Super user", "User", "Head Of Billing", " "]
+
+
+def test_credit_fold_with_openings_and_leading_adjustments(spark):
+    cmds = spark.createDataFrame([
+        (1, 1, "adjustment", None, D("50")),     # opens a segment: replaces the opening 20
+        (2, 1, "debit", D("60"), None),          # rejected
+        (3, 1, "debit", D("10"), None),
+        (4, 1, "adjustment", None, D("-1")),     # rejected, does not open a segment
+        (5, 1, "adjustment", None, D("5")),
+        (6, 2, "credit", D("1"), None),          # customer 2 opens at 7
+        (7, 3, "adjustment", None, D("0")),      # customer 3 has no opening row: 0
+    ], "seq bigint, customer_id bigint, kind string, amount decimal(18,2), target decimal(18,2)")
+    openings = spark.createDataFrame([(1, D("20")), (2, D("7"))], "customer_id bigint, credit_balance decimal(18,2)")
+    got = {r.seq: (r.reason, r.previous_balance, r.new_balance, r.moved)
+           for r in credits.post_credit_commands(cmds, openings).collect()}
+    assert got == {1: (None, D("20.00"), D("50.00"), D("30.00")), 2: ("insufficient_credit", None, None, None),
+                   3: (None, D("50.00"), D("40.00"), D("10.00")), 4: ("invalid_amount", None, None, None),
+                   5: (None, D("40.00"), D("5.00"), D("-35.00")), 6: (None, D("7.00"), D("8.00"), D("1.00")),
+                   7: (None, D("0.00"), D("0.00"), D("0.00"))}
