@@ -24,7 +24,8 @@ from pyspark.sql.window import Window
 
 from aqualedger.functions.text import spaced_name
 from aqualedger.operators.common import bounded_broadcast
-from aqualedger.operators.ordered import day_number, keyed_lag, keyed_running_count
+from aqualedger.operators.ordered import (SEGMENT_ABOVE_ROWS, day_number, keyed_lag, keyed_running_count,
+                                          largest_group)
 
 MONEY = "decimal(18,2)"
 
@@ -116,7 +117,8 @@ def _fold_partition(batches):
 
 
 def post_credit_commands(cmds: DataFrame, openings: DataFrame | None = None,
-                         order: tuple[str, ...] = ("seq",), bills: DataFrame | None = None) -> DataFrame:
+                         order: tuple[str, ...] = ("seq",), bills: DataFrame | None = None,
+                         segment_above: int | None = None) -> DataFrame:
     """Replay credit commands per customer in ``order``, keeping balances non-negative.
 
     ``cmds`` has (seq, customer_id, kind, amount, target): 'credit' adds
@@ -127,6 +129,10 @@ def post_credit_commands(cmds: DataFrame, openings: DataFrame | None = None,
     bill not already paid, also not earlier in the batch); ``bills`` gives the
     bills' owners and statuses. Rejected commands leave the balance unchanged
     and have NULL balances.
+
+    Customers are folded whole unless the busiest one has more than
+    ``segment_above`` commands (default ``SEGMENT_ABOVE_ROWS``, checked with one
+    aggregate); then every customer's commands are folded per segment.
     """
     c = cmds.select("seq", "customer_id", F.coalesce(F.element_at(
         F.create_map(*[F.lit(x) for kv in KIND_ALIASES.items() for x in kv]), F.lower("kind")), F.col("kind")).alias("kind"),
@@ -144,6 +150,13 @@ def post_credit_commands(cmds: DataFrame, openings: DataFrame | None = None,
         c = c.join(op, c["customer_id"] == op["_oc"], "left").drop("_oc")
     else:
         c = c.withColumn("opening", F.lit(None).cast(MONEY))
+    limit = SEGMENT_ABOVE_ROWS if segment_above is None else segment_above
+    if largest_group(c, ["customer_id"]) <= limit:
+        whole = (c.withColumn("_segment", F.lit(0).cast("bigint")).repartition("customer_id")
+                 .sortWithinPartitions("customer_id", *order))
+        folded = whole.select("seq", "customer_id", "_segment", "kind", "amount", "target", "opening", "bill_id",
+                              "bill_owner", "bill_status").mapInPandas(_fold_partition, SEGMENT_FOLD_SCHEMA)
+        return folded.select(*FOLD_SCHEMA.fieldNames())
     first = order[0]
     chunk = (day_number(F.col(first)) if dict(c.dtypes)[first].startswith("timestamp")
              else F.floor(F.col(first) / F.lit(1 << 16)).cast("bigint"))

@@ -106,3 +106,13 @@ def keyed_running_count(df: DataFrame, keys: list[str], order_cols: list[str], f
 def day_number(ts: Column) -> Column:
     """Whole days since the epoch of a wall-clock timestamp: a chunk that grows with time."""
     return F.floor(F.unix_seconds(ts.cast("timestamp")) / 86400).cast("bigint")
+
+
+# Above this many rows in one key, per-key folds are split into segments.
+SEGMENT_ABOVE_ROWS = 1_000_000
+
+
+def largest_group(df: DataFrame, keys: list[str]) -> int:
+    """Rows in the biggest group of ``keys``: a partially aggregated count, one number to the driver."""
+    row = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n").alias("_m")).first()
+    return int(row["_m"] or 0)

@@ -46,9 +46,10 @@ def test_lockouts_match_brute_force(spark):
     events = _events(spark)
     pdf = events.toPandas()
     want = brute_lockouts(pdf, 3)
-    got = {r.seq: (r.outcome, r.failures, None if r.locked_until is None else pd.Timestamp(r.locked_until))
-           for r in auth.login_lockouts(events, 3).select(*LOCKOUT_COLUMNS).collect()}
-    assert got == {k: (o, c, None if lk is None else pd.Timestamp(lk)) for k, (o, c, lk) in want.items()}
+    for segment_above in (None, 5):     # whole usernames, and sessions forced by a low bound
+        got = {r.seq: (r.outcome, r.failures, None if r.locked_until is None else pd.Timestamp(r.locked_until))
+               for r in auth.login_lockouts(events, 3, segment_above).select(*LOCKOUT_COLUMNS).collect()}
+        assert got == {k: (o, c, None if lk is None else pd.Timestamp(lk)) for k, (o, c, lk) in want.items()}
     assert {o for o, _, _ in want.values()} == {"failure", "success", "locked", "ineligible"}
 
 
@@ -81,6 +82,7 @@ def test_codes_match_brute_force(spark):
     events = _events(spark)
     keys = {r.seq: r.k for r in events.select("seq", phone_key(events.phone_number).alias("k")).collect()}
     want = brute_codes(events.toPandas(), keys)
-    got = {r.seq: r.outcome for r in auth.verification_outcomes(events).select(*CODE_COLUMNS).collect()}
-    assert got == want
+    for segment_above in (None, 3):
+        got = {r.seq: r.outcome for r in auth.verification_outcomes(events, segment_above).select(*CODE_COLUMNS).collect()}
+        assert got == want
     assert {"issued", "not_found", "expired", "invalid", "verified"} <= set(want.values())

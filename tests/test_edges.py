@@ -169,8 +169,10 @@ def test_credit_fold_matches_brute_force(spark):
         target = D(rng.randint(-20, 300))
         cmds.append((seq, cust, kind, amount, target))
     df = spark.createDataFrame(cmds, "seq bigint, customer_id bigint, kind string, amount decimal(18,2), target decimal(18,2)")
-    got = {r.seq: (r.reason, r.previous_balance, r.new_balance) for r in credits.post_credit_commands(df).collect()}
-    assert got == _fold_brute(cmds)
+    for segment_above in (None, 10):    # whole customers, and segments forced by a low bound
+        got = {r.seq: (r.reason, r.previous_balance, r.new_balance)
+               for r in credits.post_credit_commands(df, segment_above=segment_above).collect()}
+        assert got == _fold_brute(cmds)
 
 
 def test_skew_safe_ranks_and_running_sums(spark):
@@ -228,9 +230,10 @@ def test_credit_fold_with_openings_and_leading_adjustments(spark):
         (7, 3, "adjustment", None, D("0")),      # customer 3 has no opening row: 0
     ], "seq bigint, customer_id bigint, kind string, amount decimal(18,2), target decimal(18,2)")
     openings = spark.createDataFrame([(1, D("20")), (2, D("7"))], "customer_id bigint, credit_balance decimal(18,2)")
-    got = {r.seq: (r.reason, r.previous_balance, r.new_balance, r.moved)
-           for r in credits.post_credit_commands(cmds, openings).collect()}
-    assert got == {1: (None, D("20.00"), D("50.00"), D("30.00")), 2: ("insufficient_credit", None, None, None),
-                   3: (None, D("50.00"), D("40.00"), D("10.00")), 4: ("invalid_amount", None, None, None),
-                   5: (None, D("40.00"), D("5.00"), D("-35.00")), 6: (None, D("7.00"), D("8.00"), D("1.00")),
-                   7: (None, D("0.00"), D("0.00"), D("0.00"))}
+    for segment_above in (None, 1):
+        got = {r.seq: (r.reason, r.previous_balance, r.new_balance, r.moved)
+               for r in credits.post_credit_commands(cmds, openings, segment_above=segment_above).collect()}
+        assert got == {1: (None, D("20.00"), D("50.00"), D("30.00")), 2: ("insufficient_credit", None, None, None),
+                       3: (None, D("50.00"), D("40.00"), D("10.00")), 4: ("invalid_amount", None, None, None),
+                       5: (None, D("40.00"), D("5.00"), D("-35.00")), 6: (None, D("7.00"), D("8.00"), D("1.00")),
+                       7: (None, D("0.00"), D("0.00"), D("0.00"))}
