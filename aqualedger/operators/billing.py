@@ -19,7 +19,7 @@ from aqualedger.functions.ages import completed_years
 from aqualedger.functions.dates import date_lit, ts_lit
 from aqualedger.functions.text import is_blank, js_trim
 from aqualedger.operators.audit import audit_events
-from aqualedger.operators.ordered import keyed_running_sum
+from aqualedger.operators.ordered import SEGMENT_ABOVE_ROWS, keyed_running_sum
 from aqualedger.operators.tariffs import band_array, tariff_price
 from aqualedger.session import cut_lineage
 
@@ -91,7 +91,8 @@ def auto_apply_credit(rated: DataFrame) -> DataFrame:
     """
     ok = F.col("reason").isNull()
     charged = rated.withColumn("_charge", F.when(ok, F.col("gross_amount")).otherwise(F.lit(0).cast(MONEY)))
-    acc = keyed_running_sum(charged, ["customer_id"], ["seq"], "_charge", "_earlier", chunk_col="seq")
+    acc = keyed_running_sum(charged, ["customer_id"], ["seq"], "_charge", "_earlier", chunk_col="seq",
+                            whole_up_to=SEGMENT_ABOVE_ROWS)
     opening = F.coalesce(F.col("_opening"), F.lit(0).cast(MONEY))
     available = F.greatest(F.lit(0).cast(MONEY), opening - F.col("_earlier"))
     acc = acc.withColumn("_available", available)

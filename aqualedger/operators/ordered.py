@@ -46,19 +46,25 @@ def keyed_row_number(df: DataFrame, keys: list[str], order_col: str, out: str =
 
 
 def keyed_running_sum(df: DataFrame, keys: list[str], order_cols: list[str], value: str, out: str,
-                      chunk_col: str, chunk: int = DEFAULT_CHUNK, inclusive: bool = False) -> DataFrame:
+                      chunk_col: str, chunk: int = DEFAULT_CHUNK, inclusive: bool = False,
+                      whole_up_to: int | None = None) -> DataFrame:
     """Add ``out``: sum of ``value`` over earlier rows of the same key (also the row itself if ``inclusive``).
 
     ``chunk_col`` is a non-NULL integer that grows with ``order_cols`` (such as
-    a sequence number); rows are chunked by ``chunk_col div chunk``.
+    a sequence number); rows are chunked by ``chunk_col div chunk``. With
+    ``whole_up_to``, one aggregate first finds the busiest key, and when it has
+    at most that many rows a single window per key is used instead.
     """
+    end = 0 if inclusive else -1
+    zero = F.lit(0).cast(df.schema[value].dataType)
+    if whole_up_to is not None and largest_group(df, keys) <= whole_up_to:
+        w = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)
+        return df.withColumn(out, F.coalesce(F.sum(value).over(w), zero))
     c = df.withColumn("_chunk", F.floor(F.col(chunk_col) / F.lit(chunk)))
     sums = c.groupBy(*keys, "_chunk").agg(F.sum(value).alias("_s"))
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select(*keys, "_chunk", F.sum("_s").over(before).alias("_offset"))
-    end = 0 if inclusive else -1
     inner = Window.partitionBy(*keys, "_chunk").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)
-    zero = F.lit(0).cast(df.schema[value].dataType)
     return (_join_back(c, offsets, keys)
             .withColumn(out, F.coalesce(F.col("_offset"), zero) + F.coalesce(F.sum(value).over(inner), zero))
             .drop("_chunk", "_offset"))

@@ -180,6 +180,9 @@ def test_skew_safe_ranks_and_running_sums(spark):
     df = spark.createDataFrame(rows, "id bigint, key string, v decimal(18,2)")
     ranked = {r.id: r.rn for r in keyed_row_number(df, ["key"], "id", chunk=64).collect()}
     sums = {r.id: r.s for r in keyed_running_sum(df, ["key"], ["id"], "v", "s", chunk_col="id", chunk=64).collect()}
+    whole = {r.id: r.s for r in keyed_running_sum(df, ["key"], ["id"], "v", "s", chunk_col="id",
+                                                  whole_up_to=10 ** 9).collect()}
+    assert whole == sums
     seen, acc = {}, {}
     for i, k, v in rows:
         seen[k] = seen.get(k, 0) + 1
