@@ -51,16 +51,19 @@ def run_stream(spark: SparkSession, stream: DataFrame, name: str, base: str | No
 
 
 def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table's Parquet files under ``root`` read as a stream under the declared schema.
+    """A table under ``root`` read as a stream under the declared schema.
 
-    The file source watches the folder and picks the table's files by name,
-    so files added later arrive as new micro-batches.
+    A table stored as a folder of Parquet files is watched as it is, so files
+    added to it later arrive as new micro-batches. A table stored as a single
+    ``<name>.parquet`` file is picked from ``root`` by its name.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", os.path.basename(table_path(root, name))))
+    path = table_path(root, name)
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(root)
+    if "://" not in path and os.path.isdir(path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(root)
 
 
 def auth_event_stream(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:

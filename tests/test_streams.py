@@ -63,3 +63,23 @@ def test_publish_is_idempotent(spark, scratch_dir):
     a = sorted(first["billing"].collect())
     assert a == sorted(again["billing"].collect())
     assert len(a) == Tables(spark, root).billing.count()
+
+
+def test_continuous_posting_across_batches_and_restart(spark, scratch_dir):
+    from aqualedger.operators import payments as P
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    src = os.path.join(scratch_dir, "tables")
+    t = Tables(spark, root)
+    # Payments arrive as two files, so the stream posts them in two micro-batches.
+    for i, cond in enumerate([F.col("created_at") < "2023-06-01", F.col("created_at") >= "2023-06-01"]):
+        t.cashier_billing.filter(cond).coalesce(1).write.mode("append").parquet(os.path.join(src, "cashier_billing.parquet"))
+    t.customer_credit_transactions.coalesce(1).write.parquet(os.path.join(src, "customer_credit_transactions.parquet"))
+    base = os.path.join(scratch_dir, "posting")
+    first = streams.continuous_posting(spark, src, base=base, files_per_batch=1)
+    pay = first.filter(F.col("kind") == "payment")
+    assert pay.select("batch_id").distinct().count() == 2
+    batch = P.post_payments(t.cashier_billing.withColumn("seq", F.col("id")), None, "2025-01-15 02:00:00",
+                            order=("created_at", "seq"))
+    assert sorted((r.seq, r.reason) for r in pay.collect()) == sorted((r.seq, r.reason) for r in batch.collect())
+    again = streams.continuous_posting(spark, src, base=base, files_per_batch=1)
+    assert sorted(again.collect()) == sorted(first.collect())
