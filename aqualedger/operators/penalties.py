@@ -127,7 +127,8 @@ def sweep_counts(swept: DataFrame) -> DataFrame:
 def penalty_summary(bills: DataFrame, settings: DataFrame, as_of: str, bill_id: int | None = None) -> DataFrame:
     """Stored against recomputed penalty for each bill, whatever its status, and the total owed.
 
-    The total adds the stored penalty (NULLs as 0) to the amount due.
+    The total adds the stored penalty (NULLs as 0) to the amount due. Without a
+    due date nothing is recomputed, and whether the penalties differ is unknown (NULL).
     """
     rows = bills if bill_id is None else bills.filter(F.col("bill_id") == bill_id)
     a = assess_penalties(rows, settings, as_of)
@@ -137,7 +138,7 @@ def penalty_summary(bills: DataFrame, settings: DataFrame, as_of: str, bill_id:
         "bill_id", "status", "amount_due", F.col("penalty").alias("stored_penalty"),
         F.col("penalty_calc").alias("computed_penalty"), "days_overdue",
         (F.coalesce(F.col("amount_due"), zero) + stored).cast(MONEY).alias("total_due"),
-        F.coalesce(F.abs(stored - F.col("penalty_calc")) > Decimal("0.01"), F.lit(False)).alias("differs"))
+        (F.abs(stored - F.col("penalty_calc")) > Decimal("0.01")).alias("differs"))
 
 
 def overdue_bills(bills: DataFrame, customers: DataFrame, settings: DataFrame, as_of: str) -> DataFrame:
