@@ -1,8 +1,8 @@
 """Publishing a run's output tables as one snapshot.
 
 Parquet has no in-place update, so a run writes a new version of every table
-it changes. Each attempt writes into its own fresh folder
-``<base>/<run_id>/attempt=<uuid>/<table>``; only when every table is written is
+it changes. Each attempt writes into its own fresh folders
+``<base>/<run_id>/<table>/attempt=<uuid>``; only when every table is written is
 a commit record added under ``<base>/<run_id>/_commits``. Readers take the
 first committed attempt, so a run stopped half-way is never read, and running
 the same run again after a stop returns the committed tables unchanged. Nothing
@@ -20,14 +20,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
-def committed_attempt(spark: SparkSession, base: str, run_id: str) -> str | None:
-    """The first committed attempt folder of a run, or None."""
+COMMIT_SCHEMA = "attempt string, committed_at string"
+
+
+def commit_records(spark: SparkSession, path: str) -> DataFrame | None:
+    """The commit records under ``path`` (a glob may name several runs), or None when there are none."""
     try:
-        commits = spark.read.schema("attempt string, committed_at string").json(os.path.join(base, run_id, "_commits"))
-        row = commits.orderBy("committed_at", "attempt").first()
+        return spark.read.schema(COMMIT_SCHEMA).json(path)
     except AnalysisException:
         return None
-    return None if row is None else os.path.join(base, run_id, f"attempt={row['attempt']}")
+
+
+def committed_attempt(spark: SparkSession, base: str, run_id: str) -> str | None:
+    """The first committed attempt id of a run, or None."""
+    commits = commit_records(spark, os.path.join(base, run_id, "_commits"))
+    row = None if commits is None else commits.orderBy("committed_at", "attempt").first()
+    return None if row is None else row["attempt"]
+
+
+def attempt_folder(base: str, run_id: str, name: str, attempt: str) -> str:
+    return os.path.join(base, run_id, name, f"attempt={attempt}")
 
 
 def publish(spark: SparkSession, outputs: dict[str, DataFrame], base: str, run_id: str) -> dict[str, DataFrame]:
@@ -39,18 +51,17 @@ def publish(spark: SparkSession, outputs: dict[str, DataFrame], base: str, run_i
     done = committed_attempt(spark, base, run_id)
     if done is None:
         attempt = uuid.uuid4().hex
-        folder = os.path.join(base, run_id, f"attempt={attempt}")
         for name, df in outputs.items():
-            df.write.mode("errorifexists").parquet(os.path.join(folder, name))
+            df.write.mode("errorifexists").parquet(attempt_folder(base, run_id, name, attempt))
         stamp = datetime.now(timezone.utc).isoformat()
         (spark.range(1).select(F.lit(attempt).alias("attempt"), F.lit(stamp).alias("committed_at"))
          .coalesce(1).write.mode("append").json(os.path.join(base, run_id, "_commits")))
         done = committed_attempt(spark, base, run_id)
-    return {name: spark.read.parquet(os.path.join(done, name)) for name in outputs}
+    return {name: spark.read.parquet(attempt_folder(base, run_id, name, done)) for name in outputs}
 
 
 def read_snapshot(spark: SparkSession, base: str, run_id: str, name: str) -> DataFrame:
     done = committed_attempt(spark, base, run_id)
     if done is None:
         raise FileNotFoundError(f"run {run_id} has no committed snapshot under {base}")
-    return spark.read.parquet(os.path.join(done, name))
+    return spark.read.parquet(attempt_folder(base, run_id, name, done))

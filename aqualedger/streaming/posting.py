@@ -19,21 +19,27 @@ from pyspark.sql.utils import AnalysisException
 
 from aqualedger.operators import credits as CR
 from aqualedger.operators import payments as P
-from aqualedger.sources.snapshots import committed_attempt, publish
+from aqualedger.sources.snapshots import commit_records, committed_attempt, publish
 
 
 def _committed(spark: SparkSession, base: str, name: str, schema) -> DataFrame:
-    """Union of ``name`` over every committed batch snapshot under ``base``."""
+    """Union of ``name`` over every committed batch snapshot under ``base``.
+
+    One read takes every attempt of every batch; the attempt id comes from
+    each row's file path, and a semi-join with the commit records keeps the
+    committed attempts only.
+    """
+    empty = spark.createDataFrame([], schema)
+    commits = commit_records(spark, os.path.join(base, "*", "_commits"))
+    if commits is None:
+        return empty
     try:
-        commits = spark.read.schema("attempt string, committed_at string").json(os.path.join(base, "*", "_commits"))
-        if commits.limit(1).count() == 0:
-            return spark.createDataFrame([], schema)
+        rows = spark.read.schema(empty.schema).parquet(os.path.join(base, "*", name, "attempt=*"))
     except AnalysisException:
-        return spark.createDataFrame([], schema)
-    batches = (spark.read.schema("attempt string, committed_at string")
-               .json(os.path.join(base, "*", "_commits")).select("attempt").distinct())
-    folders = [os.path.join(base, "*", f"attempt={r['attempt']}", name) for r in batches.collect()]
-    return spark.read.schema(schema).parquet(*folders)
+        return empty
+    rows = rows.withColumn("attempt", F.regexp_extract(F.col("_metadata.file_path"), r"/attempt=([^/]+)/", 1))
+    kept = rows.join(commits.select("attempt").distinct(), "attempt", "left_semi")
+    return kept.select(*empty.columns)
 
 
 def post_payment_batch(spark: SparkSession, cmds: DataFrame, batch_id: int, base: str, as_of: str) -> None:
