@@ -83,3 +83,22 @@ def test_continuous_posting_across_batches_and_restart(spark, scratch_dir):
     assert sorted((r.seq, r.reason) for r in pay.collect()) == sorted((r.seq, r.reason) for r in batch.collect())
     again = streams.continuous_posting(spark, src, base=base, files_per_batch=1)
     assert sorted(again.collect()) == sorted(first.collect())
+
+
+def test_billing_run_publishes_one_consistent_snapshot(spark, scratch_dir):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    base = os.path.join(scratch_dir, "billing-runs")
+    out = publish.publish_billing_run(spark, root, base, "2025-01-15")
+    outcomes = out["outcomes"]
+    accepted = outcomes.filter(F.col("reason").isNull())
+    stored = Tables(spark, root).billing
+    assert out["billing"].count() == stored.count() + accepted.count()
+    assert out["billing"].select("bill_id").distinct().count() == out["billing"].count()
+    assert out["credit_movements"].count() == accepted.filter(F.col("credit_applied") > 0).count()
+    assert out["credit_payments"].count() == accepted.filter(F.col("status") == "Paid").count()
+    assert out["audit_logs"].count() == accepted.count()
+    assert out["rejected_readings"].count() == outcomes.filter(F.col("reason").isNotNull()).count()
+    receipts = [r.receipt_number for r in out["credit_payments"].limit(5).collect()]
+    assert all(r.startswith("CREDIT-") and r.endswith("-1736906400") for r in receipts)
+    again = publish.publish_billing_run(spark, root, base, "2025-01-15")
+    assert sorted(again["outcomes"].collect()) == sorted(outcomes.collect())
