@@ -150,9 +150,12 @@ def post_credit_commands(cmds: DataFrame, openings: DataFrame | None = None,
         c = c.join(op, c["customer_id"] == op["_oc"], "left").drop("_oc")
     else:
         c = c.withColumn("opening", F.lit(None).cast(MONEY))
+    # A fixed partition count keeps adaptive execution from merging a small
+    # input into one task: the fold is Python work and should stay parallel.
+    n = int(cmds.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     limit = SEGMENT_ABOVE_ROWS if segment_above is None else segment_above
     if largest_group(c, ["customer_id"]) <= limit:
-        whole = (c.withColumn("_segment", F.lit(0).cast("bigint")).repartition("customer_id")
+        whole = (c.withColumn("_segment", F.lit(0).cast("bigint")).repartition(n, "customer_id")
                  .sortWithinPartitions("customer_id", *order))
         folded = whole.select("seq", "customer_id", "_segment", "kind", "amount", "target", "opening", "bill_id",
                               "bill_owner", "bill_status").mapInPandas(_fold_partition, SEGMENT_FOLD_SCHEMA)
@@ -162,7 +165,7 @@ def post_credit_commands(cmds: DataFrame, openings: DataFrame | None = None,
              else F.floor(F.col(first) / F.lit(1 << 16)).cast("bigint"))
     valid_adjust = (F.col("kind") == "adjustment") & F.col("target").isNotNull() & (F.col("target") >= 0)
     segmented = keyed_running_count(c, ["customer_id"], list(order), valid_adjust, "_segment", chunk)
-    sorted_cmds = (segmented.repartition("customer_id", "_segment")
+    sorted_cmds = (segmented.repartition(n, "customer_id", "_segment")
                    .sortWithinPartitions("customer_id", "_segment", *order))
     folded = sorted_cmds.select("seq", "customer_id", "_segment", "kind", "amount", "target", "opening", "bill_id",
                                 "bill_owner", "bill_status").mapInPandas(_fold_partition, SEGMENT_FOLD_SCHEMA)

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,34 +64,46 @@ def _micros(ts: pd.Series) -> list[int]:
     return (pd.to_datetime(ts).astype("datetime64[us]").astype("int64")).tolist()
 
 
-def _ts(values: list) -> pd.Series:
-    return pd.to_datetime(pd.Series([None if v is None else v for v in values], dtype="float64"), unit="us")
+def _ts(values: list) -> np.ndarray:
+    """Microseconds since the epoch (or None) as a datetime64[us] array, without a float step."""
+    return np.array([np.datetime64("NaT") if v is None else np.datetime64(int(v), "us") for v in values],
+                    dtype="datetime64[us]")
+
+
+def _in_order(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    """One key's rows of a micro-batch in (event_time, seq) order."""
+    frames = list(pdfs)
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    order = np.lexsort((pdf["seq"].to_numpy(), pdf["event_time"].to_numpy()))
+    return pdf.iloc[order]
 
 
 # --- segmented batch folds ----------------------------------------------------------------
 
 def _segment_fold(sorted_events: DataFrame, key: str, fold_rows, fresh_state, schema) -> DataFrame:
-    """Fold rows sorted by (key, _segment, event_time, seq), starting each segment from ``fresh_state``."""
+    """Fold rows sorted by (key, _segment, event_time, seq), starting each segment from ``fresh_state``.
+
+    Each Arrow batch is folded in one pass; the state restarts where the
+    (key, segment) pair changes and carries over between batches.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, state = object(), fresh_state
         for pdf in batches:
-            keys = list(zip(pdf[key].tolist(), pdf["_segment"].tolist()))
-            pieces, start = [], 0
-            for i in range(1, len(pdf) + 1):
-                if i == len(pdf) or keys[i] != keys[start]:
-                    if keys[start] != current:
-                        current, state = keys[start], fresh_state
-                    res, state = fold_rows(pdf.iloc[start:i], state)
-                    pieces.append(res)
-                    start = i
-            if pieces:
-                yield pd.concat(pieces, ignore_index=True)
+            boundaries = list(zip(pdf[key].tolist(), pdf["_segment"].tolist()))
+            res, state, current = fold_rows(pdf, state, boundaries, current, fresh_state)
+            yield res
 
     return sorted_events.mapInPandas(run, schema)
 
 
 def _sorted_segments(events: DataFrame, key: str) -> DataFrame:
-    return (events.repartition(key, "_segment")
+    """Hash-partition by (key, segment) into a fixed number of partitions, sorted within each.
+
+    A fixed count keeps adaptive execution from merging the partitions of a
+    small input into one task: the fold is Python work and should stay parallel.
+    """
+    n = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return (events.repartition(n, key, "_segment")
             .sortWithinPartitions(F.col(key).asc_nulls_first(), "_segment", "event_time", "seq"))
 
 
@@ -120,20 +133,22 @@ def lockout_step(state: tuple[int, int, int], event_type: str, t: int, max_attem
     return "ineligible", (failures, locked_until, last), late
 
 
-def _fold_lockouts(pdf: pd.DataFrame, state: tuple[int, int, int], max_attempts: int):
+def _fold_lockouts(pdf: pd.DataFrame, state, max_attempts: int, boundaries=None, current=None, fresh=None):
+    """Fold login rows in order; with ``boundaries`` the state restarts from ``fresh`` where they change."""
     times = _micros(pdf["event_time"])
-    out_outcome, out_fail, out_lock, out_late = [], [], [], []
-    for etype, t in zip(pdf["event_type"].tolist(), times):
+    n = len(pdf)
+    out_outcome, out_fail, out_lock, out_late = [None] * n, [0] * n, [None] * n, [False] * n
+    for i, (etype, t) in enumerate(zip(pdf["event_type"].tolist(), times)):
+        if boundaries is not None and boundaries[i] != current:
+            current, state = boundaries[i], fresh
         outcome, state, late = lockout_step(state, etype, t, max_attempts)
-        out_outcome.append(outcome)
-        out_fail.append(state[0])
-        out_lock.append(None if state[1] == NONE else state[1])
-        out_late.append(late)
+        out_outcome[i], out_fail[i], out_late[i] = outcome, state[0], late
+        out_lock[i] = None if state[1] == NONE else state[1]
     result = pd.DataFrame({"seq": pdf["seq"].values, "username": pdf["username"].values,
                            "event_time": pdf["event_time"].values, "outcome": out_outcome,
-                           "failures": pd.array(out_fail, dtype="int32"), "locked_until": _ts(out_lock).values,
+                           "failures": pd.array(out_fail, dtype="int32"), "locked_until": _ts(out_lock),
                            "late": out_late})
-    return result, state
+    return (result, state) if boundaries is None else (result, state, current)
 
 
 def login_events(events: DataFrame) -> DataFrame:
@@ -158,8 +173,8 @@ def login_lockouts(events: DataFrame, max_attempts: int = 3, segment_above: int
     """
     ev = login_events(events)
 
-    def fold(pdf, st):
-        return _fold_lockouts(pdf, st, max_attempts)
+    def fold(pdf, st, boundaries, current, fresh):
+        return _fold_lockouts(pdf, st, max_attempts, boundaries, current, fresh)
 
     if _whole_keys(ev, "username", segment_above):
         whole = ev.withColumn("_segment", F.lit(0).cast("bigint"))
@@ -179,8 +194,7 @@ def login_lockouts_stream(events: DataFrame, max_attempts: int = 3) -> DataFrame
     def fold(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         st = state.get if state.exists else (0, NONE, NONE)
         st = tuple(NONE if v is None else int(v) for v in st)
-        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(["event_time", "seq"], kind="stable")
-        res, st = _fold_lockouts(pdf, st, max_attempts)
+        res, st = _fold_lockouts(_in_order(pdfs), st, max_attempts)
         state.update(st)
         yield res
 
@@ -212,16 +226,19 @@ def _clean(v):
     return None if v is None or (isinstance(v, float) and pd.isna(v)) else v
 
 
-def _fold_codes(pdf: pd.DataFrame, state):
+def _fold_codes(pdf: pd.DataFrame, state, boundaries=None, current=None, fresh=None):
+    """Fold code rows in order; with ``boundaries`` the state restarts from ``fresh`` where they change."""
     times = _micros(pdf["event_time"])
-    outcomes, lates = [], []
-    for etype, t, tok, pur in zip(pdf["event_type"].tolist(), times, pdf["code_token"].tolist(), pdf["purpose"].tolist()):
-        outcome, state, late = code_step(state, etype, t, _clean(tok), _clean(pur))
-        outcomes.append(outcome)
-        lates.append(late)
+    n = len(pdf)
+    outcomes, lates = [None] * n, [False] * n
+    rows = zip(pdf["event_type"].tolist(), times, pdf["code_token"].tolist(), pdf["purpose"].tolist())
+    for i, (etype, t, tok, pur) in enumerate(rows):
+        if boundaries is not None and boundaries[i] != current:
+            current, state = boundaries[i], fresh
+        outcomes[i], state, lates[i] = code_step(state, etype, t, _clean(tok), _clean(pur))
     result = pd.DataFrame({"seq": pdf["seq"].values, "phone_key": pdf["phone_key"].values,
                            "event_type": pdf["event_type"].values, "outcome": outcomes, "late": lates})
-    return result, state
+    return (result, state) if boundaries is None else (result, state, current)
 
 
 def code_events(events: DataFrame) -> DataFrame:
@@ -255,8 +272,7 @@ def verification_outcomes_stream(events: DataFrame) -> DataFrame:
     def fold(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         st = state.get if state.exists else (None, None, NONE, NONE)
         st = (st[0], st[1], NONE if st[2] is None else int(st[2]), NONE if st[3] is None else int(st[3]))
-        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(["event_time", "seq"], kind="stable")
-        res, st = _fold_codes(pdf, st)
+        res, st = _fold_codes(_in_order(pdfs), st)
         state.update(st)
         yield res
 
