@@ -99,3 +99,40 @@ def test_penalties_match_reference(spark, rows, fee, grace):
     got = {r.bill_id: tuple(r)[1:] for r in penalties.assess_penalties_report(bills, cfg, "2025-01-15 02:00:00").collect()}
     want = {i: penalty_reference(a, d, fee, grace) for i, (a, d) in enumerate(rows)}
     assert got == want
+
+
+def phone_reference(p):
+    if p is None:
+        return None, False
+    bare = "".join(ch for ch in p if not (ch.isspace() or ch == "-"))
+    for prefix, repl in (("+63", "63"), ("09", "639"), ("63", None), ("9", "639")):
+        if bare.startswith(prefix):
+            key = bare if repl is None else repl + bare[len(prefix):]
+            break
+    else:
+        key = bare
+    return key, len(key) == 12 and key.startswith("63") and all(ch in "0123456789" for ch in key)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(phones=st.lists(st.one_of(st.none(), st.text(alphabet="0123456789+- \t()x", max_size=16),
+                                 st.builds(lambda a, b: a + b, st.sampled_from(["+63 ", "09", "63", "9", "8", ""]),
+                                           st.text(alphabet="0123456789 -", min_size=8, max_size=12))),
+                       min_size=1, max_size=20))
+def test_phone_keys_match_reference(spark, phones):
+    from aqualedger.operators import customers
+    df = spark.createDataFrame(list(enumerate(phones)), "id bigint, phone_number string")
+    got = {r.id: (r.phone_key, r.valid) for r in customers.normalize_phones(df).collect()}
+    assert got == {i: phone_reference(p) for i, p in enumerate(phones)}
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(days=st.lists(st.one_of(st.none(), st.dates(min_value=date(1900, 1, 1), max_value=date(2030, 12, 31))),
+                     min_size=1, max_size=20))
+def test_ages_match_reference(spark, days):
+    from aqualedger.operators import customers
+    df = spark.createDataFrame([(i, d, None) for i, d in enumerate(days)], "id bigint, birthdate date, senior_citizen boolean")
+    got = {r.id: r.age for r in customers.senior_flags(df, "2025-01-15 02:00:00").collect()}
+    on = date(2025, 1, 15)
+    want = {i: None if d is None else on.year - d.year - ((on.month, on.day) < (d.month, d.day)) for i, d in enumerate(days)}
+    assert got == want
