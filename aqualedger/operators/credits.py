@@ -24,8 +24,8 @@ from pyspark.sql.window import Window
 
 from aqualedger.functions.text import spaced_name
 from aqualedger.operators.common import bounded_broadcast
-from aqualedger.operators.ordered import (SEGMENT_ABOVE_ROWS, day_number, keyed_lag, keyed_running_count,
-                                          largest_group)
+from aqualedger.operators.ordered import (SEGMENT_ABOVE_ROWS, day_number, fold_partitions, keyed_lag,
+                                          keyed_running_count, largest_group)
 
 MONEY = "decimal(18,2)"
 
@@ -150,9 +150,7 @@ def post_credit_commands(cmds: DataFrame, openings: DataFrame | None = None,
         c = c.join(op, c["customer_id"] == op["_oc"], "left").drop("_oc")
     else:
         c = c.withColumn("opening", F.lit(None).cast(MONEY))
-    # A fixed partition count keeps adaptive execution from merging a small
-    # input into one task: the fold is Python work and should stay parallel.
-    n = int(cmds.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    n = fold_partitions(cmds.sparkSession)
     limit = SEGMENT_ABOVE_ROWS if segment_above is None else segment_above
     if largest_group(c, ["customer_id"]) <= limit:
         whole = (c.withColumn("_segment", F.lit(0).cast("bigint")).repartition(n, "customer_id")

@@ -122,3 +122,13 @@ def largest_group(df: DataFrame, keys: list[str]) -> int:
     """Rows in the biggest group of ``keys``: a partially aggregated count, one number to the driver."""
     row = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n").alias("_m")).first()
     return int(row["_m"] or 0)
+
+
+def fold_partitions(spark) -> int:
+    """Partitions for a Python fold: the shuffle partition count, at most four tasks per core.
+
+    A fixed count keeps adaptive execution from merging a small input into a
+    single task, while the cap avoids hundreds of near-empty Python tasks.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, min(shuffle, 4 * spark.sparkContext.defaultParallelism))

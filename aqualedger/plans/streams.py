@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aqualedger.operators.ordered import fold_partitions
 from aqualedger.operators.tariffs import settings_snapshot
 from aqualedger.sources.schemas import SCHEMAS
 from aqualedger.sources.tables import Tables, table_path
@@ -50,6 +51,18 @@ def run_stream(spark: SparkSession, stream: DataFrame, name: str, base: str | No
     return spark.read.schema(stream.schema).parquet(out)
 
 
+def stream_session(spark: SparkSession, partitions: int | None = None) -> SparkSession:
+    """A session for starting stateful streams, sharing the cluster but with its own SQL settings.
+
+    A stream keeps the number of state partitions it starts with for as long
+    as its checkpoint lives; it is set here (default: the shuffle partition
+    count, at most four per core) without changing the caller's session.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", str(partitions or fold_partitions(spark)))
+    return session
+
+
 def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table under ``root`` read as a stream under the declared schema.
 
@@ -74,7 +87,8 @@ def login_lockouts(spark: SparkSession, root: str) -> DataFrame:
     """Label each login attempt and the 30-minute lockouts per username."""
     m = _max_attempts(spark, root)
     if _shared_dir(spark):
-        out = run_stream(spark, auth.login_lockouts_stream(auth_event_stream(spark, root), m), "login_lockouts")
+        events = auth_event_stream(stream_session(spark), root)
+        out = run_stream(spark, auth.login_lockouts_stream(events, m), "login_lockouts")
     else:
         out = auth.login_lockouts(Tables(spark, root).auth_events, m)
     return out.select(*LOCKOUT_COLUMNS)
@@ -83,7 +97,8 @@ def login_lockouts(spark: SparkSession, root: str) -> DataFrame:
 def verification_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Outcome of every one-time-code issue and check."""
     if _shared_dir(spark):
-        out = run_stream(spark, auth.verification_outcomes_stream(auth_event_stream(spark, root)), "verification_outcomes")
+        events = auth_event_stream(stream_session(spark), root)
+        out = run_stream(spark, auth.verification_outcomes_stream(events), "verification_outcomes")
     else:
         out = auth.verification_outcomes(Tables(spark, root).auth_events)
     return out.select(*CODE_COLUMNS)
@@ -135,12 +150,13 @@ def continuous_posting(spark: SparkSession, root: str, base: str | None = None,
     if base is None:
         base = os.path.join(_shared_dir(spark), "streams", "continuous_posting", uuid.uuid4().hex)
     pay_base, cred_base = os.path.join(base, "payments"), os.path.join(base, "credits")
-    pay_stream = _payment_commands(table_stream(spark, root, "cashier_billing", files_per_batch))
+    session = stream_session(spark)
+    pay_stream = _payment_commands(table_stream(session, root, "cashier_billing", files_per_batch))
     q = (pay_stream.writeStream.option("checkpointLocation", os.path.join(base, "payments_checkpoint"))
          .foreachBatch(lambda df, bid: posting.post_payment_batch(df.sparkSession, df, bid, pay_base, as_of))
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    cred_stream = _credit_commands(table_stream(spark, root, "customer_credit_transactions", files_per_batch))
+    cred_stream = _credit_commands(table_stream(session, root, "customer_credit_transactions", files_per_batch))
     q = (cred_stream.writeStream.option("checkpointLocation", os.path.join(base, "credits_checkpoint"))
          .foreachBatch(lambda df, bid: posting.post_credit_batch(df.sparkSession, df, bid, cred_base))
          .trigger(availableNow=True).start())

@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aqualedger.functions.phones import phone_key
-from aqualedger.operators.ordered import (SEGMENT_ABOVE_ROWS, day_number, keyed_lag, keyed_running_count,
-                                          largest_group)
+from aqualedger.operators.ordered import (SEGMENT_ABOVE_ROWS, day_number, fold_partitions, keyed_lag,
+                                          keyed_running_count, largest_group)
 
 LOCK_MINUTES = 30
 IDLE_RESET_MINUTES = 60
@@ -97,12 +97,8 @@ def _segment_fold(sorted_events: DataFrame, key: str, fold_rows, fresh_state, sc
 
 
 def _sorted_segments(events: DataFrame, key: str) -> DataFrame:
-    """Hash-partition by (key, segment) into a fixed number of partitions, sorted within each.
-
-    A fixed count keeps adaptive execution from merging the partitions of a
-    small input into one task: the fold is Python work and should stay parallel.
-    """
-    n = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    """Hash-partition by (key, segment) into a fixed number of partitions, sorted within each."""
+    n = fold_partitions(events.sparkSession)
     return (events.repartition(n, key, "_segment")
             .sortWithinPartitions(F.col(key).asc_nulls_first(), "_segment", "event_time", "seq"))
 
