@@ -19,6 +19,7 @@ from aqualedger.functions.ages import completed_years
 from aqualedger.functions.dates import date_lit, ts_lit
 from aqualedger.functions.text import is_blank, js_trim
 from aqualedger.operators.audit import audit_events
+from aqualedger.operators.common import max_value
 from aqualedger.operators.ordered import SEGMENT_ABOVE_ROWS, keyed_running_sum
 from aqualedger.operators.tariffs import band_array, tariff_price
 from aqualedger.session import cut_lineage
@@ -133,15 +134,13 @@ def billing_run(readings: DataFrame, customers: DataFrame, rates: DataFrame, bil
     # Rows sharing a seq are identical copies, so a hash-based distinct removes them.
     r = readings.distinct()
     checked = one_bill_per_month(validate_readings(r, customers), bills, as_of)
-    bands = F.broadcast(band_array(rates))
-    priced = checked.crossJoin(bands).withColumn(
+    bands = band_array(rates)
+    priced = checked.withColumn(
         "gross_amount", F.when(F.col("reason").isNull(),
-                               senior_discount(tariff_price(F.col("consumption"), F.col("_bands")),
-                                               F.col("_birthdate"), as_of))).drop("_bands")
+                               senior_discount(tariff_price(F.col("consumption"), bands), F.col("_birthdate"), as_of)))
     credited = auto_apply_credit(cut_lineage(priced))
-    max_id = F.broadcast(bills.agg(F.coalesce(F.max("bill_id"), F.lit(0)).alias("_max_bill")))
-    credited = credited.crossJoin(max_id).withColumn(
-        "bill_id", F.when(F.col("reason").isNull(), F.col("_max_bill") + F.col("seq"))).drop("_max_bill")
+    max_bill = max_value(bills, "bill_id")
+    credited = credited.withColumn("bill_id", F.when(F.col("reason").isNull(), F.lit(max_bill) + F.col("seq")))
     outcomes = credited.select("seq", "customer_id", "reason", "consumption", "gross_amount", "credit_applied",
                                "amount_due", "status")
     now = ts_lit(as_of)

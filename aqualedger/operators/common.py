@@ -62,3 +62,15 @@ def top(df: DataFrame, order: list[Column], limit: int | None) -> DataFrame:
     if limit is None:
         return df
     return df.orderBy(*order).limit(limit)
+
+
+def one_row(df: DataFrame) -> dict:
+    """The single row of a global aggregate (a bounded result) as a dict on the driver."""
+    row = df.first()
+    return {} if row is None else row.asDict()
+
+
+def max_value(df: DataFrame, column: str, default: int = 0) -> int:
+    """The largest value of an id column, read once as a literal for numbering new rows."""
+    value = one_row(df.agg(F.max(column).alias("_m"))).get("_m")
+    return default if value is None else int(value)

@@ -9,7 +9,7 @@ from aqualedger.functions.dates import ts_lit
 from aqualedger.functions.text import is_blank, spaced_name
 from aqualedger.operators.audit import audit_events
 from aqualedger.operators.changes import keyed_update
-from aqualedger.operators.common import with_account
+from aqualedger.operators.common import max_value, with_account
 from aqualedger.sources.schemas import SCHEMAS
 
 MONEY = "decimal(18,2)"
@@ -199,12 +199,12 @@ def apply_reviews(outcomes: DataFrame, files: DataFrame, submissions: DataFrame,
               .agg(F.max_by("new_status", "seq").alias("status")))
     updated = keyed_update(submissions.withColumnRenamed("id", "submission_id"), latest, "submission_id",
                            ["status"], as_of).withColumnRenamed("submission_id", "id")
-    max_id = submissions.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max"))
+    max_id = max_value(submissions, "id")
     f = files.select(F.col("id").alias("_fid"), "customer_id", "file_path")
     placeholders = (outcomes.filter(F.col("placeholder"))
                     .groupBy("file_id").agg(F.max_by("new_status", "seq").alias("status"))
-                    .join(f, F.col("file_id") == F.col("_fid")).crossJoin(max_id)
-                    .select((F.col("_max") + F.col("file_id")).alias("id"), F.lit(None).cast("bigint").alias("bill_id"),
+                    .join(f, F.col("file_id") == F.col("_fid"))
+                    .select((F.lit(max_id) + F.col("file_id")).alias("id"), F.lit(None).cast("bigint").alias("bill_id"),
                             "customer_id", F.lit(0).cast(MONEY).alias("amount"), F.col("file_path").alias("payment_proof"),
                             F.lit("Proof Upload").alias("payment_method"), F.lit(None).cast("string").alias("reference_number"),
                             F.lit(None).cast("string").alias("notes"), "status", ts_lit(as_of).alias("submitted_at"),
@@ -317,17 +317,15 @@ def submission_and_file_rows(outcomes: DataFrame, submissions: DataFrame, files:
     """
     now = ts_lit(as_of)
     acc = outcomes.filter(F.col("reason").isNull())
-    sub_max = F.broadcast(submissions.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_smax")))
-    file_max = F.broadcast(files.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_fmax")))
-    acc = acc.crossJoin(sub_max).crossJoin(file_max)
+    sub_max, file_max = max_value(submissions, "id"), max_value(files, "id")
     new_subs = acc.select(
-        (F.col("_smax") + F.col("seq")).alias("id"), F.col("bill_id").cast("bigint"), F.col("customer_id").cast("bigint"),
+        (F.lit(sub_max) + F.col("seq")).alias("id"), F.col("bill_id").cast("bigint"), F.col("customer_id").cast("bigint"),
         F.col("amount").cast(MONEY), F.col("file_path").alias("payment_proof"), "payment_method", "reference_number",
         "notes", F.col("new_status").alias("status"), now.alias("submitted_at"), now.alias("created_at"),
         now.alias("updated_at"))
     name = F.regexp_extract(F.col("file_path"), r"^payment-proofs/[0-9]+-(.*)$", 1)
     new_files = acc.select(
-        (F.col("_fmax") + F.col("seq")).alias("id"), F.col("customer_id").cast("bigint"), name.alias("file_name"),
+        (F.lit(file_max) + F.col("seq")).alias("id"), F.col("customer_id").cast("bigint"), name.alias("file_name"),
         "file_path", F.lit(None).cast("string").alias("file_type"), F.lit(None).cast("bigint").alias("file_size"),
         now.alias("created_at"))
     return new_subs, new_files

@@ -1,8 +1,8 @@
 """Late-payment penalties: assessment, the nightly sweep, summaries and arrears.
 
-Settings are reduced to one typed row (grace days and flat fee) and joined to
-every bill as a one-row broadcast, so penalties are a single shuffle-free
-projection over the billing table.
+Settings are reduced to one typed row (grace days and flat fee), read once and
+used as literals, so penalties are a single shuffle-free projection over the
+billing table.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from aqualedger.functions.dates import date_lit, ts_lit
 from aqualedger.functions.text import spaced_name
-from aqualedger.operators.common import with_account
+from aqualedger.operators.common import one_row, with_account
 from aqualedger.operators.tariffs import settings_snapshot
 
 MONEY = "decimal(18,2)"
@@ -27,11 +27,16 @@ MAX_RATE = Decimal("0.50")
 STEP_DAYS = 30
 
 
-def penalty_settings(settings: DataFrame) -> DataFrame:
-    """One row: grace days ``_grace`` (0 when unset) and flat fee ``_fee`` (NULL when unset)."""
-    snap = settings_snapshot(settings)
-    return F.broadcast(snap.select(F.col("due_date_grace_period").alias("_grace"),
-                                   F.col("late_payment_fee").alias("_fee")))
+def penalty_settings(settings: DataFrame) -> tuple[Column, Column]:
+    """Grace days (0 when unset) and flat fee (NULL when unset) as literals.
+
+    The settings reduce to one row, read once; the penalty is then a pure
+    projection of each bill with no join.
+    """
+    snap = one_row(settings_snapshot(settings))
+    grace = F.lit(snap.get("due_date_grace_period") or 0).cast("int")
+    fee = F.lit(snap.get("late_payment_fee")).cast(MONEY)
+    return grace, fee
 
 
 def days_overdue_ceil(due_date: Column, as_of: str) -> Column:
@@ -65,7 +70,7 @@ def assess_penalties(bills: DataFrame, settings: DataFrame, as_of: str) -> DataF
     date gives NULL in all five columns.
     """
     d = days_overdue_ceil(F.col("due_date"), as_of)
-    g, fee = F.col("_grace"), F.col("_fee")
+    g, fee = penalty_settings(settings)
     in_grace = (g > 0) & (d > 0) & (d <= g)
     penalty = (F.when(in_grace | (d <= 0), F.lit(0).cast(MONEY))
                .otherwise(_charge(F.col("amount_due"), d, g, fee)))
@@ -76,14 +81,13 @@ def assess_penalties(bills: DataFrame, settings: DataFrame, as_of: str) -> DataF
     def guard(c: Column) -> Column:
         return F.when(nodue, F.lit(None)).otherwise(c)
 
-    out = bills.crossJoin(penalty_settings(settings)).withColumns({
+    out = bills.withColumns({
         "days_overdue": guard(F.when(d <= 0, F.lit(0)).otherwise(d)).cast("int"),
         "penalty_calc": guard(penalty).cast(MONEY),
         "rate": guard(rate).cast("int"),
         "in_grace": guard(in_grace),
     })
-    out = out.withColumn("has_penalty", guard(F.col("penalty_calc") > 0))
-    return out.drop("_grace", "_fee")
+    return out.withColumn("has_penalty", guard(F.col("penalty_calc") > 0))
 
 
 def assess_penalties_report(bills: DataFrame, settings: DataFrame, as_of: str) -> DataFrame:
@@ -102,20 +106,19 @@ def penalty_sweep(bills: DataFrame, settings: DataFrame, as_of: str, reassess_ov
     """
     statuses = ["Unpaid", "Pending"] + (["Overdue"] if reassess_overdue else [])
     d = days_overdue_ceil(F.col("due_date"), as_of)
-    g, fee = F.col("_grace"), F.col("_fee")
+    g, fee = penalty_settings(settings)
     candidate = F.coalesce(F.col("status").isin(*statuses) & (F.col("due_date") < date_lit(as_of)), F.lit(False))
     charge = F.when(d > g, _charge(F.col("amount_due"), d, g, fee)).otherwise(F.lit(0).cast(MONEY))
     charge = F.when(F.col("amount_due").isNull() & ~F.coalesce(fee > 0, F.lit(False)), F.lit(0).cast(MONEY)) \
         .otherwise(charge)
     new_penalty = F.when(candidate & (charge > 0), charge).otherwise(F.col("penalty")).cast(MONEY)
     new_status = F.when(candidate & (F.col("status") == "Unpaid"), F.lit("Overdue")).otherwise(F.col("status"))
-    out = (bills.crossJoin(penalty_settings(settings))
-           .withColumns({"_new_penalty": new_penalty, "_new_status": new_status}))
+    out = bills.withColumns({"_new_penalty": new_penalty, "_new_status": new_status})
     changed = ~(F.col("_new_status").eqNullSafe(F.col("status")) & F.col("_new_penalty").eqNullSafe(F.col("penalty")))
     out = out.withColumn("changed", changed)
     return (out.withColumns({"status": F.col("_new_status"), "penalty": F.col("_new_penalty"),
                              "updated_at": F.when(F.col("changed"), ts_lit(as_of)).otherwise(F.col("updated_at"))})
-            .drop("_new_status", "_new_penalty", "_grace", "_fee"))
+            .drop("_new_status", "_new_penalty"))
 
 
 def sweep_counts(swept: DataFrame) -> DataFrame:

@@ -448,30 +448,40 @@ def overview(bills: DataFrame, customers: DataFrame, span: Span,
              approval_requests: DataFrame | None = None) -> DataFrame:
     """Bills and amount due in a range, pending approval requests, and active customers overall.
 
-    Three global aggregates, each one row, joined as one-row frames.
+    The three sources are projected onto shared columns, unioned, and summed
+    in one global aggregate: one row, no join.
     """
+    zero = F.lit(0)
+    none = F.lit(None).cast(MONEY)
     in_range = bills.filter(in_span(F.col("created_at"), span)) if span else bills.limit(0)
-    b = in_range.agg(F.count(F.lit(1)).alias("total_bills"),
-                     F.coalesce(F.sum("amount_due"), F.lit(0)).cast(MONEY).alias("total_revenue"))
-    if approval_requests is None or not span:
-        pend = b.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("pending_approvals"))
-    else:
-        pend = approval_requests.filter((F.col("status") == "pending") & in_span(F.col("created_at"), span)).agg(
-            F.count(F.lit(1)).alias("pending_approvals"))
-    act = customers.agg(F.count_if(F.col("status") == "Active").alias("active_customers"))
-    return b.crossJoin(pend).crossJoin(act).select("total_bills", "total_revenue", "pending_approvals",
-                                                   "active_customers")
+    parts = [in_range.select(F.lit(1).alias("_bill"), F.col("amount_due").alias("_due"), zero.alias("_pending"),
+                             zero.alias("_active")),
+             customers.select(zero.alias("_bill"), none.alias("_due"), zero.alias("_pending"),
+                              F.when(F.col("status") == "Active", 1).otherwise(0).alias("_active"))]
+    if approval_requests is not None and span:
+        parts.append(approval_requests.filter((F.col("status") == "pending") & in_span(F.col("created_at"), span))
+                     .select(zero.alias("_bill"), none.alias("_due"), F.lit(1).alias("_pending"), zero.alias("_active")))
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return rows.agg(F.coalesce(F.sum("_bill"), zero).cast("bigint").alias("total_bills"),
+                    F.coalesce(F.sum("_due"), zero).cast(MONEY).alias("total_revenue"),
+                    F.coalesce(F.sum("_pending"), zero).cast("bigint").alias("pending_approvals"),
+                    F.coalesce(F.sum("_active"), zero).cast("bigint").alias("active_customers"))
 
 
 def dashboard_stats(employees: DataFrame, bills: DataFrame, as_of: str) -> DataFrame:
-    """Staff count, sum due of bills paid today (by ``updated_at``), and bills pending."""
+    """Staff count, sum due of bills paid today (by ``updated_at``), and bills pending: one aggregate over a union."""
     today = date_lit(as_of)
-    e = employees.agg(F.count(F.lit(1)).alias("employees"))
-    b = bills.agg(
-        F.coalesce(F.sum(F.when((F.col("status") == "Paid") & (F.to_date("updated_at") == today),
-                                F.col("amount_due"))), F.lit(0)).cast(MONEY).alias("revenue"),
-        F.count_if(F.col("status") == "Pending").alias("pending"))
-    return e.crossJoin(b).select("employees", "revenue", "pending")
+    zero = F.lit(0)
+    staff = employees.select(F.lit(1).alias("_staff"), F.lit(None).cast(MONEY).alias("_paid"), zero.alias("_pending"))
+    b = bills.select(zero.alias("_staff"),
+                     F.when((F.col("status") == "Paid") & (F.to_date("updated_at") == today), F.col("amount_due"))
+                     .alias("_paid"),
+                     F.when(F.col("status") == "Pending", 1).otherwise(0).alias("_pending"))
+    return staff.unionByName(b).agg(F.coalesce(F.sum("_staff"), zero).cast("bigint").alias("employees"),
+                                     F.coalesce(F.sum("_paid"), zero).cast(MONEY).alias("revenue"),
+                                     F.coalesce(F.sum("_pending"), zero).cast("bigint").alias("pending"))
 
 
 # --- credit ledger register ---------------------------------------------------------

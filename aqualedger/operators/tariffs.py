@@ -10,7 +10,7 @@ from pyspark.sql.window import Window
 
 from aqualedger.functions.dates import ts_lit
 from aqualedger.functions.settings import leading_decimal, leading_integer
-from aqualedger.operators.common import bounded_broadcast
+from aqualedger.operators.common import bounded_broadcast, max_value
 
 MONEY = "decimal(18,2)"
 
@@ -42,20 +42,27 @@ def active_rates(rates: DataFrame) -> DataFrame:
         "id", "consumption_min", "consumption_max", "rate_per_cubic_meter", "fixed_amount")
 
 
-def band_array(rates: DataFrame) -> DataFrame:
-    """The active bands as one sorted array in a one-row frame, ordered by (consumption_min, id).
+BAND_TYPE = "array<struct<lo:int,id:bigint,hi:int,rate:decimal(18,2),fixed:decimal(18,2)>>"
 
-    The band count is checked first: a tariff is a handful of rows, and a
-    one-row frame is what lets every bill search its band without a shuffle.
+
+def band_array(rates: DataFrame) -> Column:
+    """The active bands as one literal array column, ordered by (consumption_min, id).
+
+    A tariff is a handful of rows: the count is checked, the bands are read
+    once and written into the plan as a constant, so every bill searches its
+    band with array functions inside generated code, without a join.
     """
-    active = rates.filter(F.col("is_active") == F.lit(True))
+    active = rates.filter(F.col("is_active") == F.lit(True)).select(
+        "consumption_min", "id", "consumption_max", "rate_per_cubic_meter", "fixed_amount")
     n = active.limit(MAX_BANDS + 1).count()
     if n > MAX_BANDS:
         raise ValueError(f"more than {MAX_BANDS} active tariff bands")
-    band = F.struct(F.col("consumption_min").alias("lo"), F.col("id").alias("id"),
-                    F.col("consumption_max").alias("hi"), F.col("rate_per_cubic_meter").alias("rate"),
-                    F.col("fixed_amount").alias("fixed"))
-    return active.agg(F.array_sort(F.collect_list(band)).alias("_bands"))
+    bands = sorted(active.collect(), key=lambda r: (r["consumption_min"], r["id"]))
+    items = [F.struct(F.lit(r["consumption_min"]).cast("int").alias("lo"), F.lit(r["id"]).cast("bigint").alias("id"),
+                      F.lit(r["consumption_max"]).cast("int").alias("hi"),
+                      F.lit(r["rate_per_cubic_meter"]).cast(MONEY).alias("rate"),
+                      F.lit(r["fixed_amount"]).cast(MONEY).alias("fixed")) for r in bands]
+    return F.array(*items).cast(BAND_TYPE) if items else F.array().cast(BAND_TYPE)
 
 
 def tariff_price(c: Column, bands: Column) -> Column:
@@ -85,13 +92,10 @@ def rate_by_tariff(bills: DataFrame, rates: DataFrame, consumption: str = "consu
     c * 30. Rates apply to the whole consumption, not as tiers; prices round
     half-up to cents.
 
-    The bands travel as one broadcast array, so each bill finds its band with
-    array functions inside generated code: no range join and no shuffle.
+    The bands travel as one constant array in the plan, so each bill finds its
+    band with array functions inside generated code: no range join and no shuffle.
     """
-    bands = F.broadcast(band_array(rates))
-    return (bills.crossJoin(bands)
-            .withColumn("price", tariff_price(F.col(consumption), F.col("_bands")))
-            .drop("_bands"))
+    return bills.withColumn("price", tariff_price(F.col(consumption), band_array(rates)))
 
 
 def schedule_price(c: Column) -> Column:
@@ -126,10 +130,10 @@ def replace_rates(new_bands: DataFrame, rates: DataFrame, as_of: str) -> DataFra
     """
     now = ts_lit(as_of)
     old = rates.withColumns({"is_active": F.lit(False), "updated_at": now})
-    max_id = rates.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max_id"))
+    max_id = max_value(rates, "id")
     order = Window.orderBy("consumption_min", "consumption_max", "rate_per_cubic_meter", "fixed_amount")
-    new = (new_bands.crossJoin(max_id)
-           .select((F.col("_max_id") + F.row_number().over(order)).alias("id"),
+    new = (new_bands
+           .select((F.lit(max_id) + F.row_number().over(order)).cast("bigint").alias("id"),
                    F.col("consumption_min").cast("int"), F.col("consumption_max").cast("int"),
                    F.nullif(F.col("rate_per_cubic_meter").cast(MONEY), F.lit(0).cast(MONEY)).alias("rate_per_cubic_meter"),
                    F.nullif(F.col("fixed_amount").cast(MONEY), F.lit(0).cast(MONEY)).alias("fixed_amount"),

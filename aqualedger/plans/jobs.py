@@ -25,6 +25,7 @@ from aqualedger.operators import receivables as RV
 from aqualedger.operators import reports as R
 from aqualedger.operators import sheets as S
 from aqualedger.operators import tariffs as T
+from aqualedger.operators.common import one_row
 from aqualedger.plans.config import run_config
 from aqualedger.session import checkpoint_dir
 from aqualedger.sources import profile, tables
@@ -85,15 +86,16 @@ def bill_notices(spark: SparkSession, root: str) -> DataFrame:
 
 def bill_notice_texts(rows: DataFrame, customers: DataFrame, settings: DataFrame) -> DataFrame:
     """Compose (seq, bill_id, phone, text) for new bills of customers with a valid mobile number."""
-    snap = F.broadcast(T.settings_snapshot(settings).select("company_name", "email_notifications"))
+    snap = one_row(T.settings_snapshot(settings))
     acc = customers.select(F.col("id").alias("_acct"), phone_key(F.col("phone_number")).alias("phone"))
-    j = (rows.join(acc, rows["customer_id"] == acc["_acct"], "inner").crossJoin(snap)
-         .filter(F.col("email_notifications") & is_valid_mobile(F.col("phone"))))
+    j = (rows.join(acc, rows["customer_id"] == acc["_acct"], "inner")
+         .filter(F.lit(bool(snap.get("email_notifications"))) & is_valid_mobile(F.col("phone"))))
+    company = F.lit(snap.get("company_name")).cast("string")
     peso = "₱"
     consumption = F.regexp_replace(F.regexp_replace(F.col("consumption").cast("string"), r"(\.[0-9]*?)0+$", "$1"),
                                    r"\.$", "")
     lines = [
-        F.concat(F.col("company_name"), F.lit(": New bill #"), F.col("bill_id").cast("string"), F.lit(" issued.")),
+        F.concat(company, F.lit(": New bill #"), F.col("bill_id").cast("string"), F.lit(" issued.")),
         F.concat(F.lit(f"Amount: {peso}"), F.col("amount_due").cast("string")),
         F.when(F.col("amount_due") > 0, F.concat(F.lit("Due Date: "), F.date_format("due_date", "MMM d, yyyy"))),
         F.concat(F.lit("Consumption: "), consumption, F.lit(" cu.m.")),

@@ -13,11 +13,12 @@ def table_profile(spark: SparkSession, root: str, names: tuple[str, ...] = TABLE
     """One row per (table, column): 1-based position, Spark type name and the table's row count."""
     parts = []
     for name in names:
-        cols = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(SCHEMAS[name].fields)]
-        meta = spark.createDataFrame(cols, "ordinal int, column_name string, data_type string")
+        columns = F.array(*[F.struct(F.lit(i + 1).alias("ordinal"), F.lit(f.name).alias("column_name"),
+                                     F.lit(f.dataType.simpleString()).alias("data_type"))
+                            for i, f in enumerate(SCHEMAS[name].fields)])
         count = read_table(spark, root, name).agg(F.count(F.lit(1)).alias("row_count"))
-        parts.append(meta.crossJoin(count).select(F.lit(name).alias("table_name"), "column_name", "ordinal",
-                                                  "data_type", "row_count"))
+        parts.append(count.select("row_count", F.inline(columns))
+                     .select(F.lit(name).alias("table_name"), "column_name", "ordinal", "data_type", "row_count"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
