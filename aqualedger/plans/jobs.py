@@ -37,35 +37,42 @@ from aqualedger.sources.tables import Tables
 
 
 def load_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Read every billing table under its declared schema and report rows and columns loaded."""
     return tables.load_tables(spark, root)
 
 
 def table_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Columns, types and row count of every billing table."""
     return profile.table_profile(spark, root)
 
 
 # --- tariffs and settings -------------------------------------------------------------
 
 def active_rates(spark: SparkSession, root: str) -> DataFrame:
+    """The tariff bands in force."""
     return T.active_rates(Tables(spark, root).water_rates)
 
 
 def settings_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The key/value settings as one typed record with defaults applied."""
     return T.settings_snapshot(Tables(spark, root).system_settings)
 
 
 def rate_by_tariff(spark: SparkSession, root: str) -> DataFrame:
+    """Every bill's consumption priced on the tariff in force."""
     t = Tables(spark, root)
     return T.rate_by_tariff(t.billing.select("bill_id", "consumption"), t.water_rates)
 
 
 def rate_by_default_schedule(spark: SparkSession, root: str) -> DataFrame:
+    """Every bill's consumption priced on the built-in schedule."""
     return T.rate_by_default_schedule(Tables(spark, root).billing.select("bill_id", "consumption"))
 
 
 # --- billing --------------------------------------------------------------------------
 
 def run_billing(spark: SparkSession, root: str) -> B.BillingRun:
+    """Bill the batch of readings under the folder as of the run time."""
     t = Tables(spark, root)
     return B.billing_run(t.readings, t.customer_accounts, t.water_rates, t.billing, run_config(spark).as_of)
 
@@ -108,35 +115,42 @@ def bill_notice_texts(rows: DataFrame, customers: DataFrame, settings: DataFrame
 
 
 def bill_register(spark: SparkSession, root: str) -> DataFrame:
+    """Bills with customer details and one row per counter payment."""
     t = Tables(spark, root)
     return BL.bill_register(t.billing, t.customer_accounts, t.cashier_billing)
 
 
 def find_bills(spark: SparkSession, root: str) -> DataFrame:
+    """Bills with the configured status, with the customer's name."""
     t = Tables(spark, root)
     return BL.find_bills(t.billing, t.customer_accounts, status=run_config(spark).find_status)
 
 
 def bill_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Bills as customers see them: amount owed including penalty, dates as text."""
     return BL.bill_statement(Tables(spark, root).billing)
 
 
 def unpaid_queue(spark: SparkSession, root: str) -> DataFrame:
+    """The cashier's queue of unpaid bills."""
     t = Tables(spark, root)
     return BL.unpaid_queue(t.billing, t.customer_accounts)
 
 
 def pending_bills(spark: SparkSession, root: str) -> DataFrame:
+    """Bills awaiting confirmation of a payment."""
     return BL.pending_bills(Tables(spark, root).billing)
 
 
 def collector_sheet(spark: SparkSession, root: str) -> DataFrame:
+    """The field collector's sheet for the configured month and zone."""
     t = Tables(spark, root)
     cfg = run_config(spark)
     return S.collector_sheet(t.billing, t.customer_accounts, t.cashier_billing, cfg.sheet_month, cfg.sheet_year, cfg.zone, cfg.as_of)
 
 
 def billing_zones(spark: SparkSession, root: str) -> DataFrame:
+    """Zones that have bills in the configured month."""
     t = Tables(spark, root)
     cfg = run_config(spark)
     return S.billing_zones(t.billing, t.customer_accounts, cfg.sheet_month, cfg.sheet_year)
@@ -145,60 +159,72 @@ def billing_zones(spark: SparkSession, root: str) -> DataFrame:
 # --- penalties --------------------------------------------------------------------------
 
 def penalty_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """The nightly penalty pass as of the run time: new status and penalty of every bill."""
     t = Tables(spark, root)
     swept = N.penalty_sweep(t.billing, t.system_settings, run_config(spark).as_of)
     return swept.select("bill_id", "status", "penalty", "changed")
 
 
 def assess_penalties(spark: SparkSession, root: str) -> DataFrame:
+    """Every bill's late penalty, days overdue, rate and grace state as of the run time."""
     t = Tables(spark, root)
     return N.assess_penalties_report(t.billing, t.system_settings, run_config(spark).as_of)
 
 
 def penalty_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Stored against recomputed penalty for every bill, with the total owed."""
     t = Tables(spark, root)
     return N.penalty_summary(t.billing, t.system_settings, run_config(spark).as_of)
 
 
 def overdue_bills(spark: SparkSession, root: str) -> DataFrame:
+    """Past-due open bills of known customers with recomputed penalties."""
     t = Tables(spark, root)
     return N.overdue_bills(t.billing, t.customer_accounts, t.system_settings, run_config(spark).as_of)
 
 
 def arrears_by_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer: open past-due bills, amount owed and recomputed penalties."""
     return N.arrears_by_customer(overdue_bills(spark, root))
 
 
 # --- payments and proofs ------------------------------------------------------------------
 
 def list_payments(spark: SparkSession, root: str) -> DataFrame:
+    """All counter payments as recorded."""
     return P.list_payments(Tables(spark, root).cashier_billing)
 
 
 def list_submissions(spark: SparkSession, root: str) -> DataFrame:
+    """All online payment submissions as recorded."""
     return P.list_submissions(Tables(spark, root).payment_submissions)
 
 
 def proof_register(spark: SparkSession, root: str) -> DataFrame:
+    """Uploaded proof files of known customers with the owner's name and email."""
     t = Tables(spark, root)
     return P.proof_register(t.customer_files, t.customer_accounts)
 
 
 def proof_review_queue(spark: SparkSession, root: str) -> DataFrame:
+    """Proof files still waiting for a review."""
     t = Tables(spark, root)
     return P.proof_review_queue(t.customer_files, t.customer_accounts, t.payment_submissions)
 
 
 def proof_bill_link(spark: SparkSession, root: str) -> DataFrame:
+    """The bill and payment details of the submission behind each uploaded file."""
     t = Tables(spark, root)
     return P.proof_bill_link(t.customer_files, t.payment_submissions)
 
 
 def duplicate_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Bills paid more than once at the counter."""
     return CK.duplicate_payments(Tables(spark, root).cashier_billing)
 
 
 def unsettled_paid_bills(spark: SparkSession, root: str) -> DataFrame:
+    """Bills marked paid that no payment backs."""
     t = Tables(spark, root)
     return CK.unsettled_paid_bills(t.billing, t.cashier_billing, t.payment_submissions)
 
@@ -206,33 +232,40 @@ def unsettled_paid_bills(spark: SparkSession, root: str) -> DataFrame:
 # --- credit -------------------------------------------------------------------------------
 
 def credit_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's credit balance with the 20 newest movements."""
     t = Tables(spark, root)
     return CR.credit_history(t.customer_credit_transactions, t.customer_accounts, t.employees)
 
 
 def credit_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts holding a non-negative prepaid credit balance."""
     return CR.credit_balances(Tables(spark, root).customer_accounts, low=0)
 
 
 def credit_ledger_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Check that credit movements chain balance to balance and move by their amount."""
     return CK.credit_ledger_breaks(Tables(spark, root).customer_credit_transactions)
 
 
 # --- customers and staff --------------------------------------------------------------------
 
 def customer_directory(spark: SparkSession, root: str) -> DataFrame:
+    """Customer profiles without credentials."""
     return C.customer_directory(Tables(spark, root).customer_accounts)
 
 
 def employee_directory(spark: SparkSession, root: str) -> DataFrame:
+    """Staff with names, email and role."""
     return C.employee_directory(Tables(spark, root).employees)
 
 
 def senior_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Age and senior-citizen flag of every customer as of the run time, and whether the stored flag is stale."""
     return C.senior_flags(Tables(spark, root).customer_accounts, run_config(spark).as_of)
 
 
 def normalize_phones(spark: SparkSession, root: str) -> DataFrame:
+    """Every customer's phone number in one international mobile form, flagged when invalid."""
     return C.normalize_phones(Tables(spark, root).customer_accounts)
 
 
@@ -253,14 +286,17 @@ def resolve_identities(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backfill_usernames(spark: SparkSession, root: str) -> DataFrame:
+    """Usernames with the missing ones filled from the email address."""
     return C.backfill_usernames(Tables(spark, root).customer_accounts)
 
 
 def dedupe_usernames(spark: SparkSession, root: str) -> DataFrame:
+    """Usernames made unique in one pass."""
     return C.dedupe_usernames(Tables(spark, root).customer_accounts)
 
 
 def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Values held more than once in the columns that should be unique."""
     t = Tables(spark, root)
     return C.duplicate_keys({
         "customer_accounts": (t.customer_accounts, ["username", "email", "meter_number", "phone_number"]),
@@ -271,20 +307,24 @@ def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
 # --- audit ------------------------------------------------------------------------------------
 
 def audit_search(spark: SparkSession, root: str) -> DataFrame:
+    """Audit rows whose action matches the configured text, with the actor resolved."""
     t = Tables(spark, root)
     return A.audit_search(t.audit_logs, t.customer_accounts, t.employees, action=run_config(spark).audit_action)
 
 
 def audit_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Audit rows of the reporting range with the actor's username."""
     t = Tables(spark, root)
     return A.audit_extract(t.audit_logs, t.customer_accounts, t.employees, run_config(spark).span)
 
 
 def approval_actions(spark: SparkSession, root: str) -> DataFrame:
+    """Audit actions that approve, reject or request something, classed by outcome."""
     return A.approval_actions(Tables(spark, root).audit_logs)
 
 
 def actor_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Audit activity per actor and day, with the actor's kind."""
     t = Tables(spark, root)
     return A.actor_daily_activity(t.audit_logs, t.customer_accounts, t.employees)
 
@@ -301,13 +341,16 @@ def export_report(spark: SparkSession, root: str) -> DataFrame:
 # --- receivables ------------------------------------------------------------------------
 
 def receivables_aging(spark: SparkSession, root: str) -> DataFrame:
+    """What open bills still owe per customer, by days past due."""
     return RV.receivables_aging(Tables(spark, root).billing, run_config(spark).as_of)
 
 
 def cashier_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Counter collections per day and cashier."""
     t = Tables(spark, root)
     return RV.cashier_daily_summary(t.cashier_billing, t.employees)
 
 
 def billing_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Months billed after one or more months without a bill, per customer."""
     return RV.billing_gaps(Tables(spark, root).billing)

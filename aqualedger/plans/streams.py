@@ -28,10 +28,12 @@ CODE_COLUMNS = ["seq", "phone_key", "event_type", "outcome"]
 
 
 def _max_attempts(spark: SparkSession, root: str) -> int:
+    """The configured number of failed logins that locks an account."""
     return int(settings_snapshot(Tables(spark, root).system_settings).first()["max_login_attempts"])
 
 
 def _shared_dir(spark: SparkSession) -> str | None:
+    """The session's shared checkpoint folder, if any."""
     return spark.conf.get("spark.checkpoint.dir", None)
 
 
@@ -80,6 +82,7 @@ def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int
 
 
 def auth_event_stream(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """The authentication log read as a stream."""
     return table_stream(spark, root, "auth_events", files_per_batch)
 
 
@@ -124,6 +127,7 @@ def _credit_commands(df: DataFrame) -> DataFrame:
 
 
 def _posting_view(payments: DataFrame, credits: DataFrame) -> DataFrame:
+    """Payment and credit posting outcomes as one frame."""
     pay = payments.select(F.lit("payment").alias("kind"), "seq", "customer_id", "bill_id", "reason",
                           F.col("paid_total").alias("amount"), F.lit(None).cast("decimal(18,2)").alias("balance"),
                           "batch_id")
