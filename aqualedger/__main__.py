@@ -20,6 +20,7 @@ from aqualedger.sources.exports import export_report
 
 
 def registry() -> dict:
+    """Every job of the plans modules that takes (spark, root) and returns a DataFrame, by name."""
     out = {}
     for module in (reports, jobs, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
@@ -32,6 +33,7 @@ def registry() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Run one job and write its result under the output folder."""
     parser = argparse.ArgumentParser(prog="aqualedger")
     parser.add_argument("job", nargs="?")
     parser.add_argument("root", nargs="?")

@@ -16,6 +16,7 @@ def ts_lit(value: str | datetime) -> Column:
 
 
 def date_lit(value: str | datetime) -> Column:
+    """The date of a wall-clock timestamp literal."""
     return F.to_date(ts_lit(value))
 
 

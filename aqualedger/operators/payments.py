@@ -33,12 +33,14 @@ def _falsy(col: Column) -> Column:
 
 
 def list_payments(payments: DataFrame, customer_id: int | None = None) -> DataFrame:
+    """Counter payments as recorded, all or one customer's."""
     rows = payments if customer_id is None else payments.filter(F.col("customer_id") == customer_id)
     return rows.select("id", "customer_id", "bill_id", "payment_date", "payment_method", "amount_paid", "penalty_paid",
                        "change_given", "receipt_number", "status", "created_by")
 
 
 def list_submissions(submissions: DataFrame, customer_id: int | None = None) -> DataFrame:
+    """Online payment submissions as recorded, all or one customer's."""
     rows = submissions if customer_id is None else submissions.filter(F.col("customer_id") == customer_id)
     return rows.select("id", "bill_id", "customer_id", "amount", "payment_proof", "payment_method", "reference_number",
                        "status", "submitted_at")

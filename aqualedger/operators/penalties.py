@@ -91,6 +91,7 @@ def assess_penalties(bills: DataFrame, settings: DataFrame, as_of: str) -> DataF
 
 
 def assess_penalties_report(bills: DataFrame, settings: DataFrame, as_of: str) -> DataFrame:
+    """The penalty assessment of every bill, reduced to its result columns."""
     return assess_penalties(bills, settings, as_of).select(
         "bill_id", "days_overdue", F.col("penalty_calc").alias("penalty"), "rate", "has_penalty", "in_grace")
 

@@ -8,9 +8,11 @@ SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
 
 def reference_sql(name: str) -> str:
+    """The reference SQL text of a job, by name."""
     with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as fh:
         return fh.read()
 
 
 def available() -> list[str]:
+    """Names of the jobs that have reference SQL."""
     return sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql"))

@@ -39,6 +39,7 @@ def committed_attempt(spark: SparkSession, base: str, run_id: str) -> str | None
 
 
 def attempt_folder(base: str, run_id: str, name: str, attempt: str) -> str:
+    """Folder of one table written by one attempt of a run."""
     return os.path.join(base, run_id, name, f"attempt={attempt}")
 
 
@@ -61,6 +62,7 @@ def publish(spark: SparkSession, outputs: dict[str, DataFrame], base: str, run_i
 
 
 def read_snapshot(spark: SparkSession, base: str, run_id: str, name: str) -> DataFrame:
+    """One table of a run's committed snapshot."""
     done = committed_attempt(spark, base, run_id)
     if done is None:
         raise FileNotFoundError(f"run {run_id} has no committed snapshot under {base}")

@@ -12,6 +12,7 @@ from aqualedger.sources.schemas import SCHEMAS, TABLE_NAMES
 
 
 def table_path(root: str, name: str) -> str:
+    """Where a table lives under a folder: ``<root>/<name>.parquet``."""
     return os.path.join(root, f"{name}.parquet")
 
 

@@ -70,4 +70,5 @@ def post_credit_batch(spark: SparkSession, cmds: DataFrame, batch_id: int, base:
 
 
 def read_outcomes(spark: SparkSession, base: str, schema) -> DataFrame:
+    """Outcomes of every committed posting batch under ``base``."""
     return _committed(spark, base, "outcomes", schema)
