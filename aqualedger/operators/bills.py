@@ -101,7 +101,9 @@ def set_bill_status(cmds: DataFrame, bills: DataFrame, allowed: tuple[str, ...]
     finals = (df.filter(F.col("reason").isNull()).groupBy(F.col("bill_id").alias("_fb"))
               .agg(F.max_by(F.col("status"), key).alias("_final")))
     df = df.join(finals, F.col("bill_id") == F.col("_fb"), "left")
-    final = F.when(F.col("_bid").isNull(), F.lit(None)).otherwise(F.coalesce(F.col("_final"), F.col("_stored")))
+    # A bill's last accepted command decides, even when it sets no status.
+    final = (F.when(F.col("_bid").isNull(), F.lit(None)).when(F.col("_fb").isNotNull(), F.col("_final"))
+             .otherwise(F.col("_stored")))
     return df.withColumn("final_status", final).drop("_bid", "_stored", "_fb", "_final")
 
 
