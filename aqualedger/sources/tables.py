@@ -74,3 +74,24 @@ def load_tables(spark: SparkSession, root: str, names: tuple[str, ...] = TABLE_N
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def read_table_jdbc(spark: SparkSession, url: str, name: str, properties: dict[str, str],
+                    partitions: int = 64) -> DataFrame:
+    """Read one table from a relational store under its declared schema.
+
+    The read is split into ``partitions`` ranges of the table's key (bounds
+    from one MIN/MAX query), so executors fetch disjoint slices in parallel;
+    the result is conformed to the declared schema, absent columns as typed
+    NULLs.
+    """
+    key = SCHEMAS[name].fields[0].name
+    if SCHEMAS[name].fields[0].dataType.typeName() not in ("long", "integer"):
+        return conform(spark.read.jdbc(url, name, properties=properties), SCHEMAS[name])
+    bounds = spark.read.jdbc(url, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {name}) bounds",
+                             properties=properties).first()
+    if bounds is None or bounds["lo"] is None:
+        return conform(spark.read.jdbc(url, name, properties=properties), SCHEMAS[name])
+    df = spark.read.jdbc(url, name, column=key, lowerBound=int(bounds["lo"]), upperBound=int(bounds["hi"]) + 1,
+                         numPartitions=partitions, properties=properties)
+    return conform(df, SCHEMAS[name])

@@ -68,3 +68,13 @@ def test_snapshot_never_reads_an_unfinished_attempt(spark, scratch_dir):
     again = snapshots.publish(spark, {"t": spark.range(7)}, base, "run1")
     assert again["t"].count() == 5
     assert snapshots.read_snapshot(spark, base, "run1", "t").count() == 5
+
+
+def test_conform_casts_and_adds_typed_nulls(spark):
+    # What a relational store may hand back: ids as int, money as double, a missing column.
+    raw = spark.createDataFrame([(1, 7, 12.5, "Paid")], "bill_id int, customer_id int, amount_due double, status string")
+    out = tables.conform(raw, tables.SCHEMAS["billing"])
+    assert out.columns == tables.SCHEMAS["billing"].fieldNames()
+    assert dict(out.dtypes)["bill_id"] == "bigint" and dict(out.dtypes)["amount_due"] == "decimal(18,2)"
+    row = out.first()
+    assert row.amount_due == 12.5 and row.penalty is None and dict(out.dtypes)["penalty"] == "decimal(18,2)"
