@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aqualedger.functions.dates import date_lit, month_start
 from aqualedger.operators.common import bounded_broadcast
 from aqualedger.operators.ordered import keyed_lag
+from aqualedger.operators.sheets import sheet_zone
 
 MONEY = "decimal(18,2)"
 OPEN_STATUSES = ("Unpaid", "Overdue", "Pending", "Partially Paid")
@@ -63,3 +64,40 @@ def billing_gaps(bills: DataFrame) -> DataFrame:
     gap = (F.year("month") * 12 + F.month("month")) - (F.year("previous_month") * 12 + F.month("previous_month")) - 1
     return (lagged.filter(F.col("previous_month").isNotNull() & (gap > 0))
             .select("customer_id", "month", "previous_month", gap.cast("int").alias("missing_months")))
+
+
+def collection_by_zone(bills: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per month of bill creation and zone: bills, amount billed, amount of paid bills, collection rate.
+
+    The zone is the account's space-trimmed barangay, else its city, else
+    'Unspecified' (also for bills of missing accounts). Bills are joined to one
+    zone per account and summed in one partially aggregated group-by.
+    """
+    acc = customers.select(F.col("id").alias("_acct"), sheet_zone(F.col("barangay"), F.col("city"), "Unspecified").alias("zone"))
+    rows = bills.join(acc, bills["customer_id"] == acc["_acct"], "left")
+    paid = F.col("status") == "Paid"
+    out = rows.groupBy(month_start(F.col("created_at")).alias("month"),
+                       F.coalesce(F.col("zone"), F.lit("Unspecified")).alias("zone")).agg(
+        F.count(F.lit(1)).alias("bills"), F.coalesce(F.sum("amount_due"), F.lit(0)).cast(MONEY).alias("billed"),
+        F.coalesce(F.sum(F.when(paid, F.col("amount_due"))), F.lit(0)).cast(MONEY).alias("collected"))
+    rate = F.when(F.col("billed") > 0, F.col("collected").cast("double") / F.col("billed").cast("double"))
+    return out.withColumn("collection_rate", rate)
+
+
+def consumption_spikes(bills: DataFrame, factor: float = 3.0, min_history: int = 3) -> DataFrame:
+    """Bills whose consumption is more than ``factor`` times the customer's median consumption.
+
+    The median comes from a fixed-size quantile sketch per customer (a
+    partially aggregated group-by, so one very busy customer stays cheap) and
+    needs at least ``min_history`` bills with a consumption.
+    """
+    typical = (bills.filter(F.col("consumption").isNotNull() & F.col("customer_id").isNotNull())
+               .groupBy(F.col("customer_id").alias("_c"))
+               .agg(F.percentile_approx("consumption", 0.5, 10_000).alias("median_consumption"),
+                    F.count(F.lit(1)).alias("history"))
+               .filter(F.col("history") >= min_history))
+    rows = bills.filter(F.col("consumption").isNotNull()).join(typical, F.col("customer_id") == F.col("_c"), "inner")
+    spike = F.col("consumption") > F.col("median_consumption") * F.lit(factor)
+    return rows.filter(spike & (F.col("median_consumption") > 0)).select(
+        "bill_id", "customer_id", "created_at", "consumption", F.col("median_consumption").cast("decimal(12,2)"),
+        (F.col("consumption") / F.col("median_consumption")).cast("double").alias("ratio"), "history")

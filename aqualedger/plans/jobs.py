@@ -354,3 +354,14 @@ def cashier_daily_summary(spark: SparkSession, root: str) -> DataFrame:
 def billing_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Months billed after one or more months without a bill, per customer."""
     return RV.billing_gaps(Tables(spark, root).billing)
+
+
+def collection_by_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Billed and collected amounts per month and zone, with the collection rate."""
+    t = Tables(spark, root)
+    return RV.collection_by_zone(t.billing, t.customer_accounts)
+
+
+def consumption_spikes(spark: SparkSession, root: str) -> DataFrame:
+    """Bills far above the customer's usual consumption, as a sign of meter or reading trouble."""
+    return RV.consumption_spikes(Tables(spark, root).billing)

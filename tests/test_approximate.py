@@ -32,3 +32,23 @@ def test_quantiles_within_rank_tolerance(spark, duck_large):
             tol = max(1, math.floor(0.01 * n))
             allowed = {values[i - 1] for i in range(max(1, exact_rank - tol), min(n, exact_rank + tol) + 1)}
             assert got[month][col] in allowed
+
+
+def test_consumption_spikes_against_exact_medians(spark, duck_large):
+    from aqualedger.plans import jobs
+    got = {r.bill_id for r in jobs.consumption_spikes(spark, _root()).collect()}
+    rows = duck_large.sql("""
+        WITH h AS (SELECT customer_id, list(consumption ORDER BY consumption) AS v, COUNT(*) AS n FROM billing
+                   WHERE consumption IS NOT NULL AND customer_id IS NOT NULL GROUP BY 1 HAVING COUNT(*) >= 3)
+        SELECT b.bill_id, b.consumption, h.v, h.n FROM billing b JOIN h USING (customer_id)
+        WHERE b.consumption IS NOT NULL""").fetchall()
+    sure_in, sure_out = set(), set()
+    for bill_id, c, values, n in rows:
+        # The sketch may return any value within 1% of n ranks of the exact median.
+        lo, hi = values[max(0, math.ceil(0.5 * n) - 2)], values[min(n - 1, math.ceil(0.5 * n))]
+        if lo > 0 and c > 3 * hi:
+            sure_in.add(bill_id)
+        if c <= 3 * lo:
+            sure_out.add(bill_id)
+    assert sure_in <= got and not (got & sure_out)
+    assert sure_in
