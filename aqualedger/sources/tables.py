@@ -12,8 +12,12 @@ from aqualedger.sources.schemas import SCHEMAS, TABLE_NAMES
 
 
 def table_path(root: str, name: str) -> str:
-    """Where a table lives under a folder: ``<root>/<name>.parquet``."""
-    return os.path.join(root, f"{name}.parquet")
+    """Where a table lives under a folder: ``<root>/<name>.parquet``, or a local ``<root>/<name>`` folder."""
+    path = os.path.join(root, f"{name}.parquet")
+    plain = os.path.join(root, name)
+    if "://" not in root and not os.path.exists(path) and os.path.isdir(plain):
+        return plain
+    return path
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:

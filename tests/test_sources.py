@@ -78,3 +78,9 @@ def test_conform_casts_and_adds_typed_nulls(spark):
     assert dict(out.dtypes)["bill_id"] == "bigint" and dict(out.dtypes)["amount_due"] == "decimal(18,2)"
     row = out.first()
     assert row.amount_due == 12.5 and row.penalty is None and dict(out.dtypes)["penalty"] == "decimal(18,2)"
+
+
+def test_tables_stored_as_plain_folders(spark, scratch_dir):
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    tables.read_table(spark, src, "employees").write.parquet(os.path.join(scratch_dir, "employees"))
+    assert tables.read_table(spark, scratch_dir, "employees").count() == tables.read_table(spark, src, "employees").count()
