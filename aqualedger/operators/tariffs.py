@@ -54,10 +54,10 @@ def band_array(rates: DataFrame) -> Column:
     """
     active = rates.filter(F.col("is_active") == F.lit(True)).select(
         "consumption_min", "id", "consumption_max", "rate_per_cubic_meter", "fixed_amount")
-    n = active.limit(MAX_BANDS + 1).count()
-    if n > MAX_BANDS:
+    rows = active.limit(MAX_BANDS + 1).collect()
+    if len(rows) > MAX_BANDS:
         raise ValueError(f"more than {MAX_BANDS} active tariff bands")
-    bands = sorted(active.collect(), key=lambda r: (r["consumption_min"], r["id"]))
+    bands = sorted(rows, key=lambda r: (r["consumption_min"], r["id"]))
     items = [F.struct(F.lit(r["consumption_min"]).cast("int").alias("lo"), F.lit(r["id"]).cast("bigint").alias("id"),
                       F.lit(r["consumption_max"]).cast("int").alias("hi"),
                       F.lit(r["rate_per_cubic_meter"]).cast(MONEY).alias("rate"),
