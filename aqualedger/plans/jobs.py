@@ -27,7 +27,7 @@ from aqualedger.operators import sheets as S
 from aqualedger.operators import tariffs as T
 from aqualedger.operators.common import one_row
 from aqualedger.plans.config import run_config
-from aqualedger.session import checkpoint_dir
+from aqualedger.session import shared_output_dir
 from aqualedger.sources import profile, tables
 from aqualedger.sources.exports import export_report as write_export
 from aqualedger.sources.exports import read_export
@@ -330,9 +330,9 @@ def actor_daily_activity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_report(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly revenue written as CSV under 'revenue-<as_of date>' in the checkpoint folder, read back."""
+    """Monthly revenue written as CSV under 'revenue-<as_of date>' in the shared output folder, read back."""
     cfg = run_config(spark)
-    base = os.path.join(checkpoint_dir(spark), "exports", uuid.uuid4().hex)
+    base = os.path.join(shared_output_dir(spark), "exports", uuid.uuid4().hex)
     folder = write_export(R.monthly_revenue(Tables(spark, root).billing), base, "revenue", cfg.as_of)
     return read_export(spark, folder, "month timestamp_ntz, revenue decimal(18,2), billed decimal(18,2), "
                                       "collected decimal(18,2), collection_rate double")

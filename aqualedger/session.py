@@ -62,6 +62,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def shared_output_dir(spark: SparkSession) -> str:
+    """A cluster-configured folder for job outputs: the checkpoint folder, else the SQL warehouse."""
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return path or spark.conf.get("spark.sql.warehouse.dir")
+
+
 def cut_lineage(df):
     """Materialise ``df`` in the shared checkpoint folder and continue from there.
 
