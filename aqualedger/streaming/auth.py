@@ -61,7 +61,8 @@ NONE = -1
 
 
 def _micros(ts: pd.Series) -> list[int]:
-    return (pd.to_datetime(ts).astype("datetime64[us]").astype("int64")).tolist()
+    """Wall-clock timestamps as microseconds since the epoch."""
+    return ts.to_numpy(dtype="datetime64[us]").view("int64").tolist()
 
 
 def _ts(values: list) -> np.ndarray:
@@ -140,10 +141,10 @@ def _fold_lockouts(pdf: pd.DataFrame, state, max_attempts: int, boundaries=None,
         outcome, state, late = lockout_step(state, etype, t, max_attempts)
         out_outcome[i], out_fail[i], out_late[i] = outcome, state[0], late
         out_lock[i] = None if state[1] == NONE else state[1]
-    result = pd.DataFrame({"seq": pdf["seq"].values, "username": pdf["username"].values,
-                           "event_time": pdf["event_time"].values, "outcome": out_outcome,
-                           "failures": pd.array(out_fail, dtype="int32"), "locked_until": _ts(out_lock),
-                           "late": out_late})
+    result = pd.DataFrame({"seq": pdf["seq"].to_numpy(), "username": pdf["username"].to_numpy(),
+                           "event_time": pdf["event_time"].to_numpy(), "outcome": out_outcome,
+                           "failures": np.array(out_fail, dtype=np.int32), "locked_until": _ts(out_lock),
+                           "late": np.array(out_late, dtype=bool)}, copy=False)
     return (result, state) if boundaries is None else (result, state, current)
 
 
@@ -232,8 +233,9 @@ def _fold_codes(pdf: pd.DataFrame, state, boundaries=None, current=None, fresh=N
         if boundaries is not None and boundaries[i] != current:
             current, state = boundaries[i], fresh
         outcomes[i], state, lates[i] = code_step(state, etype, t, _clean(tok), _clean(pur))
-    result = pd.DataFrame({"seq": pdf["seq"].values, "phone_key": pdf["phone_key"].values,
-                           "event_type": pdf["event_type"].values, "outcome": outcomes, "late": lates})
+    result = pd.DataFrame({"seq": pdf["seq"].to_numpy(), "phone_key": pdf["phone_key"].to_numpy(),
+                           "event_type": pdf["event_type"].to_numpy(), "outcome": outcomes,
+                           "late": np.array(lates, dtype=bool)}, copy=False)
     return (result, state) if boundaries is None else (result, state, current)
 
 
