@@ -136,3 +136,81 @@ def test_ages_match_reference(spark, days):
     on = date(2025, 1, 15)
     want = {i: None if d is None else on.year - d.year - ((on.month, on.day) < (d.month, d.day)) for i, d in enumerate(days)}
     assert got == want
+
+
+READING_TEXT = st.one_of(st.none(), st.sampled_from(["", " ", "N/A", "12abc", "-3", "0", " 45.00 ", "10.5", "7"]),
+                         st.decimals(min_value=0, max_value=300, places=2).map(str))
+
+
+def billing_reference(readings, accounts, bands, month_bills):
+    """Outcome per seq of a billing run, following the billing rules literally."""
+    import re
+    out, spent, first_encoder = {}, {}, {}
+    parsed = {}
+    for seq, cust, prev, curr, due, role in readings:
+        def num(t):
+            t = None if t is None else t.strip()
+            return D(t) if t and re.fullmatch(r"[0-9]+(\.[0-9]+)?", t) else None
+        blank = lambda t: t is None or t.strip() == ""
+        if cust is None or blank(prev) or blank(curr) or due is None:
+            reason = "missing_field"
+        elif num(prev) is None or num(curr) is None:
+            reason = "invalid_reading"
+        elif num(curr) < num(prev):
+            reason = "reading_decrease"
+        elif cust not in accounts:
+            reason = "unknown_customer"
+        else:
+            reason = None
+        parsed[seq] = (reason, num(prev), num(curr))
+        if reason is None and role == "encoder":
+            first_encoder[cust] = min(first_encoder.get(cust, seq), seq)
+    for seq, cust, prev, curr, due, role in sorted(readings):
+        reason, p, c = parsed[seq]
+        if reason is None and role == "encoder" and (cust in month_bills or seq > first_encoder[cust]):
+            reason = "already_billed"
+        consumption = None if p is None or c is None else c - p
+        if reason is not None:
+            out[seq] = (reason, consumption, None, None, None, None)
+            continue
+        birthdate, opening = accounts[cust]
+        price = price_reference(consumption, bands)
+        age = None if birthdate is None else 2025 - birthdate.year - ((1, 15) < (birthdate.month, birthdate.day))
+        gross = cents(price * D("0.95")) if age is not None and age >= 60 else price
+        available = max(D(0), (opening or D(0)) - spent.get(cust, D(0)))
+        applied = min(gross, available)
+        status = "Unpaid" if available == 0 else ("Paid" if available >= gross else "Partially Paid")
+        spent[cust] = spent.get(cust, D(0)) + gross
+        out[seq] = (None, consumption, gross, applied, gross - applied, status)
+    return out
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(readings=st.lists(st.tuples(st.one_of(st.none(), st.integers(1, 5)), READING_TEXT, READING_TEXT,
+                                   st.one_of(st.none(), st.just(date(2025, 1, 31))),
+                                   st.sampled_from(["encoder", "admin", None])), min_size=1, max_size=25),
+       openings=st.lists(st.one_of(st.none(), st.decimals(min_value=-50, max_value=3000, places=2)), min_size=4, max_size=4),
+       births=st.lists(st.one_of(st.none(), st.dates(min_value=date(1940, 1, 1), max_value=date(2010, 1, 1))),
+                       min_size=4, max_size=4))
+def test_billing_run_matches_reference(spark, readings, openings, births):
+    from aqualedger.operators import billing
+    rows = [(i + 1, cust, None, prev, curr, due, role, 2) for i, (cust, prev, curr, due, role) in enumerate(readings)]
+    rd = spark.createDataFrame(rows, SCHEMAS["readings"])
+    acct_rows = []
+    base = dict.fromkeys(SCHEMAS["customer_accounts"].fieldNames())
+    for cid in range(1, 5):    # customer 5 has no account
+        acct_rows.append(tuple(dict(base, id=cid, birthdate=births[cid - 1], credit_balance=openings[cid - 1],
+                                    created_at=AS_OF)[f] for f in SCHEMAS["customer_accounts"].fieldNames()))
+    accounts = spark.createDataFrame(acct_rows, SCHEMAS["customer_accounts"])
+    bands = [(1, 0, 10, None, D("240.00")), (2, 11, 50, D("28.50"), None), (3, 51, None, D("35.00"), None)]
+    rates = spark.createDataFrame([(i, lo, hi, r, f, True, None, None, AS_OF, AS_OF) for i, lo, hi, r, f in bands],
+                                  SCHEMAS["water_rates"])
+    # Customer 2 already has a bill this month.
+    stored = spark.createDataFrame([(900, 2, None, None, None, None, D("1"), None, None, "Unpaid", None, None, None,
+                                     datetime(2025, 1, 3), datetime(2025, 1, 3))], SCHEMAS["billing"])
+    run = billing.billing_run(rd, accounts, rates, stored, "2025-01-15 02:00:00")
+    got = {r.seq: (r.reason, r.consumption, r.gross_amount, r.credit_applied, r.amount_due, r.status)
+           for r in run.outcomes.collect()}
+    accts = {cid: (births[cid - 1], openings[cid - 1]) for cid in range(1, 5)}
+    want = billing_reference([(i + 1, *r) for i, r in enumerate(readings)], accts, bands, {2})
+    assert got == want
