@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal as D
 
 from hypothesis import HealthCheck, given, settings
+from pyspark.sql import functions as F
 from hypothesis import strategies as st
 
 from aqualedger.operators import penalties, tariffs
@@ -214,3 +215,71 @@ def test_billing_run_matches_reference(spark, readings, openings, births):
     accts = {cid: (births[cid - 1], openings[cid - 1]) for cid in range(1, 5)}
     want = billing_reference([(i + 1, *r) for i, r in enumerate(readings)], accts, bands, {2})
     assert got == want
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(cmds=st.lists(st.tuples(st.one_of(st.none(), st.integers(1, 3)), st.one_of(st.none(), st.integers(1, 4)),
+                               st.sampled_from([None, "", " ", "OR-1", "OR-2"]),     # made-up receipt numbers
+                               st.sampled_from([D("0"), D("10.00"), D("-5.00"), D("0.50")]),
+                               st.integers(0, 3)), min_size=1, max_size=20))
+def test_counter_payments_match_reference(spark, cmds):
+    from aqualedger.operators import payments
+    rows = [(i + 1, cust, bill, None, None, amt, None, None, rec, None, 1, datetime(2024, 1, 1, t))
+            for i, (cust, bill, rec, amt, t) in enumerate(cmds)]
+    df = spark.createDataFrame(rows, SCHEMAS["cashier_billing"]).withColumn("seq", F.col("id"))
+    got = {r.seq: r.reason for r in payments.post_payments(df, None, "2025-01-15 02:00:00", order=("created_at", "seq")).collect()}
+    want, paid = {}, set()
+    for seq, cust, bill, _, _, amt, _, _, rec, _, _, created in sorted(rows, key=lambda r: (r[11], r[0])):
+        if cust is None or bill is None or rec is None or rec.strip() == "":
+            want[seq] = "missing_field"
+        elif amt == 0:
+            want[seq] = "invalid_amount"
+        elif bill in paid:
+            want[seq] = "duplicate_payment"
+        else:
+            want[seq] = None
+            paid.add(bill)
+    assert got == want
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(people=st.lists(st.tuples(st.sampled_from(["ana", "Ana", "ben", None, ""]), st.sampled_from(["a@x.ph", "b@x.ph", "", None]),
+                                 st.sampled_from(["M-1", "M-2", "M-3"]), st.sampled_from(["0917", "0918", "0919", "0920"]),
+                                 st.one_of(st.none(), st.dates(min_value=date(1900, 1, 1), max_value=date(2026, 1, 1)))),
+                       min_size=1, max_size=15))
+def test_onboarding_matches_reference(spark, people):
+    from aqualedger.operators import customers
+    schema = SCHEMAS["customer_accounts"]
+    base = dict.fromkeys(schema.fieldNames())
+    rows = []
+    for i, (user, email, meter, phone, born) in enumerate(people):
+        # Made-up people for the test.
+        rows.append(tuple(dict(base, id=i + 1, first_name="Ana", last_name="Cruz", username=user, email=email,
+                               phone_number=phone, street="1 Road", barangay="Zone 1", city="Town", province="Prov",
+                               birthdate=born, meter_number=meter, created_at=AS_OF)[f] for f in schema.fieldNames()))
+    df = spark.createDataFrame(rows, schema).withColumn("seq", F.col("id"))
+    got = {r.seq: r.reason for r in customers.onboard_customers(df, None, "2025-01-15 02:00:00").collect()}
+    on = date(2025, 1, 15)
+    passed, want = [], {}
+    for i, (user, email, meter, phone, born) in enumerate(people, start=1):
+        if not user or born is None:
+            want[i] = "missing_field"
+            continue
+        age = on.year - born.year - ((on.month, on.day) < (born.month, born.day))
+        if born > on:
+            want[i] = "future_birthdate"
+        elif age < 0 or age > 120:
+            want[i] = "invalid_birthdate"
+        elif any(p[0] == user for p in passed):
+            want[i] = "duplicate_username"
+        elif email and any(p[1] == email for p in passed):
+            want[i] = "duplicate_email"
+        elif any(p[2] == meter for p in passed):
+            want[i] = "duplicate_meter"
+        elif any(p[3] == phone for p in passed):
+            want[i] = "duplicate_phone"
+        else:
+            want[i] = None
+        if want[i] is None or want[i].startswith("duplicate"):
+            passed.append((user, email, meter, phone))
+    assert got == want
