@@ -1,9 +1,11 @@
 """The lockout and code-check folds against plain-Python versions written from the rules."""
 
 import os
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pandas as pd
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from aqualedger.functions.phones import phone_key
 from aqualedger.plans.streams import CODE_COLUMNS, LOCKOUT_COLUMNS
@@ -86,3 +88,22 @@ def test_codes_match_brute_force(spark):
         got = {r.seq: r.outcome for r in auth.verification_outcomes(events, segment_above).select(*CODE_COLUMNS).collect()}
         assert got == want
     assert {"issued", "not_found", "expired", "invalid", "verified"} <= set(want.values())
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(events=st.lists(st.tuples(st.sampled_from(["ana", "ben", None]),
+                                 st.sampled_from([0, 1, 5, 29, 30, 31, 60, 61, 90, 120, 121, 200, 260, 261]),
+                                 st.sampled_from(["login_failure", "login_failure", "login_success", "login_ineligible"])),
+                       min_size=1, max_size=30),
+       m=st.integers(1, 4))
+def test_lockouts_on_generated_events(spark, events, m):
+    base = datetime(2024, 12, 1, 8, 0, 0)
+    rows = [(i + 1, base + timedelta(minutes=minute), kind, user, None, None, None, None)
+            for i, (user, minute, kind) in enumerate(events)]
+    df = spark.createDataFrame(rows, "seq bigint, event_time timestamp_ntz, event_type string, username string, "
+                                     "phone_number string, code_token string, purpose string, client_ip string")
+    want = brute_lockouts(df.toPandas(), m)
+    for segment_above in (None, 1):
+        got = {r.seq: (r.outcome, r.failures, None if r.locked_until is None else pd.Timestamp(r.locked_until))
+               for r in auth.login_lockouts(df, m, segment_above).select(*LOCKOUT_COLUMNS).collect()}
+        assert got == {k: (o, c, None if lk is None else pd.Timestamp(lk)) for k, (o, c, lk) in want.items()}
