@@ -107,3 +107,24 @@ def test_lockouts_on_generated_events(spark, events, m):
         got = {r.seq: (r.outcome, r.failures, None if r.locked_until is None else pd.Timestamp(r.locked_until))
                for r in auth.login_lockouts(df, m, segment_above).select(*LOCKOUT_COLUMNS).collect()}
         assert got == {k: (o, c, None if lk is None else pd.Timestamp(lk)) for k, (o, c, lk) in want.items()}
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(events=st.lists(st.tuples(st.sampled_from(["0917 123 4567", "+63 917 123 4567", "0918-000-0000", None]),
+                                 st.sampled_from([0, 1, 4, 5, 6, 10, 11, 30]),
+                                 st.sampled_from(["code_issue", "code_check", "code_check"]),
+                                 st.sampled_from(["111111", "222222", None]),
+                                 st.sampled_from(["registration", "password_reset", None])),
+                       min_size=1, max_size=30))
+def test_codes_on_generated_events(spark, events):
+    base = datetime(2024, 12, 1, 8, 0, 0)
+    # Made-up phone numbers and codes for the test.
+    rows = [(i + 1, base + timedelta(minutes=minute), kind, None, phone, token, purpose, None)
+            for i, (phone, minute, kind, token, purpose) in enumerate(events)]
+    df = spark.createDataFrame(rows, "seq bigint, event_time timestamp_ntz, event_type string, username string, "
+                                     "phone_number string, code_token string, purpose string, client_ip string")
+    keys = {r.seq: r.k for r in df.select("seq", phone_key(df.phone_number).alias("k")).collect()}
+    want = brute_codes(df.toPandas(), keys)
+    for segment_above in (None, 1):
+        got = {r.seq: r.outcome for r in auth.verification_outcomes(df, segment_above).select(*CODE_COLUMNS).collect()}
+        assert got == want
