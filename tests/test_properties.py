@@ -283,3 +283,58 @@ def test_onboarding_matches_reference(spark, people):
         if want[i] is None or want[i].startswith("duplicate"):
             passed.append((user, email, meter, phone))
     assert got == want
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(people=st.lists(st.tuples(st.sampled_from(["ana", "ben", None, ""]),
+                                 st.sampled_from(["a@x.ph", " a@x.ph ", "bad", "a@b", "a b@x.ph", "", None]),
+                                 st.sampled_from(["M-1", "M-2", None]), st.sampled_from(["0917", "0918", ""]),
+                                 st.one_of(st.none(), st.dates(min_value=date(1900, 1, 1), max_value=date(2026, 1, 1)))),
+                       min_size=1, max_size=15))
+def test_registration_matches_reference(spark, people):
+    import re
+    from aqualedger.operators import customers
+    schema = SCHEMAS["customer_accounts"]
+    base = dict.fromkeys(schema.fieldNames())
+    rows = []
+    for i, (user, email, meter, phone, born) in enumerate(people):
+        # Made-up people for the test.
+        rows.append(tuple(dict(base, id=i + 1, first_name="Ana", last_name="Cruz", username=user, email=email,
+                               phone_number=phone, street="1 Road", barangay="Zone 1", city="Town", province="Prov",
+                               birthdate=born, meter_number=meter, created_at=AS_OF)[f] for f in schema.fieldNames()))
+    df = spark.createDataFrame(rows, schema).withColumn("seq", F.col("id"))
+    got = {r.seq: (r.reason, r.missing) for r in customers.register_customers(df, None, "2025-01-15 02:00:00").collect()}
+    on = date(2025, 1, 15)
+    field_ok, want = [], {}
+    for i, (user, email, meter, phone, born) in enumerate(people, start=1):
+        missing = [n for n, v in (("username", user), ("birthdate", born), ("meter_number", meter), ("phone_number", phone))
+                   if v is None or v == ""]
+        order = ["first_name", "last_name", "username", "street", "barangay", "city", "province", "birthdate",
+                 "meter_number", "phone_number"]
+        missing = ",".join(n for n in order if n in missing) or None
+        mail = (email or "").strip()
+        bad_email = mail != "" and not re.fullmatch(r"[^\s@]+@[^\s@]+\.[^\s@]+", mail)
+        if missing:
+            want[i] = ("missing_field", missing)
+            continue
+        if bad_email:
+            want[i] = ("invalid_email", None)
+            continue
+        age = on.year - born.year - ((on.month, on.day) < (born.month, born.day))
+        if any(p[0] == user for p in field_ok):
+            reason = "duplicate_username"
+        elif mail and any(p[1] == mail for p in field_ok):
+            reason = "duplicate_email"
+        elif any(p[3] == phone for p in field_ok):
+            reason = "duplicate_phone"
+        elif born > on:
+            reason = "future_birthdate"
+        elif age < 18 or age > 120:
+            reason = "underage_or_invalid"
+        elif any(p[2] == meter for p in field_ok):
+            reason = "duplicate_meter"
+        else:
+            reason = None
+        field_ok.append((user, mail, meter, phone))
+        want[i] = (reason, None)
+    assert got == want
