@@ -338,3 +338,31 @@ def test_registration_matches_reference(spark, people):
         field_ok.append((user, mail, meter, phone))
         want[i] = (reason, None)
     assert got == want
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(cmds=st.lists(st.tuples(st.integers(1, 5), st.sampled_from(["Paid", "Rejected", "Pending", "paid", None, "Overdue"]),
+                               st.integers(0, 3)), min_size=1, max_size=20),
+       stored=st.lists(st.sampled_from(["Unpaid", "Paid", None]), min_size=3, max_size=3))
+def test_bill_status_commands_match_reference(spark, cmds, stored):
+    from aqualedger.operators import bills as BL
+    bills = spark.createDataFrame(
+        [(i + 1, 1, None, None, None, None, None, None, None, st_, None, None, None, AS_OF, AS_OF) for i, st_ in enumerate(stored)],
+        SCHEMAS["billing"])   # bills 1-3 exist; 4 and 5 do not
+    rows = [(i + 1, bill, status, datetime(2024, 1, 1, t)) for i, (bill, status, t) in enumerate(cmds)]
+    df = spark.createDataFrame(rows, "seq bigint, bill_id bigint, status string, created_at timestamp_ntz")
+    got = {r.seq: (r.reason, r.audit_action, r.final_status)
+           for r in BL.set_bill_status(df, bills, order=("created_at", "seq")).collect()}
+    actions = {"Paid": "payment_approved", "Rejected": "payment_rejected", "Pending": "bill_status_updated"}
+    final = {i + 1: s for i, s in enumerate(stored)}
+    verdict = {}
+    for seq, bill, status, created in sorted(rows, key=lambda r: (r[3], r[0])):
+        if bill not in final:
+            verdict[seq] = ("unknown_bill", None)
+        elif status not in actions:
+            verdict[seq] = ("invalid_status", None)
+        else:
+            verdict[seq] = (None, actions[status])
+            final[bill] = status
+    want = {seq: (*verdict[seq], final.get(bill)) for seq, bill, _, _ in rows}
+    assert got == want
