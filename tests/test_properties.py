@@ -366,3 +366,26 @@ def test_bill_status_commands_match_reference(spark, cmds, stored):
             final[bill] = status
     want = {seq: (*verdict[seq], final.get(bill)) for seq, bill, _, _ in rows}
     assert got == want
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(cmds=st.lists(st.tuples(st.one_of(st.none(), st.integers(1, 4)), st.sampled_from(["GCash", "Cash", " ", "", None])),
+                     min_size=1, max_size=15))
+def test_mark_paid_matches_reference(spark, cmds):
+    from aqualedger.operators import bills as BL
+    bills = spark.createDataFrame(
+        [(i, 1, None, None, None, None, None, None, None, "Unpaid", None, None, None, AS_OF, AS_OF) for i in (1, 2, 3)],
+        SCHEMAS["billing"])   # bill 4 does not exist
+    rows = [(i + 1, bill, method) for i, (bill, method) in enumerate(cmds)]
+    df = spark.createDataFrame(rows, "seq bigint, bill_id bigint, payment_method string")
+    got = {r.seq: (r.reason, r.final_method) for r in BL.mark_bills_paid(df, bills).collect()}
+    reasons, last = {}, {}
+    for seq, bill, method in rows:
+        if bill is None or method is None or method.strip() == "":
+            reasons[seq] = "missing_field"
+        elif bill not in (1, 2, 3):
+            reasons[seq] = "unknown_bill"
+        else:
+            reasons[seq] = None
+            last[bill] = method
+    assert got == {seq: (reasons[seq], last.get(bill) if bill is not None else None) for seq, bill, _ in rows}
