@@ -389,3 +389,40 @@ def test_mark_paid_matches_reference(spark, cmds):
             reasons[seq] = None
             last[bill] = method
     assert got == {seq: (reasons[seq], last.get(bill) if bill is not None else None) for seq, bill, _ in rows}
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(people=st.lists(st.tuples(st.sampled_from(["a@x.ph", "b@x.ph", "", None]), st.sampled_from(["M-1", "M-2", "M-3"]),
+                                 st.sampled_from(["0917", "0918", "0919"]), st.sampled_from(["Active", "", None, "Inactive"]),
+                                 st.one_of(st.none(), st.dates(min_value=date(1900, 1, 1), max_value=date(2026, 1, 1)))),
+                       min_size=1, max_size=12))
+def test_profile_updates_match_reference(spark, people):
+    from aqualedger.operators import customers
+    schema = SCHEMAS["customer_accounts"]
+    base = dict.fromkeys(schema.fieldNames())
+    rows = [tuple(dict(base, id=i + 1, first_name="Ana", last_name="Cruz", email=email, phone_number=phone,
+                       street="1 Road", barangay="Zone 1", city="Town", province="Prov", birthdate=born,
+                       meter_number=meter, status=status, created_at=AS_OF)[f] for f in schema.fieldNames())
+            for i, (email, meter, phone, status, born) in enumerate(people)]   # made-up people for the test
+    df = spark.createDataFrame(rows, schema)
+    got = {r.id: (r.reason, r.senior, r.status) for r in customers.update_customers(df, df, "2025-01-15 02:00:00").collect()}
+    on, want = date(2025, 1, 15), {}
+    for i, (email, meter, phone, status, born) in enumerate(people, start=1):
+        others = [p for j, p in enumerate(people, start=1) if j != i]
+        age = None if born is None else on.year - born.year - ((on.month, on.day) < (born.month, born.day))
+        if not email or born is None:
+            reason = "missing_field"
+        elif born > on:
+            reason = "future_birthdate"
+        elif age < 0 or age > 120:
+            reason = "invalid_birthdate"
+        elif any(p[0] == email for p in others):
+            reason = "duplicate_email"
+        elif any(p[1] == meter for p in others):
+            reason = "duplicate_meter"
+        elif any(p[2] == phone for p in others):
+            reason = "duplicate_phone"
+        else:
+            reason = None
+        want[i] = (reason, None, None) if reason else (None, age >= 60, status or "Active")
+    assert got == want
