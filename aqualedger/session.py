@@ -6,6 +6,9 @@ needs to cut lineage it uses the shared folder named by ``spark.checkpoint.dir``
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
@@ -48,17 +51,19 @@ def build_session(app_name: str = "aqualedger", master: str | None = None,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder configured for the cluster.
+    """The shared folder named by ``spark.checkpoint.dir``, also set as Spark's checkpoint folder.
 
-    Raises when none is configured: a machine-local default would not survive
-    the loss of an executor.
+    A session that runs wholly on this machine gets a temporary folder when none
+    is configured. A cluster session must name one, as a machine-local folder
+    would be lost with its executor.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder")
-    spark.sparkContext.setCheckpointDir(path)
+    if not path and not (path := spark.sparkContext.getCheckpointDir()):
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; configure a folder that all executors share")
+        path = tempfile.mkdtemp(prefix="aqualedger-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path
 
 
