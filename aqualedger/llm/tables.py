@@ -1,0 +1,25 @@
+"""Intermediate results and binary files in the cluster's shared folder."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from aqualedger.session import checkpoint_dir
+
+
+def shared_path(spark: SparkSession, name: str) -> str:
+    """A fresh path for one run's output under the folder that all executors share."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared folder and read back.
+
+    The result no longer depends on the steps before it: a lost executor
+    rereads files instead of repeating them.
+    """
+    path = shared_path(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
