@@ -136,15 +136,19 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     def list_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(key, content, at) for host, html, content in zip(*(column.to_pylist() for column in batch.columns))
-                     for key, at in suffixes(host, parsed(html).outside)]
+            found = []
+            for host, html, content in zip(*batch.columns):
+                page = parsed(html.as_py())
+                found += [(key, content.as_py(), None if page.marked else at) for key, at in suffixes(host.as_py(), page.outside)]
             yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in (zip(*found) if found else ([], [], []))],
                                              ["key", "content", "at"])
 
     ordered = written(rows.select(host.alias("host"), "html", "content").mapInArrow(
         list_suffixes, "key bigint, content bigint, at bigint"), "page-suffixes")
     shared = ordered.groupBy("key").agg(F.min("content").alias("low"), F.max("content").alias("high")).filter("low < high")
-    covered = ordered.join(written(shared.select("key"), "repeated-runs"), "key").groupBy("content").agg(F.collect_set("at").alias("repeated"))
+    # Pages that mark their article only tell what repeats; the others also need to know where.
+    covered = ordered.filter("at is not null").join(written(shared.select("key"), "repeated-runs"), "key").groupBy("content").agg(
+        F.collect_set("at").alias("repeated"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
