@@ -84,11 +84,13 @@ def records(chunks: Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
             held.extend(more)
         return True
 
-    while fill(len(held) + 1) or held.strip():
+    while held or fill(1):
         start = 0
         while (end := held.find(b"\r\n\r\n", start)) < 0:
             start = max(0, len(held) - 3)
             if not fill(len(held) + 1):
+                if not held.strip():
+                    return
                 raise ValueError("the archive ends inside a record's head")
         named = fields(bytes(held[:end]))
         size = end + 4 + int(named["content-length"]) + 4
