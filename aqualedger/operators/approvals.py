@@ -15,8 +15,8 @@ def resolve_requests(requests: DataFrame, decisions: DataFrame, key: str = "bill
     ``requests`` has (id, requestor_id, <key>, request_type, created_at);
     ``decisions`` has (<key>, approver_id, decision in 'approved'/'rejected',
     decided_at). Requests and decisions are interleaved per key in time order
-    and each request takes the next decision with a forward-looking
-    ``first(ignorenulls)`` window: an as-of match without pairing every request
+    and each request takes the next decision: read backwards in time, the last one
+    seen so far: an as-of match without pairing every request
     with every decision. Requests without a decision stay 'pending'.
     """
     r = requests.select("id", "requestor_id", key, "request_type", F.col("created_at").alias("_t"),
@@ -26,10 +26,10 @@ def resolve_requests(requests: DataFrame, decisions: DataFrame, key: str = "bill
         F.lit(None).cast("bigint").alias("id"), F.lit(None).cast("bigint").alias("requestor_id"), key,
         F.lit(None).cast("string").alias("request_type"), F.col("decided_at").alias("_t"), F.lit(1).alias("_kind"),
         F.col("approver_id").alias("_approver"), F.col("decision").alias("_decision"))
-    after = (Window.partitionBy(key).orderBy("_t", "_kind", "id")
-             .rowsBetween(1, Window.unboundedFollowing))
-    nxt = F.first(F.when(F.col("_kind") == 1, F.struct(F.col("_approver").alias("a"), F.col("_decision").alias("d"))),
-                  ignorenulls=True).over(after)
+    later = (Window.partitionBy(key).orderBy(F.desc("_t"), F.desc("_kind"), F.desc("id"))
+             .rowsBetween(Window.unboundedPreceding, -1))
+    nxt = F.last(F.when(F.col("_kind") == 1, F.struct(F.col("_approver").alias("a"), F.col("_decision").alias("d"))),
+                  ignorenulls=True).over(later)
     both = r.filter(F.col(key).isNotNull()).unionByName(d).withColumn("_next", nxt).filter(F.col("_kind") == 0)
     linked = both.select("id", "requestor_id", key, "request_type", F.col("_t").alias("created_at"),
                          F.col("_next.a").alias("approver_id"),

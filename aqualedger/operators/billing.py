@@ -10,6 +10,7 @@ customer with very many readings does not serialise the job.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,7 @@ from aqualedger.functions.dates import date_lit, ts_lit
 from aqualedger.functions.text import is_blank, js_trim
 from aqualedger.operators.audit import audit_events
 from aqualedger.operators.common import max_value
-from aqualedger.operators.ordered import SEGMENT_ABOVE_ROWS, keyed_running_sum
+from aqualedger.operators.ordered import keyed_running_sum
 from aqualedger.operators.tariffs import band_array, tariff_price
 from aqualedger.session import cut_lineage
 
@@ -61,8 +62,9 @@ def one_bill_per_month(checked: DataFrame, bills: DataFrame, as_of: str, role: s
     batch, only the customer's earliest passing encoder reading is accepted.
     Other roles are exempt. Adds ``blocking_bill_id`` naming a stored bill.
     """
-    month = F.date_trunc("month", ts_lit(as_of))
-    stored = (bills.filter((F.date_trunc("month", F.col("created_at")) == month)
+    start = datetime.fromisoformat(str(as_of)).replace(day=1, hour=0, minute=0, second=0, microsecond=0)
+    end = (start + timedelta(days=31)).replace(day=1)
+    stored = (bills.filter((F.col("created_at") >= ts_lit(start)) & (F.col("created_at") < ts_lit(end))
                            & ~F.coalesce(F.col("status") == "Cancelled", F.lit(False)))
               .groupBy(F.col("customer_id").alias("_bc")).agg(F.min("bill_id").alias("blocking_bill_id")))
     is_role = F.coalesce(F.col("role") == role, F.lit(False))
@@ -92,8 +94,7 @@ def auto_apply_credit(rated: DataFrame) -> DataFrame:
     """
     ok = F.col("reason").isNull()
     charged = rated.withColumn("_charge", F.when(ok, F.col("gross_amount")).otherwise(F.lit(0).cast(MONEY)))
-    acc = keyed_running_sum(charged, ["customer_id"], ["seq"], "_charge", "_earlier", chunk_col="seq",
-                            whole_up_to=SEGMENT_ABOVE_ROWS)
+    acc = keyed_running_sum(charged, ["customer_id"], ["seq"], "_charge", "_earlier", chunk_col="seq")
     opening = F.coalesce(F.col("_opening"), F.lit(0).cast(MONEY))
     available = F.greatest(F.lit(0).cast(MONEY), opening - F.col("_earlier"))
     acc = acc.withColumn("_available", available)

@@ -24,8 +24,7 @@ from pyspark.sql.window import Window
 
 from aqualedger.functions.text import spaced_name
 from aqualedger.operators.common import bounded_broadcast
-from aqualedger.operators.ordered import (SEGMENT_ABOVE_ROWS, day_number, fold_partitions, keyed_lag,
-                                          keyed_running_count, largest_group)
+from aqualedger.operators.ordered import day_number, fold_partitions, keyed_lag, keyed_running_count
 
 MONEY = "decimal(18,2)"
 
@@ -117,8 +116,7 @@ def _fold_partition(batches):
 
 
 def post_credit_commands(cmds: DataFrame, openings: DataFrame | None = None,
-                         order: tuple[str, ...] = ("seq",), bills: DataFrame | None = None,
-                         segment_above: int | None = None) -> DataFrame:
+                         order: tuple[str, ...] = ("seq",), bills: DataFrame | None = None) -> DataFrame:
     """Replay credit commands per customer in ``order``, keeping balances non-negative.
 
     ``cmds`` has (seq, customer_id, kind, amount, target): 'credit' adds
@@ -130,9 +128,10 @@ def post_credit_commands(cmds: DataFrame, openings: DataFrame | None = None,
     bills' owners and statuses. Rejected commands leave the balance unchanged
     and have NULL balances.
 
-    Customers are folded whole unless the busiest one has more than
-    ``segment_above`` commands (default ``SEGMENT_ABOVE_ROWS``, checked with one
-    aggregate); then every customer's commands are folded per segment.
+    A valid adjustment sets the balance whatever came before, so the commands
+    from one to the next are folded as a segment of their own, in parallel.
+    Customers who ask for one bill more than once are folded whole, because
+    whether the bill is already paid depends on all of their earlier commands.
     """
     c = cmds.select("seq", "customer_id", F.coalesce(F.element_at(
         F.create_map(*[F.lit(x) for kv in KIND_ALIASES.items() for x in kv]), F.lower("kind")), F.col("kind")).alias("kind"),
@@ -151,17 +150,13 @@ def post_credit_commands(cmds: DataFrame, openings: DataFrame | None = None,
     else:
         c = c.withColumn("opening", F.lit(None).cast(MONEY))
     n = fold_partitions(cmds.sparkSession)
-    limit = SEGMENT_ABOVE_ROWS if segment_above is None else segment_above
-    if largest_group(c, ["customer_id"]) <= limit:
-        whole = (c.withColumn("_segment", F.lit(0).cast("bigint")).repartition(n, "customer_id")
-                 .sortWithinPartitions("customer_id", *order))
-        folded = whole.select("seq", "customer_id", "_segment", "kind", "amount", "target", "opening", "bill_id",
-                              "bill_owner", "bill_status").mapInPandas(_fold_partition, SEGMENT_FOLD_SCHEMA)
-        return folded.select(*FOLD_SCHEMA.fieldNames())
+    repeats = (c.filter(F.col("kind") == "apply").groupBy("customer_id", "bill_id").count().filter("count > 1")
+               .select(F.col("customer_id").alias("_rc")).distinct())
+    c = c.join(repeats, c["customer_id"] == repeats["_rc"], "left")
     first = order[0]
     chunk = (day_number(F.col(first)) if dict(c.dtypes)[first].startswith("timestamp")
              else F.floor(F.col(first) / F.lit(1 << 16)).cast("bigint"))
-    valid_adjust = (F.col("kind") == "adjustment") & F.col("target").isNotNull() & (F.col("target") >= 0)
+    valid_adjust = (F.col("kind") == "adjustment") & F.col("target").isNotNull() & (F.col("target") >= 0) & F.col("_rc").isNull()
     segmented = keyed_running_count(c, ["customer_id"], list(order), valid_adjust, "_segment", chunk)
     sorted_cmds = (segmented.repartition(n, "customer_id", "_segment")
                    .sortWithinPartitions("customer_id", "_segment", *order))
@@ -183,10 +178,15 @@ def post_credit_commands(cmds: DataFrame, openings: DataFrame | None = None,
                       F.when(opens, F.col("new_balance") - F.col("_before")).otherwise(F.col("moved")).cast(MONEY).alias("moved"))
 
 
-def closing_balances(outcomes: DataFrame) -> DataFrame:
-    """Each customer's balance after its last accepted command."""
-    return (outcomes.filter(F.col("reason").isNull()).groupBy("customer_id")
-            .agg(F.max_by("new_balance", "seq").alias("credit_balance")))
+def closing_balances(outcomes: DataFrame, cmds: DataFrame | None = None, order: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """Each customer's balance after its last accepted command in ``order``.
+
+    Columns of ``order`` other than ``seq`` are taken from ``cmds``.
+    """
+    accepted = outcomes.filter(F.col("reason").isNull())
+    if further := [name for name in order if name != "seq"]:
+        accepted = accepted.drop(*further).join(cmds.select("seq", *further), "seq")
+    return accepted.groupBy("customer_id").agg(F.max_by("new_balance", F.struct(*order)).alias("credit_balance"))
 
 
 def movements_from(outcomes: DataFrame, cmds: DataFrame | None = None, employees: DataFrame | None = None) -> DataFrame:

@@ -46,20 +46,14 @@ def keyed_row_number(df: DataFrame, keys: list[str], order_col: str, out: str =
 
 
 def keyed_running_sum(df: DataFrame, keys: list[str], order_cols: list[str], value: str, out: str,
-                      chunk_col: str, chunk: int = DEFAULT_CHUNK, inclusive: bool = False,
-                      whole_up_to: int | None = None) -> DataFrame:
+                      chunk_col: str, chunk: int = DEFAULT_CHUNK, inclusive: bool = False) -> DataFrame:
     """Add ``out``: sum of ``value`` over earlier rows of the same key (also the row itself if ``inclusive``).
 
     ``chunk_col`` is a non-NULL integer that grows with ``order_cols`` (such as
-    a sequence number); rows are chunked by ``chunk_col div chunk``. With
-    ``whole_up_to``, one aggregate first finds the busiest key, and when it has
-    at most that many rows a single window per key is used instead.
+    a sequence number); rows are chunked by ``chunk_col div chunk``.
     """
     end = 0 if inclusive else -1
     zero = F.lit(0).cast(df.schema[value].dataType)
-    if whole_up_to is not None and largest_group(df, keys) <= whole_up_to:
-        w = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)
-        return df.withColumn(out, F.coalesce(F.sum(value).over(w), zero))
     c = df.withColumn("_chunk", F.floor(F.col(chunk_col) / F.lit(chunk)))
     sums = c.groupBy(*keys, "_chunk").agg(F.sum(value).alias("_s"))
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -114,21 +108,6 @@ def day_number(ts: Column) -> Column:
     return F.floor(F.unix_seconds(ts.cast("timestamp")) / 86400).cast("bigint")
 
 
-# Above this many rows in one key, per-key folds are split into segments.
-SEGMENT_ABOVE_ROWS = 1_000_000
-
-
-def largest_group(df: DataFrame, keys: list[str]) -> int:
-    """Rows in the biggest group of ``keys``: a partially aggregated count, one number to the driver."""
-    row = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n").alias("_m")).first()
-    return int(row["_m"] or 0)
-
-
 def fold_partitions(spark) -> int:
-    """Partitions for a Python fold: the shuffle partition count, at most four tasks per core.
-
-    A fixed count keeps adaptive execution from merging a small input into a
-    single task, while the cap avoids hundreds of near-empty Python tasks.
-    """
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(shuffle, 4 * spark.sparkContext.defaultParallelism))
+    """Partitions for a Python fold: the shuffle partition count, fixed so that no small input is merged into one task."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

@@ -103,7 +103,7 @@ def penalty_sweep(bills: DataFrame, settings: DataFrame, as_of: str, reassess_ov
     ``reassess_overdue``) due before as_of's date. A positive charge replaces
     the stored penalty; 'Unpaid' candidates turn 'Overdue'. Returns every bill
     with its new ``status``, ``penalty``, ``updated_at`` (as_of when changed)
-    and ``changed``. Running it again with the same as_of changes nothing more.
+    and ``changed``, whether it was a ``candidate`` and whether it was ``charged``. Running it again with the same as_of changes nothing more.
     """
     statuses = ["Unpaid", "Pending"] + (["Overdue"] if reassess_overdue else [])
     d = days_overdue_ceil(F.col("due_date"), as_of)
@@ -114,7 +114,8 @@ def penalty_sweep(bills: DataFrame, settings: DataFrame, as_of: str, reassess_ov
         .otherwise(charge)
     new_penalty = F.when(candidate & (charge > 0), charge).otherwise(F.col("penalty")).cast(MONEY)
     new_status = F.when(candidate & (F.col("status") == "Unpaid"), F.lit("Overdue")).otherwise(F.col("status"))
-    out = bills.withColumns({"_new_penalty": new_penalty, "_new_status": new_status})
+    out = bills.withColumns({"_new_penalty": new_penalty, "_new_status": new_status, "candidate": candidate,
+                             "charged": candidate & F.coalesce(charge > 0, F.lit(False))})
     changed = ~(F.col("_new_status").eqNullSafe(F.col("status")) & F.col("_new_penalty").eqNullSafe(F.col("penalty")))
     out = out.withColumn("changed", changed)
     return (out.withColumns({"status": F.col("_new_status"), "penalty": F.col("_new_penalty"),
@@ -123,9 +124,8 @@ def penalty_sweep(bills: DataFrame, settings: DataFrame, as_of: str, reassess_ov
 
 
 def sweep_counts(swept: DataFrame) -> DataFrame:
-    """Counts of bills processed (changed) and penalised (changed with a positive penalty)."""
-    return swept.agg(F.count_if(F.col("changed")).alias("processed"),
-                     F.count_if(F.col("changed") & (F.col("penalty") > 0)).alias("penalized"))
+    """Counts of bills processed (every candidate) and penalised (charged in this run)."""
+    return swept.agg(F.count_if("candidate").alias("processed"), F.count_if("charged").alias("penalized"))
 
 
 def penalty_summary(bills: DataFrame, settings: DataFrame, as_of: str, bill_id: int | None = None) -> DataFrame:

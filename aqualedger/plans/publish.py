@@ -30,4 +30,4 @@ def publish_penalty_sweep(spark: SparkSession, root: str, base: str, run_id: str
     """Sweep penalties and publish the new billing table with the run's counts."""
     t = Tables(spark, root)
     swept = N.penalty_sweep(t.billing, t.system_settings, run_config(spark).as_of)
-    return publish(spark, {"billing": swept.drop("changed"), "counts": N.sweep_counts(swept)}, base, run_id)
+    return publish(spark, {"billing": swept.drop("changed", "candidate", "charged"), "counts": N.sweep_counts(swept)}, base, run_id)

@@ -70,13 +70,15 @@ def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int
 
     A table stored as a folder of Parquet files is watched as it is, so files
     added to it later arrive as new micro-batches. A table stored as a single
-    ``<name>.parquet`` file is picked from ``root`` by its name.
+    ``<name>.parquet`` file is picked from ``root`` by its name. Spark's own file
+    system tells which it is, so both work on any kind of path.
     """
     path = table_path(root, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if "://" not in path and os.path.isdir(path):
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if file.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(file).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(root)
 

@@ -28,8 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aqualedger.functions.phones import phone_key
-from aqualedger.operators.ordered import (SEGMENT_ABOVE_ROWS, day_number, fold_partitions, keyed_lag,
-                                          keyed_running_count, largest_group)
+from aqualedger.operators.ordered import day_number, fold_partitions, keyed_lag, keyed_running_count
 
 LOCK_MINUTES = 30
 IDLE_RESET_MINUTES = 60
@@ -154,28 +153,18 @@ def login_events(events: DataFrame) -> DataFrame:
             .select("seq", "username", "event_time", "event_type").dropDuplicates(["seq"]))
 
 
-def _whole_keys(ev: DataFrame, key: str, segment_above: int | None) -> bool:
-    limit = SEGMENT_ABOVE_ROWS if segment_above is None else segment_above
-    return largest_group(ev, [key]) <= limit
-
-
-def login_lockouts(events: DataFrame, max_attempts: int = 3, segment_above: int | None = None) -> DataFrame:
+def login_lockouts(events: DataFrame, max_attempts: int = 3) -> DataFrame:
     """Batch form: label every login attempt and the lockout state after it.
 
     A gap of more than an hour since a username's previous attempt always
     starts from a clean state (any lock has run out and the count is cleared),
-    so when the busiest username has more than ``segment_above`` attempts the
-    attempts are folded per (username, session between such gaps); otherwise
-    per username.
+    so the attempts are folded per username and session between such gaps.
     """
     ev = login_events(events)
 
     def fold(pdf, st, boundaries, current, fresh):
         return _fold_lockouts(pdf, st, max_attempts, boundaries, current, fresh)
 
-    if _whole_keys(ev, "username", segment_above):
-        whole = ev.withColumn("_segment", F.lit(0).cast("bigint"))
-        return _segment_fold(_sorted_segments(whole, "username"), "username", fold, (0, NONE, NONE), LOCKOUT_SCHEMA)
     day = day_number(F.col("event_time"))
     lagged = keyed_lag(ev, ["username"], ["event_time", "seq"], "event_time", "_prev", day)
     idle = (F.unix_micros(F.col("event_time").cast("timestamp")) - F.unix_micros(F.col("_prev").cast("timestamp"))
@@ -247,18 +236,13 @@ def code_events(events: DataFrame) -> DataFrame:
             .dropDuplicates(["seq"]))
 
 
-def verification_outcomes(events: DataFrame, segment_above: int | None = None) -> DataFrame:
+def verification_outcomes(events: DataFrame) -> DataFrame:
     """Batch form: the outcome of every code issue and check.
 
-    Each issue replaces whatever state the phone had, so when the busiest
-    phone has more than ``segment_above`` events they are folded per (phone,
-    run of events starting at an issue); otherwise per phone.
+    Each issue replaces whatever state the phone had, so events are folded per
+    phone and run of events starting at an issue.
     """
     ev = code_events(events)
-    if _whole_keys(ev, "phone_key", segment_above):
-        whole = ev.withColumn("_segment", F.lit(0).cast("bigint"))
-        return _segment_fold(_sorted_segments(whole, "phone_key"), "phone_key", _fold_codes,
-                             (None, None, NONE, NONE), CODE_SCHEMA)
     segments = keyed_running_count(ev, ["phone_key"], ["event_time", "seq"], F.col("event_type") == "code_issue",
                                    "_segment", day_number(F.col("event_time")))
     return _segment_fold(_sorted_segments(segments, "phone_key"), "phone_key", _fold_codes,

@@ -35,7 +35,9 @@ def _committed(spark: SparkSession, base: str, name: str, schema) -> DataFrame:
         return empty
     try:
         rows = spark.read.schema(empty.schema).parquet(os.path.join(base, "*", name, "attempt=*"))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return empty
     rows = rows.withColumn("attempt", F.regexp_extract(F.col("_metadata.file_path"), r"/attempt=([^/]+)/", 1))
     kept = rows.join(commits.select("attempt").distinct(), "attempt", "left_semi")
@@ -65,7 +67,7 @@ def post_credit_batch(spark: SparkSession, cmds: DataFrame, batch_id: int, base:
                .agg(F.max_by("credit_balance", "batch_id").alias("credit_balance")))
     outcomes = CR.post_credit_commands(cmds, current, order=("created_at", "seq")).withColumn(
         "batch_id", F.lit(batch_id).cast("bigint"))
-    closing = CR.closing_balances(outcomes).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    closing = CR.closing_balances(outcomes, cmds, ("created_at", "seq")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     publish(spark, {"outcomes": outcomes, "balances": closing}, base, run_id)
 
 

@@ -48,10 +48,9 @@ def test_lockouts_match_brute_force(spark):
     events = _events(spark)
     pdf = events.toPandas()
     want = brute_lockouts(pdf, 3)
-    for segment_above in (None, 5):     # whole usernames, and sessions forced by a low bound
-        got = {r.seq: (r.outcome, r.failures, None if r.locked_until is None else pd.Timestamp(r.locked_until))
-               for r in auth.login_lockouts(events, 3, segment_above).select(*LOCKOUT_COLUMNS).collect()}
-        assert got == {k: (o, c, None if lk is None else pd.Timestamp(lk)) for k, (o, c, lk) in want.items()}
+    got = {r.seq: (r.outcome, r.failures, None if r.locked_until is None else pd.Timestamp(r.locked_until))
+           for r in auth.login_lockouts(events, 3).select(*LOCKOUT_COLUMNS).collect()}
+    assert got == {k: (o, c, None if lk is None else pd.Timestamp(lk)) for k, (o, c, lk) in want.items()}
     assert {o for o, _, _ in want.values()} == {"failure", "success", "locked", "ineligible"}
 
 
@@ -84,9 +83,8 @@ def test_codes_match_brute_force(spark):
     events = _events(spark)
     keys = {r.seq: r.k for r in events.select("seq", phone_key(events.phone_number).alias("k")).collect()}
     want = brute_codes(events.toPandas(), keys)
-    for segment_above in (None, 3):
-        got = {r.seq: r.outcome for r in auth.verification_outcomes(events, segment_above).select(*CODE_COLUMNS).collect()}
-        assert got == want
+    got = {r.seq: r.outcome for r in auth.verification_outcomes(events).select(*CODE_COLUMNS).collect()}
+    assert got == want
     assert {"issued", "not_found", "expired", "invalid", "verified"} <= set(want.values())
 
 
@@ -103,10 +101,9 @@ def test_lockouts_on_generated_events(spark, events, m):
     df = spark.createDataFrame(rows, "seq bigint, event_time timestamp_ntz, event_type string, username string, "
                                      "phone_number string, code_token string, purpose string, client_ip string")
     want = brute_lockouts(df.toPandas(), m)
-    for segment_above in (None, 1):
-        got = {r.seq: (r.outcome, r.failures, None if r.locked_until is None else pd.Timestamp(r.locked_until))
-               for r in auth.login_lockouts(df, m, segment_above).select(*LOCKOUT_COLUMNS).collect()}
-        assert got == {k: (o, c, None if lk is None else pd.Timestamp(lk)) for k, (o, c, lk) in want.items()}
+    got = {r.seq: (r.outcome, r.failures, None if r.locked_until is None else pd.Timestamp(r.locked_until))
+           for r in auth.login_lockouts(df, m).select(*LOCKOUT_COLUMNS).collect()}
+    assert got == {k: (o, c, None if lk is None else pd.Timestamp(lk)) for k, (o, c, lk) in want.items()}
 
 
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -125,6 +122,5 @@ def test_codes_on_generated_events(spark, events):
                                      "phone_number string, code_token string, purpose string, client_ip string")
     keys = {r.seq: r.k for r in df.select("seq", phone_key(df.phone_number).alias("k")).collect()}
     want = brute_codes(df.toPandas(), keys)
-    for segment_above in (None, 1):
-        got = {r.seq: r.outcome for r in auth.verification_outcomes(df, segment_above).select(*CODE_COLUMNS).collect()}
-        assert got == want
+    got = {r.seq: r.outcome for r in auth.verification_outcomes(df).select(*CODE_COLUMNS).collect()}
+    assert got == want

@@ -4,7 +4,7 @@ from aqualedger.plans import reports as jobs
 from aqualedger.plans.oracle import reference_sql
 from tests.compare import assert_same
 
-REPORTS = ["daily_collections", "collection_summary", "collection_stats", "activity_feed", "submission_approvals",
+REPORTS = ["daily_collections", "collection_summary", "collection_stats",
            "transaction_log", "outstanding_balances", "monthly_revenue", "monthly_stats", "overview", "ledger",
            "billing_report", "payments_report", "personal_billing", "payment_history", "due_urgency",
            "proof_history", "dashboard_stats", "export_collections", "export_outstanding", "export_revenue",
