@@ -1,6 +1,7 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
 from aqualedger.llm.vector_search import top_inner_products, whole_vectors
@@ -46,4 +47,4 @@ def test_parts_meet(spark, monkeypatch):
     vectors = whole_vectors(spark.createDataFrame(rows, SCHEMA))
     found = top_inner_products(vectors, vectors.filter("vec_id % 50 = 0"), 5)
     assert sorted(map(tuple, found.collect())) == [
-        (q, r, i, s) for q, r, i, s in brute_force([(i, [float(__import__("numpy").float32(x)) for x in v], n) for i, v, n in rows], 5)]
+        (q, r, i, s) for q, r, i, s in brute_force([(i, [float(np.float32(x)) for x in v], n) for i, v, n in rows], 5)]
