@@ -20,7 +20,7 @@ SAMPLE = 2000
 BUCKETS, WIDTH = 1 << 16, 8
 GRAMS = (2, 3)
 EPOCHS, BATCH, RATE = 6, 32, 0.1
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 1_000_000
 AGAIN = "<again>"
 
 
@@ -41,7 +41,7 @@ def features(word: str) -> list[int]:
 class QualityModel:
     """The trained network, reduced to one number per bucket: how far its vector moves the softmax towards label 1."""
 
-    weights: np.ndarray
+    weights: list[float]
     slope: float
     offset: float
     known: dict[str, float] = field(default_factory=dict)
@@ -53,7 +53,8 @@ class QualityModel:
             if (weight := known.get(word)) is None:
                 if len(known) >= REMEMBERED_WORDS:
                     known.clear()
-                weight = known[word] = float(self.weights[features(word)].mean())
+                places = features(word)
+                weight = known[word] = sum(map(self.weights.__getitem__, places)) / len(places)
             total += weight
         return float(logistic(self.slope * total / max(len(found), 1) + self.offset))
 
@@ -66,7 +67,7 @@ def train(texts: list[str], labels: np.ndarray) -> QualityModel:
     labels = np.asarray(labels, int)
     if not 0 < labels.sum() < len(labels):
         share = np.clip(labels.mean() if len(labels) else 0.0, 1e-9, 1 - 1e-9)
-        return QualityModel(np.zeros(BUCKETS), 1.0, float(np.log(share / (1 - share))))
+        return QualityModel([0.0] * BUCKETS, 1.0, float(np.log(share / (1 - share))))
     numbers: dict[str, int] = {}
     docs = Ragged([[numbers.setdefault(word, len(numbers)) for word in words(text)] for text in texts])
     vocabulary = Ragged([features(word) for word in numbers])
@@ -94,7 +95,7 @@ def train(texts: list[str], labels: np.ndarray) -> QualityModel:
             layer_scale += step ** 2
             layer -= RATE * step / np.sqrt(layer_scale)
             bias -= RATE * error.sum(axis=0)
-    weights = table @ (layer[:, 1] - layer[:, 0])
+    weights = (table @ (layer[:, 1] - layer[:, 0])).tolist()
     model = QualityModel(weights, 1.0, 0.0)
     raw = np.array([np.log((p := model.score(texts[i])) / (1 - p)) for i in np.flatnonzero(held)])
     slope, offset = calibrated(raw, labels[held])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
     return found.select("doc_id", "text", F.col("label").cast("int")).toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
+@lru_cache(1 << 17)
 def bucket(feature: str, buckets: int) -> int:
     return zlib.crc32(feature.encode("utf-8", "surrogatepass")) % buckets
 
