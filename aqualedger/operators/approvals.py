@@ -1,58 +1,26 @@
-"""Approval requests: decisions matched to requests, and the staff report over them."""
+"""Staff report over approval requests."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from aqualedger.operators.common import Span, bounded_broadcast, in_span, top
-
-
-def resolve_requests(requests: DataFrame, decisions: DataFrame, key: str = "bill_id") -> DataFrame:
-    """Give each request the first later decision on the same ``key``.
-
-    ``requests`` has (id, requestor_id, <key>, request_type, created_at);
-    ``decisions`` has (<key>, approver_id, decision in 'approved'/'rejected',
-    decided_at). Requests and decisions are interleaved per key in time order
-    and each request takes the next decision: read backwards in time, the last one
-    seen so far: an as-of match without pairing every request
-    with every decision. Requests without a decision stay 'pending'.
-    """
-    r = requests.select("id", "requestor_id", key, "request_type", F.col("created_at").alias("_t"),
-                        F.lit(0).alias("_kind"), F.lit(None).cast("bigint").alias("_approver"),
-                        F.lit(None).cast("string").alias("_decision"))
-    d = decisions.filter(F.col(key).isNotNull()).select(
-        F.lit(None).cast("bigint").alias("id"), F.lit(None).cast("bigint").alias("requestor_id"), key,
-        F.lit(None).cast("string").alias("request_type"), F.col("decided_at").alias("_t"), F.lit(1).alias("_kind"),
-        F.col("approver_id").alias("_approver"), F.col("decision").alias("_decision"))
-    later = (Window.partitionBy(key).orderBy(F.desc("_t"), F.desc("_kind"), F.desc("id"))
-             .rowsBetween(Window.unboundedPreceding, -1))
-    nxt = F.last(F.when(F.col("_kind") == 1, F.struct(F.col("_approver").alias("a"), F.col("_decision").alias("d"))),
-                  ignorenulls=True).over(later)
-    both = r.filter(F.col(key).isNotNull()).unionByName(d).withColumn("_next", nxt).filter(F.col("_kind") == 0)
-    linked = both.select("id", "requestor_id", key, "request_type", F.col("_t").alias("created_at"),
-                         F.col("_next.a").alias("approver_id"),
-                         F.coalesce(F.col("_next.d"), F.lit("pending")).alias("status"))
-    unkeyed = requests.filter(F.col(key).isNull()).select(
-        "id", "requestor_id", key, "request_type", "created_at", F.lit(None).cast("bigint").alias("approver_id"),
-        F.lit("pending").alias("status"))
-    return linked.unionByName(unkeyed)
+from aqualedger.operators.common import Span, in_span, top
 
 
 def approval_requests_report(requests: DataFrame, employees: DataFrame, span: Span = None,
                              limit: int | None = None) -> DataFrame:
-    """Requests in a range with the requesting employee's name (required) and the approver's (optional).
+    """Requests created in a range, with requestor and approver as 'last name, first name'.
 
-    The staff table is joined twice, as requestor and as approver, each behind
-    a size-checked broadcast.
+    Requests whose requestor isn't on the staff are left out; an unknown or
+    missing approver is NULL.
     """
-    staff = bounded_broadcast(employees.select("id", F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("name")))
-    req = staff.select(F.col("id").alias("_rid"), F.col("name").alias("requestor_name"))
-    app = staff.select(F.col("id").alias("_aid"), F.col("name").alias("approver_name"))
-    rows = requests.filter(in_span(F.col("created_at"), span))
-    out = (rows.join(req, rows["requestor_id"] == req["_rid"], "inner")
-           .join(app, F.col("approver_id") == app["_aid"], "left")
-           .select("id", "request_type", "status", "created_at", "requestor_id", "requestor_name", "approver_id",
-                   "approver_name"))
-    return top(out, [F.col("created_at").desc(), F.col("id").desc()], limit)
+    staff = employees.select("id", F.concat("last_name", F.lit(", "), "first_name").alias("name"))
+    req = staff.select(F.col("id").alias("_rid"), F.col("name").alias("requestor"))
+    app = staff.select(F.col("id").alias("_aid"), F.col("name").alias("approver"))
+    out = (requests.filter(in_span(F.col("created_at"), span))
+           .join(req, F.col("requestor_id") == F.col("_rid"))
+           .join(app, F.col("approver_id") == F.col("_aid"), "left")
+           .select(F.col("id").alias("request_id"), F.col("created_at").alias("date"), "requestor",
+                   F.col("request_type").alias("type"), "approver", "status"))
+    return top(out, [F.col("date").desc(), F.col("request_id").desc()], limit)

@@ -23,7 +23,6 @@ from aqualedger.operators.audit import audit_events
 from aqualedger.operators.common import max_value
 from aqualedger.operators.ordered import keyed_running_sum
 from aqualedger.operators.tariffs import band_array, tariff_price
-from aqualedger.session import cut_lineage
 
 MONEY = "decimal(18,2)"
 QTY = "decimal(12,2)"
@@ -90,7 +89,7 @@ def auto_apply_credit(rated: DataFrame) -> DataFrame:
 
     available = max(0, opening - earlier gross), applied = min(gross, available);
     status 'Unpaid' when nothing is available, 'Paid' when it covers the bill,
-    else 'Partially Paid'.
+    else 'Partially Paid'. ``_available`` is the credit left before the bill.
     """
     ok = F.col("reason").isNull()
     charged = rated.withColumn("_charge", F.when(ok, F.col("gross_amount")).otherwise(F.lit(0).cast(MONEY)))
@@ -105,7 +104,7 @@ def auto_apply_credit(rated: DataFrame) -> DataFrame:
                          .when(F.col("_available") >= F.col("gross_amount"), "Paid").otherwise("Partially Paid")),
     })
     acc = acc.withColumn("amount_due", F.when(ok, (F.col("gross_amount") - F.col("credit_applied")).cast(MONEY)))
-    return acc.drop("_charge", "_earlier", "_available")
+    return acc.drop("_charge", "_earlier")
 
 
 @dataclass
@@ -122,9 +121,19 @@ class BillingRun:
     accepted: DataFrame      # accepted readings with bill id, prices, credit and customer columns
 
 
+def credit_receipt(bill_id: "F.Column", as_of: str) -> "F.Column":
+    """Receipt number of a bill paid from credit."""
+    return F.concat(F.lit("CREDIT-"), bill_id.cast("string"), F.lit("-"), F.unix_seconds(ts_lit(as_of).cast("timestamp")).cast("string"))
+
+
 def billing_run(readings: DataFrame, customers: DataFrame, rates: DataFrame, bills: DataFrame,
                 as_of: str) -> BillingRun:
-    """Turn a batch of readings into priced bills, drawing down prepaid credit.
+    """Turn a batch of readings into priced bills, drawing down prepaid credit."""
+    return bills_from(price_readings(readings, customers, rates, bills, as_of), readings.columns, as_of)
+
+
+def price_readings(readings: DataFrame, customers: DataFrame, rates: DataFrame, bills: DataFrame, as_of: str) -> DataFrame:
+    """Every reading with its ``reason`` or its bill id, price, credit and status.
 
     Repeated seq counts once. Rules in order: missing field, invalid reading,
     decrease, unknown customer, already billed this month (encoders). Accepted
@@ -133,15 +142,15 @@ def billing_run(readings: DataFrame, customers: DataFrame, rates: DataFrame, bil
     (stored max + seq, so they are unique without a global ordering).
     """
     # Rows sharing a seq are identical copies, so a hash-based distinct removes them.
-    r = readings.distinct()
-    checked = one_bill_per_month(validate_readings(r, customers), bills, as_of)
-    bands = band_array(rates)
-    priced = checked.withColumn(
-        "gross_amount", F.when(F.col("reason").isNull(),
-                               senior_discount(tariff_price(F.col("consumption"), bands), F.col("_birthdate"), as_of)))
-    credited = auto_apply_credit(cut_lineage(priced))
-    max_bill = max_value(bills, "bill_id")
-    credited = credited.withColumn("bill_id", F.when(F.col("reason").isNull(), F.lit(max_bill) + F.col("seq")))
+    checked = one_bill_per_month(validate_readings(readings.distinct(), customers), bills, as_of)
+    accepted = checked.filter(F.col("reason").isNull()).withColumn("_bands", band_array(rates)).withColumn(
+        "gross_amount", senior_discount(tariff_price(F.col("consumption"), F.col("_bands")), F.col("_birthdate"), as_of)).drop("_bands")
+    credited = auto_apply_credit(accepted).withColumn("bill_id", F.lit(max_value(bills, "bill_id")) + F.col("seq"))
+    return credited.unionByName(checked.filter(F.col("reason").isNotNull()), allowMissingColumns=True)
+
+
+def bills_from(credited: DataFrame, reading_columns: list[str], as_of: str) -> BillingRun:
+    """Everything to write for priced readings."""
     outcomes = credited.select("seq", "customer_id", "reason", "consumption", "gross_amount", "credit_applied",
                                "amount_due", "status")
     now = ts_lit(as_of)
@@ -158,19 +167,20 @@ def billing_run(readings: DataFrame, customers: DataFrame, rates: DataFrame, bil
                 .select("customer_id", (F.coalesce(F.col("_opening"), F.lit(0)) - F.col("_used")).cast(MONEY)
                         .alias("credit_balance")))
     movements = used.select(
-        "customer_id", F.lit("debit").alias("transaction_type"), F.col("credit_applied").alias("amount"),
+        "seq", "customer_id", F.lit("debit").alias("transaction_type"), F.col("credit_applied").alias("amount"),
+        F.col("_available").cast(MONEY).alias("previous_balance"),
+        (F.col("_available") - F.col("credit_applied")).cast(MONEY).alias("new_balance"),
         F.concat(F.lit("Applied to bill #"), F.col("bill_id").cast("string")).alias("description"),
         F.lit("bill_payment").alias("reference_type"), F.col("bill_id").alias("reference_id"),
         F.col("actor_id").alias("created_by"), now.alias("created_at"), now.alias("updated_at"))
-    epoch = F.unix_seconds(now.cast("timestamp")).cast("string")
     payments = acc.filter(F.col("status") == "Paid").select(
-        "customer_id", "bill_id", now.alias("payment_date"), F.lit("Credit").alias("payment_method"),
+        "seq", "customer_id", "bill_id", now.alias("payment_date"), F.lit("Credit").alias("payment_method"),
         F.col("credit_applied").alias("amount_paid"), F.lit(0).cast(MONEY).alias("penalty_paid"),
         F.lit(0).cast(MONEY).alias("change_given"),
-        F.concat(F.lit("CREDIT-"), F.col("bill_id").cast("string"), F.lit("-"), epoch).alias("receipt_number"),
+        credit_receipt(F.col("bill_id"), as_of).alias("receipt_number"),
         F.lit("Paid").alias("status"), F.col("actor_id").alias("created_by"), now.alias("created_at"))
     audit = audit_events(acc, "bill_created", "billing", as_of, actor=F.col("actor_id"), bill_id=F.col("bill_id"),
                          entity_id=F.col("bill_id"),
                          details=["customer_id", "consumption", "gross_amount", "credit_applied", "amount_due", "status"])
-    rejects = credited.filter(F.col("reason").isNotNull()).select(*readings.columns, "reason")
+    rejects = credited.filter(F.col("reason").isNotNull()).select(*reading_columns, "reason")
     return BillingRun(outcomes, new_bills, balances, movements, payments, audit, rejects, acc)

@@ -30,3 +30,15 @@ def keyed_update(table: DataFrame, changes: DataFrame, key: str, columns: list[s
         updates[stamp] = F.when(hit, ts_lit(as_of)).otherwise(F.col(stamp))
     out = j.withColumns(updates)
     return out.select(*table.columns)
+
+
+def rows_to_append(rows: DataFrame, table: DataFrame, number: str = "seq") -> DataFrame:
+    """``rows`` in the columns of ``table``, with ids that follow the largest stored one.
+
+    ``number`` is a positive number of each row; columns that ``rows`` lack are NULL.
+    """
+    key = table.schema.fields[0].name
+    last = table.agg(F.coalesce(F.max(key), F.lit(0))).scalar()
+    numbered = rows.withColumn(key, last + F.col(number))
+    return numbered.select(*[(F.col(f.name) if f.name in numbered.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                             for f in table.schema.fields])

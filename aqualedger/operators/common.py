@@ -1,4 +1,4 @@
-"""Helpers shared by the operators: ranges, customer lookups, bounded broadcasts."""
+"""Helpers shared by the operators: ranges, customer lookups, top rows."""
 
 from __future__ import annotations
 
@@ -44,19 +44,6 @@ def with_account(df: DataFrame, customers: DataFrame, *cols: str, how: str = "le
     return df.join(acc, df[key] == acc[f"{prefix}id"], how)
 
 
-MAX_SMALL_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_SMALL_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
-
-    Used for staff, tariff and settings tables. Beyond the bound the frame is
-    returned as is and the join falls back to a shuffle.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def top(df: DataFrame, order: list[Column], limit: int | None) -> DataFrame:
     """Apply a report's ordering only when it is cut to ``limit`` rows (a top-k)."""
     if limit is None:

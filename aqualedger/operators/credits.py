@@ -23,7 +23,6 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from aqualedger.functions.text import spaced_name
-from aqualedger.operators.common import bounded_broadcast
 from aqualedger.operators.ordered import day_number, fold_partitions, keyed_lag, keyed_running_count
 
 MONEY = "decimal(18,2)"
@@ -178,6 +177,27 @@ def post_credit_commands(cmds: DataFrame, openings: DataFrame | None = None,
                       F.when(opens, F.col("new_balance") - F.col("_before")).otherwise(F.col("moved")).cast(MONEY).alias("moved"))
 
 
+def apply_credit_to_bills(requests: DataFrame, customers: DataFrame, bills: DataFrame) -> DataFrame:
+    """Pay customers' own bills from their prepaid credit, in ``seq`` order; copies of a request count once.
+
+    ``reason`` is the first rule that fails: missing field, amount not positive,
+    unknown customer, unknown bill, another customer's bill, not enough credit,
+    bill already paid. Rejected requests change nothing and have NULL balances.
+    """
+    accounts = customers.select(F.col("id").alias("_account"))
+    missing = F.col("customer_id").isNull() | F.col("bill_id").isNull() | F.col("amount").isNull()
+    checked = (requests.select("seq", "customer_id", "bill_id", "amount").distinct()
+               .join(accounts, F.col("customer_id") == F.col("_account"), "left")
+               .withColumn("_failed", F.when(missing, "missing_field").when(F.col("amount") <= 0, "invalid_amount")
+                           .when(F.col("_account").isNull(), "unknown_customer")))
+    valid = checked.filter(F.col("_failed").isNull()).select(
+        "seq", "customer_id", "bill_id", "amount", F.lit("apply").alias("kind"), F.lit(None).cast(MONEY).alias("target"))
+    folded = post_credit_commands(valid, customers.select(F.col("id").alias("customer_id"), "credit_balance"), bills=bills).select(
+        F.col("seq").alias("_seq"), "reason", "previous_balance", "new_balance")
+    return checked.join(folded, F.col("seq") == F.col("_seq"), "left").select(
+        "seq", "customer_id", "bill_id", "amount", F.coalesce("_failed", "reason").alias("reason"), "previous_balance", "new_balance")
+
+
 def closing_balances(outcomes: DataFrame, cmds: DataFrame | None = None, order: tuple[str, ...] = ("seq",)) -> DataFrame:
     """Each customer's balance after its last accepted command in ``order``.
 
@@ -213,7 +233,7 @@ def movements_from(outcomes: DataFrame, cmds: DataFrame | None = None, employees
         if "_c_reference_type" in acc.columns:
             extra["reference_type"] = F.coalesce(F.col("_c_reference_type"), default_ref)
     if employees is not None:
-        staff = bounded_broadcast(employees.select(F.col("id").alias("_staff")).distinct())
+        staff = employees.select(F.col("id").alias("_staff")).distinct()
         acc = acc.withColumn("_actor", extra["created_by"]).join(staff, F.col("_actor") == F.col("_staff"), "left")
         extra["created_by"] = F.when(F.col("_staff").isNotNull(), F.col("_actor"))
     return acc.select("seq", "customer_id",
@@ -232,8 +252,8 @@ def credit_history(movements: DataFrame, customers: DataFrame, employees: DataFr
     w = Window.partitionBy("customer_id").orderBy(F.col("created_at").desc(), F.col("id").desc())
     ranked = movements.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
     acc = customers.select(F.col("id").alias("_cid"), "credit_balance", "credit_limit")
-    emp = bounded_broadcast(employees.select(F.col("id").alias("_eid"),
-                                             F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("actor_name")))
+    emp = employees.select(F.col("id").alias("_eid"),
+                           F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("actor_name"))
     return (ranked.join(acc, F.col("customer_id") == F.col("_cid"), "left")
             .join(emp, F.col("created_by") == F.col("_eid"), "left")
             .select("customer_id", F.col("id").alias("movement_id"), F.col("rank").cast("int"), "credit_balance",

@@ -103,6 +103,24 @@ def keyed_running_count(df: DataFrame, keys: list[str], order_cols: list[str], f
             .drop("_flag", "_chunk", "_offset"))
 
 
+def keyed_first_reaching(marks: DataFrame, points: DataFrame, keys: list[str], level: str, time: str, out: str,
+                         width: int = 10_000_000) -> DataFrame:
+    """Add ``out`` to ``marks``: the earliest ``time`` of a row of ``points`` with equal keys and at least the mark's ``level``.
+
+    Both are ordered together from the highest level down, in chunks of
+    ``width``; a chunk takes over the earliest time of the chunks above it.
+    """
+    both = marks.withColumn("_mark", F.lit(True)).unionByName(
+        points.select(*keys, level, F.col(time).alias("_time"), F.lit(False).alias("_mark")), allowMissingColumns=True).withColumn(
+        "_chunk", F.floor(F.col(level) / F.lit(width)).cast("bigint"))
+    firsts = both.groupBy(*keys, "_chunk").agg(F.min("_time").alias("_t"))
+    above = Window.partitionBy(*keys).orderBy(F.desc("_chunk")).rowsBetween(Window.unboundedPreceding, -1)
+    carried = firsts.select(*keys, "_chunk", F.min("_t").over(above).alias("_above"))
+    inner = Window.partitionBy(*keys, "_chunk").orderBy(F.desc(level), "_mark").rowsBetween(Window.unboundedPreceding, 0)
+    return (_join_back(both, carried, keys).withColumn(out, F.least(F.min("_time").over(inner), "_above"))
+            .filter("_mark").select(*marks.columns, out))
+
+
 def day_number(ts: Column) -> Column:
     """Whole days since the epoch of a wall-clock timestamp: a chunk that grows with time."""
     return F.floor(F.unix_seconds(ts.cast("timestamp")) / 86400).cast("bigint")

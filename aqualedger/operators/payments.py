@@ -136,13 +136,13 @@ def first_submission_per_file(files: DataFrame, submissions: DataFrame) -> DataF
     to one row per key before the join: files never meet every submission of
     a busy key.
     """
-    cols = ["submission_id", "s_bill_id", "s_amount", "s_method", "s_notes", "s_status", "s_submitted_at"]
+    cols = ["submission_id", "s_bill_id", "s_amount", "s_method", "s_notes", "s_status", "s_created_at"]
     firsts = (submissions.filter(F.col("payment_proof").isNotNull())
               .select(F.col("customer_id").alias("s_customer_id"), F.col("payment_proof").alias("s_proof"),
                       F.struct(F.col("id").alias("submission_id"), F.col("bill_id").alias("s_bill_id"),
                                F.col("amount").alias("s_amount"), F.col("payment_method").alias("s_method"),
                                F.col("notes").alias("s_notes"), F.col("status").alias("s_status"),
-                               F.col("submitted_at").alias("s_submitted_at")).alias("s"))
+                               F.col("created_at").alias("s_created_at")).alias("s"))
               .groupBy("s_customer_id", "s_proof").agg(F.min_by("s", F.col("s.submission_id")).alias("s")))
     f = files.select(F.col("id").alias("file_id"), "customer_id", "file_path")
     j = f.join(firsts, (f["customer_id"] == firsts["s_customer_id"]) & (f["file_path"] == firsts["s_proof"]), "inner")
@@ -165,12 +165,12 @@ def proof_review_queue(files: DataFrame, customers: DataFrame, submissions: Data
 
 
 def proof_bill_link(files: DataFrame, submissions: DataFrame, file_id: int | None = None) -> DataFrame:
-    """Bill, amount, method, notes and time of the first submission behind each file."""
+    """Bill, amount, method, notes and creation time of the first submission behind each file."""
     rows = files if file_id is None else files.filter(F.col("id") == file_id)
     first = first_submission_per_file(rows, submissions)
     return first.select("file_id", "submission_id", F.col("s_bill_id").alias("bill_id"),
                         F.col("s_amount").alias("amount"), F.col("s_method").alias("payment_method"),
-                        F.col("s_notes").alias("notes"), F.col("s_submitted_at").alias("submitted_at"))
+                        F.col("s_notes").alias("notes"), F.col("s_created_at").alias("submitted_at"))
 
 
 def review_proofs(reviews: DataFrame, files: DataFrame, submissions: DataFrame) -> DataFrame:

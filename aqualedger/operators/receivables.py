@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aqualedger.functions.dates import date_lit, month_start
-from aqualedger.operators.common import bounded_broadcast
 from aqualedger.operators.ordered import keyed_lag
 from aqualedger.operators.sheets import sheet_zone
 
@@ -45,8 +44,8 @@ def cashier_daily_summary(payments: DataFrame, employees: DataFrame) -> DataFram
              .groupBy(F.to_date("payment_date").alias("date"), F.col("created_by").alias("cashier_id"))
              .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount_paid").cast(MONEY).alias("collected"),
                   F.coalesce(F.sum("penalty_paid"), F.lit(0)).cast(MONEY).alias("penalties")))
-    staff = bounded_broadcast(employees.select(F.col("id").alias("_eid"),
-                                               F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("cashier_name")))
+    staff = employees.select(F.col("id").alias("_eid"),
+                             F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("cashier_name"))
     return daily.join(staff, daily["cashier_id"] == staff["_eid"], "left").select(
         "date", "cashier_id", "cashier_name", "payments", "collected", "penalties")
 

@@ -10,7 +10,7 @@ from pyspark.sql.window import Window
 
 from aqualedger.functions.dates import ts_lit
 from aqualedger.functions.settings import leading_decimal, leading_integer
-from aqualedger.operators.common import bounded_broadcast, max_value
+from aqualedger.operators.common import max_value
 
 MONEY = "decimal(18,2)"
 
@@ -33,9 +33,6 @@ UNMATCHED_UNIT_PRICE = Decimal("30")
 SCHEDULE_35_UNITS = (41, 42, 45, 48, 50, 51, 53, 55, 58, 60, 63, 65, 67,
                      70, 72, 74, 76, 78, 80, 82, 84, 86, 88, 90, 92, 94, 96, 99)
 
-MAX_BANDS = 10_000
-
-
 def active_rates(rates: DataFrame) -> DataFrame:
     """The active tariff bands as stored (NULL ``is_active`` is not active)."""
     return rates.filter(F.col("is_active") == F.lit(True)).select(
@@ -46,23 +43,14 @@ BAND_TYPE = "array<struct<lo:int,id:bigint,hi:int,rate:decimal(18,2),fixed:decim
 
 
 def band_array(rates: DataFrame) -> Column:
-    """The active bands as one literal array column, ordered by (consumption_min, id).
+    """The active bands as one array, ordered by (consumption_min, id).
 
-    A tariff is a handful of rows: the count is checked, the bands are read
-    once and written into the plan as a constant, so every bill searches its
-    band with array functions inside generated code, without a join.
+    It is a scalar subquery: executors get the array as a constant, and every
+    bill searches its band with array functions, without a join.
     """
-    active = rates.filter(F.col("is_active") == F.lit(True)).select(
-        "consumption_min", "id", "consumption_max", "rate_per_cubic_meter", "fixed_amount")
-    rows = active.limit(MAX_BANDS + 1).collect()
-    if len(rows) > MAX_BANDS:
-        raise ValueError(f"more than {MAX_BANDS} active tariff bands")
-    bands = sorted(rows, key=lambda r: (r["consumption_min"], r["id"]))
-    items = [F.struct(F.lit(r["consumption_min"]).cast("int").alias("lo"), F.lit(r["id"]).cast("bigint").alias("id"),
-                      F.lit(r["consumption_max"]).cast("int").alias("hi"),
-                      F.lit(r["rate_per_cubic_meter"]).cast(MONEY).alias("rate"),
-                      F.lit(r["fixed_amount"]).cast(MONEY).alias("fixed")) for r in bands]
-    return F.array(*items).cast(BAND_TYPE) if items else F.array().cast(BAND_TYPE)
+    band = F.struct(F.col("consumption_min").alias("lo"), "id", F.col("consumption_max").alias("hi"),
+                    F.col("rate_per_cubic_meter").alias("rate"), F.col("fixed_amount").alias("fixed"))
+    return rates.filter("is_active").agg(F.sort_array(F.collect_list(band)).cast(BAND_TYPE)).scalar()
 
 
 def tariff_price(c: Column, bands: Column) -> Column:
@@ -95,7 +83,8 @@ def rate_by_tariff(bills: DataFrame, rates: DataFrame, consumption: str = "consu
     The bands travel as one constant array in the plan, so each bill finds its
     band with array functions inside generated code: no range join and no shuffle.
     """
-    return bills.withColumn("price", tariff_price(F.col(consumption), band_array(rates)))
+    return bills.withColumn("_bands", band_array(rates)).withColumn(
+        "price", tariff_price(F.col(consumption), F.col("_bands"))).drop("_bands")
 
 
 def schedule_price(c: Column) -> Column:
@@ -178,8 +167,7 @@ def upsert_settings(cmds: DataFrame, settings: DataFrame, as_of: str,
         c = c.withColumn("updated_by", F.lit(None).cast("string"))
     c = c.select(F.col("setting_key").alias("k"), F.col("setting_value").cast("string").alias("v"),
                  F.coalesce(F.col("updated_by"), F.lit(default_actor)).alias("by"))
-    s = bounded_broadcast(settings)
-    joined = s.join(c, s["setting_key"] == c["k"], "full_outer")
+    joined = settings.join(c, settings["setting_key"] == c["k"], "full_outer")
     hit = F.col("k").isNotNull()
     return joined.select(
         F.coalesce(F.col("k"), F.col("setting_key")).alias("setting_key"),

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqualedger.functions.phones import is_valid_mobile, phone_key
+from aqualedger.operators import accounts as AC
+from aqualedger.operators import approvals
 from aqualedger.operators import audit as A
 from aqualedger.operators import billing as B
 from aqualedger.operators import bills as BL
@@ -25,8 +27,11 @@ from aqualedger.operators import receivables as RV
 from aqualedger.operators import reports as R
 from aqualedger.operators import sheets as S
 from aqualedger.operators import tariffs as T
+from aqualedger.operators.changes import keyed_update
 from aqualedger.operators.common import one_row
+from aqualedger.plans import publish
 from aqualedger.plans.config import run_config
+from aqualedger.plans.publish import published
 from aqualedger.session import shared_output_dir
 from aqualedger.sources import profile, tables
 from aqualedger.sources.exports import export_report as write_export
@@ -71,24 +76,18 @@ def rate_by_default_schedule(spark: SparkSession, root: str) -> DataFrame:
 
 # --- billing --------------------------------------------------------------------------
 
-def run_billing(spark: SparkSession, root: str) -> B.BillingRun:
-    """Bill the batch of readings under the folder as of the run time."""
-    t = Tables(spark, root)
-    return B.billing_run(t.readings, t.customer_accounts, t.water_rates, t.billing, run_config(spark).as_of)
-
-
 def billing_run(spark: SparkSession, root: str) -> DataFrame:
-    """One outcome row per reading of the batch: reason or priced bill."""
-    return run_billing(spark, root).outcomes
+    """Bill the batch of readings, publish all that changes, and return one outcome per reading: reason or priced bill."""
+    return published(spark, publish.billing_run(Tables(spark, root), run_config(spark).as_of))
 
 
 def bill_notices(spark: SparkSession, root: str) -> DataFrame:
-    """Text-message outbox for the bills of this run (nothing is sent)."""
+    """Text-message outbox for the bills of this run, written and read back (nothing is sent)."""
     t = Tables(spark, root)
-    run = run_billing(spark, root)
+    run = B.billing_run(t.readings, t.customer_accounts, t.water_rates, t.billing, run_config(spark).as_of)
     rows = run.accepted.select("seq", "bill_id", "customer_id", "due_date", "consumption", "amount_due",
                                "credit_applied", "status")
-    return bill_notice_texts(rows, t.customer_accounts, t.system_settings)
+    return published(spark, {"outcomes": bill_notice_texts(rows, t.customer_accounts, t.system_settings)})
 
 
 def bill_notice_texts(rows: DataFrame, customers: DataFrame, settings: DataFrame) -> DataFrame:
@@ -159,9 +158,8 @@ def billing_zones(spark: SparkSession, root: str) -> DataFrame:
 # --- penalties --------------------------------------------------------------------------
 
 def penalty_sweep(spark: SparkSession, root: str) -> DataFrame:
-    """The nightly penalty pass as of the run time: new status and penalty of every bill."""
-    t = Tables(spark, root)
-    swept = N.penalty_sweep(t.billing, t.system_settings, run_config(spark).as_of)
+    """The nightly penalty pass as of the run time, published; returns every bill's new status and penalty."""
+    swept = published(spark, publish.penalty_sweep(Tables(spark, root), run_config(spark).as_of))
     return swept.select("bill_id", "status", "penalty", "changed")
 
 
@@ -282,7 +280,7 @@ def resolve_identities(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     names = t.auth_events.filter(F.col("event_type").startswith("login_") & F.col("username").isNotNull()) \
         .select("username").distinct()
-    return C.resolve_identities(names, t.customer_accounts, t.employees)
+    return C.resolve_identities(names, t.customer_accounts, t.users, t.employees)
 
 
 def backfill_usernames(spark: SparkSession, root: str) -> DataFrame:
@@ -291,8 +289,11 @@ def backfill_usernames(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_usernames(spark: SparkSession, root: str) -> DataFrame:
-    """Usernames made unique in one pass."""
-    return C.dedupe_usernames(Tables(spark, root).customer_accounts)
+    """Usernames made unique in one pass, with the renamed accounts written."""
+    accounts = Tables(spark, root).customer_accounts
+    return published(spark, {
+        "outcomes": C.dedupe_usernames(accounts),
+        "customer_accounts": lambda saved: keyed_update(accounts, saved["outcomes"], "id", ["username"])})
 
 
 def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -338,6 +339,49 @@ def export_report(spark: SparkSession, root: str) -> DataFrame:
                                       "collected decimal(18,2), collection_rate double")
 
 
+# --- accounts over time ------------------------------------------------------------------
+
+def receivables_rollforward(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's receivable from month to month."""
+    t = Tables(spark, root)
+    return AC.receivables_rollforward(t.billing, t.cashier_billing)
+
+
+def allocate_payments(spark: SparkSession, root: str) -> DataFrame:
+    """What every bill still owes once each customer's money is spread over their bills; also writes the money left over."""
+    t = Tables(spark, root)
+    return published(spark, {"outcomes": AC.allocate_payments(t.billing, t.cashier_billing, t.payment_submissions),
+                             "left_over": AC.unallocated_money(t.billing, t.cashier_billing, t.payment_submissions)})
+
+
+def apply_credit_to_bills(spark: SparkSession, root: str) -> DataFrame:
+    """Requests to pay bills from prepaid credit, carried out and published."""
+    t = Tables(spark, root)
+    return published(spark, publish.apply_credit_to_bills(t.credit_applications, t, run_config(spark).as_of))
+
+
+def late_payment_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Risk of late payment of the bills of the third quarter of 2024, learned from earlier bills."""
+    t = Tables(spark, root)
+    return AC.late_payment_risk(t.billing, t.cashier_billing, "2024-07-01 00:00:00", "2024-10-01 00:00:00")
+
+
+def dangling_references(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that name a customer or bill that doesn't exist."""
+    return AC.dangling_references(Tables(spark, root))
+
+
+def link_duplicate_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts grouped by shared phones, emails and meters."""
+    return AC.link_duplicate_accounts(Tables(spark, root).customer_accounts)
+
+
+def approval_requests_report(spark: SparkSession, root: str) -> DataFrame:
+    """Approval requests of the reporting range with the names of requestor and approver."""
+    t = Tables(spark, root)
+    return approvals.approval_requests_report(t.approval_requests, t.employees, run_config(spark).span)
+
+
 # --- receivables ------------------------------------------------------------------------
 
 def receivables_aging(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from aqualedger.operators import reports as R
 from aqualedger.plans.config import run_config
+from aqualedger.sources.exports import export_report
+from aqualedger.sources.shared import shared_path
 from aqualedger.sources.tables import Tables
 
 
@@ -115,21 +117,29 @@ def dashboard_stats(spark: SparkSession, root: str) -> DataFrame:
     return R.dashboard_stats(t.employees, t.billing, run_config(spark).as_of)
 
 
+def exported(report: DataFrame, name: str, as_of: str) -> DataFrame:
+    """Write a report as CSV files with a header in the shared folder, and return it."""
+    export_report(report, shared_path(report.sparkSession, "exports"), name, as_of)
+    return report
+
+
 def export_collections(spark: SparkSession, root: str) -> DataFrame:
     """Daily counter collections over the reporting range, for export."""
-    return R.export_collections(Tables(spark, root).cashier_billing, run_config(spark).span)
+    cfg = run_config(spark)
+    return exported(R.export_collections(Tables(spark, root).cashier_billing, cfg.span), "collections", cfg.as_of)
 
 
 def export_outstanding(spark: SparkSession, root: str) -> DataFrame:
     """Unpaid bills due in the reporting range with days late and the last payment, for export."""
     t = Tables(spark, root)
     cfg = run_config(spark)
-    return R.export_outstanding(t.billing, t.customer_accounts, t.cashier_billing, cfg.span, cfg.as_of)
+    return exported(R.export_outstanding(t.billing, t.customer_accounts, t.cashier_billing, cfg.span, cfg.as_of), "outstanding", cfg.as_of)
 
 
 def export_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per month of the due date over the reporting range, for export."""
-    return R.export_revenue(Tables(spark, root).billing, run_config(spark).span)
+    cfg = run_config(spark)
+    return exported(R.export_revenue(Tables(spark, root).billing, cfg.span), "revenue", cfg.as_of)
 
 
 def customer_statement(spark: SparkSession, root: str) -> DataFrame:

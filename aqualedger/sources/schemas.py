@@ -68,10 +68,20 @@ SCHEMAS: dict[str, T.StructType] = {
     "auth_events": _schema(
         ("seq", ID), ("event_time", TS), ("event_type", STR), ("username", STR), ("phone_number", STR),
         ("code_token", STR), ("purpose", STR), ("client_ip", STR)),
+    "users": _schema(("id", ID), ("username", STR), ("email", STR), ("role", STR), ("name", STR)),
+    "approval_requests": _schema(
+        ("id", ID), ("requestor_id", ID), ("approver_id", ID), ("request_type", STR), ("status", STR),
+        ("created_at", TS)),
+    "credit_applications": _schema(
+        ("seq", ID), ("customer_id", ID), ("bill_id", ID), ("amount", MONEY), ("created_by", ID),
+        ("requested_at", TS)),
 }
 
-# The first column of each table is its key (readings and auth_events repeat
-# a seq only for identical copies of a row).
+# The first column of each table is its key (readings, auth_events and
+# credit_applications repeat a seq only for identical copies of a row).
 KEYS: dict[str, str] = {name: schema.fields[0].name for name, schema in SCHEMAS.items()}
 
-TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
+# The tables that the load report and the table profile cover.
+TABLE_NAMES: tuple[str, ...] = (
+    "customer_accounts", "employees", "water_rates", "system_settings", "billing", "cashier_billing",
+    "payment_submissions", "customer_files", "customer_credit_transactions", "audit_logs", "readings", "auth_events")

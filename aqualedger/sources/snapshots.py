@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
+Outputs = dict[str, DataFrame | Callable[[dict[str, DataFrame]], DataFrame]]
+"""Tables to write, in order; a function gets the ones written before it, read back."""
+
 COMMIT_SCHEMA = "attempt string, committed_at string"
 
 
@@ -43,7 +47,7 @@ def attempt_folder(base: str, run_id: str, name: str, attempt: str) -> str:
     return os.path.join(base, run_id, name, f"attempt={attempt}")
 
 
-def publish(spark: SparkSession, outputs: dict[str, DataFrame], base: str, run_id: str) -> dict[str, DataFrame]:
+def publish(spark: SparkSession, outputs: Outputs, base: str, run_id: str) -> dict[str, DataFrame]:
     """Write ``outputs`` as one snapshot of ``run_id`` and return them read back from it.
 
     If the run was already committed the stored snapshot is returned and
@@ -52,8 +56,12 @@ def publish(spark: SparkSession, outputs: dict[str, DataFrame], base: str, run_i
     done = committed_attempt(spark, base, run_id)
     if done is None:
         attempt = uuid.uuid4().hex
-        for name, df in outputs.items():
-            df.write.mode("errorifexists").parquet(attempt_folder(base, run_id, name, attempt))
+        saved: dict[str, DataFrame] = {}
+        for name, output in outputs.items():
+            df = output if isinstance(output, DataFrame) else output(saved)
+            folder = attempt_folder(base, run_id, name, attempt)
+            df.write.mode("errorifexists").parquet(folder)
+            saved[name] = spark.read.schema(df.schema).parquet(folder)
         stamp = datetime.now(timezone.utc).isoformat()
         (spark.range(1).select(F.lit(attempt).alias("attempt"), F.lit(stamp).alias("committed_at"))
          .coalesce(1).write.mode("append").json(os.path.join(base, run_id, "_commits")))
