@@ -181,6 +181,6 @@ def bills_from(credited: DataFrame, reading_columns: list[str], as_of: str) -> B
         F.lit("Paid").alias("status"), F.col("actor_id").alias("created_by"), now.alias("created_at"))
     audit = audit_events(acc, "bill_created", "billing", as_of, actor=F.col("actor_id"), bill_id=F.col("bill_id"),
                          entity_id=F.col("bill_id"),
-                         details=["customer_id", "consumption", "gross_amount", "credit_applied", "amount_due", "status"])
+                         details=["customer_id", "consumption", "gross_amount", "credit_applied", "amount_due", "status"], number="seq")
     rejects = credited.filter(F.col("reason").isNotNull()).select(*reading_columns, "reason")
     return BillingRun(outcomes, new_bills, balances, movements, payments, audit, rejects, acc)

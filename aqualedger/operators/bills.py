@@ -146,9 +146,9 @@ def apply_marked_paid(outcomes: DataFrame, bills: DataFrame, as_of: str) -> Data
     return keyed_update(bills, changes, "bill_id", ["status", "payment_method", "payment_date"], as_of)
 
 
-def status_audit(outcomes: DataFrame, as_of: str, actor: str | None = None) -> DataFrame:
+def status_audit(outcomes: DataFrame, as_of: str, actor: str | None = None, number: str | None = None) -> DataFrame:
     """One audit row per accepted status change, under the command's audit action name."""
     acc = outcomes.filter(F.col("reason").isNull())
     return audit_events(acc, F.col("audit_action"), "billing", as_of,
                         actor=F.col(actor) if actor else None, bill_id=F.col("bill_id"), entity_id=F.col("bill_id"),
-                        details=["seq", "status"])
+                        details=["seq", "status"], number=number)

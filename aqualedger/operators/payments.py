@@ -333,17 +333,17 @@ def submission_and_file_rows(outcomes: DataFrame, submissions: DataFrame, files:
     return new_subs, new_files
 
 
-def payment_audit(outcomes: DataFrame, as_of: str) -> DataFrame:
+def payment_audit(outcomes: DataFrame, as_of: str, number: str | None = None) -> DataFrame:
     """One 'payment_processed' audit row per accepted counter payment; details carry the total paid."""
     acc = outcomes.filter(F.col("reason").isNull()).withColumn("total", F.col("paid_total"))
     actor = F.col("created_by") if "created_by" in acc.columns else None
     return audit_events(acc, "payment_processed", "cashier_billing", as_of, actor=actor, bill_id=F.col("bill_id"),
                         entity_id=F.col("seq"), details=["customer_id", "amount_paid", "penalty_paid", "total",
-                                                         "payment_method", "receipt_number"])
+                                                         "payment_method", "receipt_number"], number=number)
 
 
-def review_audit(outcomes: DataFrame, as_of: str) -> DataFrame:
+def review_audit(outcomes: DataFrame, as_of: str, number: str | None = None) -> DataFrame:
     """One audit row per review: 'payment_approved' for approvals, 'payment_rejected' for anything else."""
     action = F.when(F.col("new_status") == "approved", F.lit("payment_approved")).otherwise(F.lit("payment_rejected"))
     return audit_events(outcomes, action, "payment_submissions", as_of, bill_id=F.col("settled_bill_id"),
-                        entity_id=F.col("submission_id"), details=["file_id", "submission_id", "new_status", "placeholder"])
+                        entity_id=F.col("submission_id"), details=["file_id", "submission_id", "new_status", "placeholder"], number=number)

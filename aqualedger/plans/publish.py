@@ -77,7 +77,7 @@ def post_payments(cmds: DataFrame, payments: DataFrame | None, t: Tables, as_of:
     return {"outcomes": P.post_payments(cmds, payments, as_of, order=order),
             "payments": lambda saved: rows_to_append(saved["outcomes"].filter("reason is null"), stored),
             "billing": lambda saved: P.bills_paid_by(saved["outcomes"], t.billing, as_of),
-            "audit_logs": lambda saved: rows_to_append(P.payment_audit(saved["outcomes"], as_of), t.audit_logs),
+            "audit_logs": lambda saved: rows_to_append(P.payment_audit(saved["outcomes"], as_of, number="seq"), t.audit_logs),
             "rejected": _rejected}
 
 
@@ -130,7 +130,7 @@ def mark_bills_paid(cmds: DataFrame, t: Tables, as_of: str) -> Outputs:
 def set_bill_status(outcomes: DataFrame, t: Tables, as_of: str) -> Outputs:
     """The billing table with every accepted status, and an audit row for each."""
     return {"outcomes": outcomes, "billing": lambda saved: BL.apply_bill_status(saved["outcomes"], t.billing, as_of),
-            "audit_logs": lambda saved: rows_to_append(BL.status_audit(saved["outcomes"], as_of), t.audit_logs)}
+            "audit_logs": lambda saved: rows_to_append(BL.status_audit(saved["outcomes"], as_of, number="seq"), t.audit_logs)}
 
 
 def settle_by_file(file_ids: DataFrame, t: Tables, as_of: str) -> Outputs:
@@ -149,7 +149,7 @@ def review_proofs(reviews: DataFrame, t: Tables, as_of: str) -> Outputs:
 
     return {"outcomes": P.review_proofs(reviews, t.customer_files, t.payment_submissions),
             "payment_submissions": lambda saved: applied(saved)[0], "billing": lambda saved: applied(saved)[1],
-            "audit_logs": lambda saved: rows_to_append(P.review_audit(saved["outcomes"], as_of), t.audit_logs)}
+            "audit_logs": lambda saved: rows_to_append(P.review_audit(saved["outcomes"], as_of, number="seq"), t.audit_logs)}
 
 
 def submit_payments(cmds: DataFrame, t: Tables, as_of: str) -> Outputs:
