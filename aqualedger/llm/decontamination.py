@@ -48,18 +48,18 @@ class ItemMatcher:
     def find(self, text: str) -> dict[int, int]:
         """Smallest edit distance of each item found, by its number in the block."""
         found: dict[int, int] = {}
-        tried = defaultdict(lambda: -1)  # end of the last window searched for an item
+        tried: dict[int, int] = {}  # where an item would start in the middle of the last window searched for it
         for end, (length, where) in self.pieces.iter(text):
             for number, offset in where:
                 _, item, budget = self.items[number]
                 start = end + 1 - length - offset
-                if found.get(number) == 0 or start + len(item) + budget <= tried[number]:
+                if found.get(number) == 0 or number in tried and abs(start - tried[number]) <= budget:
                     continue
                 if start >= 0 and text.startswith(item, start):
                     found[number] = 0
                     continue
-                tried[number] = start + len(item) + budget
-                distance = self.distance(number, text[max(0, start - budget):tried[number]])
+                tried[number] = start
+                distance = self.distance(number, text[max(0, start - 2 * budget):max(0, start + len(item) + 2 * budget)])
                 if distance <= budget:
                     found[number] = min(distance, found.get(number, distance))
         return found
@@ -110,8 +110,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, edit_share: float =
     Letter case, punctuation and white space don't count. Returns ``doc_id``,
     ``item_id`` and ``distance``, the fewest edits of any occurrence found.
     Documents without text match nothing; items of fewer than ``LEAST_WORDS``
-    words are no evidence and are left out; a repeated document is reported
-    again. An empty benchmark gives an empty result.
+    words are no evidence and are left out; rows that share a ``doc_id`` are
+    reported together. An empty benchmark gives an empty result.
     """
     spark, schema = docs.sparkSession, "doc_id bigint, item_id bigint, distance int"
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -129,7 +129,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, edit_share: float =
                     ["doc_id", "item_id", "distance"])
 
         found = found.union(rows.mapInArrow(run, schema))
-    return found.distinct()
+    return found.groupBy("doc_id", "item_id").agg(F.min("distance").alias("distance"))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE) -> DataFrame:

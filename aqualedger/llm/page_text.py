@@ -29,6 +29,8 @@ RUN = 8
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 MAIN = {"article", "main"}
+ENDED_BY_NEXT = set("li dt dd tr td th".split())
+"""Elements that end where the next one of their kind starts; a paragraph ends at any block."""
 DROPPED = set("head nav header footer aside form script style noscript template button select textarea svg iframe object canvas dialog menu".split())
 MARKS = re.compile(r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|sponsor\w*|promo\w*|cookie\w*|consent|notice|newsletter|subscribe|popup|modal|menu|nav\w*|"
                    r"breadcrumbs?|sidebar|widget|header|footer|comments?|replies|disqus|share|social|related|pagination)(?:$|[\s_-])", re.I)
@@ -53,11 +55,13 @@ class PageParser(HTMLParser):
             self.flush()
         if tag in VOID:
             return
-        if tag == "p" and self.stack and self.stack[-1][0] == "p":
-            self.stack.pop()
-        dropped, main = self.stack[-1][1:] if self.stack else (False, False)
-        dropped = dropped or tag in DROPPED or tag not in ("html", "body", *MAIN) and any(
+        if tag not in INLINE:
+            self.end_open(tag)
+        within, main = self.stack[-1][1:] if self.stack else (False, False)
+        dropped = within or tag in DROPPED or tag not in ("html", "body", *MAIN) and any(
             name in ("class", "id", "role") and value and MARKS.search(value) for name, value in attrs)
+        if dropped != within:
+            self.flush()
         main = main or tag in MAIN
         self.marked |= main and not dropped
         self.stack.append((tag, dropped, main))
@@ -71,9 +75,19 @@ class PageParser(HTMLParser):
             self.flush()
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i][0] == tag:
+                if self.stack[-1][1] != (i > 0 and self.stack[i - 1][1]):
+                    self.flush()
                 del self.stack[i:]
                 break
 
+    def end_open(self, tag):
+        """End the paragraphs and items that a block ``tag`` ends by starting."""
+        i = len(self.stack) - 1
+        while i >= 0 and ((name := self.stack[i][0]) in INLINE or name == "p" or name == tag and tag in ENDED_BY_NEXT):
+            if name not in INLINE:
+                del self.stack[i:]
+            i -= 1
+
     def handle_data(self, data):
         self.block.append(data)
 

@@ -31,3 +31,9 @@ def test_whole_texts_and_empty_tables(spark):
     long = "word " * 200_000
     assert texts(spark, [("http://a.example/", f"<main><p>{long}</p></main>")]) == {0: long.strip()}
     assert texts(spark, []) == {}
+
+
+def test_unwanted_parts_inside_a_paragraph_and_elements_left_open(spark):
+    page = """<article><p>Before <span class="ad">Buy now</span> after<p class="share">Send this <b>on<div>Next <a class="related">more</a></div>
+      <ul><li class="promo">Offer<li>Point</ul></article>"""
+    assert texts(spark, [("http://a.example/", page)]) == {0: "Before after Next Point"}

@@ -90,6 +90,16 @@ def test_benchmark_items_with_edits(spark):
     assert {r.doc_id for r in kept.collect()} == {d for d, *_ in docs} - {d for d, _, _ in expected}
 
 
+def test_item_that_repeats_itself():
+    phrase = "one two three four five six "
+    item = decontamination.plain(phrase * 4 + "and then the end of it all comes at last")
+    matcher = decontamination.ItemMatcher([(1, item)], 0.06)
+    copy = "x" + item[1:40] + item[42:]
+    for text in (copy, phrase * 9 + copy + " " + phrase * 9, phrase + copy):
+        assert matcher.find(text) == {0: plain_distance(item, text)}
+    assert matcher.find(phrase * 20) == {}
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(3)
     docs = [(i, " ".join(["w"] * int(rng.paretovariate(0.9) * 5)), "en", rng.choice(["a", "a", "a", "b", "c", None]), None) for i in range(900)]
