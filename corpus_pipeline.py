@@ -14,6 +14,11 @@ ROW = "__row"
 COPIES = "__copies"
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with the number of each row, written down: counted again after an executor is lost, rows could get other numbers."""
+    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the toxicity classifier doesn't reject."""
     return toxicity.without_toxic(docs, toxicity.fit(docs, queries.table(spark, root, "labels")))
@@ -21,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of SimHash near duplicates."""
-    rows = docs.withColumn(ROW, F.monotonically_increasing_id())
+    rows = numbered(docs)
     groups = simhash.near_duplicate_groups(rows.select(F.col(ROW).alias("doc_id"), "text"), shingle_words=3, max_bits=2)
     kept = groups.filter("doc_id = component_id").select(F.col("doc_id").alias(ROW))
     return rows.join(kept, ROW, "left_semi").select(*docs.columns)
@@ -34,7 +39,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Every document as often as the mix of sources takes it."""
-    rows = docs.withColumn(ROW, F.monotonically_increasing_id())
+    rows = numbered(docs)
     plan = mixing.mix(rows.select(F.col(ROW).alias("doc_id"), "text", "source")).filter("copies > 0")
     taken = rows.join(plan.select(F.col("doc_id").alias(ROW), F.col("copies").cast("int").alias(COPIES)), ROW)
     return taken.select(*docs.columns, F.explode(F.array_repeat(F.lit(0), F.col(COPIES)))).select(*docs.columns)
