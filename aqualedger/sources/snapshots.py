@@ -31,7 +31,9 @@ def commit_records(spark: SparkSession, path: str) -> DataFrame | None:
     """The commit records under ``path`` (a glob may name several runs), or None when there are none."""
     try:
         return spark.read.schema(COMMIT_SCHEMA).json(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
