@@ -64,6 +64,16 @@ def keyed_running_sum(df: DataFrame, keys: list[str], order_cols: list[str], val
             .drop("_chunk", "_offset"))
 
 
+def keyed_earlier_max(df: DataFrame, keys: list[str], order_col: str, value: str, out: str, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """Add ``out``: largest ``value`` among earlier rows of the same key by the integer ``order_col`` (NULL for the first)."""
+    c = df.withColumn("_chunk", F.floor(F.col(order_col) / F.lit(chunk)))
+    tops = c.groupBy(*keys, "_chunk").agg(F.max(value).alias("_m"))
+    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    inner = Window.partitionBy(*keys, "_chunk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    return (_join_back(c, tops.select(*keys, "_chunk", F.max("_m").over(before).alias("_top")), keys)
+            .withColumn(out, F.greatest("_top", F.max(value).over(inner))).drop("_chunk", "_top"))
+
+
 def keyed_lag(df: DataFrame, keys: list[str], order_cols: list[str], value: str, out: str, chunk: Column) -> DataFrame:
     """Add ``out``: ``value`` of the previous row of the same key in ``order_cols`` order (NULL for the first).
 

@@ -1,15 +1,14 @@
 """Streaming jobs over the authentication log and the posting commands.
 
-When the session names a shared ``spark.checkpoint.dir`` the jobs run as
-Structured Streaming queries (``trigger(availableNow=True)``) whose state and
-output live under it, then return the output read back. Without one they
-return the batch form of the same fold.
+The jobs run as Structured Streaming queries (``trigger(availableNow=True)``).
+Their checkpoints and output lie in the folder that the session setting
+``spark.aqualedger.stream_dir`` names, so the next run takes in new rows only;
+without the setting every run starts afresh under the shared checkpoint folder.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +16,8 @@ from pyspark.sql import functions as F
 from aqualedger.operators.ordered import fold_partitions
 from aqualedger.operators.tariffs import settings_snapshot
 from aqualedger.sources.schemas import SCHEMAS
+from aqualedger.sources.shared import shared_path
 from aqualedger.sources.tables import Tables, table_path
-from aqualedger.operators import credits as CR
-from aqualedger.operators import payments as P
 from aqualedger.plans.config import run_config
 from aqualedger.streaming import auth, posting
 
@@ -32,22 +30,13 @@ def _max_attempts(spark: SparkSession, root: str) -> int:
     return int(settings_snapshot(Tables(spark, root).system_settings).first()["max_login_attempts"])
 
 
-def _shared_dir(spark: SparkSession) -> str | None:
-    """The session's shared checkpoint folder, if any."""
-    return spark.conf.get("spark.checkpoint.dir", None)
+def run_stream(spark: SparkSession, stream: DataFrame, base: str) -> DataFrame:
+    """Run a streaming DataFrame to completion into a Parquet sink under ``base`` and read the sink back.
 
-
-def run_stream(spark: SparkSession, stream: DataFrame, name: str, base: str | None = None) -> DataFrame:
-    """Run a streaming DataFrame to completion into a Parquet sink and read the sink back.
-
-    ``base`` is where the sink and its checkpoint live; a restart with the same
-    ``base`` resumes from the checkpoint. By default a fresh folder under the
-    session's checkpoint directory is used.
+    A restart with the same ``base`` resumes from the checkpoint there.
     """
-    if base is None:
-        base = os.path.join(_shared_dir(spark), "streams", name, uuid.uuid4().hex)
-    out, ckpt = os.path.join(base, "out"), os.path.join(base, "checkpoint")
-    query = (stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", ckpt)
+    out = os.path.join(base, "out")
+    query = (stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", os.path.join(base, "checkpoint"))
              .trigger(availableNow=True).start(out))
     query.awaitTermination()
     return spark.read.schema(stream.schema).parquet(out)
@@ -83,35 +72,37 @@ def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(root)
 
 
-def auth_event_stream(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """The authentication log read as a stream."""
-    return table_stream(spark, root, "auth_events", files_per_batch)
+def stream_base(spark: SparkSession, name: str) -> str:
+    """Folder of a job's checkpoint and output; see the module's description."""
+    kept = spark.conf.get("spark.aqualedger.stream_dir", None)
+    return os.path.join(kept, name) if kept else shared_path(spark, f"stream-{name}")
 
 
-def login_lockouts(spark: SparkSession, root: str) -> DataFrame:
-    """Label each login attempt and the 30-minute lockouts per username."""
-    m = _max_attempts(spark, root)
-    if _shared_dir(spark):
-        events = auth_event_stream(stream_session(spark), root)
-        out = run_stream(spark, auth.login_lockouts_stream(events, m), "login_lockouts")
-    else:
-        out = auth.login_lockouts(Tables(spark, root).auth_events, m)
-    return out.select(*LOCKOUT_COLUMNS)
+def auth_log(spark: SparkSession, root: str, base: str, files_per_batch: int | None = None) -> DataFrame:
+    """All authentication events taken in so far, after taking in the new ones.
 
+    They are kept exactly once under ``base``. Outcomes are derived from this
+    log instead of being fixed on arrival, because an event that arrives late
+    changes those of later events.
+    """
+    return run_stream(spark, table_stream(spark, root, "auth_events", files_per_batch), base)
 
-def verification_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome of every one-time-code issue and check."""
-    if _shared_dir(spark):
-        events = auth_event_stream(stream_session(spark), root)
-        out = run_stream(spark, auth.verification_outcomes_stream(events), "verification_outcomes")
-    else:
-        out = auth.verification_outcomes(Tables(spark, root).auth_events)
-    return out.select(*CODE_COLUMNS)
 
+def login_lockouts(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Label each login attempt and the 30-minute lockouts per username.
 
-def late_event_counts(labelled: DataFrame) -> DataFrame:
-    """How many events arrived after a later event of their key had been applied."""
-    return labelled.agg(F.count_if(F.col("late")).alias("late_events"), F.count(F.lit(1)).alias("events"))
+    The number of late events is added to the table ``late_events`` under ``base``.
+    """
+    base = base or stream_base(spark, "login_lockouts")
+    log = auth_log(spark, root, base)
+    auth.late_events(log).write.mode("append").parquet(os.path.join(base, "late_events"))
+    return auth.login_lockouts(log, _max_attempts(spark, root)).select(*LOCKOUT_COLUMNS)
+
+
+def verification_outcomes(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Outcome of every one-time-code issue and check."""
+    log = auth_log(spark, root, base or stream_base(spark, "verification_outcomes"))
+    return auth.verification_outcomes(log).select(*CODE_COLUMNS)
 
 
 POSTING_COLUMNS = ["kind", "seq", "customer_id", "bill_id", "reason", "amount", "balance", "batch_id"]
@@ -146,15 +137,7 @@ def continuous_posting(spark: SparkSession, root: str, base: str | None = None,
     ``base`` resumes after the last committed micro-batch.
     """
     as_of = run_config(spark).as_of
-    if not _shared_dir(spark) and base is None:
-        t = Tables(spark, root)
-        pay = P.post_payments(_payment_commands(t.cashier_billing), None, as_of, order=("created_at", "seq"))
-        cred = CR.post_credit_commands(_credit_commands(t.customer_credit_transactions), None,
-                                       order=("created_at", "seq"))
-        return _posting_view(pay.withColumn("batch_id", F.lit(0).cast("bigint")),
-                             cred.withColumn("batch_id", F.lit(0).cast("bigint")))
-    if base is None:
-        base = os.path.join(_shared_dir(spark), "streams", "continuous_posting", uuid.uuid4().hex)
+    base = base or stream_base(spark, "continuous_posting")
     pay_base, cred_base = os.path.join(base, "payments"), os.path.join(base, "credits")
     session = stream_session(spark)
     pay_stream = _payment_commands(table_stream(session, root, "cashier_billing", files_per_batch))

@@ -1,20 +1,15 @@
-"""Login lockouts and one-time-code checks over the authentication event stream.
+"""Login lockouts and one-time-code checks over the authentication log.
 
 Both are per-key state machines applied in (event_time, seq) order: per
-username for lockouts, per normalised phone for code checks. The same fold
-serves two execution forms:
-
-* streaming: ``groupBy(key).applyInPandasWithState`` keeps each key's state in
-  the checkpointed state store, so a restarted query resumes where it stopped;
-* batch: each key's events are cut into segments at the points where the state
-  is known to start afresh (a gap of over an hour between login attempts, a
-  new code issue). Segments are hash-partitioned, sorted within partitions and
-  folded in one Arrow-batched pass per partition, carrying one segment's state
-  at a time, so a username or phone with very many events still spreads over
-  many tasks and memory stays bounded.
-
-Events are never dropped as late. An event that arrives after a later event of
-its key was already applied is folded in on arrival and flagged ``late``.
+username for lockouts, per normalised phone for code checks. Each key's events
+are cut into segments at the points where the state is known to start afresh (a
+gap of over an hour between login attempts, a new code issue). Segments are
+hash-partitioned, sorted within partitions and folded in one Arrow-batched pass
+per partition, carrying one segment's state at a time, so a username or phone
+with very many events still spreads over many tasks and memory stays bounded.
+
+Events arrive out of order and none is dropped as late. :func:`late_events`
+counts those that arrived after a later event of their username.
 """
 
 from __future__ import annotations
@@ -28,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aqualedger.functions.phones import phone_key
-from aqualedger.operators.ordered import day_number, fold_partitions, keyed_lag, keyed_running_count
+from aqualedger.operators.ordered import day_number, fold_partitions, keyed_earlier_max, keyed_lag, keyed_running_count
 
 LOCK_MINUTES = 30
 IDLE_RESET_MINUTES = 60
@@ -39,23 +34,12 @@ LOCKOUT_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("username", T.StringType()),
     T.StructField("event_time", T.TimestampNTZType()), T.StructField("outcome", T.StringType()),
     T.StructField("failures", T.IntegerType()), T.StructField("locked_until", T.TimestampNTZType()),
-    T.StructField("late", T.BooleanType()),
-])
-LOCKOUT_STATE = T.StructType([
-    T.StructField("failures", T.IntegerType()), T.StructField("locked_until", T.LongType()),
-    T.StructField("last_time", T.LongType()),
 ])
 
 CODE_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("phone_key", T.StringType()),
     T.StructField("event_type", T.StringType()), T.StructField("outcome", T.StringType()),
-    T.StructField("late", T.BooleanType()),
-])
-CODE_STATE = T.StructType([
-    T.StructField("token", T.StringType()), T.StructField("purpose", T.StringType()),
-    T.StructField("expires", T.LongType()), T.StructField("last_time", T.LongType()),
 ])
-
 NONE = -1
 
 
@@ -70,14 +54,6 @@ def _ts(values: list) -> np.ndarray:
                     dtype="datetime64[us]")
 
 
-def _in_order(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    """One key's rows of a micro-batch in (event_time, seq) order."""
-    frames = list(pdfs)
-    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    order = np.lexsort((pdf["seq"].to_numpy(), pdf["event_time"].to_numpy()))
-    return pdf.iloc[order]
-
-
 # --- segmented batch folds ----------------------------------------------------------------
 
 def _segment_fold(sorted_events: DataFrame, key: str, fold_rows, fresh_state, schema) -> DataFrame:
@@ -108,43 +84,41 @@ def _sorted_segments(events: DataFrame, key: str) -> DataFrame:
 def lockout_step(state: tuple[int, int, int], event_type: str, t: int, max_attempts: int):
     """Apply one login event at time ``t`` (microseconds) to (failures, locked_until, last_time).
 
-    Returns (outcome, new_state, late).
+    Returns (outcome, new_state).
     """
     failures, locked_until, last = state
-    late = last != NONE and t < last
     if locked_until != NONE and locked_until <= t:
         failures, locked_until = 0, NONE
     if locked_until == NONE and last != NONE and t - last > IDLE_RESET_MINUTES * MICROS_PER_MINUTE:
         failures = 0
     last = max(last, t)
     if locked_until != NONE and t < locked_until:
-        return "locked", (failures, locked_until, last), late
+        return "locked", (failures, locked_until, last)
     if event_type == "login_success":
-        return "success", (0, NONE, last), late
+        return "success", (0, NONE, last)
     if event_type == "login_failure":
         failures += 1
         if failures >= max_attempts and failures > 1:
             locked_until = t + LOCK_MINUTES * MICROS_PER_MINUTE
-        return "failure", (failures, locked_until, last), late
-    return "ineligible", (failures, locked_until, last), late
+        return "failure", (failures, locked_until, last)
+    return "ineligible", (failures, locked_until, last)
 
 
-def _fold_lockouts(pdf: pd.DataFrame, state, max_attempts: int, boundaries=None, current=None, fresh=None):
-    """Fold login rows in order; with ``boundaries`` the state restarts from ``fresh`` where they change."""
+def _fold_lockouts(pdf: pd.DataFrame, state, max_attempts: int, boundaries, current, fresh):
+    """Fold login rows in order; the state restarts from ``fresh`` where ``boundaries`` change."""
     times = _micros(pdf["event_time"])
     n = len(pdf)
-    out_outcome, out_fail, out_lock, out_late = [None] * n, [0] * n, [None] * n, [False] * n
+    out_outcome, out_fail, out_lock = [None] * n, [0] * n, [None] * n
     for i, (etype, t) in enumerate(zip(pdf["event_type"].tolist(), times)):
-        if boundaries is not None and boundaries[i] != current:
+        if boundaries[i] != current:
             current, state = boundaries[i], fresh
-        outcome, state, late = lockout_step(state, etype, t, max_attempts)
-        out_outcome[i], out_fail[i], out_late[i] = outcome, state[0], late
+        outcome, state = lockout_step(state, etype, t, max_attempts)
+        out_outcome[i], out_fail[i] = outcome, state[0]
         out_lock[i] = None if state[1] == NONE else state[1]
     result = pd.DataFrame({"seq": pdf["seq"].to_numpy(), "username": pdf["username"].to_numpy(),
                            "event_time": pdf["event_time"].to_numpy(), "outcome": out_outcome,
-                           "failures": np.array(out_fail, dtype=np.int32), "locked_until": _ts(out_lock),
-                           "late": np.array(out_late, dtype=bool)}, copy=False)
-    return (result, state) if boundaries is None else (result, state, current)
+                           "failures": np.array(out_fail, dtype=np.int32), "locked_until": _ts(out_lock)}, copy=False)
+    return result, state, current
 
 
 def login_events(events: DataFrame) -> DataFrame:
@@ -154,7 +128,7 @@ def login_events(events: DataFrame) -> DataFrame:
 
 
 def login_lockouts(events: DataFrame, max_attempts: int = 3) -> DataFrame:
-    """Batch form: label every login attempt and the lockout state after it.
+    """Label every login attempt and the lockout state after it.
 
     A gap of more than an hour since a username's previous attempt always
     starts from a clean state (any lock has run out and the count is cleared),
@@ -175,57 +149,48 @@ def login_lockouts(events: DataFrame, max_attempts: int = 3) -> DataFrame:
     return _segment_fold(_sorted_segments(sessions, "username"), "username", fold, (0, NONE, NONE), LOCKOUT_SCHEMA)
 
 
-def login_lockouts_stream(events: DataFrame, max_attempts: int = 3) -> DataFrame:
-    """Streaming form: the same labels from a streaming DataFrame of authentication events."""
-    def fold(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        st = state.get if state.exists else (0, NONE, NONE)
-        st = tuple(NONE if v is None else int(v) for v in st)
-        res, st = _fold_lockouts(_in_order(pdfs), st, max_attempts)
-        state.update(st)
-        yield res
-
-    return (login_events(events).groupBy("username")
-            .applyInPandasWithState(fold, LOCKOUT_SCHEMA, LOCKOUT_STATE, "append", "NoTimeout"))
+def late_events(events: DataFrame) -> DataFrame:
+    """One row: ``late_events`` that arrived (in ``seq`` order) after a later login event of their username, of all ``events``."""
+    latest = keyed_earlier_max(login_events(events), ["username"], "seq", "event_time", "_latest")
+    return latest.agg(F.count_if(F.col("event_time") < F.col("_latest")).alias("late_events"), F.count("*").alias("events"))
 
 
 # --- one-time-code checks ----------------------------------------------------------------
 
 def code_step(state, event_type: str, t: int, token, purpose):
-    """Apply one code event to (token, purpose, expires, last_time); returns (outcome, new_state, late)."""
+    """Apply one code event to (token, purpose, expires, last_time); returns (outcome, new_state)."""
     s_token, s_purpose, expires, last = state
-    late = last != NONE and t < last
     last = max(last, t)
     if event_type == "code_issue":
-        return "issued", (token, purpose, t + CODE_LIFE_MINUTES * MICROS_PER_MINUTE, last), late
+        return "issued", (token, purpose, t + CODE_LIFE_MINUTES * MICROS_PER_MINUTE, last)
     if expires == NONE:
-        return "not_found", (None, None, NONE, last), late
+        return "not_found", (None, None, NONE, last)
     if t > expires:
-        return "expired", (None, None, NONE, last), late
+        return "expired", (None, None, NONE, last)
     if token is None or s_token is None or token != s_token:
-        return "invalid", (s_token, s_purpose, expires, last), late
+        return "invalid", (s_token, s_purpose, expires, last)
     if purpose is None or s_purpose is None or purpose != s_purpose:
-        return "purpose_mismatch", (s_token, s_purpose, expires, last), late
-    return "verified", (None, None, NONE, last), late
+        return "purpose_mismatch", (s_token, s_purpose, expires, last)
+    return "verified", (None, None, NONE, last)
 
 
 def _clean(v):
     return None if v is None or (isinstance(v, float) and pd.isna(v)) else v
 
 
-def _fold_codes(pdf: pd.DataFrame, state, boundaries=None, current=None, fresh=None):
-    """Fold code rows in order; with ``boundaries`` the state restarts from ``fresh`` where they change."""
+def _fold_codes(pdf: pd.DataFrame, state, boundaries, current, fresh):
+    """Fold code rows in order; the state restarts from ``fresh`` where ``boundaries`` change."""
     times = _micros(pdf["event_time"])
     n = len(pdf)
-    outcomes, lates = [None] * n, [False] * n
+    outcomes = [None] * n
     rows = zip(pdf["event_type"].tolist(), times, pdf["code_token"].tolist(), pdf["purpose"].tolist())
     for i, (etype, t, tok, pur) in enumerate(rows):
-        if boundaries is not None and boundaries[i] != current:
+        if boundaries[i] != current:
             current, state = boundaries[i], fresh
-        outcomes[i], state, lates[i] = code_step(state, etype, t, _clean(tok), _clean(pur))
+        outcomes[i], state = code_step(state, etype, t, _clean(tok), _clean(pur))
     result = pd.DataFrame({"seq": pdf["seq"].to_numpy(), "phone_key": pdf["phone_key"].to_numpy(),
-                           "event_type": pdf["event_type"].to_numpy(), "outcome": outcomes,
-                           "late": np.array(lates, dtype=bool)}, copy=False)
-    return (result, state) if boundaries is None else (result, state, current)
+                           "event_type": pdf["event_type"].to_numpy(), "outcome": outcomes}, copy=False)
+    return result, state, current
 
 
 def code_events(events: DataFrame) -> DataFrame:
@@ -237,7 +202,7 @@ def code_events(events: DataFrame) -> DataFrame:
 
 
 def verification_outcomes(events: DataFrame) -> DataFrame:
-    """Batch form: the outcome of every code issue and check.
+    """The outcome of every code issue and check.
 
     Each issue replaces whatever state the phone had, so events are folded per
     phone and run of events starting at an issue.
@@ -247,16 +212,3 @@ def verification_outcomes(events: DataFrame) -> DataFrame:
                                    "_segment", day_number(F.col("event_time")))
     return _segment_fold(_sorted_segments(segments, "phone_key"), "phone_key", _fold_codes,
                          (None, None, NONE, NONE), CODE_SCHEMA)
-
-
-def verification_outcomes_stream(events: DataFrame) -> DataFrame:
-    """Streaming form of :func:`verification_outcomes`."""
-    def fold(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        st = state.get if state.exists else (None, None, NONE, NONE)
-        st = (st[0], st[1], NONE if st[2] is None else int(st[2]), NONE if st[3] is None else int(st[3]))
-        res, st = _fold_codes(_in_order(pdfs), st)
-        state.update(st)
-        yield res
-
-    return (code_events(events).groupBy("phone_key")
-            .applyInPandasWithState(fold, CODE_SCHEMA, CODE_STATE, "append", "NoTimeout"))

@@ -1,58 +1,33 @@
 """Stream and batch forms agree, across micro-batches and a restart."""
 
 import os
-import shutil
 
 from pyspark.sql import functions as F
 
 from aqualedger.plans import publish, streams
-from aqualedger.sources.schemas import SCHEMAS
 from aqualedger.sources.tables import Tables
 from aqualedger.streaming import auth
 
 
-def _split_events(spark, root, folder):
-    """Write the authentication log as three files so the stream sees three micro-batches."""
-    events = Tables(spark, root).auth_events
-    for i in range(3):
-        (events.filter(F.col("seq") % 3 == i).coalesce(1).write.parquet(os.path.join(folder, f"part{i}")))
-    return [os.path.join(folder, f"part{i}") for i in range(3)]
-
-
-def test_lockouts_stream_equals_batch_across_batches_and_restart(spark, scratch_dir):
-    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    batch = sorted(tuple(r) for r in auth.login_lockouts(Tables(spark, root).auth_events, 3)
-                   .select(*streams.LOCKOUT_COLUMNS).collect())
-    src = os.path.join(scratch_dir, "src")
-    os.makedirs(src)
-    parts = _split_events(spark, root, os.path.join(scratch_dir, "parts"))
-    base = os.path.join(scratch_dir, "run")
-    # Only the first file is present when the stream first runs; the rest arrive after a restart.
-    for i, part in enumerate(parts):
-        for f in os.listdir(part):
-            if f.endswith(".parquet"):
-                shutil.copy(os.path.join(part, f), os.path.join(src, f"events-{i}.parquet"))
-        stream = spark.readStream.schema(SCHEMAS["auth_events"]).parquet(src)
-        streams.run_stream(spark, auth.login_lockouts_stream(stream, 3), "lockouts", base=base)
-    got = spark.read.parquet(os.path.join(base, "out")).select(*streams.LOCKOUT_COLUMNS, "late")
-    rows = got.collect()
-    # Every event is labelled exactly once, none dropped; events of a later file that precede
-    # already applied events of their username are flagged late instead of being discarded.
-    assert sorted(r["seq"] for r in rows) == sorted(r[0] for r in batch)
-    assert any(r["late"] for r in rows)
-    first_file = {r[0] for r in batch if r[0] % 3 == 0}
-    by_seq = {r["seq"]: tuple(r)[:-1] for r in rows}
-    single = sorted(tuple(r) for r in auth.login_lockouts(
-        Tables(spark, root).auth_events.filter(F.col("seq") % 3 == 0), 3).select(*streams.LOCKOUT_COLUMNS).collect())
-    assert sorted(by_seq[s] for s in first_file) == single
-
-
-def test_codes_stream_equals_batch(spark):
+def test_outcomes_equal_the_batch_result_after_restarts(spark, scratch_dir):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    batch = sorted(tuple(r) for r in auth.verification_outcomes(Tables(spark, root).auth_events)
-                   .select(*streams.CODE_COLUMNS).collect())
-    stream = sorted(tuple(r) for r in streams.verification_outcomes(spark, root).collect())
-    assert stream == batch
+    tables = Tables(spark, root)
+    source = os.path.join(scratch_dir, "tables")
+    tables.system_settings.write.parquet(os.path.join(source, "system_settings.parquet"))
+    jobs = [(streams.login_lockouts, lambda events: auth.login_lockouts(events, 3).select(*streams.LOCKOUT_COLUMNS)),
+            (streams.verification_outcomes, lambda events: auth.verification_outcomes(events).select(*streams.CODE_COLUMNS))]
+    for arrived in range(3):  # every run finds a third more of the log, with events from before those seen already
+        tables.auth_events.filter(F.col("seq") % 3 == arrived).coalesce(1).write.mode("append").parquet(os.path.join(source, "auth_events.parquet"))
+        for number, (job, batch) in enumerate(jobs):
+            found = job(spark, source, base=os.path.join(scratch_dir, f"run{number}"))
+            assert sorted(map(str, found.collect())) == sorted(map(str, batch(tables.auth_events.filter(F.col("seq") % 3 <= arrived)).collect()))
+    assert len(os.listdir(os.path.join(scratch_dir, "run0", "checkpoint", "commits"))) >= 3
+    latest, late = {}, 0
+    for row in sorted(auth.login_events(tables.auth_events).collect(), key=lambda row: row.seq):
+        late += row.event_time < latest.get(row.username, row.event_time)
+        latest[row.username] = max(row.event_time, latest.get(row.username, row.event_time))
+    counts = spark.read.parquet(os.path.join(scratch_dir, "run0", "late_events")).orderBy(F.desc("events")).first()
+    assert counts.late_events == late > 0
 
 
 def test_publish_is_idempotent(spark, scratch_dir):
