@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -31,10 +32,31 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd labe
 MAIN = {"article", "main"}
 ENDED_BY_NEXT = set("li dt dd tr td th".split())
 """Elements that end where the next one of their kind starts; a paragraph ends at any block."""
+HEAD_PARTS = set("base link meta title style script noscript template".split())
+"""Elements that leave an unclosed ``head`` open; any other one starts the body."""
 DROPPED = set("head nav header footer aside form script style noscript template button select textarea svg iframe object canvas dialog menu".split())
 MARKS = re.compile(r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|sponsor\w*|promo\w*|cookie\w*|consent|notice|newsletter|subscribe|popup|modal|menu|nav\w*|"
                    r"breadcrumbs?|sidebar|widget|header|footer|comments?|replies|disqus|share|social|related|pagination)(?:$|[\s_-])", re.I)
 """Words in an element's class, id or role that mark it as something other than the article."""
+LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:no|with|without|has)[_-]\S*", re.I)
+"""Names such as ``with-sidebar`` say what stands beside the text, not what the element is."""
+KEPT, FORM, MARKED, NEVER = range(4)
+"""Whether text is dropped, by what can still hold the article: a form always can, a marked wrapper if there is no better one."""
+
+
+def drop_level(tag: str, attrs: list[tuple[str, str | None]]) -> int:
+    if tag in DROPPED:
+        return FORM if tag == "form" else NEVER
+    marked = tag not in ("html", "body", *MAIN) and any(
+        name in ("class", "id", "role") and value and MARKS.search(LAYOUT.sub("", value)) for name, value in attrs)
+    return MARKED if marked else KEPT
+
+
+class Element(NamedTuple):
+    tag: str
+    dropped: int = KEPT
+    inside: str = ""  # the innermost article or main element
+    wrapped: bool = False  # that element stands in a marked wrapper
 
 
 class PageParser(HTMLParser):
@@ -42,13 +64,15 @@ class PageParser(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, bool, bool]] = []  # tag, dropped, in the article
+        self.stack: list[Element] = []
+        self.blocks: list[tuple[Element, str]] = []
         self.main: list[str] = []
         self.outside: list[tuple[bool, str]] = []
         self.marked = False
         self.block: list[str] = []
 
     def handle_starttag(self, tag, attrs):
+        self.end_head(tag)
         if tag == "br":
             self.block.append(" ")
         elif tag not in INLINE:
@@ -57,25 +81,35 @@ class PageParser(HTMLParser):
             return
         if tag not in INLINE:
             self.end_open(tag)
-        within, main = self.stack[-1][1:] if self.stack else (False, False)
-        dropped = within or tag in DROPPED or tag not in ("html", "body", *MAIN) and any(
-            name in ("class", "id", "role") and value and MARKS.search(value) for name, value in attrs)
-        if dropped != within:
+        parent = self.stack[-1] if self.stack else Element("")
+        dropped, inside, wrapped = max(parent.dropped, drop_level(tag, attrs)), parent.inside, parent.wrapped
+        if tag in MAIN:
+            # Articles in a dropped part of an article are comments or teasers.
+            if dropped in (FORM, MARKED) and (tag == "main" or inside != "article"):
+                dropped, wrapped = KEPT, wrapped or dropped == MARKED
+            inside = tag if inside != "article" else inside
+            self.marked |= dropped == KEPT and not wrapped
+        if bool(dropped) != bool(parent.dropped):
             self.flush()
-        main = main or tag in MAIN
-        self.marked |= main and not dropped
-        self.stack.append((tag, dropped, main))
+        self.stack.append(Element(tag, dropped, inside, wrapped))
 
     def handle_startendtag(self, tag, attrs):
+        self.end_head(tag)
         if tag not in INLINE or tag == "br":
             self.handle_data(" ") if tag == "br" else self.flush()
 
+    def end_head(self, tag=""):
+        """End a ``head`` that was left open where ``tag``, or text, belongs to the body."""
+        if self.stack and self.stack[-1].tag == "head" and tag not in HEAD_PARTS:
+            self.flush()
+            self.stack.pop()
+
     def handle_endtag(self, tag):
         if tag not in INLINE:
             self.flush()
         for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i][0] == tag:
-                if self.stack[-1][1] != (i > 0 and self.stack[i - 1][1]):
+            if self.stack[i].tag == tag:
+                if bool(self.stack[-1].dropped) != (i > 0 and bool(self.stack[i - 1].dropped)):
                     self.flush()
                 del self.stack[i:]
                 break
@@ -83,24 +117,41 @@ class PageParser(HTMLParser):
     def end_open(self, tag):
         """End the paragraphs and items that a block ``tag`` ends by starting."""
         i = len(self.stack) - 1
-        while i >= 0 and ((name := self.stack[i][0]) in INLINE or name == "p" or name == tag and tag in ENDED_BY_NEXT):
+        while i >= 0 and ((name := self.stack[i].tag) in INLINE or name == "p" or name == tag and tag in ENDED_BY_NEXT):
             if name not in INLINE:
                 del self.stack[i:]
             i -= 1
 
     def handle_data(self, data):
+        if not data.isspace():
+            self.end_head()
         self.block.append(data)
 
     def flush(self):
         if self.block:
             text = " ".join("".join(self.block).split())
             self.block = []
-            tag, dropped, main = self.stack[-1] if self.stack else ("", False, False)
-            if text and tag not in ("script", "style"):
-                if main and not dropped:
-                    self.main.append(text)
-                else:
-                    self.outside.append((not dropped, text))
+            element = self.stack[-1] if self.stack else Element("")
+            if text and element.tag not in ("script", "style"):
+                self.blocks.append((element, text))
+
+    def settle(self):
+        """Tell the article from the rest.
+
+        An article in a marked wrapper counts if no other ``article`` has text and it
+        is longer than the text outside wrappers. Otherwise it is a comment or teaser,
+        or, on a page that marks no other article, as open as the text around it.
+        """
+        kept = [(element, len(text)) for element, text in self.blocks if not element.dropped]
+        wrapped = sum(size for element, size in kept if element.wrapped)
+        others = sum(size for element, size in kept if not element.wrapped and (element.inside or not self.marked))
+        counts = wrapped > others and not any(element.inside == "article" and not element.wrapped for element, _ in kept)
+        for element, text in self.blocks:
+            if element.inside and not element.dropped and (counts or not element.wrapped):
+                self.main.append(text)
+            else:
+                self.outside.append((not element.dropped and not (self.marked and element.wrapped), text))
+        self.marked |= counts
 
 
 def parsed(html: str | None) -> PageParser:
@@ -108,6 +159,7 @@ def parsed(html: str | None) -> PageParser:
     parser.feed(html or "")
     parser.close()
     parser.flush()
+    parser.settle()
     return parser
 
 

@@ -37,3 +37,20 @@ def test_unwanted_parts_inside_a_paragraph_and_elements_left_open(spark):
     page = """<article><p>Before <span class="ad">Buy now</span> after<p class="share">Send this <b>on<div>Next <a class="related">more</a></div>
       <ul><li class="promo">Offer<li>Point</ul></article>"""
     assert texts(spark, [("http://a.example/", page)]) == {0: "Before after Next Point"}
+
+
+def test_articles_inside_unclosed_heads_forms_and_marked_wrappers(spark):
+    story = "<h1>Bridge</h1><p>It opened today.</p>"
+    pages = [
+        f"<html><head><meta charset=utf-8><title>T</title><body><nav>Menu</nav><article>{story}</article>",
+        f"<head><title>T</title><div>Top</div><main>{story}</main>",
+        f"<body><form action=/><div>Long list of settings and other things</div><article>{story}</article><input></form>",
+        f'<div class="content with-sidebar"><article>{story}</article><div class="sidebar">More</div></div>',
+        f'<div class="page no-header"><main>{story}</main></div>',
+        f'<div class="page no-header">{story}</div>',
+        f'<main><div class="sidebar layout"><article>{story}</article></div></main>',
+        f'<main><article>{story}</article><div id="comments"><article>{"First! " * 20}</article></div></main>',
+        f'<article>{story}<div id="comments"><article>{"First! " * 20}</article></div></article>',
+        "<head><title>T</title>Bridge <p>It opened today.",
+    ]
+    assert texts(spark, [(f"http://{i}.example/", page) for i, page in enumerate(pages)]) == dict.fromkeys(range(10), "Bridge It opened today.")
