@@ -2,10 +2,12 @@
 
 Markup settles most pages: text in an ``article`` or ``main`` element is kept, and
 menus, footers, adverts, forms and the like are dropped. What is left open is
-plain text of pages that mark no article. For it, the text outside articles of
-all pages of a host forms one stream of words, whose suffixes are ordered by
-their first ``RUN`` words. Runs of words that occur on distinct pages are
-boilerplate; the page keeps its unique runs.
+plain text of pages that mark no article. For it, the open text outside articles
+of each page forms one stream of words, whose suffixes are matched across the
+host by their first ``RUN`` words. Runs of words that occur on distinct pages are
+boilerplate; the page keeps its unique runs, and a short block goes only as part
+of a longer repeated run. Dropped menus and link lists are not searched, as they
+repeat the headlines of other pages.
 
 The suffixes are grouped by a hash of host and leading words instead of being
 sorted in one place, so a host with a large share of all pages is spread over
@@ -17,6 +19,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -164,28 +167,42 @@ def parsed(html: str | None) -> PageParser:
 
 
 def suffixes(host: str, blocks: list[tuple[bool, str]]) -> Iterator[tuple[int, int]]:
-    """Hash of each suffix's host and first ``RUN`` words, with its position among the page's words outside the article.
+    """Hash of each suffix's host and first ``RUN`` words, with its position among the words that markup leaves open.
 
-    A block of fewer words counts as a suffix of its own.
+    The open blocks form one ring of words: what ends a page and what starts it
+    belong to the same frame around the text. Fewer than ``RUN`` words have no suffix.
     """
-    at = 0
-    for _, text in blocks:
-        words = text.split(" ")
-        for i in range(max(1, len(words) - RUN + 1)):
-            yield xxhash.xxh64_intdigest(f"{host}\n{' '.join(words[i:i + RUN])}") - (1 << 63), at + i
-        at += len(words)
+    words = [word for is_open, text in blocks if is_open for word in text.split(" ")]
+    if len(words) >= RUN:
+        ring = words + words[:RUN - 1]
+        for i in range(len(words)):
+            yield xxhash.xxh64_intdigest(f"{host}\n{' '.join(ring[i:i + RUN])}") - (1 << 63), i
+
+
+def unique_words(sizes: list[int], repeated: set[int]) -> list[list[int]]:
+    """Positions that are left of each open block, given the ``sizes`` of the blocks in words, without the runs that start at ``repeated`` positions.
+
+    Of a block, only ``RUN`` repeated words in a row or all words go, so that the first
+    words of a text aren't lost because several texts behind the same notice start alike.
+    """
+    total, start, kept = sum(sizes), 0, []
+    covered = {(i + j) % total for i in repeated for j in range(RUN)}
+    for size in sizes:
+        rest = []
+        for is_covered, run in groupby(range(start, start + size), covered.__contains__):
+            run = list(run)
+            if not is_covered or len(run) < min(RUN, size):
+                rest += run
+        kept.append(rest)
+        start += size
+    return kept
 
 
 def unique_runs(blocks: list[tuple[bool, str]], repeated: set[int]) -> list[str]:
     """The blocks that markup leaves open, without the runs of words that start at ``repeated`` positions."""
-    kept, at = [], 0
-    for is_open, text in blocks:
-        words = text.split(" ")
-        covered = {i + j for i in range(len(words)) if at + i in repeated for j in range(RUN)}
-        if is_open and (rest := [word for i, word in enumerate(words) if i not in covered]):
-            kept.append(" ".join(rest))
-        at += len(words)
-    return kept
+    texts = [text.split(" ") for is_open, text in blocks if is_open]
+    words = [word for text in texts for word in text]
+    return [" ".join(words[i] for i in rest) for rest in unique_words([len(text) for text in texts], repeated) if rest]
 
 
 def main_text(pages: DataFrame) -> DataFrame:

@@ -54,3 +54,13 @@ def test_articles_inside_unclosed_heads_forms_and_marked_wrappers(spark):
         "<head><title>T</title>Bridge <p>It opened today.",
     ]
     assert texts(spark, [(f"http://{i}.example/", page) for i, page in enumerate(pages)]) == dict.fromkeys(range(10), "Bridge It opened today.")
+
+
+def test_headlines_and_short_blocks_stay_where_no_article_is_marked(spark):
+    notice = "this site is run by volunteers and needs your help to stay online"
+    stories = {"Old bridge reopens to all traffic after nine years of repairs": "Cars crossed at noon while bands played on both banks.",
+               "Mayor resigns": "A letter read out on Monday gave poor health as the reason."}
+    links = "".join(f"<li><a href=/>{title}</a></li>" for title in stories)
+    pages = [(f"http://d.example/{len(title)}", f"<nav><ul>{links}</ul></nav><div>{notice}</div><h1>{title}</h1><p>{text}</p><h2>Summary</h2><p>Yes.</p><p>{text[::-1]}</p>")
+             for title, text in stories.items()]
+    assert texts(spark, pages) == {i: f"{title} {text} Summary Yes. {text[::-1]}" for i, (title, text) in enumerate(stories.items())}
