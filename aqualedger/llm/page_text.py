@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 from aqualedger.sources.shared import written
 
 RUN = 8
+OWN_SHARE = 0.1
+"""A page with a smaller share of words of its own, or fewer than ``RUN`` of them, is a near copy."""
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 MAIN = {"article", "main"}
@@ -205,30 +207,57 @@ def unique_runs(blocks: list[tuple[bool, str]], repeated: set[int]) -> list[str]
     return [" ".join(words[i] for i in rest) for rest in unique_words([len(text) for text in texts], repeated) if rest]
 
 
+def near_copies(suffixes: DataFrame) -> DataFrame:
+    """``page`` of every page that is made up of runs that pages before it (in the order of ``page``) hold too."""
+    places = suffixes.filter("at is not null")
+    first = places.groupBy("key").agg(F.min("page").alias("low"), F.max("page").alias("high")).filter("low < high")
+    taken = places.join(written(first.select("key", "low"), "first-pages"), "key").filter("page > low").groupBy("page").agg(
+        F.collect_set("at").alias("taken"))
+    sizes = suffixes.filter("sizes is not null").groupBy("page").agg(F.min("sizes").alias("sizes"))
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = [(sum(map(len, unique_words(sizes, set(taken)))), sum(sizes))
+                   for sizes, taken in zip(batch.column("sizes").to_pylist(), batch.column("taken").to_pylist())]
+            yield batch.select(["page"]).filter(pa.array([left < max(RUN, OWN_SHARE * total) for left, total in own], pa.bool_()))
+
+    return sizes.join(taken, "page").mapInArrow(select, "page bigint")
+
+
 def main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and main ``text`` of every row of ``pages``; other columns are ignored.
 
     Blocks are joined in page order by one space, and white space inside a block
-    becomes one space. A null or empty page has an empty text. Pages with the
-    same content count as one when repeated runs are sought, so copies don't
-    erase each other; repeated rows stay repeated.
+    becomes one space. A null or empty page has an empty text. Pages with the same
+    or nearly the same text outside dropped elements count as one when repeated
+    runs are sought, so copies don't erase each other; repeated rows stay repeated.
     """
-    rows = pages.select(
-        F.col("page_id").cast("long"), F.col("url").cast("string"), F.coalesce("html", F.lit("")).alias("html")).withColumn("content", F.xxhash64("html"))
+    rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.coalesce("html", F.lit("")).alias("html"))
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[^:/?#]+://(?:[^/?#@]*@)?([^/:?#]*)", 1), F.lit("")))
+    rows = rows.withColumn("host", host).withColumn("content", F.xxhash64("host", "html"))
 
     def list_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for host, html, content in zip(*batch.columns):
-                page = parsed(html.as_py())
-                found += [(key, content.as_py(), None if page.marked else at) for key, at in suffixes(host.as_py(), page.outside)]
-            yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in (zip(*found) if found else ([], [], []))],
-                                             ["key", "content", "at"])
-
-    ordered = written(rows.select(host.alias("host"), "html", "content").mapInArrow(
-        list_suffixes, "key bigint, content bigint, at bigint"), "page-suffixes")
-    shared = ordered.groupBy("key").agg(F.min("content").alias("low"), F.max("content").alias("high")).filter("low < high")
+                page, host = parsed(html.as_py()), host.as_py()
+                texts = [text for is_open, text in page.outside if is_open]
+                same = xxhash.xxh64_intdigest("\n".join([host, *page.main, "", *texts])) - (1 << 63)
+                sizes = [text.count(" ") + 1 for text in texts]
+                found += [(key, same, content.as_py(), None if page.marked else at, None if page.marked or at else sizes)
+                          for key, at in suffixes(host, page.outside)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, kind) for column, kind in zip(zip(*found) if found else [[]] * 5, [pa.int64()] * 4 + [pa.list_(pa.int32())])],
+                ["key", "page", "content", "at", "sizes"])
+
+    ordered = written(rows.select("host", "html", "content").mapInArrow(
+        list_suffixes, "key bigint, page bigint, content bigint, at bigint, sizes array<int>"), "page-suffixes")
+    copies = written(near_copies(ordered), "near-copies").withColumn("copy", F.lit(True))
+    counted = F.when(F.col("copy").isNull(), F.col("page"))
+    # A near copy is no page of its own, but differs from every page that marks its article.
+    shared = ordered.join(copies, "page", "left").groupBy("key").agg(
+        F.min(counted).alias("low"), F.max(counted).alias("high"), F.count("at").alias("places"), F.count("*").alias("all")).filter(
+        "low < high or 0 < places and places < all")
     # Pages that mark their article only tell what repeats; the others also need to know where.
     covered = ordered.filter("at is not null").join(written(shared.select("key"), "repeated-runs"), "key").groupBy("content").agg(
         F.collect_set("at").alias("repeated"))

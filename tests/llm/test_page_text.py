@@ -64,3 +64,13 @@ def test_headlines_and_short_blocks_stay_where_no_article_is_marked(spark):
     pages = [(f"http://d.example/{len(title)}", f"<nav><ul>{links}</ul></nav><div>{notice}</div><h1>{title}</h1><p>{text}</p><h2>Summary</h2><p>Yes.</p><p>{text[::-1]}</p>")
              for title, text in stories.items()]
     assert texts(spark, pages) == {i: f"{title} {text} Summary Yes. {text[::-1]}" for i, (title, text) in enumerate(stories.items())}
+
+
+def test_near_copies_keep_their_text_where_no_article_is_marked(spark):
+    notice = "this site is run by volunteers and needs your help to stay online"
+    story = "The old bridge opened again at noon and bands played on both banks until the rain came"
+    pages = [(f"http://e.example/{day}", f"<script>nonce={day}</script><div>{notice}</div><p>Seen {day} May</p><p>{story}</p>") for day in range(1, 21)]
+    copies = {i: f"Seen {i + 1} May {story}" for i in range(20)}
+    assert texts(spark, pages) == {i: f"{notice} {text}" for i, text in copies.items()}
+    other = "A letter read out on Monday gave poor health as the reason why the mayor left"
+    assert texts(spark, [*pages, ("http://e.example/", f"<div>{notice}</div><p>{other}</p>")]) == copies | {20: other}
