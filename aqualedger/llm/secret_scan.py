@@ -1,8 +1,8 @@
 """Secrets in text: known shapes, and literals assigned to names that promise a secret.
 
 Besides three fixed patterns, the text is read as source code or configuration:
-``name = "literal"``, ``"name": "literal"``, ``name: literal``. A value can be a sum
-of literals and names of earlier constants. If the target's name is sensitive,
+``name = "literal"``, ``"name": "literal"``, ``name: literal``, ``name: type = "literal"``,
+``name = other = "literal"``. A value can be a sum of literals and names of earlier constants. If the target's name is sensitive,
 every literal that reaches it is scored by how random it looks.
 """
 
@@ -24,7 +24,16 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "literal")
 
 OPERAND = r"""(?:"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|[^\s"'`,;:=(){}\[\]<>+]+)"""
-PAIR = re.compile(rf"""(?<![\w.-])(["']?)([A-Za-z_][\w.-]*)\1[ \t]*(?::=|=>|=(?!=)|:(?![:/]))[ \t]*({OPERAND}(?:[ \t]*\+[ \t]*{OPERAND})*)""")
+NAME = r"[A-Za-z_][\w.-]*+"
+SET = r"""(?:[ \t]+=(?![=~>])[ \t]*(?=[^\s,;)])|=(?=["']))"""
+"""An equals sign that gives a type or a second name a value; the one that pads a Base64 text doesn't."""
+BRACKETS = r"""(?:\[[^\n="]{0,80}\]|<[^\n="]{0,80}>)"""
+TYPE = rf"""(?:[&*](?:'\w+[ \t]+)?(?:mut[ \t]+)?)?(?:[A-Za-z_][\w.]*+(?:::\w+)*+{BRACKETS}?|{BRACKETS}\w*)[?!]?(?:\[\])*(?:[ \t]*\|[ \t]*[A-Za-z_][\w.]*{BRACKETS}?)*"""
+PLAIN_TYPE = r"(?:\*|\[\d*\])?(?:string|byte|rune|any)\b"
+PAIR = re.compile(rf"""(?<![\w.-])(?:(var)[ \t]+)?(["']?)(?P<name>{NAME})\2
+    (?:[?!]?[ \t]*:[ \t]*(?P<type>{TYPE}){SET}|[ \t]+(?(1){TYPE}|{PLAIN_TYPE}){SET}|[ \t]*(?::=|=>|=(?!=)|:(?![:/]))[ \t]*)
+    (?:(?<=[= \t])(?={NAME}{SET})|(?P<value>{OPERAND}(?:[ \t]*\+[ \t]*{OPERAND})*))""".replace("\n    ", ""))
+"""A name, perhaps with its type, and its value; no value if that is itself a name that is given one."""
 PART = re.compile(OPERAND)
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 SENSITIVE = {
@@ -52,16 +61,27 @@ def assigned_secrets(text: str) -> set[tuple[int, int]]:
     """Spans of literals that reach a sensitive name, directly or through constants."""
     constants: dict[str, list[tuple[int, int]]] = {}
     found = set()
+    names, passed, end = [], [], -1  # of a chain such as ``a = b = "literal"``
     for pair in PAIR.finditer(text):
+        if pair.start() != end:
+            names, passed = [], []
+        # What looks like a type or a second name can be a bare value before an equals sign.
+        passed += [pair.span(group) for group in (["name"] if names else []) + ["type"] if re.search(r"\d", pair[group] or "")]
+        names.append(pair["name"])
+        if pair["value"] is None:
+            end = pair.end()
+            continue
         literals = []
-        for part in PART.finditer(text, pair.start(3), pair.end(3)):
+        for part in PART.finditer(text, *pair.span("value")):
             if part[0][0] in "\"'":
                 literals.append((part.start() + 1, part.end() - 1))
             else:
                 literals += constants.get(part[0], [part.span()])
-        constants[pair[2]] = literals
-        if weight := name_score(pair[2]):
-            found.update((start, end) for start, end in literals if weight * literal_score(text[start:end]) >= LEAST_SCORE)
+        for name in names:
+            constants[name] = literals
+            if weight := name_score(name):
+                found.update((start, end) for start, end in literals + passed if weight * literal_score(text[start:end]) >= LEAST_SCORE)
+        end = -1
     return found
 
 

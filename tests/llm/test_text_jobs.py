@@ -59,6 +59,19 @@ def test_secret_spans(spark):
     assert rows[2].spans == rows[3].spans == "" and rows[2].base_sha256 == sha256(b"").hexdigest()
 
 
+@pytest.mark.parametrize("line", [
+    'db_password: str = "{}"', "def connect(host, auth_token: Optional[str]='{}'):", 'const apiSecret: string = "{}";', 'private apiSecret?: string | null = "{}";',
+    'val apiSecret: String? = "{}"', 'let apiSecret: String = "{}"', 'const API_SECRET: &\'static str = "{}";', 'let api_secret: &str = "{}";',
+    'var apiSecret string = "{}"', '\tapiSecret string = "{}"', 'var apiSecret vault.Value = "{}"', 'String apiSecret = "{}";',
+    'db_password = DEFAULT = "{}"', 'a = db_password = b = "{}"', "auth: {} = x", "auth: {}=", "url?auth={}&user=bob", "auth = {} port = 5432",
+])
+def test_secrets_in_typed_and_chained_assignments(line):
+    literal = "kd83Jd9aQ2xZ"  # made up for the test
+    text = f"x = 1\n{line.format(literal)}\ny = 2\n"
+    assert any(start <= text.index(literal) and text.index(literal) + len(literal) <= end for _, start, end in secret_scan.secrets(text))
+    assert not secret_scan.assigned_secrets(text.replace("auth", "a").replace("db_password", "b").replace("apiSecret", "c").replace("API_SECRET", "d").replace("api_secret", "e").replace("_token", ""))
+
+
 def plain_distance(item, text):
     """Fewest edits between ``item`` and any part of ``text``."""
     row = [0] * (len(text) + 1)
