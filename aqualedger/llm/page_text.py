@@ -1,16 +1,15 @@
-"""Main text of web pages, with boilerplate found by a suffix array per host.
+"""Main text of web pages, with boilerplate found by runs of words that repeat across a host.
 
 Markup settles most pages: text in an ``article`` or ``main`` element is kept, and
 menus, footers, adverts, forms and the like are dropped. What is left open is
 plain text of pages that mark no article. For it, the open text outside articles
 of each page forms one stream of words, whose suffixes are matched across the
-host by their first ``RUN`` words. Runs of words that occur on distinct pages are
+host by a hash of their first ``RUN`` words. Runs of words that occur on distinct pages are
 boilerplate; the page keeps its unique runs, and a short block goes only as part
 of a longer repeated run. Dropped menus and link lists are not searched, as they
 repeat the headlines of other pages.
 
-The suffixes are grouped by a hash of host and leading words instead of being
-sorted in one place, so a host with a large share of all pages is spread over
+The suffixes are grouped by that hash and never sorted, so a host with a large share of all pages is spread over
 tasks.
 """
 
