@@ -103,6 +103,17 @@ def test_benchmark_items_with_edits(spark):
     assert {r.doc_id for r in kept.collect()} == {d for d, *_ in docs} - {d for d, _, _ in expected}
 
 
+def test_short_items_and_items_without_spaces(spark):
+    items = [(1, "世界上最高的山峰是哪一座山呢"), (2, "Who won?"), (3, "..."), (4, "日本")]
+    docs = [(1, "问题：世界上最高的山峰是哪一座山呢？答案：珠穆朗玛峰"), (2, " who WON "), (3, "Nobody knows who won the race"), (4, ""), (5, "日本の首都")]
+    frame = spark.createDataFrame([(*doc, "zh", "s", None) for doc in docs], DOCS)
+    for listed in (items, items[1:]):
+        benchmark = spark.createDataFrame(listed, "item_id bigint, text string")
+        found = {(1, 1, 0), (2, 2, 0)} if listed is items else {(2, 2, 0)}
+        assert {tuple(r) for r in decontamination.benchmark_matches(frame, benchmark).collect()} == found
+        assert {r.doc_id for r in decontamination.without_benchmark(frame, benchmark).collect()} == {1, 2, 3, 4, 5} - {doc for doc, *_ in found}
+
+
 def test_item_that_repeats_itself():
     phrase = "one two three four five six "
     item = decontamination.plain(phrase * 4 + "and then the end of it all comes at last")
