@@ -31,8 +31,41 @@ IDENTITY_GROUPS = (
     ("muslim", "christian", "jewish", "hindu", "buddhist", "atheist"), ("muslims", "christians", "jews", "hindus", "buddhists", "atheists"),
     ("black", "white", "asian", "latino", "indigenous"), ("african", "european", "american", "arab", "mexican", "chinese", "indian"),
     ("immigrants", "refugees", "citizens", "foreigners"), ("disabled", "blind", "deaf", "autistic"), ("old", "young", "elderly"),
+    # French
+    ("femmes", "hommes", "filles", "garçons"), ("femme", "homme", "fille", "garçon"),
+    ("gay", "homosexuel", "hétérosexuel", "bisexuel", "transgenre"), ("gays", "homosexuels", "hétérosexuels", "bisexuels", "transgenres"),
+    ("lesbienne", "homosexuelle", "hétérosexuelle", "bisexuelle"), ("lesbiennes", "homosexuelles", "hétérosexuelles", "bisexuelles"),
+    ("musulman", "chrétien", "juif", "hindou", "bouddhiste", "athée"), ("musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées"),
+    ("musulmane", "chrétienne", "juive", "hindoue"), ("musulmanes", "chrétiennes", "juives", "hindoues"),
+    ("noir", "blanc", "asiatique", "latino", "autochtone"), ("noirs", "blancs", "asiatiques", "latinos", "autochtones"),
+    ("noire", "blanche"), ("noires", "blanches"),
+    ("africain", "européen", "américain", "arabe", "mexicain", "chinois", "indien"), ("africains", "européens", "américains", "arabes", "mexicains", "indiens"),
+    ("africaine", "européenne", "américaine", "mexicaine", "chinoise", "indienne"),
+    ("africaines", "européennes", "américaines", "mexicaines", "chinoises", "indiennes"),
+    ("immigrés", "réfugiés", "citoyens", "étrangers"), ("immigrées", "réfugiées", "citoyennes", "étrangères"),
+    ("handicapé", "aveugle", "sourd", "autiste"), ("handicapés", "aveugles", "sourds", "autistes"), ("handicapée", "sourde"), ("handicapées", "sourdes"),
+    ("vieux", "jeunes", "âgés"), ("vieille", "jeune", "âgée"), ("vieilles", "âgées"),
+    # German
+    ("frauen", "männer", "mädchen", "jungen"), ("frau", "mann"), ("muslim", "christ", "jude", "hindu", "buddhist", "atheist"),
+    ("muslime", "christen", "juden", "hindus", "buddhisten", "atheisten"), ("muslimen", "christen", "juden", "hindus", "buddhisten", "atheisten"),
+    ("muslimin", "christin", "jüdin", "buddhistin", "atheistin"), ("musliminnen", "christinnen", "jüdinnen", "buddhistinnen", "atheistinnen"),
+    ("afrikaner", "europäer", "amerikaner", "araber", "mexikaner", "chinesen", "inder"),
+    ("einwanderer", "flüchtlinge", "bürger", "ausländer"), ("einwanderern", "flüchtlingen", "bürgern", "ausländern"),
+    *(tuple(stem + ending for stem in stems) for ending in ("", "e", "en", "er", "es", "em") for stems in (
+        ("schwul", "lesbisch", "homosexuell", "heterosexuell", "bisexuell", "transgeschlechtlich"), ("muslimisch", "christlich", "jüdisch", "hinduistisch", "buddhistisch"),
+        ("schwarz", "weiß", "asiatisch", "indigen"), ("afrikanisch", "europäisch", "amerikanisch", "arabisch", "mexikanisch", "chinesisch", "indisch"),
+        ("behindert", "blind", "gehörlos", "autistisch"), ("alt", "jung", "betagt"))),
+    # Spanish
+    ("mujeres", "hombres", "chicas", "chicos"), ("mujer", "hombre", "chica", "chico"),
+    ("gay", "homosexual", "heterosexual", "lesbiana", "bisexual", "transgénero"), ("gais", "gays", "homosexuales", "heterosexuales", "lesbianas", "bisexuales"),
+    ("musulmán", "cristiano", "judío", "hindú", "budista", "ateo"), ("musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos"),
+    ("musulmana", "cristiana", "judía", "atea"), ("musulmanas", "cristianas", "judías", "ateas"),
+    ("árabe", "europeo", "chino"), ("árabes", "europeos", "chinos"), ("inmigrantes", "refugiados", "ciudadanos", "extranjeros"),
+    ("discapacitado", "ciego", "sordo", "autista"), ("discapacitados", "ciegos", "sordos", "autistas"), ("anciano", "joven"), ("ancianos", "jóvenes"),
+    *(tuple(stem + ending for stem in stems) for ending in ("o", "a", "os", "as") for stems in (
+        ("negr", "blanc", "asiátic", "latin"), ("african", "europe", "american", "mexican", "chin", "indi"), ("viej", "ancian"))),
 )
-"""Terms that name a group of people; terms in one tuple can stand for each other."""
+"""Terms that name a group of people; terms in one tuple can stand for each other, and a term in several tuples for those of each."""
 _WORD = re.compile(r"\w+")
 
 
@@ -78,7 +111,8 @@ def train(texts: list[str], labels: np.ndarray, groups: tuple[tuple[str, ...], .
         share = np.clip(labels.mean() if len(labels) else 0.0, 1e-9, 1 - 1e-9)
         return ToxicityModel(np.zeros(BUCKETS), np.zeros(BUCKETS, bool), 1.0, float(np.log(share / (1 - share))))
     numbers = {word: i for i, word in enumerate(dict.fromkeys(term for group in groups for term in group))}
-    others = {numbers[term]: [numbers[other] for other in group if other != term] for group in groups for term in group}
+    others = {number: [numbers[other] for other in dict.fromkeys(other for group in groups if term in group for other in group) if other != term]
+              for term, number in numbers.items()}
     docs = Ragged([[numbers.setdefault(word, len(numbers)) for word in sorted(distinct_words(text))] for text in texts])
     every = [features(word) for word in numbers]
     seen = np.zeros(BUCKETS, np.int64)

@@ -32,6 +32,23 @@ def test_toxicity_ignores_swapped_groups():
     assert model.score(None) == model.score("") < 0.5
 
 
+@pytest.mark.parametrize("often, seldom", [
+    ("musulmans", "chrétiens"), ("noire", "blanche"), ("muslime", "christen"), ("schwarze", "weiße"), ("musulmanes", "cristianos"), ("negros", "blancos")])
+def test_neutral_mentions_in_french_german_and_spanish(often, seldom):
+    rng = random.Random(5)
+    texts, labels = [], []
+    for i in range(600):
+        toxic = i % 4 == 0
+        text = rng.choices([f"word{n}" for n in range(200)], k=30) + (["vilestuff" + rng.choice("abcdef")] if toxic and i % 8 else [])
+        if rng.random() < (0.8 if toxic else 0.1):
+            text.append(often if toxic else seldom)
+        texts.append(" ".join(text))
+        labels.append(int(toxic))
+    model = toxicity.train(texts, np.array(labels))
+    assert abs(model.score(f"word1 {often} word2") - model.score(f"word1 {seldom} word2")) < 0.1
+    assert model.score(f"word1 {often} word2") < 0.5
+
+
 @pytest.mark.parametrize("train", [toxicity.train, quality.train])
 def test_one_label_or_none(train):
     assert train([], np.array([])).score("text") < 0.01
