@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqualedger.llm import (
-    decontamination, mixing, page_text, quality, secret_scan, simhash, subwords, token_files, toxicity, vector_search, warc)
+    decontamination, mixing, page_text, periodic_runs, quality, secret_scan, simhash, subwords, token_files, toxicity, vector_search, warc)
 
 TOKENIZER = "byte_bpe_50k.json"
 END_OF_TEXT = 2
@@ -82,3 +82,16 @@ def found_secrets(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and its edit distance."""
     return decontamination.benchmark_matches(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs in every document, the longest one, and digests of all runs and of the text without them."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("most"), (-r["start"]).alias("first"), (-r["period"]).alias("least"), r.alias("run"))))["run"]
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    found = periodic_runs.periodic_runs(docs).withColumn("longest", longest)
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+        F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise("")), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"))
