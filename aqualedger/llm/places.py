@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aqualedger.sources.shared import written
@@ -23,4 +23,9 @@ def placed(df: DataFrame, *order: str) -> DataFrame:
     part = F.shiftright("place", PART_BITS).cast("int")
     sizes = dict(rows.groupBy(part).count().collect())  # one number per partition
     before = list(accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0) + 1)), initial=0))
-    return rows.withColumn("place", F.col("place").bitwiseAND(F.lit((1 << PART_BITS) - 1)) + F.get(F.lit(before).cast("array<bigint>"), part))
+    return rows.withColumn("place", F.col("place").bitwiseAND(F.lit((1 << PART_BITS) - 1)) + number_at(before, part))
+
+
+def number_at(numbers: list[int], place: Column) -> Column:
+    """The one of ``numbers`` at a place; they are passed as one text, as a literal for each takes long to build."""
+    return F.get(F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<bigint>"), place.cast("int"))

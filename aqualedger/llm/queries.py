@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqualedger.llm import (
-    decontamination, mixing, page_text, periodic_runs, quality, secret_scan, simhash, subwords, token_files, toxicity, vector_search, warc)
+    decontamination, mixing, packing, page_text, periodic_runs, quality, secret_scan, simhash, subwords, token_files, toxicity, vector_search, warc)
 
 TOKENIZER = "byte_bpe_50k.json"
 END_OF_TEXT = 2
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -95,3 +96,9 @@ def run_digests(docs: DataFrame) -> DataFrame:
         F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
         F.sha2(F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise("")), 256).alias("runs_sha256"),
         F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Token ids of every document, packed into sequences of 2048 that end each document with id 0."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+    return packing.pack(table(spark, root, "documents"), tokenizer, end_id=0, length=2048).drop("ids")

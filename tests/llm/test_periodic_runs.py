@@ -17,7 +17,7 @@ def plain_runs(words):
                 i += 1
             if i + period - start >= max(12, 2 * period):
                 found.setdefault((start, i + period - start), period)
-            i += i == start or i + period < len(words)
+            i += 1
     return sorted(((start, length, period) for (start, length), period in found.items()), key=lambda run: (run[0], run[2]))
 
 
