@@ -15,16 +15,13 @@ A file holds, in this order:
 
 from __future__ import annotations
 
-import re
 import struct
 import zlib
 from collections.abc import Iterator
-from functools import cache
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import regex
 import xxhash
 import zstandard
 from pyarrow import fs
@@ -33,13 +30,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from aqualedger.llm.text_encoder import text_encoder
 from aqualedger.sources.shared import shared_path
 
 FRAME_IDS = 1 << 16
 INDEX_MAGIC, SEEK_MAGIC, FOOTER_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 NO_DOC = -(1 << 63)
-CACHED_PIECES = 400_000
-DOCS_AT_ONCE = 64
 
 
 class TokenFileWriter:
@@ -123,60 +119,6 @@ class TokenFileReader:
         return self.source.read(size)
 
 
-class PieceEncoder:
-    """Encodes texts with a byte-level BPE tokenizer, each distinct piece once while it is remembered.
-
-    Such a tokenizer first splits text with ``TOKEN`` and merges bytes only inside
-    the parts, never over a space that a non-space follows. The ids of a text are
-    therefore those of its pieces between such spaces, in order. Strings that
-    look like special tokens are ordinary text.
-    """
-
-    def __init__(self, tokenizer: Tokenizer, id_bytes: int):
-        self.model, self.id_bytes = tokenizer.model, id_bytes
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [_pieces(text) for text in texts]
-        new = {piece for pieces in split for piece in pieces if piece not in self.known}
-        if len(self.known) + len(new) > CACHED_PIECES:
-            self.older, self.known = self.known, {}
-            new = {piece for pieces in split for piece in pieces}
-        for piece in new:
-            self.known[piece] = self.older.get(piece) or b"".join(map(self._token_ids, TOKEN.findall(piece)))
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
-
-    def _token_ids(self, part: str) -> bytes:
-        if (ids := self.known.get(part) or self.older.get(part)) is None:
-            found = self.model.tokenize(part.encode().decode("latin-1").translate(BYTE_LETTERS))
-            ids = self.known[part] = b"".join(token.id.to_bytes(self.id_bytes, "little") for token in found)
-        return ids
-
-
-@cache
-def encoder(tokenizer_file: str, id_bytes: int) -> PieceEncoder:
-    """The encoder of this Python process, kept from task to task."""
-    return PieceEncoder(Tokenizer.from_file(tokenizer_file), id_bytes)
-
-
-def _byte_letters() -> dict[int, int]:
-    """The printable letter that stands for each byte in a byte-level vocabulary: itself, or the next one from U+0100."""
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = (byte for byte in range(256) if byte not in printable)
-    return {byte: 0x100 + place for place, byte in enumerate(others)}
-
-
-BYTE_LETTERS = _byte_letters()
-TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-"""The public split pattern of byte-level BPE vocabularies."""
-
-
-def _pieces(text: str) -> list[str]:
-    parts = re.split(r" (?=\S)", text) if re.search(r" (?:\s|$)", text) else text.split(" ")
-    return [parts[0], *[" " + part for part in parts[1:]]] if text else []
-
-
 def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int) -> list[tuple[str, int]]:
     """Encode every whole text and write the ids in ascending ``doc_id`` order, one file per range of ids.
 
@@ -191,19 +133,15 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int) -> list
     id_bytes = 2 if max(Tokenizer.from_file(tokenizer_file).get_vocab_size(), end_id + 1) <= 1 << 16 else 4
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, end = encoder(tokenizer_file, id_bytes), end_id.to_bytes(id_bytes, "little")
-        context, writer = TaskContext.get(), None
+        encoder, context, writer = text_encoder(tokenizer_file), TaskContext.get(), None
         where, folder = fs.FileSystem.from_uri(target)
         name = f"part-{context.partitionId():06d}-{context.taskAttemptId()}.ids.zst"
         for batch in batches:
-            for at in range(0, len(batch), DOCS_AT_ONCE):
-                rows = batch.slice(at, DOCS_AT_ONCE)
-                if writer is None:
-                    where.create_dir(folder, recursive=True)
-                    writer = TokenFileWriter(where.open_output_stream(f"{folder}/{name}", compression=None), id_bytes)
-                texts = [text or "" for text in rows.column(1).to_pylist()]
-                for doc_id, ids in zip(rows.column(0).to_pylist(), pieces.encode(texts)):
-                    writer.add(doc_id, ids + end)
+            if writer is None and len(batch):
+                where.create_dir(folder, recursive=True)
+                writer = TokenFileWriter(where.open_output_stream(f"{folder}/{name}", compression=None), id_bytes)
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
+                writer.add(doc_id, np.append(ids, end_id).astype(f"<u{id_bytes}").tobytes())
         if writer:
             writer.close()
             yield pa.RecordBatch.from_pydict({"part": [context.partitionId()], "path": [f"{target}/{name}"],

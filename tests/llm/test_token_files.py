@@ -11,12 +11,11 @@ from tokenizers import Tokenizer
 from aqualedger.llm import token_files
 
 TEXTS = ["", None, "plain words in a row", "  two  spaces   three\n \n and\tlines \n", " ", "a\x1cb \x1d c\x85 d e   f", "it's we'll DON'T 123,456",
-         "naïve – 東京 🎉🎉  emoji", "<|endoftext|> is text <|endoftext|>", "trailing ", "\n\n x", "word " * 40_000]
+         "naïve – 東京 🎉🎉  emoji", "<|endoftext|> is a token of its own <|endoftext|>", "trailing ", "\n\n x", "word " * 40_000]
 
 
 def plain_ids(text):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
 
 
