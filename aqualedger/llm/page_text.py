@@ -16,8 +16,8 @@ tasks.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
-from html.parser import HTMLParser
 from itertools import groupby
 from typing import NamedTuple
 
@@ -26,6 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aqualedger.llm.markup import Tag, markup
 from aqualedger.sources.shared import written
 
 RUN = 8
@@ -48,11 +49,11 @@ KEPT, FORM, MARKED, NEVER = range(4)
 """Whether text is dropped, by what can still hold the article: a form always can, a marked wrapper if there is no better one."""
 
 
-def drop_level(tag: str, attrs: list[tuple[str, str | None]]) -> int:
-    if tag in DROPPED:
-        return FORM if tag == "form" else NEVER
-    marked = tag not in ("html", "body", *MAIN) and any(
-        name in ("class", "id", "role") and value and MARKS.search(LAYOUT.sub("", value)) for name, value in attrs)
+def drop_level(tag: Tag) -> int:
+    if tag.name in DROPPED:
+        return FORM if tag.name == "form" else NEVER
+    marked = tag.attributes and tag.name not in ("html", "body", *MAIN) and any(
+        MARKS.search(LAYOUT.sub("", value)) for value in tag.values({"class", "id", "role"}))
     return MARKED if marked else KEPT
 
 
@@ -61,32 +62,45 @@ class Element(NamedTuple):
     dropped: int = KEPT
     inside: str = ""  # the innermost article or main element
     wrapped: bool = False  # that element stands in a marked wrapper
+    inline_from: int = -1  # where the open inline elements that it belongs to start, if it is one
 
 
-class PageParser(HTMLParser):
+class PageParser:
     """Collects a page's text as blocks: ``main`` ones of the article, and ``(open, text)`` ones outside it."""
 
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.stack: list[Element] = []
+        self.open: Counter[str] = Counter()  # elements in the stack, by name
         self.blocks: list[tuple[Element, str]] = []
         self.main: list[str] = []
         self.outside: list[tuple[bool, str]] = []
         self.marked = False
         self.block: list[str] = []
 
-    def handle_starttag(self, tag, attrs):
+    def read(self, html: str) -> None:
+        for part in markup(html):
+            if isinstance(part, str):
+                self.add_text(part)
+            elif part.ends:
+                self.end(part.name)
+            else:
+                self.start(part)
+        self.flush()
+        self.settle()
+
+    def start(self, element: Tag) -> None:
+        tag = element.name
         self.end_head(tag)
         if tag == "br":
             self.block.append(" ")
         elif tag not in INLINE:
             self.flush()
-        if tag in VOID:
+        if tag in VOID or element.empty:
             return
         if tag not in INLINE:
             self.end_open(tag)
         parent = self.stack[-1] if self.stack else Element("")
-        dropped, inside, wrapped = max(parent.dropped, drop_level(tag, attrs)), parent.inside, parent.wrapped
+        dropped, inside, wrapped = max(parent.dropped, drop_level(element)), parent.inside, parent.wrapped
         if tag in MAIN:
             # Articles in a dropped part of an article are comments or teasers.
             if dropped in (FORM, MARKED) and (tag == "main" or inside != "article"):
@@ -95,43 +109,51 @@ class PageParser(HTMLParser):
             self.marked |= dropped == KEPT and not wrapped
         if bool(dropped) != bool(parent.dropped):
             self.flush()
-        self.stack.append(Element(tag, dropped, inside, wrapped))
+        inline_from = (parent.inline_from if parent.inline_from >= 0 else len(self.stack)) if tag in INLINE else -1
+        self.stack.append(Element(tag, dropped, inside, wrapped, inline_from))
+        self.open[tag] += 1
 
-    def handle_startendtag(self, tag, attrs):
-        self.end_head(tag)
-        if tag not in INLINE or tag == "br":
-            self.handle_data(" ") if tag == "br" else self.flush()
+    def close(self, place: int) -> None:
+        """End the elements from ``place`` in the stack on."""
+        self.open.subtract(element.tag for element in self.stack[place:])
+        del self.stack[place:]
 
-    def end_head(self, tag=""):
+    def end_head(self, tag: str = "") -> None:
         """End a ``head`` that was left open where ``tag``, or text, belongs to the body."""
         if self.stack and self.stack[-1].tag == "head" and tag not in HEAD_PARTS:
             self.flush()
-            self.stack.pop()
+            self.close(len(self.stack) - 1)
 
-    def handle_endtag(self, tag):
+    def end(self, tag: str) -> None:
         if tag not in INLINE:
             self.flush()
+        if not self.open[tag]:
+            return
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i].tag == tag:
                 if bool(self.stack[-1].dropped) != (i > 0 and bool(self.stack[i - 1].dropped)):
                     self.flush()
-                del self.stack[i:]
+                self.close(i)
                 break
 
-    def end_open(self, tag):
+    def end_open(self, tag: str) -> None:
         """End the paragraphs and items that a block ``tag`` ends by starting."""
         i = len(self.stack) - 1
-        while i >= 0 and ((name := self.stack[i].tag) in INLINE or name == "p" or name == tag and tag in ENDED_BY_NEXT):
-            if name not in INLINE:
-                del self.stack[i:]
-            i -= 1
+        while i >= 0:
+            if self.stack[i].inline_from >= 0:
+                i = self.stack[i].inline_from - 1
+            elif (name := self.stack[i].tag) == "p" or name == tag and tag in ENDED_BY_NEXT:
+                self.close(i)
+                i -= 1
+            else:
+                break
 
-    def handle_data(self, data):
+    def add_text(self, data: str) -> None:
         if not data.isspace():
             self.end_head()
         self.block.append(data)
 
-    def flush(self):
+    def flush(self) -> None:
         if self.block:
             text = " ".join("".join(self.block).split())
             self.block = []
@@ -139,7 +161,7 @@ class PageParser(HTMLParser):
             if text and element.tag not in ("script", "style"):
                 self.blocks.append((element, text))
 
-    def settle(self):
+    def settle(self) -> None:
         """Tell the article from the rest.
 
         An article in a marked wrapper counts if no other ``article`` has text and it
@@ -160,10 +182,7 @@ class PageParser(HTMLParser):
 
 def parsed(html: str | None) -> PageParser:
     parser = PageParser()
-    parser.feed(html or "")
-    parser.close()
-    parser.flush()
-    parser.settle()
+    parser.read(html or "")
     return parser
 
 

@@ -1,4 +1,6 @@
-from aqualedger.llm.page_text import main_text
+import pytest
+
+from aqualedger.llm.page_text import main_text, parsed
 
 SCHEMA = "page_id bigint, url string, html string, text string"
 
@@ -74,3 +76,19 @@ def test_near_copies_keep_their_text_where_no_article_is_marked(spark):
     assert texts(spark, pages) == {i: f"{notice} {text}" for i, text in copies.items()}
     other = "A letter read out on Monday gave poor health as the reason why the mayor left"
     assert texts(spark, [*pages, ("http://e.example/", f"<div>{notice}</div><p>{other}</p>")]) == copies | {20: other}
+
+
+@pytest.mark.parametrize("html, text", [
+    ("a<![endif-->b<![x[y]]>c<![>d", "abcd"), ("a<!-->b<!--->c<!-- > --!>d", "abcd"), ("a < b <3 &lt;p&gt; &#9999999999999;", "a < b <3 <p> \ufffd"),
+    ("a<i title='>' class = x>b</i ><?php x ?>c</>d", "abcd"), ("a<script>'<b>'</script >b<textarea><b></textarea>c", "a b c"), ("a<b unfinished", "a"),
+    ("a<!-- never closed <p>b", "a"), ("a<i title=\"b>c", "ac"),
+])
+def test_odd_markup(html, text):
+    assert " ".join(parsed(f"<main>{html}").main) == text
+
+
+@pytest.mark.parametrize("part", [
+    "<b><li>", "<div></b></i></x>", "<a ", '<a b="', '<a b=">"', "<!--", "<", "</ ", "<script>", '<div class="menu ad ">', "<p><b>", "<![", "&#9", "<a = "])
+def test_long_pages_of_odd_markup(part):
+    page = parsed("<main>story</main>" + part * (1_000_000 // len(part)))
+    assert page.main == ["story"]
