@@ -57,30 +57,53 @@ def literal_score(literal: str) -> float:
     return bits if re.search(r"\d", literal) else bits / 2
 
 
+class Value:
+    """What a name stands for: spans of literals, and the values of the constants that it is made of."""
+
+    __slots__ = ("spans", "constants", "weight")
+
+    def __init__(self):
+        self.spans: list[tuple[int, int]] = []
+        self.constants: list[Value] = []
+        self.weight = 0.0  # of the most sensitive name that it has been scored for
+
+    def reaching(self, weight: float) -> Iterator[tuple[int, int]]:
+        """All spans in the value that have not yet been scored for a name of such ``weight``."""
+        values = [self]
+        while values:
+            value = values.pop()
+            if value.weight < weight:
+                value.weight = weight
+                yield from value.spans
+                values += value.constants
+
+
 def assigned_secrets(text: str) -> set[tuple[int, int]]:
     """Spans of literals that reach a sensitive name, directly or through constants."""
-    constants: dict[str, list[tuple[int, int]]] = {}
+    constants: dict[str, Value] = {}
     found = set()
-    names, passed, end = [], [], -1  # of a chain such as ``a = b = "literal"``
+    names, value, end = [], Value(), -1  # of a chain such as ``a = b = "literal"``
     for pair in PAIR.finditer(text):
         if pair.start() != end:
-            names, passed = [], []
+            names, value = [], Value()
         # What looks like a type or a second name can be a bare value before an equals sign.
-        passed += [pair.span(group) for group in (["name"] if names else []) + ["type"] if re.search(r"\d", pair[group] or "")]
+        value.spans += [pair.span(group) for group in (["name"] if names else []) + ["type"] if re.search(r"\d", pair[group] or "")]
         names.append(pair["name"])
         if pair["value"] is None:
             end = pair.end()
             continue
-        literals = []
+        assigned = Value()
         for part in PART.finditer(text, *pair.span("value")):
             if part[0][0] in "\"'":
-                literals.append((part.start() + 1, part.end() - 1))
+                assigned.spans.append((part.start() + 1, part.end() - 1))
+            elif constant := constants.get(part[0]):
+                assigned.constants.append(constant)
             else:
-                literals += constants.get(part[0], [part.span()])
-        for name in names:
-            constants[name] = literals
-            if weight := name_score(name):
-                found.update((start, end) for start, end in literals + passed if weight * literal_score(text[start:end]) >= LEAST_SCORE)
+                assigned.spans.append(part.span())
+        value.constants.append(assigned)
+        constants |= dict.fromkeys(names, assigned)
+        if weight := max(map(name_score, names)):
+            found.update((start, end) for start, end in value.reaching(weight) if weight * literal_score(text[start:end]) >= LEAST_SCORE)
         end = -1
     return found
 
@@ -92,8 +115,15 @@ def secrets(text: str) -> list[tuple[str, int, int]]:
     base += [("access", *match.span()) for match in ACCESS.finditer(text)] if "AKIA" in text else []
     base += [("hex", *match.span()) for match in HEX.finditer(text)]
     literals = assigned_secrets(text) if marked else ()
-    added = [("literal", start, end) for start, end in literals if not any(a <= start and end <= b for _, a, b in base)]
-    return sorted(base + added, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
+    spans = sorted(base + [("literal", start, end) for start, end in literals], key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
+    found, covered = [], 0  # covered: where the matches so far end
+    for span in spans:
+        if span[0] != "literal":
+            covered = max(covered, span[2])
+        elif span[2] <= covered:
+            continue
+        found.append(span)
+    return found
 
 
 def written_out(spans: list[tuple[str, int, int]]) -> str:

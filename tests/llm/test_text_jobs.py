@@ -89,8 +89,19 @@ def test_secrets_in_typed_and_chained_assignments(line):
     assert not secret_scan.assigned_secrets(text.replace("auth", "a").replace("db_password", "b").replace("apiSecret", "c").replace("API_SECRET", "d").replace("api_secret", "e").replace("_token", ""))
 
 
+def test_secrets_in_long_and_repetitive_texts():
+    literal = "kd83Jd9aQ2xZ"  # made up for the test
+    doubled = f'x = "{literal}"\n' + "x = x + x\n" * 50_000 + "password = x\n"
+    at = doubled.index(literal)
+    assert secret_scan.secrets(doubled)[-1] == ("literal", at, at + len(literal))
+    assert len(secret_scan.secrets(f'password = "{literal}"\n' * 40_000)) == 40_000
+    assert len(secret_scan.secrets(f'x = x + "{literal}"\ndb_key = x\n' * 20_000)) == 20_000
+    assert secret_scan.secrets("a1 = " * 200_000) == []
+
+
 def plain_distance(item, text):
-    """Fewest edits between ``item`` and any part of ``text``."""
+    """Fewest edits between ``item``, with the spaces around it, and any part of ``text``."""
+    item, text = decontamination.spaced(item), f" {text} "
     row = [0] * (len(text) + 1)
     for i, a in enumerate(item, 1):
         last, row = row, [i]
@@ -121,14 +132,15 @@ def test_benchmark_items_with_edits(spark):
 
 
 def test_short_items_and_items_without_spaces(spark):
-    items = [(1, "世界上最高的山峰是哪一座山呢"), (2, "Who won?"), (3, "..."), (4, "日本")]
-    docs = [(1, "问题：世界上最高的山峰是哪一座山呢？答案：珠穆朗玛峰"), (2, " who WON "), (3, "Nobody knows who won the race"), (4, ""), (5, "日本の首都")]
+    items = [(1, "世界上最高的山峰是哪一座山呢"), (2, "Who won it?"), (3, "..."), (4, "日本")]
+    docs = [(1, "问题：世界上最高的山峰是哪一座山呢？答案：珠穆朗玛峰"), (2, " who WON it"), (3, "nobody knows who won it really"), (4, ""), (5, "東京は日本の首都"),
+            (6, "who won items")]
     frame = spark.createDataFrame([(*doc, "zh", "s", None) for doc in docs], DOCS)
     for listed in (items, items[1:]):
         benchmark = spark.createDataFrame(listed, "item_id bigint, text string")
-        found = {(1, 1, 0), (2, 2, 0)} if listed is items else {(2, 2, 0)}
+        found = {(1, 1, 0), (2, 2, 0), (3, 2, 0), (5, 4, 0)} - (set() if listed is items else {(1, 1, 0)})
         assert {tuple(r) for r in decontamination.benchmark_matches(frame, benchmark).collect()} == found
-        assert {r.doc_id for r in decontamination.without_benchmark(frame, benchmark).collect()} == {1, 2, 3, 4, 5} - {doc for doc, *_ in found}
+        assert {r.doc_id for r in decontamination.without_benchmark(frame, benchmark).collect()} == {1, 2, 3, 4, 5, 6} - {doc for doc, *_ in found}
 
 
 def test_item_that_repeats_itself():
