@@ -4,7 +4,8 @@ An item may differ from its copy in a document by a budget of *k* edits, a share
 of its length. Cut into *k + 1* pieces, at least one piece must then occur
 unchanged. One pass over a document finds all pieces of all items; around each
 hit, Myers' bit-parallel algorithm measures the edit distance of the whole item.
-An item too short to be telling inside other text is only compared with whole documents.
+Items of any length are searched inside documents. The spaces around an item count
+as part of it, so that a short one isn't found inside a longer word.
 """
 
 from __future__ import annotations
@@ -20,8 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 EDIT_SHARE = 0.06
-LEAST_WORDS, LEAST_WIDTH = 5, 24
-"""An item with so many words, or so wide, is searched inside documents. Chinese or Japanese characters are two columns wide."""
 BLOCK_CHARS = 1_000_000
 """Items are searched in blocks of about so many characters, each in a pass of its own."""
 _WORD = re.compile(r"\w+")
@@ -32,23 +31,20 @@ def plain(text: str | None) -> str:
     return " ".join(_WORD.findall(text.lower())) if text else ""
 
 
-def telling(item: str) -> bool:
-    """Whether an item is long enough for its text to be no chance find inside a document."""
-    return item.count(" ") + 1 >= LEAST_WORDS or sum(1 + (unicodedata.east_asian_width(c) in "WF") for c in item) >= LEAST_WIDTH
+def spaced(item: str) -> str:
+    """``item`` with a space at each end, except beside Chinese or Japanese characters, which stand next to others."""
+    before, after = ("" if unicodedata.east_asian_width(letter) in "WF" else " " for letter in (item[0], item[-1]))
+    return before + item + after
 
 
 class ItemMatcher:
-    """Finds every item of a block that a text holds within its edit budget, or that is the whole text if the item is short."""
+    """Finds every item of a block that a text holds within its edit budget."""
 
     def __init__(self, items: list[tuple[int | None, str]], edit_share: float):
-        self.items = [(item_id, text, int(len(text) * edit_share)) for item_id, text in items]
+        self.items = [(item_id, spaced(text), int(len(text) * edit_share)) for item_id, text in items]
         self.masks: dict[int, dict[str, int]] = {}
-        self.short: dict[str, list[int]] = defaultdict(list)
         places = defaultdict(list)
         for number, (_, text, budget) in enumerate(self.items):
-            if not telling(text):
-                self.short[text].append(number)
-                continue
             bounds = [len(text) * i // (budget + 1) for i in range(budget + 2)]
             for start, end in zip(bounds, bounds[1:]):
                 places[text[start:end]].append((number, start))
@@ -59,7 +55,7 @@ class ItemMatcher:
 
     def find(self, text: str) -> dict[int, int]:
         """Smallest edit distance of each item found, by its number in the block."""
-        found: dict[int, int] = dict.fromkeys(self.short.get(text, ()), 0)
+        text, found = f" {text} ", {}
         tried: dict[int, int] = {}  # where an item would start in the middle of the last window searched for it
         for end, (length, where) in self.pieces.iter(text) if len(self.pieces) else ():
             for number, offset in where:
@@ -121,9 +117,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, edit_share: float =
 
     Letter case, punctuation and white space don't count. Returns ``doc_id``,
     ``item_id`` and ``distance``, the fewest edits of any occurrence found.
-    Documents and items without words match nothing; items of fewer than
-    ``LEAST_WORDS`` words that are narrower than ``LEAST_WIDTH`` columns only match
-    documents that hold nothing else; rows that share a ``doc_id`` are
+    Documents and items without words match nothing; rows that share a ``doc_id`` are
     reported together. An empty benchmark gives an empty result.
     """
     spark, schema = docs.sparkSession, "doc_id bigint, item_id bigint, distance int"
