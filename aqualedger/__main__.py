@@ -20,13 +20,13 @@ from aqualedger.sources.exports import export_report
 
 
 def registry() -> dict:
-    """Every job of the plans modules that takes (spark, root) and returns a DataFrame, by name."""
+    """Every job of the plans modules that needs only (spark, root) and returns a DataFrame, by name."""
     out = {}
     for module in (reports, jobs, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             sig = inspect.signature(fn)
-            params = list(sig.parameters)
-            if (fn.__module__ == module.__name__ and params[:2] == ["spark", "root"] and len(params) == 2
+            required = [param.name for param in sig.parameters.values() if param.default is param.empty]
+            if (fn.__module__ == module.__name__ and required == ["spark", "root"]
                     and sig.return_annotation in ("DataFrame", "'DataFrame'") and not name.startswith("_")):
                 out[name] = fn
     return out

@@ -1,15 +1,14 @@
 """The prepaid credit ledger: posting commands, history and balances.
 
 Posting is order-dependent: a rejected debit leaves the balance unchanged, so
-a later, smaller debit can still pass. That is a sequential fold per customer,
-which no prefix sum expresses. But a valid adjustment sets the balance whatever
-came before, so each customer's commands are cut into segments that start at
-such adjustments and the segments are folded independently: hash-partitioned
-by (customer, segment), sorted within partitions and walked in one
-Arrow-batched pass per partition, carrying only the current balance. A customer
-with very many commands spreads over many tasks and memory stays bounded. The
-one value a segment cannot know, the balance its opening adjustment replaces,
-is the closing balance of the previous segment and is filled in afterwards.
+a later, smaller debit can still pass. Most commands can be decided without
+walking through all earlier ones. A valid adjustment sets the balance whatever came
+before, so it starts a new segment. Inside a segment the balance is never lower than
+if every debit so far had passed. A chunk of commands whose debits all pass even from that
+balance is therefore accepted whole, from its summary: its net change and the lowest
+opening balance it needs. Only the other chunks are folded command by command, in
+Arrow batches, with one summary row for each chunk between them. A customer with very many
+commands spreads over many tasks as long as credit seldom runs short.
 """
 
 from __future__ import annotations
@@ -23,7 +22,8 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from aqualedger.functions.text import spaced_name
-from aqualedger.operators.ordered import day_number, fold_partitions, keyed_lag, keyed_running_count
+from aqualedger.operators.ordered import day_number, fold_partitions, join_back, keyed_lag, keyed_running_count
+from aqualedger.sources.shared import written
 
 MONEY = "decimal(18,2)"
 
@@ -31,16 +31,15 @@ MONEY = "decimal(18,2)"
 KIND_ALIASES = {"credit": "credit", "add": "credit", "debit": "debit", "deduct": "debit",
                 "adjustment": "adjustment", "adjust": "adjustment", "apply": "apply"}
 
+PASSED_ON = ["seq", "customer_id", "_segment", "_chunk", "_pos", "kind", "amount", "_starts"]
 FOLD_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("customer_id", T.LongType()),
-    T.StructField("kind", T.StringType()), T.StructField("reason", T.StringType()),
-    T.StructField("previous_balance", T.DecimalType(18, 2)), T.StructField("new_balance", T.DecimalType(18, 2)),
-    T.StructField("moved", T.DecimalType(18, 2)),
-])
-SEGMENT_FOLD_SCHEMA = T.StructType(FOLD_SCHEMA.fields + [
-    T.StructField("_segment", T.LongType()), T.StructField("_pos", T.LongType()),
-    T.StructField("_after", T.DecimalType(18, 2)), T.StructField("opening", T.DecimalType(18, 2)),
+    T.StructField("seq", T.LongType()), T.StructField("customer_id", T.LongType()), T.StructField("_segment", T.LongType()),
+    T.StructField("_chunk", T.LongType()), T.StructField("_pos", T.LongType()), T.StructField("kind", T.StringType()),
+    T.StructField("amount", T.DecimalType(18, 2)), T.StructField("_starts", T.BooleanType()), T.StructField("reason", T.StringType()), T.StructField("previous_balance", T.DecimalType(18, 2)),
+    T.StructField("new_balance", T.DecimalType(18, 2)), T.StructField("_after", T.DecimalType(18, 2)),
 ])
+WHOLE_CHUNK = "_chunk"
+"""Kind of the row that stands for a chunk whose commands all pass; its amount is the net change."""
 
 
 def _num(v):
@@ -48,70 +47,40 @@ def _num(v):
 
 
 def _fold_partition(batches):
-    """Walk rows sorted by (customer_id, segment, order), carrying one balance (and the bills paid) per segment.
+    """Walk rows sorted by (customer_id, segment, order), carrying one balance and the bills paid.
 
-    A segment after the first starts at a valid adjustment; its previous
-    balance is unknown here (NULL) and is filled in from the previous segment.
+    The first row of a segment tells the balance before it in ``_before``. ``_after`` is the balance after each row.
     """
-    current, balance, paid, pos = None, Decimal(0), set(), 0
+    current, balance, paid = None, Decimal(0), set()
     for pdf in batches:
         n = len(pdf)
-        reasons, prevs, news, moved = [None] * n, [None] * n, [None] * n, [None] * n
-        positions, afters = [0] * n, [None] * n
+        reasons, prevs, news, afters = pdf["_static"].tolist(), [None] * n, [None] * n, [None] * n
         cust, segments = pdf["customer_id"].tolist(), pdf["_segment"].tolist()
         kinds, amounts, targets = pdf["kind"].tolist(), pdf["amount"].tolist(), pdf["target"].tolist()
-        openings = pdf["opening"].tolist()
-        bills, owners, statuses = pdf["bill_id"].tolist(), pdf["bill_owner"].tolist(), pdf["bill_status"].tolist()
+        openings, bills, statuses = pdf["_before"].tolist(), pdf["bill_id"].tolist(), pdf["bill_status"].tolist()
         for i in range(n):
-            if (cust[i], segments[i]) != current:
-                current, paid, pos = (cust[i], segments[i]), set(), 0
-                balance = _num(openings[i]) if segments[i] == 0 and _num(openings[i]) is not None else Decimal(0)
-                known = segments[i] == 0
-            pos += 1
-            positions[i] = pos
+            key = (None if pd.isna(cust[i]) else cust[i], segments[i])
+            if key != current:
+                current, paid, balance = key, set(), Decimal(openings[i])
             kind, amount = kinds[i], _num(amounts[i])
-            if kind == "adjustment":
-                target = _num(targets[i])
-                if target is None or target < 0:
-                    reasons[i] = "invalid_amount"
-                else:
-                    prevs[i] = balance if known else None
-                    news[i] = target
-                    moved[i] = target - balance if known else None
-                    balance, known = target, True
-            elif kind in ("credit", "debit"):
-                if amount is None or amount <= 0:
-                    reasons[i] = "invalid_amount"
-                elif kind == "debit" and amount > balance:
-                    reasons[i] = "insufficient_credit"
-                else:
-                    new = balance + amount if kind == "credit" else balance - amount
-                    prevs[i], news[i], moved[i] = balance, new, amount
-                    balance = new
-            elif kind == "apply":
-                owner = owners[i]
-                owner = None if owner is None or pd.isna(owner) else int(owner)
-                if amount is None or amount <= 0:
-                    reasons[i] = "invalid_amount"
-                elif owner is None:
-                    reasons[i] = "unknown_bill"
-                elif owner != int(cust[i]):
-                    reasons[i] = "foreign_bill"
-                elif amount > balance:
+            if kind in ("debit", "apply") and reasons[i] is None:
+                if amount > balance:
                     reasons[i] = "insufficient_credit"
-                elif statuses[i] == "Paid" or bills[i] in paid:
+                elif kind == "apply" and (statuses[i] == "Paid" or bills[i] in paid):
                     reasons[i] = "already_paid"
-                else:
-                    prevs[i], news[i], moved[i] = balance, balance - amount, amount
+            if reasons[i] is None:
+                prevs[i] = balance
+                if kind == "adjustment":
+                    balance = _num(targets[i])
+                elif kind in ("debit", "apply"):
                     balance -= amount
+                else:
+                    balance += amount
+                if kind == "apply":
                     paid.add(bills[i])
-            else:
-                reasons[i] = "invalid_kind"
+                news[i] = balance
             afters[i] = balance
-        yield pd.DataFrame({"seq": pdf["seq"], "customer_id": pdf["customer_id"], "kind": pdf["kind"],
-                            "reason": reasons, "previous_balance": prevs, "new_balance": news, "moved": moved,
-                            "_segment": pdf["_segment"], "_pos": positions, "_after": afters,
-                            "opening": pdf["opening"]})
+        yield pdf[PASSED_ON].assign(reason=reasons, previous_balance=prevs, new_balance=news, _after=afters)
 
 
 def post_credit_commands(cmds: DataFrame, openings: DataFrame | None = None,
@@ -127,8 +96,6 @@ def post_credit_commands(cmds: DataFrame, openings: DataFrame | None = None,
     bills' owners and statuses. Rejected commands leave the balance unchanged
     and have NULL balances.
 
-    A valid adjustment sets the balance whatever came before, so the commands
-    from one to the next are folded as a segment of their own, in parallel.
     Customers who ask for one bill more than once are folded whole, because
     whether the bill is already paid depends on all of their earlier commands.
     """
@@ -148,33 +115,72 @@ def post_credit_commands(cmds: DataFrame, openings: DataFrame | None = None,
         c = c.join(op, c["customer_id"] == op["_oc"], "left").drop("_oc")
     else:
         c = c.withColumn("opening", F.lit(None).cast(MONEY))
-    n = fold_partitions(cmds.sparkSession)
     repeats = (c.filter(F.col("kind") == "apply").groupBy("customer_id", "bill_id").count().filter("count > 1")
                .select(F.col("customer_id").alias("_rc")).distinct())
     c = c.join(repeats, c["customer_id"] == repeats["_rc"], "left")
     first = order[0]
     chunk = (day_number(F.col(first)) if dict(c.dtypes)[first].startswith("timestamp")
              else F.floor(F.col(first) / F.lit(1 << 16)).cast("bigint"))
-    valid_adjust = (F.col("kind") == "adjustment") & F.col("target").isNotNull() & (F.col("target") >= 0) & F.col("_rc").isNull()
-    segmented = keyed_running_count(c, ["customer_id"], list(order), valid_adjust, "_segment", chunk)
-    sorted_cmds = (segmented.repartition(n, "customer_id", "_segment")
-                   .sortWithinPartitions("customer_id", "_segment", *order))
-    folded = sorted_cmds.select("seq", "customer_id", "_segment", "kind", "amount", "target", "opening", "bill_id",
-                                "bill_owner", "bill_status").mapInPandas(_fold_partition, SEGMENT_FOLD_SCHEMA)
-    # The balance an opening adjustment replaces: the previous segment's closing balance.
-    closing = folded.groupBy("customer_id", "_segment").agg(
-        F.max_by("_after", "_pos").alias("_close"), F.first("opening", ignorenulls=True).alias("_opening"))
-    carried = keyed_lag(closing, ["customer_id"], ["_segment"], "_close", "_prev_close",
-                        F.floor(F.col("_segment") / F.lit(1 << 16)).cast("bigint"))
-    carried = carried.select(F.col("customer_id").alias("_cc"), F.col("_segment").alias("_cs"),
-                             F.coalesce(F.col("_prev_close"), F.col("_opening"), F.lit(0).cast(MONEY)).alias("_before"))
-    out = folded.join(carried, (folded["customer_id"].eqNullSafe(carried["_cc"])) & (folded["_segment"] == carried["_cs"]),
-                      "left")
-    opens = (F.col("_segment") > 0) & (F.col("_pos") == 1) & F.col("reason").isNull()
-    return out.select("seq", "customer_id", "kind", "reason",
-                      F.when(opens, F.col("_before")).otherwise(F.col("previous_balance")).cast(MONEY).alias("previous_balance"),
-                      "new_balance",
-                      F.when(opens, F.col("new_balance") - F.col("_before")).otherwise(F.col("moved")).cast(MONEY).alias("moved"))
+    kind, amount = F.col("kind"), F.col("amount")
+    debits = kind.isin("debit", "apply")
+    static = (F.when(~kind.isin("credit", "debit", "apply", "adjustment"), "invalid_kind")
+              .when((kind == "adjustment") & F.coalesce(F.col("target") < 0, F.lit(True)), "invalid_amount")
+              .when((kind != "adjustment") & F.coalesce(amount <= 0, F.lit(True)), "invalid_amount")
+              .when((kind == "apply") & F.col("bill_owner").isNull(), "unknown_bill")
+              .when((kind == "apply") & ~F.col("bill_owner").eqNullSafe(F.col("customer_id")), "foreign_bill"))
+    c = c.withColumn("_static", F.coalesce(static, F.when(kind.isNull(), "invalid_kind")))
+    valid = F.col("_static").isNull()
+    starts = valid & (kind == "adjustment") & F.col("_rc").isNull()
+    paid = (kind == "apply") & F.coalesce(F.col("bill_status") == "Paid", F.lit(False))
+    change = (F.when(~valid | paid, 0).when(starts, F.col("target")).when(kind == "credit", amount)
+              .when(debits, -amount).otherwise(0))
+    keys = ["customer_id", "_segment"]
+    c = keyed_running_count(c, ["customer_id"], list(order), starts, "_segment", chunk).withColumns(
+        {"_chunk": chunk, "_change": change.cast(MONEY), "_starts": starts})
+    in_order = Window.partitionBy(*keys, "_chunk").orderBy(*order)
+    c = written(c.withColumns({
+        "_pos": F.row_number().over(in_order).cast("bigint"),
+        "_running": F.sum("_change").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).cast(MONEY)}), "credit-commands")
+
+    # What each chunk needs, and whether the lowest balance it can start from suffices.
+    short = F.when(valid & debits, amount - F.col("_running") + F.col("_change"))
+    summary = c.groupBy(*keys, "_chunk").agg(
+        F.sum("_change").alias("_net"), F.max(short).alias("_need"), F.count("_rc").alias("_repeats"), F.max("opening").alias("_opening"))
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    base = F.when(F.col("_segment") == 0, F.coalesce("_opening", F.lit(0))).otherwise(0)
+    summary = summary.withColumn("_before", (base + F.coalesce(F.sum("_net").over(earlier), F.lit(0))).cast(MONEY)).withColumn(
+        "_sure", (F.col("_repeats") == 0) & F.coalesce(F.col("_before") >= F.col("_need"), F.lit(True)))
+    known = F.coalesce(F.min("_sure").over(earlier.rowsBetween(Window.unboundedPreceding, 0)), F.lit(True))
+    summary = written(summary.withColumn("_known", known), "credit-chunks")
+
+    # Fold the other chunks; a chunk after them that is sure to pass takes part as one row.
+    unsure = join_back(c, summary.filter("not _sure").select(*keys, "_chunk", "_before"), keys)
+    whole = summary.filter("_sure and not _known").select(*keys, "_chunk", "_before", F.col("_net").cast(MONEY).alias("amount"), F.lit(WHOLE_CHUNK).alias("kind"))
+    to_fold = unsure.select(*PASSED_ON, "target", "bill_id", "bill_status", "_static", "_before").unionByName(whole, allowMissingColumns=True)
+    folded = written(to_fold.repartition(fold_partitions(cmds.sparkSession), *keys).sortWithinPartitions(*keys, "_chunk", "_pos")
+                     .mapInPandas(_fold_partition, FOLD_SCHEMA), "folded-credit-commands")
+
+    openings_of = summary.filter("_known").select(*keys, "_chunk", "_before").unionByName(
+        folded.filter(F.col("kind") == WHOLE_CHUNK).select(*keys, "_chunk", F.col("previous_balance").alias("_before")))
+    passed = F.coalesce("_static", F.when(paid, "already_paid"))
+    after = (F.col("_before") + F.col("_running")).cast(MONEY)
+    sure = join_back(c, openings_of, keys).select(
+        *PASSED_ON, passed.alias("reason"), F.when(passed.isNull(), after - F.col("_change")).cast(MONEY).alias("previous_balance"),
+        F.when(passed.isNull(), after).alias("new_balance"), after.alias("_after"))
+    out = sure.unionByName(folded.filter(F.col("kind").isNull() | (F.col("kind") != WHOLE_CHUNK)))
+
+    # The balance that an opening adjustment replaces: the previous segment's closing balance.
+    closing = out.groupBy(*keys).agg(F.max_by("_after", F.struct("_chunk", "_pos")).alias("_close"))
+    first_balance = F.coalesce(*([F.col("_first")] if openings is not None else []), F.lit(0))
+    carried = keyed_lag(closing, ["customer_id"], ["_segment"], "_close", "_previous", F.floor(F.col("_segment") / F.lit(1 << 16)).cast("bigint"))
+    if openings is not None:
+        carried = carried.join(op.select(F.col("_oc"), F.col("opening").alias("_first")), F.col("customer_id") == F.col("_oc"), "left")
+    carried = carried.select(F.col("customer_id").alias("_cc"), F.col("_segment").alias("_cs"), F.coalesce("_previous", first_balance).cast(MONEY).alias("_replaced"))
+    out = out.join(carried, F.col("customer_id").eqNullSafe(F.col("_cc")) & (F.col("_segment") == F.col("_cs")), "left")
+    previous = F.when(F.col("_starts"), F.col("_replaced")).otherwise(F.col("previous_balance"))
+    moved = F.when(F.col("kind") == "adjustment", F.col("new_balance") - previous).otherwise(F.col("amount"))
+    return out.select("seq", "customer_id", "kind", "reason", previous.cast(MONEY).alias("previous_balance"), "new_balance",
+                      F.when(F.col("reason").isNull(), moved).cast(MONEY).alias("moved"))
 
 
 def apply_credit_to_bills(requests: DataFrame, customers: DataFrame, bills: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 DEFAULT_CHUNK = 1 << 16
 
 
-def _join_back(rows: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
+def join_back(rows: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
     """Join per-(key, chunk) summary rows back onto the rows; NULL keys match NULL keys."""
     renamed = summary.select(*[F.col(c).alias(f"_s_{c}") for c in summary.columns])
     cond = None
@@ -40,7 +40,7 @@ def keyed_row_number(df: DataFrame, keys: list[str], order_col: str, out: str =
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*keys, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     inner = Window.partitionBy(*keys, "_chunk").orderBy(order_col)
-    return (_join_back(c, offsets, keys)
+    return (join_back(c, offsets, keys)
             .withColumn(out, (F.col("_offset") + F.row_number().over(inner)).cast("int"))
             .drop("_chunk", "_offset"))
 
@@ -59,7 +59,7 @@ def keyed_running_sum(df: DataFrame, keys: list[str], order_cols: list[str], val
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select(*keys, "_chunk", F.sum("_s").over(before).alias("_offset"))
     inner = Window.partitionBy(*keys, "_chunk").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)
-    return (_join_back(c, offsets, keys)
+    return (join_back(c, offsets, keys)
             .withColumn(out, F.coalesce(F.col("_offset"), zero) + F.coalesce(F.sum(value).over(inner), zero))
             .drop("_chunk", "_offset"))
 
@@ -70,7 +70,7 @@ def keyed_earlier_max(df: DataFrame, keys: list[str], order_col: str, value: str
     tops = c.groupBy(*keys, "_chunk").agg(F.max(value).alias("_m"))
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     inner = Window.partitionBy(*keys, "_chunk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    return (_join_back(c, tops.select(*keys, "_chunk", F.max("_m").over(before).alias("_top")), keys)
+    return (join_back(c, tops.select(*keys, "_chunk", F.max("_m").over(before).alias("_top")), keys)
             .withColumn(out, F.greatest("_top", F.max(value).over(inner))).drop("_chunk", "_top"))
 
 
@@ -90,7 +90,7 @@ def keyed_lag(df: DataFrame, keys: list[str], order_cols: list[str], value: str,
     carry = lasts.select(*keys, "_chunk", F.lag("_lag_last").over(prev_w).alias("_lag_carry"))
     inner = Window.partitionBy(*keys, "_chunk").orderBy(*order_cols)
     first_in_chunk = F.row_number().over(inner) == 1
-    return (_join_back(c, carry, keys)
+    return (join_back(c, carry, keys)
             .withColumn(out, F.when(first_in_chunk, F.col("_lag_carry")).otherwise(F.lag(value).over(inner)))
             .drop("_chunk", "_lag_carry"))
 
@@ -108,7 +108,7 @@ def keyed_running_count(df: DataFrame, keys: list[str], order_cols: list[str], f
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select(*keys, "_chunk", F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_offset"))
     inner = Window.partitionBy(*keys, "_chunk").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
-    return (_join_back(c, offsets, keys)
+    return (join_back(c, offsets, keys)
             .withColumn(out, (F.col("_offset") + F.sum("_flag").over(inner)).cast("bigint"))
             .drop("_flag", "_chunk", "_offset"))
 
@@ -127,7 +127,7 @@ def keyed_first_reaching(marks: DataFrame, points: DataFrame, keys: list[str], l
     above = Window.partitionBy(*keys).orderBy(F.desc("_chunk")).rowsBetween(Window.unboundedPreceding, -1)
     carried = firsts.select(*keys, "_chunk", F.min("_t").over(above).alias("_above"))
     inner = Window.partitionBy(*keys, "_chunk").orderBy(F.desc(level), "_mark").rowsBetween(Window.unboundedPreceding, 0)
-    return (_join_back(both, carried, keys).withColumn(out, F.least(F.min("_time").over(inner), "_above"))
+    return (join_back(both, carried, keys).withColumn(out, F.least(F.min("_time").over(inner), "_above"))
             .filter("_mark").select(*marks.columns, out))
 
 

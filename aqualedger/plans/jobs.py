@@ -33,7 +33,7 @@ from aqualedger.plans import publish
 from aqualedger.plans.config import run_config
 from aqualedger.plans.publish import published
 from aqualedger.session import shared_output_dir
-from aqualedger.sources import profile, tables
+from aqualedger.sources import tables
 from aqualedger.sources.exports import export_report as write_export
 from aqualedger.sources.exports import read_export
 from aqualedger.sources.tables import Tables
@@ -47,8 +47,8 @@ def load_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Columns, types and row count of every billing table."""
-    return profile.table_profile(spark, root)
+    """Columns, types and row count of every billing table; three sample rows of each are written beside them."""
+    return published(spark, publish.table_profile(spark, root))
 
 
 # --- tariffs and settings -------------------------------------------------------------

@@ -22,6 +22,7 @@ from aqualedger.operators import payments as P
 from aqualedger.operators import penalties as N
 from aqualedger.operators.changes import keyed_update, rows_to_append
 from aqualedger.plans.config import run_config
+from aqualedger.sources import profile
 from aqualedger.sources.shared import shared_path
 from aqualedger.sources.snapshots import Outputs, publish
 from aqualedger.sources.tables import Tables
@@ -36,6 +37,12 @@ def _rejected(saved: dict[str, DataFrame]) -> DataFrame:
     return saved["outcomes"].filter(F.col("reason").isNotNull())
 
 
+def table_profile(spark: SparkSession, root: str) -> Outputs:
+    """The columns of every table, and sample rows of each."""
+    samples = profile.table_samples(spark, root)
+    return {"outcomes": profile.table_profile(spark, root)} | {f"sample_{name}": rows for name, rows in samples.items()}
+
+
 def billing_run(t: Tables, as_of: str) -> Outputs:
     """Bills, balances, credit movements, credit payments, audit rows and rejects of the batch of readings."""
     def run(saved: dict[str, DataFrame]) -> B.BillingRun:
@@ -44,7 +51,7 @@ def billing_run(t: Tables, as_of: str) -> Outputs:
     return {
         "priced_readings": B.price_readings(t.readings, t.customer_accounts, t.water_rates, t.billing, as_of),
         "outcomes": lambda saved: run(saved).outcomes,
-        "billing": lambda saved: t.billing.unionByName(run(saved).bills),
+        "bills": lambda saved: run(saved).bills.select(*t.billing.columns),
         "credit_balances": lambda saved: run(saved).balances,
         "credit_movements": lambda saved: rows_to_append(run(saved).movements, t.customer_credit_transactions),
         "credit_payments": lambda saved: rows_to_append(run(saved).payments, t.cashier_billing),

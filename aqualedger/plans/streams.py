@@ -9,14 +9,18 @@ without the setting every run starts afresh under the shared checkpoint folder.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from aqualedger.functions.phones import phone_key
 from aqualedger.operators.ordered import fold_partitions
 from aqualedger.operators.tariffs import settings_snapshot
 from aqualedger.sources.schemas import SCHEMAS
 from aqualedger.sources.shared import shared_path
+from aqualedger.sources.snapshots import committed_attempt, committed_rows, publish
 from aqualedger.sources.tables import Tables, table_path
 from aqualedger.plans.config import run_config
 from aqualedger.streaming import auth, posting
@@ -30,18 +34,6 @@ def _max_attempts(spark: SparkSession, root: str) -> int:
     return int(settings_snapshot(Tables(spark, root).system_settings).first()["max_login_attempts"])
 
 
-def run_stream(spark: SparkSession, stream: DataFrame, base: str) -> DataFrame:
-    """Run a streaming DataFrame to completion into a Parquet sink under ``base`` and read the sink back.
-
-    A restart with the same ``base`` resumes from the checkpoint there.
-    """
-    out = os.path.join(base, "out")
-    query = (stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", os.path.join(base, "checkpoint"))
-             .trigger(availableNow=True).start(out))
-    query.awaitTermination()
-    return spark.read.schema(stream.schema).parquet(out)
-
-
 def stream_session(spark: SparkSession, partitions: int | None = None) -> SparkSession:
     """A session for starting stateful streams, sharing the cluster but with its own SQL settings.
 
@@ -78,31 +70,63 @@ def stream_base(spark: SparkSession, name: str) -> str:
     return os.path.join(kept, name) if kept else shared_path(spark, f"stream-{name}")
 
 
-def auth_log(spark: SparkSession, root: str, base: str, files_per_batch: int | None = None) -> DataFrame:
-    """All authentication events taken in so far, after taking in the new ones.
+def keyed_outcomes(spark: SparkSession, root: str, base: str, wanted: Column, event_key: Column, outcome_key: str,
+                   fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Outcomes of all ``wanted`` authentication events taken in so far; only keys that new events name are folded again.
 
-    They are kept exactly once under ``base``. Outcomes are derived from this
-    log instead of being fixed on arrival, because an event that arrives late
-    changes those of later events.
+    Every micro-batch is published as one snapshot under ``base``: its events, and
+    the outcomes that ``fold`` gives for all events of their keys. Events that arrive
+    late change those of later ones, so a key's whole log is folded, and the
+    outcomes of its newest batch are the ones that count. A run without new
+    events folds nothing.
     """
-    return run_stream(spark, table_stream(spark, root, "auth_events", files_per_batch), base)
+    runs = os.path.join(base, "batches")
+    logged = StructType([*SCHEMAS["auth_events"].fields, StructField("_key", StringType())])
+
+    def keyed(rows: DataFrame, key: Column) -> DataFrame:
+        return rows.withColumn("_key", F.coalesce(F.concat(F.lit("="), key), F.lit("")))
+
+    def folded(log: DataFrame, number: int) -> DataFrame:
+        return keyed(fold(log), F.col(outcome_key)).withColumn("_batch", F.lit(number).cast("bigint"))
+
+    def take_in(events: DataFrame, number: int) -> None:
+        session = events.sparkSession
+        if committed_attempt(session, runs, f"batch={number}") is not None:
+            return
+
+        def outcomes(saved: dict[str, DataFrame]) -> DataFrame:
+            log = committed_rows(session, runs, "events", logged).unionByName(saved["events"])
+            named = saved["events"].select("_key").distinct()
+            return folded(log.join(named, "_key", "left_semi"), number)
+
+        publish(session, {"events": keyed(events.filter(wanted), event_key), "outcomes": outcomes}, runs, f"batch={number}")
+
+    (table_stream(stream_session(spark), root, "auth_events").writeStream.option("checkpointLocation", os.path.join(base, "checkpoint"))
+     .foreachBatch(take_in).trigger(availableNow=True).start().awaitTermination())
+    found = committed_rows(spark, runs, "outcomes", folded(spark.createDataFrame([], logged), 0).schema)
+    newest = found.groupBy("_key").agg(F.max("_batch").alias("_batch"))
+    return found.join(newest, ["_key", "_batch"], "left_semi")
 
 
 def login_lockouts(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Label each login attempt and the 30-minute lockouts per username.
 
-    The number of late events is added to the table ``late_events`` under ``base``.
+    The number of late events so far is added to the table ``late_events`` under
+    ``base``. Another ``max_login_attempts`` starts afresh, in a folder of its own.
     """
-    base = base or stream_base(spark, "login_lockouts")
-    log = auth_log(spark, root, base)
-    auth.late_events(log).write.mode("append").parquet(os.path.join(base, "late_events"))
-    return auth.login_lockouts(log, _max_attempts(spark, root)).select(*LOCKOUT_COLUMNS)
+    most = _max_attempts(spark, root)
+    base = os.path.join(base or stream_base(spark, "login_lockouts"), f"max-attempts-{most}")
+    found = keyed_outcomes(spark, root, base, F.col("event_type").startswith("login_"), F.col("username"), "username",
+                           lambda events: auth.marked_late(auth.login_lockouts(events, most), events))
+    found.agg(F.count_if("late").alias("late_events"), F.count("*").alias("events")).write.mode("append").parquet(os.path.join(base, "late_events"))
+    return found.select(*LOCKOUT_COLUMNS)
 
 
 def verification_outcomes(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Outcome of every one-time-code issue and check."""
-    log = auth_log(spark, root, base or stream_base(spark, "verification_outcomes"))
-    return auth.verification_outcomes(log).select(*CODE_COLUMNS)
+    base = base or stream_base(spark, "verification_outcomes")
+    return keyed_outcomes(spark, root, base, F.col("event_type").startswith("code_"), phone_key(F.col("phone_number")), "phone_key",
+                          auth.verification_outcomes).select(*CODE_COLUMNS)
 
 
 POSTING_COLUMNS = ["kind", "seq", "customer_id", "bill_id", "reason", "amount", "balance", "batch_id"]

@@ -26,10 +26,6 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Remove checkpoint files once the frames that use them are garbage collected.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Keyed stream state (login lockouts, code checks, repeated-event removal)
-    # lives in RocksDB on local disk, so it is not bounded by executor memory.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -71,18 +67,3 @@ def shared_output_dir(spark: SparkSession) -> str:
     """A cluster-configured folder for job outputs: the checkpoint folder, else the SQL warehouse."""
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     return path or spark.conf.get("spark.sql.warehouse.dir")
-
-
-def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and continue from there.
-
-    Used where a multi-stage job reads the same intermediate result more than
-    once: it is computed once, and a lost executor re-reads it instead of
-    recomputing the stages before it. Without a configured checkpoint folder
-    the frame is returned unchanged.
-    """
-    spark = df.sparkSession
-    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
-        return df
-    checkpoint_dir(spark)
-    return df.checkpoint(eager=True)

@@ -77,3 +77,25 @@ def read_snapshot(spark: SparkSession, base: str, run_id: str, name: str) -> Dat
     if done is None:
         raise FileNotFoundError(f"run {run_id} has no committed snapshot under {base}")
     return spark.read.parquet(attempt_folder(base, run_id, name, done))
+
+
+def committed_rows(spark: SparkSession, base: str, name: str, schema) -> DataFrame:
+    """Union of the table ``name`` over the committed snapshots of every run under ``base``.
+
+    One read takes every attempt of every run; the attempt id comes from
+    each row's file path, and a semi-join with the commit records keeps the
+    committed attempts only.
+    """
+    empty = spark.createDataFrame([], schema)
+    commits = commit_records(spark, os.path.join(base, "*", "_commits"))
+    if commits is None:
+        return empty
+    try:
+        rows = spark.read.schema(empty.schema).parquet(os.path.join(base, "*", name, "attempt=*"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return empty
+    rows = rows.withColumn("attempt", F.regexp_extract(F.col("_metadata.file_path"), r"/attempt=([^/]+)/", 1))
+    kept = rows.join(commits.select("attempt").distinct(), "attempt", "left_semi")
+    return kept.select(*empty.columns)

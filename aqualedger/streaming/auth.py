@@ -8,8 +8,8 @@ hash-partitioned, sorted within partitions and folded in one Arrow-batched pass
 per partition, carrying one segment's state at a time, so a username or phone
 with very many events still spreads over many tasks and memory stays bounded.
 
-Events arrive out of order and none is dropped as late. :func:`late_events`
-counts those that arrived after a later event of their username.
+Events arrive out of order and none is dropped as late. :func:`marked_late`
+tells which arrived after a later event of their username.
 """
 
 from __future__ import annotations
@@ -149,10 +149,10 @@ def login_lockouts(events: DataFrame, max_attempts: int = 3) -> DataFrame:
     return _segment_fold(_sorted_segments(sessions, "username"), "username", fold, (0, NONE, NONE), LOCKOUT_SCHEMA)
 
 
-def late_events(events: DataFrame) -> DataFrame:
-    """One row: ``late_events`` that arrived (in ``seq`` order) after a later login event of their username, of all ``events``."""
+def marked_late(outcomes: DataFrame, events: DataFrame) -> DataFrame:
+    """``outcomes`` with ``late``: whether the event arrived (in ``seq`` order) after a later login event of its username."""
     latest = keyed_earlier_max(login_events(events), ["username"], "seq", "event_time", "_latest")
-    return latest.agg(F.count_if(F.col("event_time") < F.col("_latest")).alias("late_events"), F.count("*").alias("events"))
+    return outcomes.join(latest.select("seq", F.coalesce(F.col("event_time") < F.col("_latest"), F.lit(False)).alias("late")), "seq")
 
 
 # --- one-time-code checks ----------------------------------------------------------------

@@ -15,33 +15,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from aqualedger.operators import credits as CR
 from aqualedger.operators import payments as P
-from aqualedger.sources.snapshots import commit_records, committed_attempt, publish
-
-
-def _committed(spark: SparkSession, base: str, name: str, schema) -> DataFrame:
-    """Union of ``name`` over every committed batch snapshot under ``base``.
-
-    One read takes every attempt of every batch; the attempt id comes from
-    each row's file path, and a semi-join with the commit records keeps the
-    committed attempts only.
-    """
-    empty = spark.createDataFrame([], schema)
-    commits = commit_records(spark, os.path.join(base, "*", "_commits"))
-    if commits is None:
-        return empty
-    try:
-        rows = spark.read.schema(empty.schema).parquet(os.path.join(base, "*", name, "attempt=*"))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return empty
-    rows = rows.withColumn("attempt", F.regexp_extract(F.col("_metadata.file_path"), r"/attempt=([^/]+)/", 1))
-    kept = rows.join(commits.select("attempt").distinct(), "attempt", "left_semi")
-    return kept.select(*empty.columns)
+from aqualedger.sources.snapshots import committed_attempt, committed_rows, publish
 
 
 def post_payment_batch(spark: SparkSession, cmds: DataFrame, batch_id: int, base: str, as_of: str) -> None:
@@ -49,7 +26,7 @@ def post_payment_batch(spark: SparkSession, cmds: DataFrame, batch_id: int, base
     run_id = f"batch={batch_id}"
     if committed_attempt(spark, base, run_id) is not None:
         return
-    posted = _committed(spark, base, "accepted", "bill_id bigint")
+    posted = committed_rows(spark, base, "accepted", "bill_id bigint")
     outcomes = P.post_payments(cmds, posted, as_of, order=("created_at", "seq"))
     outcomes = outcomes.select("seq", "customer_id", "bill_id", "reason", "payment_date", "payment_method", "status",
                                "paid_total", F.lit(batch_id).cast("bigint").alias("batch_id"))
@@ -62,7 +39,7 @@ def post_credit_batch(spark: SparkSession, cmds: DataFrame, batch_id: int, base:
     run_id = f"batch={batch_id}"
     if committed_attempt(spark, base, run_id) is not None:
         return
-    balances = _committed(spark, base, "balances", "customer_id bigint, credit_balance decimal(18,2), batch_id bigint")
+    balances = committed_rows(spark, base, "balances", "customer_id bigint, credit_balance decimal(18,2), batch_id bigint")
     current = (balances.groupBy("customer_id")
                .agg(F.max_by("credit_balance", "batch_id").alias("credit_balance")))
     outcomes = CR.post_credit_commands(cmds, current, order=("created_at", "seq")).withColumn(
@@ -73,4 +50,4 @@ def post_credit_batch(spark: SparkSession, cmds: DataFrame, batch_id: int, base:
 
 def read_outcomes(spark: SparkSession, base: str, schema) -> DataFrame:
     """Outcomes of every committed posting batch under ``base``."""
-    return _committed(spark, base, "outcomes", schema)
+    return committed_rows(spark, base, "outcomes", schema)

@@ -1,5 +1,6 @@
 """Edge cases on small rows built here, with odd values included."""
 
+import random
 from datetime import date, datetime
 from decimal import Decimal as D
 
@@ -235,3 +236,31 @@ def test_credit_fold_with_openings_and_leading_adjustments(spark):
                    3: (None, D("50.00"), D("40.00"), D("10.00")), 4: ("invalid_amount", None, None, None),
                    5: (None, D("40.00"), D("5.00"), D("-35.00")), 6: (None, D("7.00"), D("8.00"), D("1.00")),
                    7: (None, D("0.00"), D("0.00"), D("0.00"))}
+
+
+def test_chunks_of_credit_commands_match_brute_force(spark):
+    """Customers over many chunks: one whose credit mostly suffices, one who keeps running short, one with adjustments."""
+    rng = random.Random(11)
+    rows = []
+    for i in range(1500):
+        customer = rng.choice([1, 1, 1, 2, 3])
+        kind = "credit" if rng.random() < (0.4 if customer == 1 else 0.15) else "adjustment" if customer == 3 and rng.random() < 0.05 else "debit"
+        amount = D(rng.randrange(-2, 60 if kind == "debit" else 120)) if rng.random() > 0.01 else None
+        rows.append((i * 9000, customer, kind, amount, D(rng.randrange(-5, 300)) if kind == "adjustment" else None))
+    cmds = spark.createDataFrame(rows, "seq bigint, customer_id bigint, kind string, amount decimal(18,2), target decimal(18,2)")
+    openings = {1: D(500), 2: D(40), 3: D(0)}
+    expected, balances = {}, dict(openings)
+    for seq, customer, kind, amount, target in rows:
+        balance = balances[customer]
+        new = target if kind == "adjustment" else None if amount is None or amount <= 0 else balance + (amount if kind == "credit" else -amount)
+        if kind == "adjustment" and target < 0 or new is None:
+            expected[seq] = ("invalid_amount", None, None, None)
+        elif new < 0:
+            expected[seq] = ("insufficient_credit", None, None, None)
+        else:
+            expected[seq] = (None, balance, new, new - balance if kind == "adjustment" else amount)
+            balances[customer] = new
+    assert sum(reason == "insufficient_credit" for reason, *_ in expected.values()) > 100
+    opened = spark.createDataFrame(list(openings.items()), "customer_id bigint, credit_balance decimal(18,2)")
+    found = credits.post_credit_commands(cmds, opened).collect()
+    assert {r.seq: (r.reason, r.previous_balance, r.new_balance, r.moved) for r in found} == expected and len(found) == len(rows)

@@ -84,3 +84,13 @@ def test_tables_stored_as_plain_folders(spark, scratch_dir):
     src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     tables.read_table(spark, src, "employees").write.parquet(os.path.join(scratch_dir, "employees"))
     assert tables.read_table(spark, scratch_dir, "employees").count() == tables.read_table(spark, src, "employees").count()
+
+
+def test_profile_job_writes_sample_rows(spark, scratch_dir):
+    from aqualedger.plans import jobs, publish
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    assert jobs.table_profile(spark, root).filter("table_name = 'billing'").first().row_count == tables.Tables(spark, root).billing.count()
+    out = snapshots.publish(spark, publish.table_profile(spark, root), scratch_dir, "profile")
+    lowest = sorted(row.bill_id for row in tables.Tables(spark, root).billing.select("bill_id").collect())[:3]
+    assert sorted(row.bill_id for row in out["sample_billing"].collect()) == lowest
+    assert all(out[f"sample_{name}"].count() == 3 for name in ("audit_logs", "readings", "employees"))

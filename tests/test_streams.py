@@ -21,13 +21,27 @@ def test_outcomes_equal_the_batch_result_after_restarts(spark, scratch_dir):
         for number, (job, batch) in enumerate(jobs):
             found = job(spark, source, base=os.path.join(scratch_dir, f"run{number}"))
             assert sorted(map(str, found.collect())) == sorted(map(str, batch(tables.auth_events.filter(F.col("seq") % 3 <= arrived)).collect()))
-    assert len(os.listdir(os.path.join(scratch_dir, "run0", "checkpoint", "commits"))) >= 3
+    state = os.path.join(scratch_dir, "run0", "max-attempts-3")
+    batches = lambda: sorted(os.listdir(os.path.join(state, "batches")))
+    assert len(os.listdir(os.path.join(state, "checkpoint", "commits"))) >= 3 and len(batches()) == 3
     latest, late = {}, 0
     for row in sorted(auth.login_events(tables.auth_events).collect(), key=lambda row: row.seq):
         late += row.event_time < latest.get(row.username, row.event_time)
         latest[row.username] = max(row.event_time, latest.get(row.username, row.event_time))
-    counts = spark.read.parquet(os.path.join(scratch_dir, "run0", "late_events")).orderBy(F.desc("events")).first()
+    counts = spark.read.parquet(os.path.join(state, "late_events")).orderBy(F.desc("events")).first()
     assert counts.late_events == late > 0
+    # One more event of one user: only that user's events are folded again.
+    last = tables.auth_events.filter("event_type = 'login_failure' and username is not null").orderBy(F.desc("seq")).limit(1)
+    more = last.withColumn("seq", F.col("seq") + 1_000_000)
+    more.coalesce(1).write.mode("append").parquet(os.path.join(source, "auth_events.parquet"))
+    found = streams.login_lockouts(spark, source, base=os.path.join(scratch_dir, "run0"))
+    expected = auth.login_lockouts(tables.auth_events.unionByName(more), 3).select(*streams.LOCKOUT_COLUMNS)
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+    folded = spark.read.parquet(os.path.join(state, "batches", "batch=3", "outcomes"))
+    assert [row.username for row in folded.select("username").distinct().collect()] == [last.first().username]
+    known = batches()
+    streams.login_lockouts(spark, source, base=os.path.join(scratch_dir, "run0"))
+    assert batches() == known
 
 
 def test_publish_is_idempotent(spark, scratch_dir):
@@ -67,8 +81,9 @@ def test_billing_run_publishes_one_consistent_snapshot(spark, scratch_dir):
     outcomes = out["outcomes"]
     accepted = outcomes.filter(F.col("reason").isNull())
     stored = Tables(spark, root).billing
-    assert out["billing"].count() == stored.count() + accepted.count()
-    assert out["billing"].select("bill_id").distinct().count() == out["billing"].count()
+    bills = out["bills"]  # only the new ones, to be appended
+    assert bills.columns == stored.columns and bills.count() == accepted.count() > 0
+    assert stored.unionByName(bills).groupBy("bill_id").count().filter("count > 1").isEmpty()
     assert out["credit_movements"].count() == accepted.filter(F.col("credit_applied") > 0).count()
     assert out["credit_payments"].count() == accepted.filter(F.col("status") == "Paid").count()
     assert out["audit_logs"].count() == accepted.count()

@@ -6,7 +6,8 @@ from decimal import Decimal as D
 
 from pyspark.sql import types as T
 
-from aqualedger.operators import audit, credits, penalties, reports, sheets
+from aqualedger.operators import approvals, audit, credits, customers, penalties, reports, sheets
+from aqualedger.plans import jobs
 from aqualedger.plans.streams import table_stream
 from aqualedger.sources.schemas import SCHEMAS
 
@@ -109,3 +110,57 @@ def test_streams_read_single_files_and_folders_on_any_path(spark, root, scratch_
         table_stream(spark, folder, "auth_events").writeStream.trigger(availableNow=True).option(
             "checkpointLocation", f"{out}-state").format("parquet").start(out).awaitTermination()
         assert spark.read.parquet(out).count() == expected
+
+
+def test_outstanding_balances(spark):
+    bills = rows(spark, "billing",
+                 {"bill_id": 1, "customer_id": 1, "status": "Unpaid", "due_date": date(2025, 1, 20), "amount_due": D("10.00")},
+                 {"bill_id": 2, "customer_id": 1, "status": "Paid", "due_date": date(2025, 1, 14), "amount_due": D("20.00")},
+                 {"bill_id": 3, "customer_id": 2, "status": "Overdue", "amount_due": D("30.00")},
+                 {"bill_id": 4, "customer_id": 9, "status": None, "due_date": date(2024, 12, 31)},
+                 {"bill_id": 5, "customer_id": 1, "status": "Pending", "due_date": date(2025, 1, 15)},
+                 {"bill_id": 6, "customer_id": 1, "status": None})
+    paid = rows(spark, "cashier_billing", {"id": 1, "customer_id": 1, "payment_date": T2}, {"id": 2, "customer_id": 1, "payment_date": T1, "status": "Rejected"})
+    found = reports.outstanding_balances(bills, accounts(spark), paid, "2025-01-15 02:00:00").orderBy("bill_id")
+    assert list(map(tuple, found.collect())) == [
+        (1, "Ana Cruz", "M1", D("10.00"), date(2025, 1, 20), "Unpaid", 0, T2), (2, "Ana Cruz", "M1", D("20.00"), date(2025, 1, 14), "Paid", 1, T2),
+        (3, None, None, D("30.00"), None, "Overdue", 0, None), (4, None, None, None, date(2024, 12, 31), None, 15, None)]
+
+
+def test_bill_notices(spark):
+    people = rows(spark, "customer_accounts", {"id": 1, "phone_number": "0917-123-4567"}, {"id": 2, "phone_number": "+63 918 000 1111"},
+                  {"id": 3, "phone_number": "(02) 8123"}, {"id": 4, "phone_number": "9170000000"})
+    settings = [{"setting_key": "company_name", "setting_value": "Lipa Water"}, {"setting_key": "email_notifications", "setting_value": "true"}]
+    bills = spark.createDataFrame([
+        (1, 71, 1, date(2025, 1, 5), D("12.50"), D("200.10"), D("0.00"), "Unpaid"), (2, 72, 2, date(2025, 1, 5), D("10.00"), D("0.00"), D("90.00"), "Paid"),
+        (3, 73, 3, date(2025, 1, 5), D("1.00"), D("9.00"), D("0.00"), "Unpaid"), (4, 74, 4, date(2025, 11, 15), D("100.00"), D("5.00"), D("4.25"), "Partially Paid")],
+        "seq bigint, bill_id bigint, customer_id bigint, due_date date, consumption decimal(12,2), amount_due decimal(18,2), credit_applied decimal(18,2), status string")
+    found = jobs.bill_notice_texts(bills, people, rows(spark, "system_settings", *settings)).orderBy("seq")
+    assert list(map(tuple, found.collect())) == [
+        (1, 71, "639171234567", "Lipa Water: New bill #71 issued.\nAmount: ₱200.10\nDue Date: Jan 5, 2025\nConsumption: 12.5 cu.m."),
+        (2, 72, "639180001111", "Lipa Water: New bill #72 issued.\nAmount: ₱0.00\nConsumption: 10 cu.m.\nCredit applied: ₱90.00\nStatus: FULLY PAID"),
+        (4, 74, "639170000000", "Lipa Water: New bill #74 issued.\nAmount: ₱5.00\nDue Date: Nov 15, 2025\nConsumption: 100 cu.m.\nCredit applied: ₱4.25\nBalance: ₱5.00")]
+    settings[1]["setting_value"] = "True"
+    assert jobs.bill_notice_texts(bills, people, rows(spark, "system_settings", *settings)).isEmpty()
+
+
+def test_advance_registrations(spark):
+    people = rows(spark, "customer_accounts", {"id": 1, "status": "Pending"}, {"id": 2, "status": "Approved"}, {"id": 3, "status": "Active"})
+    events = spark.createDataFrame([(1, 1, "verify"), (2, 1, "approve"), (3, 1, "approve"), (4, 1, "verify"), (5, 2, "verify"), (6, 2, "verify"),
+                                    (7, 3, "approve"), (8, 9, "approve")], "seq bigint, customer_id bigint, kind string")
+    found = customers.advance_registrations(events, people).orderBy("seq").select("seq", "reason", "to_status", "final_status")
+    assert list(map(tuple, found.collect())) == [
+        (1, "invalid_transition", None, "Active"), (2, None, "Approved", "Active"), (3, "invalid_transition", None, "Active"), (4, None, "Active", "Active"),
+        (5, None, "Active", "Active"), (6, "invalid_transition", None, "Active"), (7, "invalid_transition", None, "Active"), (8, "unknown_customer", None, None)]
+
+
+def test_approval_requests_report(spark):
+    staff = rows(spark, "employees", {"id": 1, "first_name": "Bo", "last_name": "Lim"}, {"id": 2, "first_name": "Di", "last_name": "Uy"})
+    last = datetime(2024, 12, 31)
+    asked = rows(spark, "approval_requests",
+                 {"id": 1, "requestor_id": 1, "approver_id": 2, "request_type": "void_payment", "status": "approved", "created_at": T1},
+                 {"id": 2, "requestor_id": 2, "approver_id": 9, "status": "Pending", "created_at": last}, {"id": 3, "requestor_id": 2, "created_at": datetime(2024, 12, 31, 0, 0, 1)},
+                 {"id": 4, "requestor_id": 9, "approver_id": 1, "created_at": T1}, {"id": 5, "requestor_id": None, "created_at": T1})
+    found = approvals.approval_requests_report(asked, staff, ("2024-01-01 00:00:00", "2024-12-31 00:00:00")).orderBy("request_id")
+    assert list(map(tuple, found.collect())) == [
+        (1, T1, "Lim, Bo", "void_payment", "Uy, Di", "approved"), (2, last, "Uy, Di", None, None, "Pending")]
