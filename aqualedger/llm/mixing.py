@@ -30,7 +30,7 @@ SHARDS = 1024
 """Documents of one source and size are ranked in so many parts, so that many equal documents spread over tasks."""
 
 
-def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
+def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, order: str = "doc_id") -> DataFrame:
     """How often the mix takes each row of ``docs`` (``doc_id``, ``text``, ``source``; other columns are ignored).
 
     Sources in code-point order, null last, weigh ``weights`` in turn and share
@@ -38,19 +38,20 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     words. Returns ``doc_id``, ``size`` (words; null text: 0), ``source_size``,
     ``target``, ``copies`` (0 to ``MOST``) and ``taken`` (copies times size).
     Documents without words are taken once. Repeated rows are counted and
-    rounded as rows of their own. Reruns give the same result.
+    rounded as rows of their own. Which of several documents of one size get another
+    copy follows from the column ``order``, so reruns give the same result.
     """
     rows = written(docs.select(
         "doc_id", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(SHARDS)).alias("shard")), "document-sizes")
+        F.col(order).alias("order"), F.pmod(F.xxhash64(order), F.lit(SHARDS)).alias("shard")), "document-sizes")
     parts = written(rows.groupBy("source", "size", "shard").agg(F.count("*").alias("n")), "size-parts")
     histogram = written(parts.groupBy("source", "size").agg(F.sum("n").alias("n")), "size-histogram")
     sources = written(source_targets(histogram, weights), "source-targets")
     cells = whole_copies(histogram, balance(histogram, sources))
     before = Window.partitionBy("source", "size").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shares = parts.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n").join(cells, ["source", "size"])
-    rank = F.row_number().over(Window.partitionBy("source", "size", "shard").orderBy("doc_id")) + F.col("before")
+    rank = F.row_number().over(Window.partitionBy("source", "size", "shard").orderBy("order", "doc_id")) + F.col("before")
     return rows.join(written(shares, "copies"), ["source", "size", "shard"]).withColumn(
         "copies", F.floor(F.col("all_copies") / F.col("n")) + (rank <= F.col("all_copies") % F.col("n")).cast("long")).select(
         "doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
