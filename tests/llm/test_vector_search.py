@@ -48,3 +48,23 @@ def test_parts_meet(spark, monkeypatch):
     found = top_inner_products(vectors, vectors.filter("vec_id % 50 = 0"), 5)
     assert sorted(map(tuple, found.collect())) == [
         (q, r, i, s) for q, r, i, s in brute_force([(i, [float(np.float32(x)) for x in v], n) for i, v, n in rows], 5)]
+
+
+def test_parts_too_short_for_a_query_are_left_out(spark, monkeypatch):
+    from aqualedger.llm import vector_search
+    monkeypatch.setattr(vector_search, "VECTORS_AT_ONCE", 20)
+    rng = random.Random(6)
+    scales = [8.0] * 30 + [1.0] * 100 + [0.01] * 70  # each length makes more than one part
+    rows = [(i, [scale * x for x in (rng.choice([-1.0, 1.0]) for _ in range(4))], None) for i, scale in enumerate(scales)]
+    vectors = whole_vectors(spark.createDataFrame(rows, SCHEMA))
+    found = top_inner_products(vectors, vectors.filter("vec_id % 50 = 0"), 5)
+    assert sorted(map(tuple, found.collect())) == brute_force([(i, [float(np.float32(x)) for x in v], n) for i, v, n in rows], 5)
+    longest = [4096.0, 4096.0, 512.0, 512.0, 5.0]
+    queries = spark.createDataFrame([(1, 10.0, 5200.0), (2, 10.0, 5000.0), (3, 1.0, float("-inf")), (4, 1.0, 4500.0)], "vec_id bigint, length double, least double")
+    assert sorted((r.vec_id, r.part) for r in vector_search.open_parts(queries, longest).collect()) == [
+        (1, 1), (2, 1), (2, 2), (2, 3), (3, 1), (3, 2), (3, 3), (3, 4)]
+
+
+def test_query_with_two_vectors(spark):
+    vectors = spark.createDataFrame([(50, [1.0, 0.0]), (50, [0.0, 2.0]), (1, [3.0, 1.0])], "vec_id bigint, embedding array<double>")
+    assert [tuple(r) for r in top_inner_products(vectors, vectors.filter("vec_id = 50"), 5).collect()] == [(50, 1, 1, 2)]
