@@ -46,6 +46,12 @@ def list_submissions(submissions: DataFrame, customer_id: int | None = None) ->
                        "status", "submitted_at")
 
 
+def payment_fault() -> Column:
+    """The first rule that a counter payment breaks on its own, or NULL."""
+    missing = F.col("customer_id").isNull() | F.col("bill_id").isNull() | is_blank(F.col("receipt_number"))
+    return F.when(missing, "missing_field").when(F.coalesce(F.col("amount_paid") == 0, F.lit(True)), "invalid_amount")
+
+
 def post_payments(cmds: DataFrame, payments: DataFrame | None, as_of: str,
                   order: tuple[str, ...] = ("seq",)) -> DataFrame:
     """Validate counter payments, one accepted payment per bill, and fill defaults.
@@ -57,11 +63,9 @@ def post_payments(cmds: DataFrame, payments: DataFrame | None, as_of: str,
     to 0 and the status to 'Paid'; ``paid_total`` is amount plus penalty.
     The first eligible command per bill is a partially aggregated ``min_by``.
     """
-    missing = F.col("customer_id").isNull() | F.col("bill_id").isNull() | is_blank(F.col("receipt_number"))
-    bad_amount = F.coalesce(F.col("amount_paid") == 0, F.lit(True))
-    df = cmds.withColumns({"_missing": missing, "_bad_amount": bad_amount})
+    df = cmds.withColumn("_fault", payment_fault())
     key = F.struct(*[F.col(c) for c in order])
-    eligible = df.filter(~F.col("_missing") & ~F.col("_bad_amount"))
+    eligible = df.filter(F.col("_fault").isNull())
     first = eligible.groupBy(F.col("bill_id").alias("_fb")).agg(F.min_by(F.col("seq"), key).alias("_first_seq"))
     df = df.join(first, F.col("bill_id") == F.col("_fb"), "left")
     dup = F.coalesce(F.col("_first_seq") != F.col("seq"), F.lit(False))
@@ -69,9 +73,7 @@ def post_payments(cmds: DataFrame, payments: DataFrame | None, as_of: str,
         paid = payments.select(F.col("bill_id").alias("_pb")).distinct()
         df = df.join(paid, F.col("bill_id") == F.col("_pb"), "left")
         dup = dup | F.col("_pb").isNotNull()
-    reason = (F.when(F.col("_missing"), F.lit("missing_field")).when(F.col("_bad_amount"), F.lit("invalid_amount"))
-              .when(dup, F.lit("duplicate_payment")))
-    df = df.withColumn("reason", reason)
+    df = df.withColumn("reason", F.coalesce("_fault", F.when(dup, "duplicate_payment")))
     ok = F.col("reason").isNull()
     zero = F.lit(0).cast(MONEY)
     penalty = F.coalesce(F.col("penalty_paid"), zero)
@@ -82,7 +84,7 @@ def post_payments(cmds: DataFrame, payments: DataFrame | None, as_of: str,
         "change_given": F.when(ok, F.coalesce(F.col("change_given"), zero)),
         "status": F.when(ok, F.when(_falsy(F.col("status")), F.lit("Paid")).otherwise(F.col("status"))),
         "paid_total": F.when(ok, (F.col("amount_paid") + penalty).cast(MONEY)),
-    }).drop("_missing", "_bad_amount", "_fb", "_first_seq", "_pb"))
+    }).drop("_fault", "_fb", "_first_seq", "_pb"))
 
 
 def bills_paid_by(outcomes: DataFrame, bills: DataFrame, as_of: str) -> DataFrame:

@@ -22,11 +22,11 @@ from aqualedger.sources.schemas import SCHEMAS
 from aqualedger.sources.shared import shared_path
 from aqualedger.sources.snapshots import committed_attempt, committed_rows, publish
 from aqualedger.sources.tables import Tables, table_path
-from aqualedger.plans.config import run_config
 from aqualedger.streaming import auth, posting
 
 LOCKOUT_COLUMNS = ["seq", "username", "event_time", "outcome", "failures", "locked_until"]
 CODE_COLUMNS = ["seq", "phone_key", "event_type", "outcome"]
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _max_attempts(spark: SparkSession, root: str) -> int:
@@ -129,55 +129,21 @@ def verification_outcomes(spark: SparkSession, root: str, base: str | None = Non
                           auth.verification_outcomes).select(*CODE_COLUMNS)
 
 
-POSTING_COLUMNS = ["kind", "seq", "customer_id", "bill_id", "reason", "amount", "balance", "batch_id"]
-
-
-def _payment_commands(df: DataFrame) -> DataFrame:
-    """Counter payment rows as posting commands (seq = id)."""
-    return df.withColumn("seq", F.col("id"))
-
-
-def _credit_commands(df: DataFrame) -> DataFrame:
-    """Credit ledger rows as commands: credit adds, debit deducts, adjustment sets the balance."""
-    return df.select(F.col("id").alias("seq"), "customer_id", F.col("transaction_type").alias("kind"), "amount",
-                     F.col("new_balance").alias("target"), "created_at")
-
-
-def _posting_view(payments: DataFrame, credits: DataFrame) -> DataFrame:
-    """Payment and credit posting outcomes as one frame."""
-    pay = payments.select(F.lit("payment").alias("kind"), "seq", "customer_id", "bill_id", "reason",
-                          F.col("paid_total").alias("amount"), F.lit(None).cast("decimal(18,2)").alias("balance"),
-                          "batch_id")
-    cred = credits.select(F.col("kind"), "seq", "customer_id", F.lit(None).cast("bigint").alias("bill_id"), "reason",
-                          F.col("moved").alias("amount"), F.col("new_balance").alias("balance"), "batch_id")
-    return pay.unionByName(cred).select(*POSTING_COLUMNS)
-
-
 def continuous_posting(spark: SparkSession, root: str, base: str | None = None,
                        files_per_batch: int | None = None) -> DataFrame:
-    """Post counter payments and credit commands as they arrive, one payment per bill, balances carried over.
+    """Post counter payments and credit commands as they arrive: every bill is paid once, and balances carry over.
 
-    ``base`` holds the sinks and checkpoints; running again with the same
-    ``base`` resumes after the last committed micro-batch.
+    ``base`` holds the outcomes, the checkpoint and the state; running again with the
+    same ``base`` resumes after the last committed micro-batch.
     """
-    as_of = run_config(spark).as_of
     base = base or stream_base(spark, "continuous_posting")
-    pay_base, cred_base = os.path.join(base, "payments"), os.path.join(base, "credits")
+    outcomes = os.path.join(base, "posted")
     session = stream_session(spark)
-    pay_stream = _payment_commands(table_stream(session, root, "cashier_billing", files_per_batch))
-    q = (pay_stream.writeStream.option("checkpointLocation", os.path.join(base, "payments_checkpoint"))
-         .foreachBatch(lambda df, bid: posting.post_payment_batch(df.sparkSession, df, bid, pay_base, as_of))
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    cred_stream = _credit_commands(table_stream(session, root, "customer_credit_transactions", files_per_batch))
-    q = (cred_stream.writeStream.option("checkpointLocation", os.path.join(base, "credits_checkpoint"))
-         .foreachBatch(lambda df, bid: posting.post_credit_batch(df.sparkSession, df, bid, cred_base))
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    pay = posting.read_outcomes(spark, pay_base, "seq bigint, customer_id bigint, bill_id bigint, reason string, "
-                                "payment_date timestamp_ntz, payment_method string, status string, "
-                                "paid_total decimal(18,2), batch_id bigint")
-    cred = posting.read_outcomes(spark, cred_base, "seq bigint, customer_id bigint, kind string, reason string, "
-                                 "previous_balance decimal(18,2), new_balance decimal(18,2), moved decimal(18,2), "
-                                 "batch_id bigint")
-    return _posting_view(pay, cred)
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    commands = posting.payment_commands(table_stream(session, root, "cashier_billing", files_per_batch)).unionByName(
+        posting.credit_commands(table_stream(session, root, "customer_credit_transactions", files_per_batch)))
+    (posting.posted(posting.by_account(commands, Tables(session, root).billing)).writeStream
+     .option("checkpointLocation", os.path.join(base, "checkpoint"))
+     .foreachBatch(lambda rows, number: posting.publish_batch(rows, number, outcomes))
+     .trigger(availableNow=True).start().awaitTermination())
+    return committed_rows(spark, outcomes, "outcomes", f"{posting.OUTCOMES}, batch_id bigint")

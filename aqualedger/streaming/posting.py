@@ -1,53 +1,131 @@
 """Continuous posting of counter payments and credit commands.
 
-Each command stream runs ``foreachBatch``: a micro-batch is posted against the
-state left by the committed earlier batches (the bills already paid, each
-customer's current balance) and its outputs are published as one snapshot
-named after the batch id. A batch that is replayed after a restart finds its
-snapshot committed and changes nothing, so the sink is exactly-once. The one-
-payment-per-bill rule has no time bound, so it is checked against all posted
-payments rather than a watermark-limited window.
+Both command streams feed one stateful operator. Its state per account is the
+credit balance and how each bill was paid, so a micro-batch touches only the
+accounts that its commands name and never reads earlier output. A payment belongs to
+the account that owns its bill, whoever pays, and credit can pay only the account's own
+bills. All that decides about a bill therefore lies in one account's state.
+
+A bill is paid once: at the counter, or from credit. Paying from credit leaves two
+rows, the deduction and a counter receipt with the method 'Credit'. They may arrive in
+any order, and each is accepted once.
 """
 
 from __future__ import annotations
 
-import os
+from collections.abc import Iterator
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+
+from aqualedger.operators.payments import payment_fault
+from aqualedger.sources.snapshots import committed_attempt, publish
+
+MONEY = "decimal(18,2)"
+OUTCOMES = f"kind string, seq bigint, customer_id bigint, bill_id bigint, reason string, amount {MONEY}, balance {MONEY}"
+
+COUNTER, RECEIPT, DEDUCTION = "counter", "receipt", "deduction"
+"""Ways in which a command pays a bill; the last two together are one payment from credit."""
+
+
+def payment_commands(payments: DataFrame) -> DataFrame:
+    """Counter payments as commands, with the first rule that each breaks on its own."""
+    return payments.select(
+        F.lit("payment").alias("kind"), F.col("id").alias("seq"), "customer_id", "bill_id",
+        (F.col("amount_paid") + F.coalesce("penalty_paid", F.lit(0))).cast(MONEY).alias("amount"),
+        F.lit(None).cast(MONEY).alias("target"), "created_at", payment_fault().alias("reason"),
+        F.when(F.col("payment_method") == "Credit", RECEIPT).otherwise(COUNTER).alias("pays"))
+
+
+def credit_commands(movements: DataFrame) -> DataFrame:
+    """Credit ledger rows as commands: credit adds, debit deducts or pays the bill it names, adjustment sets the balance."""
+    kind, amount = F.col("transaction_type"), F.col("amount")
+    bill = F.when((kind == "debit") & (F.coalesce("reference_type", F.lit("bill_payment")) == "bill_payment"), F.col("reference_id"))
+    fault = (F.when(~F.coalesce(kind.isin("credit", "debit", "adjustment"), F.lit(False)), "invalid_kind")
+             .when(F.coalesce(F.when(kind == "adjustment", F.col("new_balance") < 0).otherwise(amount <= 0), F.lit(True)), "invalid_amount"))
+    return movements.select(
+        kind.alias("kind"), F.col("id").alias("seq"), "customer_id", bill.alias("bill_id"), amount.cast(MONEY).alias("amount"),
+        F.col("new_balance").cast(MONEY).alias("target"), "created_at", fault.alias("reason"), F.when(bill.isNotNull(), DEDUCTION).alias("pays"))
+
+
+def by_account(commands: DataFrame, bills: DataFrame) -> DataFrame:
+    """``commands`` with the account that decides about each in ``account``.
+
+    That is the owner of the bill for a payment, and the customer for a credit command.
+    Payments of unknown bills are decided per bill, and commands without either on their own.
+    Credit commands for unknown or other customers' bills are rejected here.
+    """
+    owners = bills.groupBy(F.col("bill_id").alias("_bill")).agg(F.min("customer_id").alias("_owner"))
+    joined = commands.join(owners, F.col("bill_id") == F.col("_bill"), "left")
+    payment = F.col("kind").eqNullSafe("payment")
+    named = F.when(payment, F.col("_owner")).otherwise(F.col("customer_id"))
+    account = F.coalesce(F.concat(F.lit("customer "), named), F.when(payment, F.concat(F.lit("bill "), "bill_id")),
+                         F.concat_ws(" ", F.lit("command"), "kind", "seq"))
+    foreign = (F.when(payment | F.col("bill_id").isNull(), None).when(F.col("_bill").isNull(), "unknown_bill")
+               .when(~F.col("_owner").eqNullSafe(F.col("customer_id")), "foreign_bill"))
+    return joined.withColumns({"account": account, "reason": F.coalesce("reason", foreign)}).drop("_bill", "_owner")
+
+
+class AccountPosting(StatefulProcessor):
+    """Posts the commands of one account in (created_at, seq) order on top of its balance and paid bills.
+
+    Commands that arrive in a later micro-batch are posted after those before it,
+    whatever their time. One account's commands of one micro-batch are held in memory.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.balance = handle.getValueState("balance", f"balance {MONEY}")
+        self.paid = handle.getMapState("paid", "bill_id bigint", "ways string")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        commands = pd.concat(list(rows)).sort_values(["created_at", "seq", "kind"])
+        stored = self.balance.get() if self.balance.exists() else None
+        opening = balance = stored[0] if stored else Decimal(0)
+        columns = [commands[name].tolist() for name in ("kind", "bill_id", "reason", "amount", "target", "pays")]
+        reasons, balances = [], []
+        for kind, bill, reason, amount, target, pays in zip(*columns):
+            reason, pays = (None if pd.isna(value) else value for value in (reason, pays))
+            if reason is None and kind == "debit" and amount > balance:
+                reason = "insufficient_credit"
+            if reason is None and pays and not self._pay(int(bill), pays):
+                reason = "duplicate_payment" if kind == "payment" else "already_paid"
+            if reason is None and kind != "payment":
+                balance = target if kind == "adjustment" else balance + amount if kind == "credit" else balance - amount
+            reasons.append(reason)
+            balances.append(balance if reason is None and kind != "payment" else None)
+        if balance != opening:
+            self.balance.update((balance,))
+        yield commands[["kind", "seq", "customer_id", "bill_id"]].assign(
+            reason=reasons, amount=commands["amount"].where([reason is None for reason in reasons], None), balance=balances)
+
+    def _pay(self, bill: int, way: str) -> bool:
+        """Note that ``bill`` is paid in this ``way``, unless it is paid already."""
+        ways = self.paid.getValue((bill,))[0].split() if self.paid.containsKey((bill,)) else []
+        if ways and (way in ways or COUNTER in (way, *ways)):
+            return False
+        self.paid.updateValue((bill,), (" ".join([*ways, way]),))
+        return True
+
+    def close(self) -> None:
+        pass
+
+
+def posted(commands: DataFrame) -> DataFrame:
+    """The outcome of every command of a stream that :func:`by_account` prepared."""
+    return commands.groupBy("account").transformWithStateInPandas(AccountPosting(), OUTCOMES, "Append", "None")
+
+
+def publish_batch(outcomes: DataFrame, number: int, base: str) -> None:
+    """Publish one micro-batch's outcomes as the snapshot ``batch=<number>`` under ``base``.
 
-from aqualedger.operators import credits as CR
-from aqualedger.operators import payments as P
-from aqualedger.sources.snapshots import committed_attempt, committed_rows, publish
-
-
-def post_payment_batch(spark: SparkSession, cmds: DataFrame, batch_id: int, base: str, as_of: str) -> None:
-    """Post one micro-batch of counter payments against the payments committed before it."""
-    run_id = f"batch={batch_id}"
-    if committed_attempt(spark, base, run_id) is not None:
-        return
-    posted = committed_rows(spark, base, "accepted", "bill_id bigint")
-    outcomes = P.post_payments(cmds, posted, as_of, order=("created_at", "seq"))
-    outcomes = outcomes.select("seq", "customer_id", "bill_id", "reason", "payment_date", "payment_method", "status",
-                               "paid_total", F.lit(batch_id).cast("bigint").alias("batch_id"))
-    publish(spark, {"outcomes": outcomes,
-                    "accepted": outcomes.filter(F.col("reason").isNull()).select("bill_id")}, base, run_id)
-
-
-def post_credit_batch(spark: SparkSession, cmds: DataFrame, batch_id: int, base: str) -> None:
-    """Fold one micro-batch of credit commands on top of the balances committed before it."""
-    run_id = f"batch={batch_id}"
-    if committed_attempt(spark, base, run_id) is not None:
-        return
-    balances = committed_rows(spark, base, "balances", "customer_id bigint, credit_balance decimal(18,2), batch_id bigint")
-    current = (balances.groupBy("customer_id")
-               .agg(F.max_by("credit_balance", "batch_id").alias("credit_balance")))
-    outcomes = CR.post_credit_commands(cmds, current, order=("created_at", "seq")).withColumn(
-        "batch_id", F.lit(batch_id).cast("bigint"))
-    closing = CR.closing_balances(outcomes, cmds, ("created_at", "seq")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    publish(spark, {"outcomes": outcomes, "balances": closing}, base, run_id)
-
-
-def read_outcomes(spark: SparkSession, base: str, schema) -> DataFrame:
-    """Outcomes of every committed posting batch under ``base``."""
-    return committed_rows(spark, base, "outcomes", schema)
+    A batch repeated after a restart finds its snapshot and changes nothing there,
+    but is still worked out, because that writes the state for the next batch.
+    """
+    session = outcomes.sparkSession
+    if committed_attempt(session, base, f"batch={number}") is None:
+        publish(session, {"outcomes": outcomes.withColumn("batch_id", F.lit(number).cast("bigint"))}, base, f"batch={number}")
+    else:
+        outcomes.write.format("noop").mode("overwrite").save()

@@ -1,11 +1,13 @@
 """Stream and batch forms agree, across micro-batches and a restart."""
 
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from aqualedger.plans import publish, streams
-from aqualedger.sources.tables import Tables
+from aqualedger.sources.schemas import SCHEMAS
+from aqualedger.sources.tables import Tables, conform
 from aqualedger.streaming import auth
 
 
@@ -62,7 +64,8 @@ def test_continuous_posting_across_batches_and_restart(spark, scratch_dir):
     # Payments arrive as two files, so the stream posts them in two micro-batches.
     for i, cond in enumerate([F.col("created_at") < "2023-06-01", F.col("created_at") >= "2023-06-01"]):
         t.cashier_billing.filter(cond).coalesce(1).write.mode("append").parquet(os.path.join(src, "cashier_billing.parquet"))
-    t.customer_credit_transactions.coalesce(1).write.parquet(os.path.join(src, "customer_credit_transactions.parquet"))
+    for name in ("customer_credit_transactions", "billing"):
+        getattr(t, name).coalesce(1).write.parquet(os.path.join(src, f"{name}.parquet"))
     base = os.path.join(scratch_dir, "posting")
     first = streams.continuous_posting(spark, src, base=base, files_per_batch=1)
     pay = first.filter(F.col("kind") == "payment")
@@ -74,6 +77,40 @@ def test_continuous_posting_across_batches_and_restart(spark, scratch_dir):
     assert sorted(again.collect()) == sorted(first.collect())
 
 
+def test_bills_are_paid_once_at_the_counter_or_from_credit(spark, scratch_dir):
+    """Commands made up for the test arrive in three batches; customer 1 owns bills 10 to 13, customer 2 bill 20."""
+    day = lambda n: datetime(2024, 1, n)
+
+    def add(name, rows, columns):
+        table = spark.createDataFrame(rows, columns)
+        conform(table, SCHEMAS[name]).coalesce(1).write.mode("append").parquet(os.path.join(scratch_dir, "tables", f"{name}.parquet"))
+
+    add("billing", [(10, 1), (11, 1), (12, 1), (13, 1), (20, 2)], "bill_id long, customer_id long")
+    credit = "id long, customer_id long, transaction_type string, amount double, new_balance double, reference_id long, created_at timestamp_ntz"
+    counter = "id long, customer_id long, bill_id long, payment_method string, amount_paid double, receipt_number string, created_at timestamp_ntz"
+    batches = [
+        ([(1, 1, "credit", 100.0, 0.0, None, day(1)), (2, 1, "debit", 30.0, 0.0, 10, day(2)), (3, 1, "debit", 5.0, 0.0, 20, day(3)),
+          (4, 1, "debit", 80.0, 0.0, 11, day(4)), (5, None, "credit", 1.0, 0.0, None, None)],
+         [(1, 1, 10, "Credit", 30.0, "a", day(2)), (2, 2, 12, "Cash", 9.0, "b", day(2)), (3, 1, 99, "Cash", 9.0, "c", day(2))]),
+        ([(6, 1, "debit", 10.0, 0.0, 12, day(5)), (7, 1, "debit", 20.0, 0.0, None, day(6)), (8, 1, "debit", 1.0, 0.0, 77, day(6))],
+         [(4, 1, 10, "Cash", 30.0, "d", day(5)), (5, 1, 11, None, 80.0, "e", day(5)), (6, 2, 99, "Cash", 9.0, "f", day(5)),
+          (7, 1, 13, "Credit", 7.0, "g", day(5)), (8, 1, 13, "Cash", 7.0, "", day(5))]),
+        ([(9, 1, "debit", 7.0, 0.0, 13, day(7)), (10, 1, "adjustment", None, 3.5, None, day(8)), (11, 1, None, 1.0, 1.0, None, day(9))],
+         [(9, 1, 10, "Credit", 30.0, "h", day(9)), (10, 1, 13, "Cash", 7.0, "i", day(9))])]
+    for credits, payments in batches:
+        add("customer_credit_transactions", credits, credit)
+        add("cashier_billing", payments, counter)
+        found = streams.continuous_posting(spark, os.path.join(scratch_dir, "tables"), base=os.path.join(scratch_dir, "posting"))
+    rows = found.collect()
+    assert {row.seq: row.reason for row in rows if row.kind == "payment"} == {
+        1: None, 2: None, 3: None, 4: "duplicate_payment", 5: None, 6: "duplicate_payment", 7: None, 8: "missing_field",
+        9: "duplicate_payment", 10: "duplicate_payment"}
+    assert {row.seq: row.reason or float(row.balance) for row in rows if row.kind != "payment"} == {
+        1: 100, 2: 70, 3: "foreign_bill", 4: "insufficient_credit", 5: 1, 6: "already_paid", 7: 50, 8: "unknown_bill", 9: 43, 10: 3.5,
+        11: "invalid_kind"}
+    assert {row.batch_id for row in rows} == {0, 1, 2}
+
+
 def test_billing_run_publishes_one_consistent_snapshot(spark, scratch_dir):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     base = os.path.join(scratch_dir, "billing-runs")
