@@ -87,6 +87,21 @@ def rate_by_tariff(bills: DataFrame, rates: DataFrame, consumption: str = "consu
         "price", tariff_price(F.col(consumption), F.col("_bands"))).drop("_bands")
 
 
+def tariff_impact(bills: DataFrame, rates: DataFrame, start: str, end: str) -> DataFrame:
+    """What each customer's bills created from ``start`` until before ``end`` cost on the active tariff and on the inactive one.
+
+    Both tariffs follow :func:`rate_by_tariff`. Cancelled bills and bills without
+    a consumption are left out, and so are discounts, credit and penalties.
+    """
+    counted = bills.filter((F.col("created_at") >= ts_lit(start)) & (F.col("created_at") < ts_lit(end)) & F.col("consumption").isNotNull()
+                           & ~F.coalesce(F.col("status") == "Cancelled", F.lit(False))).select("customer_id", "consumption")
+    other = rates.filter(~F.col("is_active")).withColumn("is_active", F.lit(True))
+    priced = rate_by_tariff(rate_by_tariff(counted, rates).withColumnRenamed("price", "current"), other)
+    return priced.groupBy("customer_id").agg(
+        F.count("*").alias("bills"), F.sum("current").cast(MONEY).alias("current_charge"), F.sum("price").cast(MONEY).alias("other_charge")).withColumn(
+        "change", (F.col("other_charge") - F.col("current_charge")).cast(MONEY))
+
+
 def schedule_price(c: Column) -> Column:
     """Price on the built-in schedule (see :func:`rate_by_default_schedule`)."""
     f = F.floor(c)

@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aqualedger.functions.dates import ts_lit
 from aqualedger.functions.phones import is_valid_mobile, phone_key
 from aqualedger.operators import accounts as AC
 from aqualedger.operators import approvals
@@ -21,6 +22,7 @@ from aqualedger.operators import bills as BL
 from aqualedger.operators import checks as CK
 from aqualedger.operators import credits as CR
 from aqualedger.operators import customers as C
+from aqualedger.operators import matching, meters
 from aqualedger.operators import payments as P
 from aqualedger.operators import penalties as N
 from aqualedger.operators import receivables as RV
@@ -409,3 +411,41 @@ def collection_by_zone(spark: SparkSession, root: str) -> DataFrame:
 def consumption_spikes(spark: SparkSession, root: str) -> DataFrame:
     """Bills far above the customer's usual consumption, as a sign of meter or reading trouble."""
     return RV.consumption_spikes(Tables(spark, root).billing)
+
+
+def meter_reading_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Water that was never billed, or billed twice, between one bill of a meter and the next."""
+    return meters.meter_reading_gaps(Tables(spark, root).billing)
+
+
+def estimate_consumption(spark: SparkSession, root: str) -> DataFrame:
+    """Estimates for the bills since October 2024, to compare with their readings; also writes those for meters nobody could read."""
+    t = Tables(spark, root)
+    since = "2024-10-01 00:00:00"
+    issued = t.billing.filter(F.col("created_at") >= ts_lit(since)).select("bill_id", "customer_id")
+    unread = meters.unreadable_meters(t.readings, t.customer_accounts)
+    return published(spark, {"outcomes": meters.estimate_consumption(issued, t.billing, since),
+                             "unread_meters": meters.estimate_consumption(unread, t.billing, since)})
+
+
+def tariff_impact(spark: SparkSession, root: str) -> DataFrame:
+    """What each customer would have paid more or less in 2024 under the tariff that isn't active."""
+    t = Tables(spark, root)
+    return T.tariff_impact(t.billing, t.water_rates, "2024-01-01 00:00:00", "2025-01-01 00:00:00")
+
+
+def bill_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every status each bill has had, and who set it."""
+    return A.bill_status_history(Tables(spark, root).audit_logs)
+
+
+def match_unassigned_payments(spark: SparkSession, root: str) -> DataFrame:
+    """The bill that each online payment without a valid bill number was meant for; also writes the submissions with it filled in."""
+    t = Tables(spark, root)
+
+    def assigned(saved: dict[str, DataFrame]) -> DataFrame:
+        found = saved["outcomes"].filter("matched_bill_id is not null").select(F.col("submission_id").alias("id"), F.col("matched_bill_id").alias("bill_id"))
+        return keyed_update(t.payment_submissions, found, "id", ["bill_id"], run_config(spark).as_of)
+
+    return published(spark, {"outcomes": matching.match_unassigned_payments(t.payment_submissions, t.billing, t.cashier_billing),
+                             "payment_submissions": assigned})
