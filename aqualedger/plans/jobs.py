@@ -7,6 +7,7 @@ described by :func:`aqualedger.plans.config.run_config`.
 from __future__ import annotations
 
 import os
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from aqualedger.operators import customers as C
 from aqualedger.operators import matching, meters
 from aqualedger.operators import payments as P
 from aqualedger.operators import penalties as N
+from aqualedger.operators import pseudonyms
 from aqualedger.operators import receivables as RV
 from aqualedger.operators import reports as R
 from aqualedger.operators import sheets as S
@@ -449,3 +451,15 @@ def match_unassigned_payments(spark: SparkSession, root: str) -> DataFrame:
 
     return published(spark, {"outcomes": matching.match_unassigned_payments(t.payment_submissions, t.billing, t.cashier_billing),
                              "payment_submissions": assigned})
+
+
+def deidentify_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The audit trail without names, written beside copies of the people tables with the same pseudonyms.
+
+    The session setting ``spark.aqualedger.pseudonym_secret`` keeps pseudonyms
+    equal from run to run; without it every run has a secret of its own, which is not kept.
+    """
+    t = Tables(spark, root)
+    secret = spark.conf.get("spark.aqualedger.pseudonym_secret", None) or secrets.token_hex(32)
+    people = {name: pseudonyms.deidentified_people(getattr(t, name), secret) for name in ("customer_accounts", "employees", "users")}
+    return published(spark, {"outcomes": pseudonyms.deidentified_audit(t.audit_logs, secret)} | people)
