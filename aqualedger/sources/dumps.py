@@ -22,14 +22,16 @@ ESCAPES = {"\\b": "\b", "\\f": "\f", "\\n": "\n", "\\r": "\r", "\\t": "\t", "\\v
 """What the dump writes for control characters inside values."""
 
 
-def dump_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a dump, or of a folder of dumps, with their ``file`` and an ascending ``place`` in it.
+def dump_lines(spark: SparkSession, path: str, in_parts: bool = False) -> DataFrame:
+    """The lines of a dump, or of a folder of dumps, with their ``dump`` and an ascending ``place`` in it.
 
-    Lines keep their order inside a split of the file, and splits have their start.
+    Lines keep their order inside a split of a file, and splits have their start.
+    With ``in_parts`` all files are parts of one dump, in the order of their paths.
     """
+    file = F.col("_metadata.file_path")
     return spark.read.option("lineSep", "\n").text(path).select(
-        "value", F.col("_metadata.file_path").alias("file"),
-        F.struct(F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("line")).alias("place"))
+        "value", (F.lit("") if in_parts else file).alias("dump"),
+        F.struct(file.alias("file"), F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("line")).alias("place"))
 
 
 def identifiers(text: Column) -> Column:
@@ -39,18 +41,18 @@ def identifiers(text: Column) -> Column:
 
 
 def dump_blocks(lines: DataFrame) -> DataFrame:
-    """Every table's block: file, first and last place, names of schema and table, and columns in the dump's order.
+    """Every table's block: dump, first and last place, names of schema and table, and columns in the dump's order.
 
     Rows of text can look like a block's first line, but never like its end. So a
-    block starts at the first such line of the file or after the end of another block.
+    block starts at the first such line of the dump or after the end of another block.
     """
     ends = F.col("value") == END
-    in_file = Window.partitionBy("file").orderBy("place")
+    in_dump = Window.partitionBy("dump").orderBy("place")
     marks = lines.filter(ends | F.col("value").rlike(HEADER)).withColumns({
-        "_starts": ~ends & F.coalesce(F.lag(ends).over(in_file), F.lit(True)),
-        "end": F.min(F.when(ends, F.col("place"))).over(in_file.rowsBetween(1, Window.unboundedFollowing))})
+        "_starts": ~ends & F.coalesce(F.lag(ends).over(in_dump), F.lit(True)),
+        "end": F.min(F.when(ends, F.col("place"))).over(in_dump.rowsBetween(1, Window.unboundedFollowing))})
     return marks.filter("_starts").select(
-        "file", F.col("place").alias("start"), "end", identifiers(F.regexp_extract("value", HEADER, 1)).alias("name"),
+        "dump", F.col("place").alias("start"), "end", identifiers(F.regexp_extract("value", HEADER, 1)).alias("name"),
         identifiers(F.regexp_extract("value", HEADER, 2)).alias("columns"))
 
 
@@ -68,17 +70,20 @@ def unescaped(value: Column) -> Column:
     return F.when(value == "\\N", None).when(value.contains("\\"), F.array_join(parts, "\\")).otherwise(value)
 
 
-def read_dump(spark: SparkSession, path: str, name: str, namespace: str = "public") -> DataFrame:
+def read_dump(spark: SparkSession, path: str, name: str, namespace: str = "public", in_parts: bool = False) -> DataFrame:
     """The table ``name`` of a dump under its declared schema, whatever the order of the dump's columns.
 
     Columns that the dump lacks are NULL, and others are left out. A dump without
     the table gives no rows. Values that don't fit their type, and dumps that end inside the table, stop the job.
+
+    A large dump may come in parts, cut between lines (as by ``split -C``). With ``in_parts``
+    the files under ``path`` are read as one dump, in the order of their paths.
     """
-    lines = dump_lines(spark, path)
+    lines = dump_lines(spark, path, in_parts)
     wanted = dump_blocks(lines).filter((F.element_at("name", -1) == name) & ((F.size("name") == 1) | (F.col("name")[0] == namespace)))
-    blocks = wanted.agg(F.collect_list(F.struct("file", "start", "end", "columns"))).scalar()
+    blocks = wanted.agg(F.collect_list(F.struct("dump", "start", "end", "columns"))).scalar()
     cut_off = F.raise_error(F.lit(f"The dump ends inside the table {name}")).cast("boolean")
-    block = F.filter(F.col("_blocks"), lambda b: (b["file"] == F.col("file")) & (b["start"] < F.col("place")) & F.when(
+    block = F.filter(F.col("_blocks"), lambda b: (b["dump"] == F.col("dump")) & (b["start"] < F.col("place")) & F.when(
         b["end"].isNull(), cut_off).otherwise(F.col("place") < b["end"]))
     rows = (lines.withColumn("_blocks", blocks).withColumn("_columns", F.try_element_at(block, F.lit(1))["columns"])
             .filter(F.col("_columns").isNotNull()).select("_columns", F.split("value", "\t", -1).alias("_values")))

@@ -57,6 +57,20 @@ def test_values_survive_in_any_column_order_and_split(spark, dump, split):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_a_dump_in_parts_reads_as_one(spark, scratch_dir):
+    """Tables go on over the parts, and the parts' order is that of their names and not of their sizes."""
+    parts = ["COPY public.users (id, name) FROM stdin;\n1\ta\n", "2\tb\n" * 50, "3\tCOPY x (id) FROM stdin;\n",
+             "4\td\n\\.\n\nCOPY public.employees (id) FROM stdin;\n", "7\n8\n", "\\.\n"]
+    for number, text in enumerate(parts):
+        with open(os.path.join(scratch_dir, f"dump.sql.{number:02d}"), "w", encoding="utf-8") as file:
+            file.write(text)
+    users = read_dump(spark, scratch_dir, "users", in_parts=True).collect()
+    assert sorted((row.id, row.name) for row in users) == [(1, "a"), *[(2, "b")] * 50, (3, "COPY x (id) FROM stdin;"), (4, "d")]
+    assert sorted(row.id for row in read_dump(spark, scratch_dir, "employees", in_parts=True).collect()) == [7, 8]
+    with pytest.raises(Exception, match="ends inside the table users"):
+        read_dump(spark, scratch_dir, "users").collect()
+
+
 def test_a_dump_that_ends_inside_the_table_stops_the_job(spark, scratch_dir):
     path = os.path.join(scratch_dir, "cut.sql")
     with open(path, "w", encoding="utf-8") as file:
