@@ -16,8 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from decimal import Decimal
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -30,6 +29,9 @@ OUTCOMES = f"kind string, seq bigint, customer_id bigint, bill_id bigint, reason
 COUNTER, RECEIPT, DEDUCTION = "counter", "receipt", "deduction"
 """Ways in which a command pays a bill; the last two together are one payment from credit."""
 
+COMMAND = ["created_at", "seq", "kind", "customer_id", "bill_id", "amount", "target", "reason", "pays", "account"]
+"""Columns of a command; the first three give the order in which an account's commands are posted."""
+
 
 def payment_commands(payments: DataFrame) -> DataFrame:
     """Counter payments as commands, with the first rule that each breaks on its own."""
@@ -80,34 +82,39 @@ class AccountPosting(StatefulProcessor):
         self.balance = handle.getValueState("balance", f"balance {MONEY}")
         self.paid = handle.getMapState("paid", "bill_id bigint", "ways string")
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        commands = pd.concat(list(rows)).sort_values(["created_at", "seq", "kind"])
-        stored = self.balance.get() if self.balance.exists() else None
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        commands = sorted(rows, key=lambda row: [(value is None, value) for value in row[:3]])
+        _, _, kinds, _, bills, _, _, reasons, ways, _ = zip(*commands)
+        stored = self.balance.get() if any(kind != "payment" for kind in kinds) else None
         opening = balance = stored[0] if stored else Decimal(0)
-        columns = [commands[name].tolist() for name in ("kind", "bill_id", "reason", "amount", "target", "pays")]
-        reasons, balances = [], []
-        for kind, bill, reason, amount, target, pays in zip(*columns):
-            reason, pays = (None if pd.isna(value) else value for value in (reason, pays))
+        earlier = self._ways({bill for bill, reason, way in zip(bills, reasons, ways) if reason is None and way})
+        paid = dict(earlier)
+        for _, seq, kind, customer, bill, amount, target, reason, way, _ in commands:
             if reason is None and kind == "debit" and amount > balance:
                 reason = "insufficient_credit"
-            if reason is None and pays and not self._pay(int(bill), pays):
-                reason = "duplicate_payment" if kind == "payment" else "already_paid"
-            if reason is None and kind != "payment":
+            if reason is None and way:
+                before = paid.get(bill, ())
+                if before and (way in before or COUNTER in (way, *before)):
+                    reason = "duplicate_payment" if kind == "payment" else "already_paid"
+                else:
+                    paid[bill] = (*before, way)
+            moves = reason is None and kind != "payment"
+            if moves:
                 balance = target if kind == "adjustment" else balance + amount if kind == "credit" else balance - amount
-            reasons.append(reason)
-            balances.append(balance if reason is None and kind != "payment" else None)
+            yield Row(kind=kind, seq=seq, customer_id=customer, bill_id=bill, reason=reason,
+                      amount=amount if reason is None else None, balance=balance if moves else None)
         if balance != opening:
             self.balance.update((balance,))
-        yield commands[["kind", "seq", "customer_id", "bill_id"]].assign(
-            reason=reasons, amount=commands["amount"].where([reason is None for reason in reasons], None), balance=balances)
+        for bill, ways in paid.items():
+            if ways != earlier.get(bill):
+                self.paid.updateValue((bill,), (" ".join(ways),))
 
-    def _pay(self, bill: int, way: str) -> bool:
-        """Note that ``bill`` is paid in this ``way``, unless it is paid already."""
-        ways = self.paid.getValue((bill,))[0].split() if self.paid.containsKey((bill,)) else []
-        if ways and (way in ways or COUNTER in (way, *ways)):
-            return False
-        self.paid.updateValue((bill,), (" ".join([*ways, way]),))
-        return True
+    def _ways(self, bills: set[int]) -> dict[int, tuple[str, ...]]:
+        """How those of ``bills`` were paid that are paid already; an account that has paid nothing is asked once."""
+        if not bills or not self.paid.exists():
+            return {}
+        found = {bill: self.paid.getValue((bill,)) for bill in bills}
+        return {bill: tuple(ways[0].split()) for bill, ways in found.items() if ways}
 
     def close(self) -> None:
         pass
@@ -115,7 +122,7 @@ class AccountPosting(StatefulProcessor):
 
 def posted(commands: DataFrame) -> DataFrame:
     """The outcome of every command of a stream that :func:`by_account` prepared."""
-    return commands.groupBy("account").transformWithStateInPandas(AccountPosting(), OUTCOMES, "Append", "None")
+    return commands.select(*COMMAND).groupBy("account").transformWithState(AccountPosting(), OUTCOMES, "Append", "None")
 
 
 def publish_batch(outcomes: DataFrame, number: int, base: str) -> None:

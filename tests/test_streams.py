@@ -2,13 +2,15 @@
 
 import os
 from datetime import datetime
+from decimal import Decimal
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from aqualedger.plans import publish, streams
 from aqualedger.sources.schemas import SCHEMAS
 from aqualedger.sources.tables import Tables, conform
-from aqualedger.streaming import auth
+from aqualedger.streaming import auth, posting
 
 
 def test_outcomes_equal_the_batch_result_after_restarts(spark, scratch_dir):
@@ -111,6 +113,39 @@ def test_bills_are_paid_once_at_the_counter_or_from_credit(spark, scratch_dir):
     assert {row.batch_id for row in rows} == {0, 1, 2}
 
 
+def test_posting_asks_a_new_account_once_and_writes_each_bill_once():
+    """Every request to the state store takes time; the account's commands are made up for the test."""
+    requests = []
+
+    class State(dict):
+        def exists(self):
+            requests.append("exists")
+            return bool(self)
+
+        def getValue(self, key):
+            requests.append(("get", *key))
+            return self.get(key)
+
+        def updateValue(self, key, value):
+            requests.append(("update", *key))
+            self[key] = value
+
+    class Handle:
+        getValueState = getMapState = lambda self, *schema: State()
+
+    def post(*commands):
+        requests.clear()
+        rows = [Row(*posting.COMMAND)(None, seq, "payment", 1, bill, Decimal(5), None, None, way, "customer 1") for seq, bill, way in commands]
+        return [row.reason for row in account.handleInputRows(("customer 1",), iter(rows), None)]
+
+    account = posting.AccountPosting()
+    account.init(Handle())
+    large = 2**53 + 1
+    assert post((2, 10, "receipt"), (1, 10, "deduction"), (3, large, "counter"), (4, large, "counter")) == [None, None, None, "duplicate_payment"]
+    assert requests == ["exists", ("update", 10), ("update", large)]
+    assert post((5, large, "receipt")) == ["duplicate_payment"] and requests == ["exists", ("get", large)]
+
+
 def test_billing_run_publishes_one_consistent_snapshot(spark, scratch_dir):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     base = os.path.join(scratch_dir, "billing-runs")
