match_unassigned_payments: queue only bills that a payment waits for

Symptom: match_unassigned_payments shuffled several times as many bytes as it read.
Evidence: On 0.04 GB of tables it wrote 144 MB of shuffle data and read 219 MB. All free bills went through the running sums, and each sum computed the rows before it twice, down to the tables (47 joins in the plan).
Fix: Only bills whose customer and amount an unassigned payment has are queued. The waiting payments and the queued bills are each written once, and the running sums read them from there.
Effect: at 1 GB of input CPU 416 -> 187 s, shuffle 1.54 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.25 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 218 -> 109 MB; at 6 GB of input CPU 1112 -> 373 s, shuffle 9.20 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 1.51 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 604 -> 302 MB; with hot keys, at 1 GB of input CPU 407 -> 217 s, shuffle 1.47 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.25 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 218 -> 109 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aqualedger.operators.ordered import day_number, keyed_earlier_max, keyed_running_sum
+from aqualedger.sources.shared import written
 
 SAME = ["customer_id", "amount"]
 
@@ -34,10 +35,16 @@ def match_unassigned_payments(submissions: DataFrame, bills: DataFrame, payments
     when submissions so far lead bills by more than ever before, and the largest lead is
     the number of those that failed. Running sums and maxima thus find all matches,
     also where one customer has very many rows.
+
+    Only bills whose customer and amount some submission waits for are queued. Both
+    sides are written once, because every running sum and maximum reads its rows twice.
     """
-    waiting = unassigned_payments(submissions, bills).select(*SAME, "created_at", F.col("id").alias("number"), F.lit(1).alias("step"))
-    offered = free_bills(bills, payments, submissions).select(
-        "customer_id", F.col("amount_due").alias("amount"), "created_at", F.col("bill_id").alias("number"), F.lit(-1).alias("step"))
+    waiting = written(unassigned_payments(submissions, bills).select(
+        *SAME, "created_at", F.col("id").alias("number"), F.lit(1).alias("step")), "unassigned-payments")
+    fits = (F.col("customer_id") == F.col("_customer_id")) & (F.col("amount_due") == F.col("_amount"))
+    fitting = bills.join(waiting.select(*[F.col(name).alias(f"_{name}") for name in SAME]).distinct(), fits, "left_semi")
+    offered = written(free_bills(fitting, payments, submissions).select(
+        "customer_id", F.col("amount_due").alias("amount"), "created_at", F.col("bill_id").alias("number"), F.lit(-1).alias("step")), "free-bills")
     events = waiting.unionByName(offered).withColumns({"_day": day_number(F.col("created_at")), "_one": F.lit(1)})
     order = ["created_at", "step", "number"]
     for value, out in (("_one", "place"), ("step", "lead")):

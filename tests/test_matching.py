@@ -35,6 +35,20 @@ def test_submissions_take_free_bills_like_a_queue(spark):
     assert None in expected.values() and len(set(expected.values())) > 20
 
 
+def test_only_bills_that_a_submission_waits_for_are_queued(spark):
+    bill = lambda number, customer, due: {"bill_id": number, "customer_id": customer, "amount_due": due, "created_at": START}
+    bills = rows(spark, "billing", bill(1, 1, D(5)), bill(2, 1, D(5)), bill(3, 1, D(6)), bill(4, 2, D(5)), bill(5, None, D(5)), bill(6, 1, None))
+    sent = [{"id": number, "customer_id": customer, "amount": amount, "created_at": START} for number, customer, amount in
+            [(1, 1, D(5)), (1, 1, D(5)), (2, 1, D(5)), (3, None, D(5)), (4, 9, D(5)), (5, 1, None)]]
+    paid = rows(spark, "cashier_billing").limit(0)
+    found = matching.match_unassigned_payments(rows(spark, "payment_submissions", *sent), bills, paid)
+    assert sorted((row.submission_id, row.matched_bill_id or 0) for row in found.collect()) == [(1, 1), (1, 2), (2, 0), (3, 0), (4, 0)]
+    queued = [file for file in found.inputFiles() if "free-bills" in file]
+    assert sorted(row.number for row in spark.read.parquet(*queued).collect()) == [1, 2]
+    nothing = matching.match_unassigned_payments(rows(spark, "payment_submissions").limit(0), bills, paid)
+    assert nothing.isEmpty()
+
+
 def test_estimates_follow_steady_customers_and_else_everyone(spark):
     pick = random.Random(3)
     month = lambda n: START + timedelta(days=30 * n)
