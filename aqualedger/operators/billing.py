billing_run: check and price every reading once

Symptom: billing_run spent far more CPU time per reading than its checks and prices need.
Evidence: The plan checked and priced the batch again for the rejects and for both inputs of the credit sum. Each check trimmed both meter values three times, each price searched the tariff band several times, and customers without credit went through the credit sum too. Thread samples showed regular expressions on top.
Fix: Priced readings are written once and read from there. A meter value is trimmed once and tested for blanks only if it isn't a number, the tariff band is a column of its own, and only bills of customers who have credit are summed.
Effect: at 1 GB of input CPU 368 -> 343 s, shuffle 0.48 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.51 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 216 -> 116 MB; at 6 GB of input CPU 948 -> 688 s, shuffle 3.24 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 2.36 -> 2.84 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 596 -> 390 MB; with hot keys, at 1 GB of input CPU 381 -> 306 s, shuffle 0.48 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.51 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 216 -> 116 MB.

@@ -1,6 +1,6 @@
 """Meter-to-bill: validate readings, price them, discount seniors, draw down prepaid credit.
 
-:func:`billing_run` turns a batch of readings into bills in one plan. The
+:func:`billing_run` turns a batch of readings into bills; priced readings are written once on the way. The
 tariff is a one-row broadcast array, the monthly guard and the credit draw-down
 are group-bys by customer (partially aggregated), and the running sum of
 earlier charges per customer is computed per (customer, seq chunk) so that a
@@ -22,7 +22,8 @@ from aqualedger.functions.text import is_blank, js_trim
 from aqualedger.operators.audit import audit_events
 from aqualedger.operators.common import max_value
 from aqualedger.operators.ordered import keyed_running_sum
-from aqualedger.operators.tariffs import band_array, tariff_price
+from aqualedger.operators.tariffs import rate_by_tariff
+from aqualedger.sources.shared import written
 
 MONEY = "decimal(18,2)"
 QTY = "decimal(12,2)"
@@ -37,16 +38,17 @@ def validate_readings(readings: DataFrame, customers: DataFrame) -> DataFrame:
     Adds parsed ``prev``, ``curr`` and ``consumption`` (where both parse) and the
     customer's ``_birthdate`` and ``_opening`` credit balance.
     """
-    prev_t, curr_t = js_trim(F.col("previous_reading")), js_trim(F.col("current_reading"))
-    df = readings.withColumns({
+    # Trimming is the dearest step: it is a column of its own, and only what isn't a number can be blank.
+    prev_t, curr_t = F.col("_previous"), F.col("_current")
+    df = readings.withColumns({"_previous": js_trim(F.col("previous_reading")), "_current": js_trim(F.col("current_reading"))}).withColumns({
         "prev": F.when(prev_t.rlike(PLAIN_DECIMAL), prev_t).try_cast(QTY),
         "curr": F.when(curr_t.rlike(PLAIN_DECIMAL), curr_t).try_cast(QTY),
-    })
+    }).drop("_previous", "_current")
     acc = customers.select(F.col("id").alias("_acct"), F.col("birthdate").alias("_birthdate"),
                            F.col("credit_balance").alias("_opening"))
     df = df.join(acc, df["customer_id"] == acc["_acct"], "left")
-    missing = (F.col("customer_id").isNull() | is_blank(F.col("previous_reading")) | is_blank(F.col("current_reading"))
-               | F.col("due_date").isNull())
+    missing = (F.col("customer_id").isNull() | F.col("due_date").isNull() | (F.col("prev").isNull() & is_blank(F.col("previous_reading")))
+               | (F.col("curr").isNull() & is_blank(F.col("current_reading"))))
     invalid = F.col("prev").isNull() | F.col("curr").isNull()
     reason = (F.when(missing, F.lit("missing_field")).when(invalid, F.lit("invalid_reading"))
               .when(F.col("curr") < F.col("prev"), F.lit("reading_decrease"))
@@ -89,14 +91,15 @@ def auto_apply_credit(rated: DataFrame) -> DataFrame:
 
     available = max(0, opening - earlier gross), applied = min(gross, available);
     status 'Unpaid' when nothing is available, 'Paid' when it covers the bill,
-    else 'Partially Paid'. ``_available`` is the credit left before the bill.
+    else 'Partially Paid'. ``_available`` is the credit left before the bill. Earlier
+    bills are summed only for customers who have credit; for others it stays 0.
     """
     ok = F.col("reason").isNull()
-    charged = rated.withColumn("_charge", F.when(ok, F.col("gross_amount")).otherwise(F.lit(0).cast(MONEY)))
-    acc = keyed_running_sum(charged, ["customer_id"], ["seq"], "_charge", "_earlier", chunk_col="seq")
-    opening = F.coalesce(F.col("_opening"), F.lit(0).cast(MONEY))
-    available = F.greatest(F.lit(0).cast(MONEY), opening - F.col("_earlier"))
-    acc = acc.withColumn("_available", available)
+    zero = F.lit(0).cast(MONEY)
+    has_credit = ok & F.coalesce(F.col("_opening") > 0, F.lit(False))
+    drawing = keyed_running_sum(rated.filter(has_credit), ["customer_id"], ["seq"], "gross_amount", "_earlier", chunk_col="seq")
+    acc = drawing.withColumn("_available", F.greatest(zero, F.col("_opening") - F.col("_earlier"))).drop("_earlier").unionByName(
+        rated.filter(~has_credit).withColumn("_available", F.when(ok, zero)))
     applied = F.least(F.col("gross_amount"), F.col("_available")).cast(MONEY)
     acc = acc.withColumns({
         "credit_applied": F.when(ok, applied),
@@ -104,7 +107,7 @@ def auto_apply_credit(rated: DataFrame) -> DataFrame:
                          .when(F.col("_available") >= F.col("gross_amount"), "Paid").otherwise("Partially Paid")),
     })
     acc = acc.withColumn("amount_due", F.when(ok, (F.col("gross_amount") - F.col("credit_applied")).cast(MONEY)))
-    return acc.drop("_charge", "_earlier")
+    return acc
 
 
 @dataclass
@@ -143,10 +146,12 @@ def price_readings(readings: DataFrame, customers: DataFrame, rates: DataFrame,
     """
     # Rows sharing a seq are identical copies, so a hash-based distinct removes them.
     checked = one_bill_per_month(validate_readings(readings.distinct(), customers), bills, as_of)
-    accepted = checked.filter(F.col("reason").isNull()).withColumn("_bands", band_array(rates)).withColumn(
-        "gross_amount", senior_discount(tariff_price(F.col("consumption"), F.col("_bands")), F.col("_birthdate"), as_of)).drop("_bands")
-    credited = auto_apply_credit(accepted).withColumn("bill_id", F.lit(max_value(bills, "bill_id")) + F.col("seq"))
-    return credited.unionByName(checked.filter(F.col("reason").isNotNull()), allowMissingColumns=True)
+    accepted = F.when(F.col("reason").isNull(), F.col("consumption"))
+    # Written once, because drawing down the credit reads the prices twice.
+    priced = written(rate_by_tariff(checked.withColumn("_billed", accepted), rates, "_billed").withColumn(
+        "gross_amount", senior_discount(F.col("price"), F.col("_birthdate"), as_of)).drop("_billed", "price"), "priced-readings")
+    return auto_apply_credit(priced).withColumn(
+        "bill_id", F.when(F.col("reason").isNull(), F.lit(max_value(bills, "bill_id")) + F.col("seq")))
 
 
 def bills_from(credited: DataFrame, reading_columns: list[str], as_of: str) -> BillingRun:

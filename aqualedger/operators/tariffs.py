@@ -53,10 +53,13 @@ def band_array(rates: DataFrame) -> Column:
     return rates.filter("is_active").agg(F.sort_array(F.collect_list(band)).cast(BAND_TYPE)).scalar()
 
 
-def tariff_price(c: Column, bands: Column) -> Column:
-    """Price consumption ``c`` on a sorted band array (see :func:`rate_by_tariff`)."""
-    match = F.try_element_at(F.filter(bands, lambda b: (b["lo"] <= c) & (b["hi"].isNull() | (c <= b["hi"]))),
-                             F.lit(1))
+def matching_band(c: Column, bands: Column) -> Column:
+    """The first band of a sorted array that covers consumption ``c``, else NULL."""
+    return F.try_element_at(F.filter(bands, lambda b: (b["lo"] <= c) & (b["hi"].isNull() | (c <= b["hi"]))), F.lit(1))
+
+
+def tariff_price(c: Column, bands: Column, match: Column) -> Column:
+    """Price consumption ``c`` on its ``match`` in a sorted band array (see :func:`rate_by_tariff`)."""
     matched_price = F.coalesce(match["fixed"], c * match["rate"], F.lit(0))
     over = F.try_element_at(F.filter(bands, lambda b: b["lo"] > 100), F.lit(1))
     base_band = F.try_element_at(F.filter(bands, lambda b: (b["lo"] == 100) & (b["hi"] == 100)), F.lit(1))
@@ -82,9 +85,11 @@ def rate_by_tariff(bills: DataFrame, rates: DataFrame, consumption: str = "consu
 
     The bands travel as one constant array in the plan, so each bill finds its
     band with array functions inside generated code: no range join and no shuffle.
+    The band is a column of its own, so that it is searched once and not for every use in the price.
     """
-    return bills.withColumn("_bands", band_array(rates)).withColumn(
-        "price", tariff_price(F.col(consumption), F.col("_bands"))).drop("_bands")
+    c, bands = F.col(consumption), F.col("_bands")
+    return (bills.withColumn("_bands", band_array(rates)).withColumn("_band", matching_band(c, bands))
+            .withColumn("price", tariff_price(c, bands, F.col("_band"))).drop("_bands", "_band"))
 
 
 def tariff_impact(bills: DataFrame, rates: DataFrame, start: str, end: str) -> DataFrame:
