restore_database_dump: read only the parts that hold a table

Symptom: Restoring two tables from a dump read the whole dump four times.
Evidence: Every table searched all lines for the start and end of its block and then read all lines again, other tables' too. Thread samples showed that each line also looked up its block twice.
Fix: One pass finds which parts hold which table, and reading a table then leaves out parts that hold only others. A line looks up its block once, and column positions are found once for a block.
Effect: at 1 GB of input CPU 586 -> 488 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 13.26 -> 7.39 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2242 -> 1841 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 81.11 -> 45.09 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 571 -> 474 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 13.18 -> 7.34 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -8,7 +8,9 @@ every line looks up whether it lies in a block of the wanted table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -17,19 +19,21 @@ from aqualedger.sources.schemas import SCHEMAS
 HEADER = r"^COPY (.+?) \((.*)\) FROM stdin;$"
 IDENTIFIER = r'"(?:[^"]|"")*"|[^",. ]+'
 END = "\\."
+FILE = "_metadata.file_path"
 
 ESCAPES = {"\\b": "\b", "\\f": "\f", "\\n": "\n", "\\r": "\r", "\\t": "\t", "\\v": "\v"}
 """What the dump writes for control characters inside values."""
 
 
-def dump_lines(spark: SparkSession, path: str, in_parts: bool = False) -> DataFrame:
+def dump_lines(spark: SparkSession, path: str, in_parts: bool = False, files: Column | None = None) -> DataFrame:
     """The lines of a dump, or of a folder of dumps, with their ``dump`` and an ascending ``place`` in it.
 
     Lines keep their order inside a split of a file, and splits have their start.
     With ``in_parts`` all files are parts of one dump, in the order of their paths.
+    A condition on ``FILE`` keeps other files from being read.
     """
-    file = F.col("_metadata.file_path")
-    return spark.read.option("lineSep", "\n").text(path).select(
+    file, text = F.col(FILE), spark.read.option("lineSep", "\n").text(path)
+    return (text if files is None else text.filter(files)).select(
         "value", (F.lit("") if in_parts else file).alias("dump"),
         F.struct(file.alias("file"), F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("line")).alias("place"))
 
@@ -70,26 +74,49 @@ def unescaped(value: Column) -> Column:
     return F.when(value == "\\N", None).when(value.contains("\\"), F.array_join(parts, "\\")).otherwise(value)
 
 
-def read_dump(spark: SparkSession, path: str, name: str, namespace: str = "public", in_parts: bool = False) -> DataFrame:
+def part_index(spark: SparkSession, path: str) -> list[Row]:
+    """Which files hold which table of a dump in parts: a row for each block with its ``name``, ``first`` and ``last`` file.
+
+    It takes one pass over the dump and has as many rows as the dump has tables.
+    """
+    return dump_blocks(dump_lines(spark, path, in_parts=True)).select(
+        "name", F.col("start.file").alias("first"), F.col("end.file").alias("last")).collect()
+
+
+def lines_for(spark: SparkSession, path: str, name: str, index: list[Row]) -> tuple[DataFrame, DataFrame]:
+    """Of a dump in parts, the lines that tell where every table starts and ends, and those with all lines of ``name``.
+
+    Only files in which a table starts or ends need a search for its first and last
+    line. They come first in both results, so that their lines have the same places.
+    """
+    file = F.col(FILE)
+    edge = file.isin(sorted({end for block in index for end in (block.first, block.last) if end}))
+    inside = [(file > block.first) & (file < block.last if block.last else F.lit(True)) for block in index if block.name[-1] == name]
+    edges = dump_lines(spark, path, True, edge)
+    return edges, edges.union(dump_lines(spark, path, True, ~edge & reduce(Column.__or__, inside, F.lit(False))))
+
+
+def read_dump(spark: SparkSession, path: str, name: str, namespace: str = "public", in_parts: bool = False,
+              index: list[Row] | None = None) -> DataFrame:
     """The table ``name`` of a dump under its declared schema, whatever the order of the dump's columns.
 
     Columns that the dump lacks are NULL, and others are left out. A dump without
     the table gives no rows. Values that don't fit their type, and dumps that end inside the table, stop the job.
 
     A large dump may come in parts, cut between lines (as by ``split -C``). With ``in_parts``
-    the files under ``path`` are read as one dump, in the order of their paths.
+    the files under ``path`` are read as one dump, in the order of their paths. To read several
+    tables of a dump in many parts, hand in its :func:`part_index`: files that hold only other tables are then left out.
     """
-    lines = dump_lines(spark, path, in_parts)
-    wanted = dump_blocks(lines).filter((F.element_at("name", -1) == name) & ((F.size("name") == 1) | (F.col("name")[0] == namespace)))
-    blocks = wanted.agg(F.collect_list(F.struct("dump", "start", "end", "columns"))).scalar()
+    edges, lines = [dump_lines(spark, path, in_parts)] * 2 if index is None else lines_for(spark, path, name, index)
+    wanted = dump_blocks(edges).filter((F.element_at("name", -1) == name) & ((F.size("name") == 1) | (F.col("name")[0] == namespace)))
+    # Where a block has each column of the schema is found once for the block, and not for every value.
+    fields = SCHEMAS[name].fields
+    at = F.array(*[F.nullif(F.array_position("columns", F.lit(field.name)), F.lit(0)).cast("int") for field in fields])
+    blocks = wanted.agg(F.collect_list(F.struct("dump", "start", "end", at.alias("at")))).scalar()
     cut_off = F.raise_error(F.lit(f"The dump ends inside the table {name}")).cast("boolean")
-    block = F.filter(F.col("_blocks"), lambda b: (b["dump"] == F.col("dump")) & (b["start"] < F.col("place")) & F.when(
+    inside = F.filter(F.col("_blocks"), lambda b: (b["dump"] == F.col("dump")) & (b["start"] < F.col("place")) & F.when(
         b["end"].isNull(), cut_off).otherwise(F.col("place") < b["end"]))
-    rows = (lines.withColumn("_blocks", blocks).withColumn("_columns", F.try_element_at(block, F.lit(1))["columns"])
-            .filter(F.col("_columns").isNotNull()).select("_columns", F.split("value", "\t", -1).alias("_values")))
-
-    def stored(column: str) -> Column:
-        at = F.array_position("_columns", F.lit(column)).cast("int")
-        return unescaped(F.when(at > 0, F.element_at("_values", F.nullif(at, F.lit(0)))))
-
-    return rows.select(*[stored(field.name).cast(field.dataType).alias(field.name) for field in SCHEMAS[name].fields])
+    rows = lines.withColumn("_blocks", blocks).select("value", F.explode(inside).alias("_block")).select(
+        F.col("_block.at").alias("_at"), F.split("value", "\t", -1).alias("_values"))
+    values = rows.select(*[F.element_at("_values", F.col("_at")[number]).alias(field.name) for number, field in enumerate(fields)])
+    return values.select(*[unescaped(F.col(field.name)).cast(field.dataType).alias(field.name) for field in fields])

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from aqualedger.sources.dumps import read_dump
+from aqualedger.sources.dumps import lines_for, part_index, read_dump
 
 DUMP = r'''-- a dump
 SET client_encoding = 'UTF8';
@@ -71,6 +71,32 @@ def test_a_dump_in_parts_reads_as_one(spark, scratch_dir):
         read_dump(spark, scratch_dir, "users").collect()
 
 
+@pytest.mark.parametrize("split", ["128m", "40b"])
+def test_parts_that_hold_only_other_tables_are_left_out(spark, scratch_dir, split):
+    """Rows that look like the start of another table don't mislead the index."""
+    like = "COPY public.employees (id) FROM stdin;\n"
+    parts = ["COPY public.users (name) FROM stdin;\na\n", like + "b\n" * 50, like + "\\N\n\\.\n\nCOPY archive.users (name) FROM stdin;\n",
+             "c\n" * 5, "\\.\nCOPY public.employees (id) FROM stdin;\n7\n", "8\n8\n", "\\.\nCOPY public.billing (bill_id) FROM stdin;\n", "9\n"]
+    for number, text in enumerate(parts):
+        with open(os.path.join(scratch_dir, f"dump.sql.{number:02d}"), "w", encoding="utf-8") as file:
+            file.write(text)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    try:
+        index = part_index(spark, scratch_dir)
+        read = lambda name, **more: read_dump(spark, scratch_dir, name, in_parts=True, index=index, **more)
+        assert sorted(row.name or "" for row in read("users").collect()) == ["", *[like.strip()] * 2, "a", *["b"] * 50]
+        assert [row.name for row in read("users", namespace="archive").collect()] == ["c"] * 5
+        assert sorted(row.id for row in read("employees").collect()) == [7, 8, 8]
+        assert read("audit_logs").isEmpty()
+        with pytest.raises(Exception, match="ends inside the table billing"):
+            read("billing").collect()
+        lines = {row.value for row in lines_for(spark, scratch_dir, "employees", index)[1].collect()}
+        assert {"7", "8"} < lines and not {"b", "c", "9"} & lines
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_a_dump_that_ends_inside_the_table_stops_the_job(spark, scratch_dir):
     path = os.path.join(scratch_dir, "cut.sql")
     with open(path, "w", encoding="utf-8") as file:
